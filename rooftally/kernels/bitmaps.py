@@ -1,0 +1,79 @@
+"""Answering many lists of equality filters against one block of listings."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# Words of 64 listings each: how many the term bitmaps may take, and how many are combined in one step.
+_MAX_INDEX_WORDS = 1 << 25
+_STEP_WORDS = 1 << 16
+
+
+def _term_bitmaps(block: pa.Table, terms: pa.Array, words: int) -> np.ndarray:
+    """One bitmap per ``column=value`` term, with a bit for each listing of the block that has that value."""
+    bitmaps = np.zeros((len(terms), words), np.uint64)
+    parts = pc.split_pattern(terms, "=", max_splits=1)
+    columns, values = pc.list_element(parts, 0), pc.list_element(parts, 1)
+    for column in columns.unique():
+        term_nos = np.flatnonzero(pc.equal(columns, column))
+        found = pc.index_in(block[column.as_py()], values.take(term_nos)).fill_null(-1).to_numpy()
+        rows = np.flatnonzero(found >= 0)
+        bits = np.uint64(1) << (rows % 64).astype(np.uint64)
+        np.add.at(bitmaps.reshape(-1), term_nos[found[rows]] * words + rows // 64, bits)
+    return bitmaps
+
+
+def _first_bits(hits: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many bits each bitmap has set, and the positions of the first ``limit`` of them, one after another."""
+    bitmap, word = np.nonzero(hits)
+    filled = hits[bitmap, word]
+    bit_counts = np.bitwise_count(filled).astype(np.int64)
+    counts = np.bincount(bitmap, bit_counts, len(hits)).astype(np.int64)
+    earlier = np.cumsum(bit_counts) - bit_counts - (np.cumsum(counts) - counts)[bitmap]
+    needed = earlier < limit
+    bits = np.unpackbits(filled[needed].astype("<u8").view(np.uint8), bitorder="little").reshape(-1, 64)
+    owner, bit = np.nonzero(bits)
+    place = earlier[needed][owner] + np.arange(len(owner)) - np.searchsorted(owner, owner)
+    return counts, (word[needed][owner] * 64 + bit)[place < limit]
+
+
+def _hits(block: pa.Table, term_lists: pa.ListArray) -> Iterator[np.ndarray]:
+    """For the lists in order, a few at a time: bitmaps of the listings that have all of a list's terms."""
+    words = -(-len(block) // 64)
+    terms = term_lists.flatten().dictionary_encode()
+    if len(terms.dictionary) * words > _MAX_INDEX_WORDS and len(term_lists) > 1:
+        yield from _hits(block, term_lists[: len(term_lists) // 2])
+        yield from _hits(block, term_lists[len(term_lists) // 2 :])
+        return
+
+    bitmaps = _term_bitmaps(block, terms.dictionary, words)
+    everything = np.packbits(np.arange(words * 64) < len(block), bitorder="little").view("<u8")
+    term_nos = terms.indices.to_numpy()
+    lengths = term_lists.value_lengths().to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    step = max(1, _STEP_WORDS // words)
+    for first in range(0, len(term_lists), step):
+        start, length = starts[first : first + step], lengths[first : first + step]
+        hits = np.tile(everything, (len(start), 1))
+        for place in range(length.max()):
+            longer = length > place
+            hits[longer] &= bitmaps[term_nos[start[longer] + place]]
+        yield hits
+
+
+def match_filter_lists(block: pa.Table, lists: pa.Table, page_size: int) -> pa.Table:
+    """For each ``list_id`` whose ``terms`` some listing meets: how many do, and their lowest row numbers."""
+    block = block.sort_by("row_no")
+    if not len(block):
+        lists = lists.slice(0, 0)
+    counts, positions = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    if len(lists):
+        steps = (_first_bits(hits, page_size) for hits in _hits(block, lists["terms"].combine_chunks()))
+        counts, positions = zip(*steps)
+    match_counts = np.concatenate(counts)
+    page_ends = np.cumsum(np.minimum(match_counts, page_size))
+    pages = pa.ListArray.from_arrays(np.append(0, page_ends), block["row_no"].to_numpy()[np.concatenate(positions)])
+    answers = pa.table({"list_id": lists["list_id"], "match_count": match_counts, "page": pages})
+    return answers.filter(match_counts > 0)

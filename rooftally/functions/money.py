@@ -37,6 +37,11 @@ def rupee_text(amount: Column | str) -> Column:
     return F.concat(F.lit("₹"), F.format_number(amount, 0))
 
 
+def rupee_text_sql(amount: str) -> str:
+    """SQL for any amount, rounded half to even, for display."""
+    return f"'₹' || format_number({amount}, 0)"
+
+
 def two_decimals(amount: Column) -> Column:
     """A double as text with two decimals, rounded half up; NaN is null and zero has no sign."""
     exact = amount.try_cast("decimal(38,2)").cast("string")

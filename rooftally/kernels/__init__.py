@@ -1,7 +1,7 @@
-"""The few vectorised routines that run inside tasks, each on a piece of bounded size.
+"""The few routines that run in Python inside tasks, each on a piece of bounded size.
 
-They use only numpy and Arrow and travel to the executors with the task, so a cluster needs this package only
-where a job is submitted.
+They use only the standard library, numpy and Arrow and travel to the executors with the task, so a cluster needs
+this package only where a job is submitted.
 """
 
 import sys

@@ -14,14 +14,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.kernels.cross_products import cross_products
+from rooftally.models import spark_ml
 from rooftally.sources.folders import materialize
 
 INTERCEPT = "intercept"
@@ -99,14 +97,7 @@ def _fit_iteratively(
     if sum(value_counts.values()) > _MAX_TERMS:
         raise ValueError(f"Too many different values for one indicator each: {value_counts}")
 
-    indexes, blocks = [f"{name}_index" for name in categories], [f"{name}_block" for name in categories]
-    encoding = Pipeline(
-        stages=[
-            StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexes, outputCols=blocks),
-            VectorAssembler(inputCols=[*numbers, *blocks], outputCol="features"),
-        ]
-    ).fit(rows)
+    encoding = spark_ml.encoding(numbers, categories).fit(rows)
     values = encoding.stages[0].labelsArray
     terms = [*numbers, *(f"{name}={value}" for name, known in zip(categories, values) for value in known)]
     # The assembler names every slot in the column's metadata, which would be repeated in each file.
@@ -118,7 +109,7 @@ def _fit_iteratively(
             yield _no_rows(terms)
             continue
         row_count, totals = train.select(F.count("*"), Summarizer.sum(F.col("features"))).first()
-        model = LinearRegression(solver="l-bfgs", maxIter=1000, tol=1e-9).fit(train)
+        model = spark_ml.regression("l-bfgs").fit(train)
         yield _Solution(terms, row_count, totals.toArray(), model.intercept, model.coefficients.toArray())
 
 

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rooftally.session import parallelism
+
 # Bands of 65,536 consecutive ids.
 _ID_BAND_BITS = 16
 
@@ -18,6 +20,14 @@ def once_per_event(events: DataFrame, event_id: str) -> DataFrame:
     return events.dropDuplicates([event_id])
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal a reduced table out to all cores before its rows are multiplied.
+
+    Adaptive execution sizes tasks by what goes into them, so it would leave the fan-out to a few.
+    """
+    return frame.repartition(parallelism(frame.sparkSession))
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, which may crowd on one key, to a table with few rows per key. Null keys equal each other.
 

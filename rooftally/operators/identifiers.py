@@ -1,28 +1,34 @@
-"""Property ids: ``PROP-`` and at least six upper-case hex digits.
+"""Property ids, ``PROP-`` and at least six upper-case hex digits, and row numbers for new listings.
 
-Drawing ids at random needs a clash check and retries, and six digits run out at 17 million listings.
-Counting on from the highest id in use can't clash, needs no join, and gives the same ids on every run.
+Drawing ids at random needs a clash check and retries, and six digits run out at 17 million listings. Here an id
+spells out a number that is unique already, padded to a length that no stored id of its series has. So it can't
+clash, takes neither a join nor a sort, and is the same on every run.
 """
 
+from collections.abc import Collection
+from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.functions.text import strip_sql
-from rooftally.operators.groups import id_band, look_up, running_totals
+from rooftally.operators.groups import look_up
 
-ID_PREFIX = "PROP-"
-_MIN_DIGITS = 6
-# As many hex digits as a bigint can count in. Digits to the left of them stay fixed for a batch.
-_COUNTER_DIGITS = 15
+# The first digit keeps ids made from submission ids apart from those made from row numbers.
+SUBMITTED_SERIES = "PROP-A"
+REPAIRED_SERIES = "PROP-B"
 
+_MIN_DIGITS = 5
+_BIGINT_DIGITS = 16
+_ROW_NO_LANES = 4096
 
-class HighWaterMark(NamedTuple):
-    """The highest row number of a store, and the highest number in any of its ``PROP-`` ids."""
 
-    row_no: int
-    id_number: int
+class InUse(NamedTuple):
+    """A store's highest row number, and how many digits follow the series' start in its ids of one series."""
+
+    last_row_no: int
+    id_lengths: frozenset[int]
 
 
 def canonical_id() -> Column:
@@ -30,42 +36,40 @@ def canonical_id() -> Column:
     return F.expr(f"upper({strip_sql('property_id')})")
 
 
-def high_water_mark(listings: DataFrame) -> HighWaterMark:
-    """Where the numbering of new rows and ids has to start."""
-    digits = listings.withColumn("digits", F.regexp_extract(canonical_id(), rf"\A{ID_PREFIX}0*+([0-9A-F]*+)\z", 1))
-    row_no, highest = digits.selectExpr("max(row_no)", "max(struct(length(digits), digits)).digits").first()
-    return HighWaterMark(row_no or 0, int(highest or "0", 16))
+def in_use(listings: DataFrame, series: str) -> InUse:
+    """What new row numbers and new ids of a series have to avoid."""
+    ids = listings.select("row_no", canonical_id().alias("id"))
+    lengths = f"collect_set(if(startswith(id, '{series}'), length(id) - {len(series)}, NULL))"
+    last_row_no, id_lengths = ids.selectExpr("coalesce(max(row_no), 0)", lengths).first()
+    return InUse(last_row_no, frozenset(id_lengths))
 
 
-def id_after(id_number: int, serial: Column) -> Column:
-    """The id that comes ``serial`` places after ``id_number``, however long that number is."""
-    counter_size = 16**_COUNTER_DIGITS
-    fixed, counter = divmod(id_number, counter_size)
-    if counter >= counter_size // 2:
-        fixed, counter = fixed + 1, 0
-    layout = f"{ID_PREFIX}{fixed:X}%0{_COUNTER_DIGITS}X" if fixed else f"{ID_PREFIX}%0{_MIN_DIGITS}X"
-    return F.format_string(layout, serial + counter)
+def new_id(series: str, unique_number: str, taken_lengths: Collection[int]) -> Column:
+    """The id of a series for the number in the named column."""
+    widths = (
+        next(width for width in count(max(digits, _MIN_DIGITS)) if width not in taken_lengths)
+        for digits in range(_BIGINT_DIGITS + 1)
+    )
+    width = f"array({', '.join(map(str, widths))})[length(hex({unique_number}))]"
+    return F.expr(f"'{series}' || lpad(hex({unique_number}), {width}, '0')")
 
 
-def with_serials(frame: DataFrame, unique_id: str) -> DataFrame:
-    """Number the rows from 1 in the order of a unique integer column, as ``serial``."""
-    numbered = running_totals(frame, [], [unique_id], id_band(unique_id))
-    return numbered.withColumn("serial", F.col("before") + 1).drop("before", "total")
+def new_row_no(last_row_no: int, unique_number: str) -> Column:
+    """Repeatable row numbers after the last one. Rows are counted in interleaved lanes, each in its own task."""
+    lane = F.pmod(F.xxhash64(unique_number), F.lit(_ROW_NO_LANES))
+    place = F.row_number().over(Window.partitionBy(lane).orderBy(unique_number)).cast("bigint")
+    return (place - 1) * _ROW_NO_LANES + lane + (last_row_no + 1)
 
 
 def repair_ids(listings: DataFrame) -> DataFrame:
     """The listings with a ``property_id`` of their own, their ``old_id`` and the ``status`` of that.
 
-    The first row with an id keeps it. Only row numbers and ids are shuffled to find the others.
+    The first row with an id keeps it. Only the ids that are used more than once are looked up.
     """
+    issued = new_id(REPAIRED_SERIES, "row_no", in_use(listings, REPAIRED_SERIES).id_lengths)
     listings = listings.withColumn("old_id", canonical_id())
-    ids = listings.select("row_no", "old_id")
-    owners = ids.groupBy("old_id").agg(F.min("row_no").alias("first_row_no"), F.count("*").alias("uses"))
-    contested = owners.where("old_id IS NULL OR uses > 1")
-    in_need = look_up(ids, contested, ["old_id"], "inner").where("old_id IS NULL OR row_no > first_row_no")
-
-    new_id = id_after(high_water_mark(listings).id_number, F.col("serial"))
-    issued = with_serials(in_need.select("row_no"), "row_no").select("row_no", new_id.alias("issued_id"))
-    status = F.when(F.col("old_id").isNull(), "missing").when(F.col("issued_id").isNull(), "kept").otherwise("reused")
-    repaired = listings.join(issued, "row_no", "left")
-    return repaired.withColumns({"property_id": F.coalesce("issued_id", "old_id"), "status": status}).drop("issued_id")
+    ids = listings.groupBy("old_id").agg(F.min("row_no").alias("first_row_no"), F.count("*").alias("uses"))
+    status = F.expr("CASE WHEN old_id IS NULL THEN 'missing' WHEN row_no > first_row_no THEN 'reused' ELSE 'kept' END")
+    checked = look_up(listings, ids.where("uses > 1"), ["old_id"]).withColumn("status", status)
+    repaired = F.when(F.col("status") == "kept", F.col("old_id")).otherwise(issued)
+    return checked.withColumn("property_id", repaired).drop("first_row_no", "uses")

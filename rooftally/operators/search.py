@@ -8,13 +8,14 @@ found by an equi-join. Work therefore grows with listings plus searches, never w
 
 import datetime
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.text import column_key, tidy, tidy_value
 from rooftally.operators.cleaning import comparable
-from rooftally.operators.groups import first_per_group, id_band, look_up, once_per_event, running_totals
+from rooftally.operators.groups import first_per_group, id_band, look_up, once_per_event, running_totals, spread
 from rooftally.schema import LISTING_FIELDS
 
 CRITERIA = ("property_purpose", "locality", "house_type", "bhk", "property_age")
@@ -56,54 +57,63 @@ def criteria_in(searches: DataFrame) -> DataFrame:
     return comparable(searches, *CRITERIA_KEY).distinct()
 
 
-def satisfied_criteria(cells: DataFrame, among: DataFrame | None = None) -> DataFrame:
-    """Repeat each cell for every set of criteria it satisfies, optionally only for those ``among`` a table.
+class Cells(NamedTuple):
+    """Two tables with a row per cell and the row number at which it will ``start``: its ``size``, its first ``page``."""
 
-    The criteria take the place of the cell's values. A value that the cell lacks can only be left unset.
+    sizes: DataFrame
+    pages: DataFrame
+
+
+def listing_cells(listings: DataFrame) -> Cells:
+    """Reduce the listings to cells. Each task sends on a count and at most a page of any cell, however crowded."""
+    rows, start = comparable(listings, "row_no", *CRITERIA), F.expr("min(row_no) AS start")
+    leaders = first_per_group(rows, CRITERIA_KEY, ["row_no"], PAGE_SIZE)
+    return Cells(
+        rows.groupBy(*CRITERIA_KEY).agg(F.expr("count(*) AS size"), start),
+        leaders.groupBy(*CRITERIA_KEY).agg(F.expr("collect_list(row_no) AS page"), start),
+    )
+
+
+def satisfied_criteria(cells: DataFrame, among: DataFrame) -> DataFrame:
+    """Repeat each cell for every set of criteria that it satisfies ``among`` a table of different ones.
+
+    The table's row takes the place of the cell's values. A value that the cell lacks can only be left unset.
     """
     lacking = " + ".join(f"if({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(CRITERIA))
-    subsets = cells.withColumn("_set", F.expr(f"explode(sequence(0, {2 ** len(CRITERIA) - 1}))"))
+    subsets = spread(cells).withColumn("_set", F.expr(f"explode(sequence(0, {2 ** len(CRITERIA) - 1}))"))
     chosen = {name: F.expr(f"if((_set & {1 << bit}) != 0, {name}, NULL)") for bit, name in enumerate(CRITERIA)}
     criteria = subsets.where(f"(_set & ({lacking})) = 0").withColumns(chosen).drop("_set")
-    return criteria if among is None else look_up(criteria, among, CRITERIA_KEY, "left_semi")
+    return look_up(criteria, among, CRITERIA_KEY, "inner")
 
 
-def count_matches(listings: DataFrame, among: DataFrame | None = None) -> DataFrame:
+def count_matches(cells: Cells, among: DataFrame) -> DataFrame:
     """The ``match_count`` and ``first_row_no`` of each set of criteria that has a match."""
-    rows = comparable(listings, "row_no", *CRITERIA)
-    cells = rows.groupBy(*CRITERIA_KEY).agg(F.count("*").alias("size"), F.min("row_no").alias("row_no"))
-    by_criteria = satisfied_criteria(cells, among).groupBy(*CRITERIA_KEY)
-    return by_criteria.agg(F.sum("size").alias("match_count"), F.min("row_no").alias("first_row_no"))
+    by_criteria = satisfied_criteria(cells.sizes, among).groupBy(*CRITERIA_KEY)
+    return by_criteria.agg(F.sum("size").alias("match_count"), F.min("start").alias("first_row_no"))
 
 
 def merged_page(pages: str) -> Column:
     """Aggregate a few pages of row numbers into one."""
-    return F.slice(F.sort_array(F.flatten(F.collect_list(pages))), 1, PAGE_SIZE)
+    return F.expr(f"slice(sort_array(flatten(collect_list({pages}))), 1, {PAGE_SIZE})")
 
 
-def first_pages(listings: DataFrame, among: DataFrame | None = None) -> DataFrame:
+def first_pages(cells: Cells, among: DataFrame) -> DataFrame:
     """The ``first_matches``, ten lowest row numbers, of each set of criteria that has a match."""
-    leaders = first_per_group(comparable(listings, "row_no", *CRITERIA), CRITERIA_KEY, ["row_no"], PAGE_SIZE)
-    cells = leaders.groupBy(*CRITERIA_KEY).agg(F.collect_list("row_no").alias("page"), F.min("row_no").alias("start"))
     # The first ten rows overall lie in the ten cells that start first.
-    leading_cells = first_per_group(satisfied_criteria(cells, among), CRITERIA_KEY, ["start"], PAGE_SIZE)
+    leading_cells = first_per_group(satisfied_criteria(cells.pages, among), CRITERIA_KEY, ["start"], PAGE_SIZE)
     return leading_cells.groupBy(*CRITERIA_KEY).agg(merged_page("page").alias("first_matches"))
 
 
 def shown_listings(listings: DataFrame, among: DataFrame) -> DataFrame:
     """The first pages with one ``row_no`` per row. A listing is on at most 32 of them."""
-    return first_pages(listings, among).select(*CRITERIA_KEY, F.explode("first_matches").alias("row_no"))
-
-
-def answer_index(listings: DataFrame, among: DataFrame | None = None) -> DataFrame:
-    """The answer to each set of criteria that has a match; without ``among``, to every possible search."""
-    counts = count_matches(listings, among).drop("first_row_no")
-    return look_up(first_pages(listings, among), counts, CRITERIA_KEY, "inner")
+    return first_pages(listing_cells(listings), among).selectExpr(*CRITERIA_KEY, "explode(first_matches) AS row_no")
 
 
-def answer(searches: DataFrame, index: DataFrame) -> DataFrame:
-    """Each search, batch or stream, with its answer from an :func:`answer_index`."""
-    return look_up(tidy_searches(searches), index, CRITERIA_KEY).selectExpr(
+def answer(searches: DataFrame, cells: Cells) -> DataFrame:
+    """For each search: whether anything is ``found``, its ``match_count`` and its ``first_matches``."""
+    asked = criteria_in(searches)
+    answers = look_up(first_pages(cells, asked), count_matches(cells, asked), CRITERIA_KEY, "inner")
+    return look_up(tidy_searches(searches), answers, CRITERIA_KEY).selectExpr(
         "search_id",
         "match_count IS NOT NULL AS found",
         "coalesce(match_count, 0) AS match_count",
@@ -133,7 +143,7 @@ def relaxations(searches: DataFrame, listings: DataFrame) -> DataFrame:
     options = ", ".join(repr(name) for name in ("nothing", *CRITERIA))
     variants = criteria_in(searches).selectExpr("struct(*) AS asked", f"explode(array({options})) AS dropped")
     variants = variants.selectExpr("*", *(f"if(dropped = '{name}', NULL, asked.{name}) AS {name}" for name in CRITERIA))
-    counts = count_matches(listings, among=variants.select(*CRITERIA_KEY).distinct())
+    counts = count_matches(listing_cells(listings), among=variants.select(*CRITERIA_KEY).distinct())
 
     # Dropping a criterion that isn't set changes nothing, so it never shows up for a search without a match.
     fruitful = look_up(variants, counts, CRITERIA_KEY, "inner").groupBy("asked")
@@ -148,7 +158,7 @@ def exposure(searches: DataFrame, listings: DataFrame) -> DataFrame:
     rows = comparable(listings, "row_no", *CRITERIA)
 
     cells = rows.select(*CRITERIA_KEY).distinct().selectExpr("*", "struct(*) AS cell")
-    met = look_up(satisfied_criteria(cells), demand, CRITERIA_KEY, "inner").select("cell.*", "search_count")
+    met = satisfied_criteria(cells, among=demand).select("cell.*", "search_count")
     matched = met.groupBy(*CRITERIA_KEY).agg(F.sum("search_count").alias("matched_searches"))
 
     pages = look_up(shown_listings(listings, criteria_in(searches)), demand, CRITERIA_KEY, "inner")
@@ -160,7 +170,7 @@ def demand_and_supply(searches: DataFrame, listings: DataFrame) -> DataFrame:
     """For each purpose and locality: its listings, its searches and their customers, and the fruitless ones."""
     market = ["property_purpose", "locality"]
     asked = tidy_searches(searches, "customer_email").dropna(subset=market)
-    counts = count_matches(listings, among=criteria_in(searches).dropna(subset=market))
+    counts = count_matches(listing_cells(listings), among=criteria_in(searches).dropna(subset=market))
     demand = (
         look_up(asked, counts, CRITERIA_KEY)
         .groupBy(*market)

@@ -9,7 +9,7 @@ from rooftally.functions.parsing import count_sql
 from rooftally.functions.text import strip_sql, tidy_sql
 from rooftally.operators.cleaning import comparable
 from rooftally.operators.groups import absent_from, look_up
-from rooftally.operators.identifiers import HighWaterMark, id_after, with_serials
+from rooftally.operators.identifiers import SUBMITTED_SERIES, InUse, new_id, new_row_no
 from rooftally.schema import BUY, LISTING_FIELDS, NEARBY_COUNTS, SUBMISSION_FIELDS
 
 EXISTS = "exists"
@@ -70,7 +70,7 @@ def with_keys(conformed: DataFrame) -> DataFrame:
     return keyed.withColumn("form_key", fingerprint(["property_key", *_FORM_ONLY_COLUMNS]))
 
 
-def decide(keyed: DataFrame, listed: DataFrame, entered: DataFrame, mark: HighWaterMark) -> DataFrame:
+def decide(keyed: DataFrame, listed: DataFrame, entered: DataFrame, taken: InUse) -> DataFrame:
     """Give each submission a ``status``, the ``property_id`` of its form and, if it is added, a ``row_no``.
 
     A submission ``exists`` if its ``property_key`` is in ``listed``. Otherwise the earliest of equal forms is
@@ -82,12 +82,11 @@ def decide(keyed: DataFrame, listed: DataFrame, entered: DataFrame, mark: HighWa
     unlisted = absent_from(forms, listed, "property_key")
     entered_before = entered.join(forms, "form_key", "left_semi").select("form_key", "property_id")
 
-    numbered = with_serials(unlisted.join(entered_before, "form_key", "left_anti"), "added_submission_id")
-    entered_now = numbered.select(
+    entered_now = unlisted.join(entered_before, "form_key", "left_anti").select(
         "form_key",
         "added_submission_id",
-        id_after(mark.id_number, F.col("serial")).alias("property_id"),
-        (F.col("serial") + mark.row_no).alias("row_no"),
+        new_id(SUBMITTED_SERIES, "added_submission_id", taken.id_lengths).alias("property_id"),
+        new_row_no(taken.last_row_no, "added_submission_id").alias("row_no"),
     )
     decided = look_up(keyed, entered_now.unionByName(entered_before, allowMissingColumns=True), ["form_key"])
     is_added = F.col("submission_id") == F.col("added_submission_id")

@@ -4,11 +4,13 @@ Records come as rows of ``file_id``, ``record_no`` and ``record_text``; record 0
 joined to their header rather than grouped by file, so one huge upload is parsed by many tasks.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.parsing import csv_fields_sql, date_sql, decimal_sql, integer_sql, spreadsheet_integer_sql
-from rooftally.functions.text import column_key_sql, strip_sql
+from rooftally.functions.text import column_key, column_key_sql, strip_sql
 from rooftally.operators.identifiers import canonical_id
 from rooftally.schema import LISTING_FIELDS
 
@@ -81,6 +83,22 @@ def infer_types(records: DataFrame) -> DataFrame:
     )
 
 
+def _typed(records: DataFrame, text_of: Mapping[str, str], *position: str) -> DataFrame:
+    """Records that aren't ``malformed`` as typed listing columns, from SQL for the text of each column.
+
+    Any other record keeps its ``record_text`` and gets the ``reason`` for refusing it.
+    """
+    stripped = records.selectExpr("*", *(f"{strip_sql(text_of[name])} AS {name}_text" for name in _TYPED))
+    value_of = {**text_of, **{name: parse(f"{name}_text") for name, parse in _TYPED.items()}}
+    typed = stripped.selectExpr("*", *(f"{value} AS {name}" for name, value in value_of.items()))
+
+    misfits = ", ".join(f"if({name}_text IS NOT NULL AND {name} IS NULL, '{name}', NULL)" for name in _TYPED)
+    reason = F.expr(f"coalesce(malformed, 'bad_value: ' || nullif(concat_ws(', ', {misfits}), ''))")
+    return typed.withColumn("reason", reason).selectExpr(
+        *position, *LISTING_FIELDS, "reason", "if(reason IS NULL, NULL, record_text) AS record_text"
+    )
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Every data record as typed listing columns, or with its ``record_text`` and the ``reason`` for refusing it.
 
@@ -99,17 +117,19 @@ def parse_records(records: DataFrame) -> DataFrame:
         .when(F.size("fields") != F.col("field_count"), "wrong_field_count")
     )
     split = _with_layout(records, layouts).withColumns({"texts": in_column_order, "malformed": malformed})
+    return _typed(split, {name: f"texts[{place}]" for place, name in enumerate(LISTING_FIELDS)}, "file_id", "record_no")
 
-    text_of = {name: f"texts[{place}]" for place, name in enumerate(LISTING_FIELDS)}
-    stripped = split.selectExpr("*", *(f"{strip_sql(text_of[name])} AS {name}_text" for name in _TYPED))
-    value_of = text_of | {name: parse(f"{name}_text") for name, parse in _TYPED.items()}
-    typed = stripped.selectExpr("*", *(f"{value} AS {name}" for name, value in value_of.items()))
 
-    misfits = ", ".join(f"if({name}_text IS NOT NULL AND {name} IS NULL, '{name}', NULL)" for name in _TYPED)
-    reason = F.expr(f"coalesce(malformed, 'bad_value: ' || nullif(concat_ws(', ', {misfits}), ''))")
-    return typed.withColumn("reason", reason).selectExpr(
-        "file_id", "record_no", *LISTING_FIELDS, "reason", "if(reason IS NULL, NULL, record_text) AS record_text"
-    )
+def parse_file(header: Sequence[str], records: DataFrame) -> DataFrame:
+    """As :func:`parse_records` for records under one header, from :func:`~rooftally.sources.csv_files.read_fields`."""
+    names = [column_key(field) for field in header]
+
+    def leftmost(column: str) -> str:
+        fields = (f"nullif(fields[{place}], '')" for place, name in enumerate(names) if name == column)
+        return f"coalesce({', '.join([*fields, 'string(NULL)'])})"
+
+    checked = records.withColumn("malformed", F.when(F.col("fields").isNull(), "wrong_field_count"))
+    return _typed(checked, {name: leftmost(name) for name in LISTING_FIELDS}, "position AS row_no")
 
 
 def listing_versions(listings: DataFrame, uploaded: DataFrame) -> DataFrame:

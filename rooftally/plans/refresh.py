@@ -1,7 +1,6 @@
 """The whole way from raw inputs to estimates, as one job that can be stopped and started again."""
 
 import datetime
-import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +21,7 @@ _ESTIMATORS = {PRICE_MODEL: estimates.sale_estimates, RENT_MODEL: estimates.rent
 
 def _refresh_label(spark: SparkSession, input_dir: str, as_of: datetime.date) -> str:
     """Names one refresh: the same day and input files resume it, anything else starts another."""
-    files = [folders.entries(spark, table_path(input_dir, table)) for table in _INPUTS]
-    return f"{as_of}-{hashlib.sha256(repr(files).encode()).hexdigest()[:16]}"
+    return f"{as_of}-{folders.signature(spark, (table_path(input_dir, table) for table in _INPUTS))}"
 
 
 def refresh_listing_site(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rooftally.operators import filters, search, sketches
 from rooftally.operators.privacy import without_contact_data
 from rooftally.sources.outputs import Outputs
-from rooftally.sources.tables import read_table
+from rooftally.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -19,9 +19,8 @@ DEFAULT_SEARCH = MappingProxyType(
 )
 
 
-def read_searches_and_listings(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The two raw tables that every search job needs."""
-    return read_table(spark, input_dir, "customer_searches"), read_table(spark, input_dir, "listings")
+def _searches_and_listings(spark: SparkSession, input_dir: str) -> list[DataFrame]:
+    return read_tables(spark, input_dir, "customer_searches", "listings")
 
 
 def search_listings(
@@ -38,9 +37,8 @@ def search_listings(
 
 def answer_customer_searches(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish for every search how many listings meet its five criteria, and the first ten of them."""
-    searches, listings = read_searches_and_listings(spark, input_dir)
-    index = search.answer_index(listings, among=search.criteria_in(searches))
-    return Outputs(spark, output_dir).publish("search_answers", search.answer(searches, index))
+    searches, listings = _searches_and_listings(spark, input_dir)
+    return Outputs(spark, output_dir).publish("search_answers", search.answer(searches, search.listing_cells(listings)))
 
 
 def normalize_search_filters(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -50,7 +48,7 @@ def normalize_search_filters(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def search_with_all_filters(spark: SparkSession, input_dir: str) -> DataFrame:
     """Answer every search by all the filters that the customer set, not only the five criteria."""
-    return filters.answer_with_filters(*read_searches_and_listings(spark, input_dir))
+    return filters.answer_with_filters(*_searches_and_listings(spark, input_dir))
 
 
 def search_result_sets(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,24 +56,24 @@ def search_result_sets(spark: SparkSession, input_dir: str, output_dir: str | No
 
     The files are sorted by the criteria, so a lookup of one set skips most of them by their statistics.
     """
-    results = search.result_sets(*read_searches_and_listings(spark, input_dir))
+    results = search.result_sets(*_searches_and_listings(spark, input_dir))
     in_order = results.sortWithinPartitions(*search.CRITERIA_KEY, "result_no")
     return Outputs(spark, output_dir).publish("search_result_sets", in_order)
 
 
 def relax_empty_searches(spark: SparkSession, input_dir: str) -> DataFrame:
     """For searches that find nothing, show which one criterion the customer could drop, and what that finds."""
-    return search.relaxations(*read_searches_and_listings(spark, input_dir))
+    return search.relaxations(*_searches_and_listings(spark, input_dir))
 
 
 def listing_search_exposure(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count for each listing the searches it met and those that showed it, to reveal listings nobody sees."""
-    return search.exposure(*read_searches_and_listings(spark, input_dir))
+    return search.exposure(*_searches_and_listings(spark, input_dir))
 
 
 def locality_demand_and_supply(spark: SparkSession, input_dir: str) -> DataFrame:
     """Set searches against listings for each purpose and locality, to show where demand goes unmet."""
-    return search.demand_and_supply(*read_searches_and_listings(spark, input_dir))
+    return search.demand_and_supply(*_searches_and_listings(spark, input_dir))
 
 
 def approx_active_customers(spark: SparkSession, input_dir: str) -> DataFrame:

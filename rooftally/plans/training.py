@@ -3,25 +3,31 @@
 import datetime
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftally.models import pricing, rent_lines
+from rooftally.models import pricing, rent_lines, spark_ml, splits
 from rooftally.models.features import DEFAULT_AS_OF, MODELS, PRICE_MODEL, RENT_MODEL, ModelSpec
+from rooftally.models.least_squares import number_sql
 from rooftally.session import side_by_side
+from rooftally.sources.folders import materialize
 from rooftally.sources.outputs import Outputs
 from rooftally.sources.tables import read_table
-from rooftally.stores.models import ModelStore
+from rooftally.stores.models import model_store, saved_models
 
 log = logging.getLogger(__name__)
 
 
-def _train(spec: ModelSpec, listings: DataFrame, outputs: Outputs, as_of: datetime.date) -> DataFrame:
-    model = ModelStore(outputs).train(spec, listings, as_of)
+def _train(
+    spec: ModelSpec, spark: SparkSession, input_dir: str, output_dir: str | None, as_of: datetime.date
+) -> DataFrame:
+    listings, outputs = read_table(spark, input_dir, "listings"), Outputs(spark, output_dir)
+    model = model_store(spark, input_dir, output_dir, as_of).train(spec, listings, as_of)
     scored = model.score_listings(listings).select("row_no", "label", "split", "prediction")
     predictions = outputs.publish(f"{spec.name}_predictions", scored)
     metrics = outputs.publish(f"{spec.name}_metrics", pricing.hold_out_metrics(predictions, spec)).first()
-    log.info("The %s model has RMSE %s and R2 %s on %d held-out rows", spec.name, metrics.rmse, metrics.r2, metrics.test_rows)
+    log.info("On held-out rows the %s model has RMSE %s and R2 %s", spec.name, metrics.rmse, metrics.r2)
     return predictions
 
 
@@ -29,14 +35,38 @@ def train_price_model(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Fit, save and evaluate the model of the asking price per square foot; return its prediction for each sale."""
-    return _train(PRICE_MODEL, read_table(spark, input_dir, "listings"), Outputs(spark, output_dir), as_of)
+    return _train(PRICE_MODEL, spark, input_dir, output_dir, as_of)
 
 
 def train_rent_model(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Fit, save and evaluate the model of the monthly rent; return its prediction for each rental."""
-    return _train(RENT_MODEL, read_table(spark, input_dir, "listings"), Outputs(spark, output_dir), as_of)
+    return _train(RENT_MODEL, spark, input_dir, output_dir, as_of)
+
+
+def train_spark_ml_models(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Fit and save both models as Spark ML ``PipelineModel`` folders, for serving tools that load that format.
+
+    They learn from the same inputs and rows as the site's own models. Returns their hold-out errors, as reloaded.
+    """
+    listings, outputs = read_table(spark, input_dir, "listings"), Outputs(spark, output_dir)
+
+    def train(spec: ModelSpec) -> DataFrame:
+        labelled = splits.labelled_rows(listings, spec, as_of).withColumn("split", splits.split_of(F.col("fold")))
+        numbers = (f"{number_sql(name)} AS {name}" for name in spec.numbers)
+        rows = materialize(labelled.selectExpr("split", "label", *numbers, *spec.categories))
+        train_rows = rows.where("split = 'train'")
+        if train_rows.isEmpty():
+            return pricing.hold_out_metrics(rows.withColumn("prediction", F.lit(None)), spec)
+        with outputs.versions(f"{spec.name}_spark_ml_model").new() as path:
+            spark_ml.encoding_and_regression(spec.numbers, spec.categories).fit(train_rows).save(path)
+        return pricing.hold_out_metrics(PipelineModel.load(path).transform(rows), spec)
+
+    sales, rentals = side_by_side(spark, train, MODELS)
+    return outputs.publish("spark_ml_metrics", sales.union(rentals))
 
 
 def evaluate_models(
@@ -46,7 +76,7 @@ def evaluate_models(
     listings, outputs = read_table(spark, input_dir, "listings"), Outputs(spark, output_dir)
     sales, rentals = (
         pricing.hold_out_metrics(model.score_listings(listings), model.spec)
-        for model in ModelStore(outputs).current(input_dir, as_of)
+        for model in saved_models(spark, input_dir, output_dir, as_of)
     )
     return outputs.publish("model_metrics", sales.union(rentals))
 
@@ -80,7 +110,7 @@ def export_model_coefficients(
         model.coefficients.select(
             F.lit(model.spec.purpose).alias("property_purpose"), "input_name", "category", "coefficient"
         )
-        for model in ModelStore(outputs).current(input_dir, as_of)
+        for model in saved_models(spark, input_dir, output_dir, as_of)
     )
     return outputs.publish("model_coefficients", sales.union(rentals))
 

@@ -13,7 +13,7 @@ from rooftally.models.features import DEFAULT_AS_OF, PRICE_MODEL, RENT_MODEL
 from rooftally.operators import peers
 from rooftally.sources.outputs import Outputs
 from rooftally.sources.tables import read_table
-from rooftally.stores.models import ModelStore
+from rooftally.stores.models import saved_models
 
 
 def _requests(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -24,25 +24,25 @@ def predict_sale_prices(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Publish the estimated price per square foot and total price for every request to value a sale."""
-    outputs = Outputs(spark, output_dir)
-    [model] = ModelStore(outputs).current(input_dir, as_of, [PRICE_MODEL])
-    return outputs.publish("price_estimates", estimates.sale_estimates(_requests(spark, input_dir), model))
+    [model] = saved_models(spark, input_dir, output_dir, as_of, [PRICE_MODEL])
+    prices = estimates.sale_estimates(_requests(spark, input_dir), model)
+    return Outputs(spark, output_dir).publish("price_estimates", prices)
 
 
 def predict_monthly_rents(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Publish the estimated monthly rent for every request to value a rental."""
-    outputs = Outputs(spark, output_dir)
-    [model] = ModelStore(outputs).current(input_dir, as_of, [RENT_MODEL])
-    return outputs.publish("rent_estimates", estimates.rent_estimates(_requests(spark, input_dir), model))
+    [model] = saved_models(spark, input_dir, output_dir, as_of, [RENT_MODEL])
+    rents = estimates.rent_estimates(_requests(spark, input_dir), model)
+    return Outputs(spark, output_dir).publish("rent_estimates", rents)
 
 
 def amenity_upgrade_gains(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Show owners how the estimate would change with a gym, a pool, a convention hall or full furnishing."""
-    models = ModelStore(Outputs(spark, output_dir)).current(input_dir, as_of)
+    models = saved_models(spark, input_dir, output_dir, as_of)
     return estimates.upgrade_gains(_requests(spark, input_dir), models)
 
 
@@ -50,7 +50,7 @@ def advise_submission_prices(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Tell owners who submit a property for sale whether to raise or lower its price, and by how much."""
-    [model] = ModelStore(Outputs(spark, output_dir)).current(input_dir, as_of, [PRICE_MODEL])
+    [model] = saved_models(spark, input_dir, output_dir, as_of, [PRICE_MODEL])
     return estimates.asking_price_advice(read_table(spark, input_dir, "listing_submissions"), model, as_of)
 
 

@@ -1,24 +1,18 @@
 """Folders on the file system that the whole cluster shares."""
 
 import tempfile
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-@dataclass(frozen=True)
-class Entry:
-    """One file or folder of a listing."""
-
-    name: str
-    size: int
-    modified: int
+from rooftally.session import is_local
 
 
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, so that local, HDFS and object-store paths all work."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -28,16 +22,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
-def entries(spark: SparkSession, path: str) -> list[Entry]:
-    """What a folder holds, by name. A file lists itself, and a missing path nothing."""
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, sorted; a missing folder has none."""
+    file_system, located = _locate(spark, path)
+    found = file_system.listStatus(located) if file_system.exists(located) else []
+    return sorted(status.getPath().getName() for status in found)
+
+
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file with any content, or a folder with such a file at any depth."""
     file_system, located = _locate(spark, path)
-    if not file_system.exists(located):
-        return []
-    found = (
-        Entry(status.getPath().getName(), status.getLen(), status.getModificationTime())
-        for status in file_system.listStatus(located)
-    )
-    return sorted(found, key=lambda entry: entry.name)
+    if file_system.exists(located):
+        files = file_system.listFiles(located, True)
+        while files.hasNext():
+            if files.next().getLen():
+                return True
+    return False
+
+
+def signature(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A short text that changes when a file under the paths comes, goes or is rewritten. No file is opened."""
+    present = [path for path in paths if exists(spark, path)]
+    files = spark.read.load(present, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -52,24 +59,20 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rooftally-"))
     return context.getCheckpointDir()
 
 
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared folder that nothing else uses."""
-    return f"{shared_root(spark)}/rooftally-{purpose}-{uuid4().hex}"
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder."""
+    return f"{shared_root(spark)}/rooftally-{spark.sparkContext.applicationId}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty shared folder that is removed again when the application ends."""
-    path = fresh_folder(spark, "scratch")
-    file_system, located = _locate(spark, path)
-    file_system.mkdirs(located)
-    file_system.deleteOnExit(located)
-    return path
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """A shared path that nothing else uses."""
+    return f"{application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def read_back(frame: DataFrame, path: str) -> DataFrame:
@@ -84,8 +87,27 @@ def write_parquet(frame: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute the frame once into a scratch table.
+    """Compute the frame once into a scratch table, which is removed when the application ends.
 
     The table cuts the lineage, outlives lost executors, and gives Spark a measured size to plan joins by.
     """
-    return write_parquet(frame, f"{scratch_folder(frame.sparkSession)}/table")
+    path = fresh_folder(frame.sparkSession, "scratch")
+    table = write_parquet(frame, path)
+    file_system, located = _locate(frame.sparkSession, path)
+    file_system.deleteOnExit(located)
+    return table
+
+
+@contextmanager
+def scratch_table(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame]:
+    """As :func:`materialize`, but only for the block, so that a stream that runs for months piles nothing up.
+
+    The table belongs to ``spark``. The session of a stateful stream's batches has adaptive execution turned off.
+    """
+    path = fresh_folder(spark, "scratch")
+    try:
+        frame.write.parquet(path)
+        yield spark.read.schema(frame.schema).parquet(path)
+    finally:
+        file_system, located = _locate(spark, path)
+        file_system.delete(located, True)

@@ -3,16 +3,17 @@
 Nothing is overwritten. Every write goes to a new numbered folder and counts only once a marker file is in
 it, so readers see the old state until the new one is whole, on object stores too::
 
-    <output_dir>/clean_listings/00000001/            complete
-    <output_dir>/clean_listings/00000002/            stopped halfway: no marker, never read
-    <output_dir>/clean_listings/00000003-<label>/    complete, and the current table
+    <output_dir>/clean_listings/00000001.3fa9c1d2/            complete
+    <output_dir>/clean_listings/00000002.77b0e4a5/            stopped halfway: no marker, never read
+    <output_dir>/clean_listings/00000003.c45d9e08-<label>/    complete, and the current table
 
-A table that is replaced is its last complete folder; a table that is appended to is all of them. Each table
-takes one writer at a time. Expiring old folders is left to the storage's retention rules.
+A table that is replaced is its last complete folder. A table that is appended to is all of them, and takes one
+writer at a time. Expiring replaced folders is left to the storage's retention rules.
 """
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,7 +34,7 @@ class Versions:
         self._known_complete: set[str] = set()
 
     def _started(self) -> list[str]:
-        return [entry.name for entry in folders.entries(self.spark, self.path) if entry.name[:8].isdigit()]
+        return [name for name in folders.names_in(self.spark, self.path) if name[:8].isdigit()]
 
     def complete(self) -> list[str]:
         """Paths of the complete folders, oldest first."""
@@ -52,7 +53,7 @@ class Versions:
         A label names the unit of work, so that a restarted job can tell that it is done.
         """
         number = 1 + max((int(name[:8]) for name in self._started()), default=0)
-        path = f"{self.path}/{number:08d}" + (f"-{label}" if label else "")
+        path = f"{self.path}/{number:08d}.{uuid4().hex[:8]}" + (f"-{label}" if label else "")
         yield path
         folders.create_marker(self.spark, f"{path}/{_MARKER}")
 

@@ -22,6 +22,11 @@ def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[table])).parquet(table_path(input_dir, table))
 
 
+def read_tables(spark: SparkSession, input_dir: str, *tables: str) -> list[DataFrame]:
+    """Several raw tables, in the order of their names."""
+    return [read_table(spark, input_dir, table) for table in tables]
+
+
 def read_checked_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     """A raw table whose files must have exactly the declared columns and types, in any order."""
     stored = spark.read.parquet(table_path(input_dir, table))
@@ -38,10 +43,9 @@ def read_checked_table(spark: SparkSession, input_dir: str, table: str) -> DataF
 
 def read_optional_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     """A store that a new site doesn't have yet: if it is missing or a zero-byte file, it has no rows."""
-    found = folders.entries(spark, table_path(input_dir, table))
-    if all(entry.name == f"{table}.parquet" and entry.size == 0 for entry in found):
-        return empty_table(spark, TABLES[table])
-    return read_table(spark, input_dir, table)
+    if folders.holds_data(spark, table_path(input_dir, table)):
+        return read_table(spark, input_dir, table)
+    return empty_table(spark, TABLES[table])
 
 
 def empty_table(spark: SparkSession, schema: Mapping[str, str]) -> DataFrame:

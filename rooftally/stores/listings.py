@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from rooftally.operators import submissions as entry_form
 from rooftally.operators.groups import absent_from, once_per_event
-from rooftally.operators.identifiers import HighWaterMark, high_water_mark
+from rooftally.operators.identifiers import SUBMITTED_SERIES, InUse, in_use
 from rooftally.operators.submissions import ADDED, EXISTS, REPEAT
 from rooftally.schema import LISTINGS
-from rooftally.sources.folders import materialize
+from rooftally.sources.folders import materialize, scratch_table
 from rooftally.sources.outputs import Outputs
 
 _OUTCOME = {"submission_id": "bigint", "property_id": "string", "total_sqft_cost": "bigint", "maintenance_fee": "bigint"}
@@ -30,8 +30,8 @@ class ListingStore:
         self._batches_added = 0
 
     @cached_property
-    def _original_mark(self) -> HighWaterMark:
-        return high_water_mark(self._originals)
+    def _taken_by_originals(self) -> InUse:
+        return in_use(self._originals, SUBMITTED_SERIES)
 
     def added(self) -> DataFrame:
         """The listings that came from submissions. Columns that the form lacks are null."""
@@ -57,12 +57,13 @@ class ListingStore:
         if self._batches_added == 1:
             self._listed = materialize(self._listed)
 
-        fresh, mark = once_per_event(submissions, "submission_id"), self._original_mark
+        fresh, taken = once_per_event(submissions, "submission_id"), self._taken_by_originals
         if self._versions.complete():
             fresh = absent_from(fresh, self.outcomes(), "submission_id")
-            mark = HighWaterMark(*map(max, mark, high_water_mark(self.added())))
+            last_added = self.added().selectExpr("coalesce(max(row_no), 0)").first()[0]
+            taken = taken._replace(last_row_no=max(taken.last_row_no, last_added))
         entered = self._versions.read_all({"form_key": "binary", "property_id": "string"}, f"status={ADDED}")
-        keyed = materialize(entry_form.with_keys(entry_form.conform(fresh)))
-        with self._versions.new(label) as path:
-            entry_form.decide(keyed, self._listed, entered, mark).write.parquet(path, partitionBy="status")
+        keyed = entry_form.with_keys(entry_form.conform(fresh))
+        with scratch_table(self._versions.spark, keyed) as batch, self._versions.new(label) as path:
+            entry_form.decide(batch, self._listed, entered, taken).write.parquet(path, partitionBy="status")
         self._batches_added += 1

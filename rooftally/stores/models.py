@@ -4,13 +4,14 @@ import datetime
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.models.features import MODELS, ModelSpec
 from rooftally.models.pricing import PricingModel, fit_coefficients
 from rooftally.session import side_by_side
+from rooftally.sources import folders
 from rooftally.sources.outputs import Outputs
-from rooftally.sources.tables import read_table
+from rooftally.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +29,9 @@ class ModelStore:
         path = self._outputs.versions(f"{spec.name}_model").latest(label)
         return PricingModel(spec, self._outputs.spark.read.schema(_SCHEMA).parquet(path)) if path else None
 
-    def train(self, spec: ModelSpec, listings: DataFrame, as_of: datetime.date, label: str | None = None) -> PricingModel:
+    def train(
+        self, spec: ModelSpec, listings: DataFrame, as_of: datetime.date, label: str | None = None
+    ) -> PricingModel:
         """Fit and save a model. It is returned as loaded from disk, so what is evaluated is what will score."""
         coefficients = fit_coefficients(listings, spec, as_of)
         with self._outputs.versions(f"{spec.name}_model").new(label) as path:
@@ -36,11 +39,26 @@ class ModelStore:
         log.info("Saved the %s model to %s", spec.name, path)
         return self.load(spec)
 
-    def current(self, input_dir: str, as_of: datetime.date, specs: Sequence[ModelSpec] = MODELS) -> list[PricingModel]:
-        """The saved models. Only one that has never been saved is first trained on the raw listings."""
-        spark = self._outputs.spark
 
-        def load_or_train(spec: ModelSpec) -> PricingModel:
-            return self.load(spec) or self.train(spec, read_table(spark, input_dir, "listings"), as_of)
+def model_store(spark: SparkSession, input_dir: str, output_dir: str | None, as_of: datetime.date) -> ModelStore:
+    """The models of ``output_dir``. Without one, an application's jobs share those of the same listings and day."""
+    if output_dir is None:
+        listings = folders.signature(spark, [table_path(input_dir, "listings")])
+        output_dir = f"{folders.application_folder(spark)}/models-{as_of}-{listings}"
+    return ModelStore(Outputs(spark, output_dir))
 
-        return side_by_side(spark, load_or_train, specs)
+
+def saved_models(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None,
+    as_of: datetime.date,
+    specs: Sequence[ModelSpec] = MODELS,
+) -> list[PricingModel]:
+    """The models of the :func:`model_store`. Only one that has never been saved is first trained on the listings."""
+    store = model_store(spark, input_dir, output_dir, as_of)
+
+    def load_or_train(spec: ModelSpec) -> PricingModel:
+        return store.load(spec) or store.train(spec, read_table(spark, input_dir, "listings"), as_of)
+
+    return side_by_side(spark, load_or_train, specs)

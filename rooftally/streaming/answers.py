@@ -9,10 +9,11 @@ from rooftally.models.estimates import estimate_requests
 from rooftally.models.features import DEFAULT_AS_OF
 from rooftally.operators import search
 from rooftally.schema import PURPOSES
+from rooftally.session import side_by_side
 from rooftally.sources.folders import materialize
 from rooftally.sources.outputs import Outputs
 from rooftally.sources.tables import read_table, stream_table
-from rooftally.stores.models import ModelStore
+from rooftally.stores.models import saved_models
 from rooftally.streaming.runner import StreamRun
 
 
@@ -26,11 +27,11 @@ def stream_score_requests(
 ) -> DataFrame:
     """Estimate price or rent for requests as they arrive, with the saved models; quarantine other purposes."""
     outputs = Outputs(spark, output_dir)
-    models = ModelStore(outputs).current(input_dir, as_of)
+    models = saved_models(spark, input_dir, output_dir, as_of)
     scored = estimate_requests(stream_table(spark, input_dir, "valuation_requests", files_per_batch), models)
     outcome = F.when(F.col("property_purpose").isin(*PURPOSES), "estimated").otherwise("quarantined")
-    rows = scored.select("request_id", "property_purpose", "prediction", "estimate", "total_price", outcome.alias("outcome"))
-    table = StreamRun(outputs, "live_estimates", poll_seconds).append(rows, partition_by="outcome")
+    rows = scored.select("request_id", "property_purpose", "prediction", "estimate", "total_price")
+    table = StreamRun(outputs, "live_estimates", poll_seconds).append(rows.withColumn("outcome", outcome), "outcome")
     return table.where("outcome = 'estimated'").drop("outcome")
 
 
@@ -43,8 +44,10 @@ def stream_answer_searches(
 ) -> DataFrame:
     """Answer searches as they arrive, with the number of matching listings and the first ten.
 
-    The answers to all possible criteria are worked out once at the start, so no batch reads the listings.
+    The listings are reduced to their cells once at the start, so no batch reads them.
     """
-    index = materialize(search.answer_index(read_table(spark, input_dir, "listings")))
-    answers = search.answer(stream_table(spark, input_dir, "customer_searches", files_per_batch), index)
-    return StreamRun(Outputs(spark, output_dir), "live_search_answers", poll_seconds).append(answers.drop("found"))
+    reduced = search.listing_cells(read_table(spark, input_dir, "listings"))
+    cells = search.Cells(*side_by_side(spark, materialize, reduced))
+    searches = search.tidy_searches(stream_table(spark, input_dir, "customer_searches", files_per_batch))
+    run = StreamRun(Outputs(spark, output_dir), "live_search_answers", poll_seconds)
+    return run.append_batches(searches, lambda batch: search.answer(batch, cells).drop("found"))

@@ -1,5 +1,6 @@
 """Running a stream into a table, so that a restart neither loses nor doubles rows."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rooftally.operators.groups import first_per_group
+from rooftally.session import parallelism
+from rooftally.sources.folders import scratch_table
 from rooftally.sources.outputs import Outputs
 
 # The ids seen so far grow without bound, so they are kept on disk instead of on the heap.
@@ -18,23 +21,23 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the user hasn't chosen, just for the moment in which a query copies them."""
-    defaults = dict(_STATE_SETTINGS)
-    if spark.sparkContext.master.startswith("local"):
-        # Spark never merges the partitions of state, and 200 stores would swamp one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unchosen = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unchosen:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
+    # Spark never merges the partitions of state, and its usual 200 stores would swamp a single machine.
+    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
+    with _STARTING:
+        unchosen = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unchosen:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unchosen:
+                spark.conf.unset(key)
 
 
 @dataclass(frozen=True)
@@ -66,6 +69,24 @@ class StreamRun:
         self._run(writer.partitionBy(partition_by) if partition_by else writer)
         return self.outputs.spark.read.schema(stream.schema).parquet(path)
 
+    def append_batches(self, stream: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Append what a batch job makes of each batch of new rows, exactly once, and return the whole table.
+
+        Inside a stateful stream, a join can neither choose a broadcast by measured size nor split a hot key.
+        """
+        spark, versions = self.outputs.spark, self.outputs.versions(self.name)
+
+        def write(rows: DataFrame, batch_no: int) -> None:
+            # A replayed batch is still read to its end, because that is what commits the stream's state.
+            with scratch_table(spark, rows) as batch:
+                if not versions.latest(label := f"batch{batch_no}"):
+                    with versions.new(label) as path:
+                        transform(batch).write.parquet(path)
+
+        self._run(stream.writeStream.foreachBatch(write))
+        written = versions.complete()
+        return spark.read.parquet(*written) if written else transform(spark.createDataFrame([], stream.schema))
+
     def upsert(self, aggregates: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Keep a table of streaming aggregates up to date, and return it.
 

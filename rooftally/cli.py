@@ -5,6 +5,7 @@ import datetime
 import inspect
 import logging
 from collections.abc import Sequence
+from pathlib import Path
 
 from rooftally.jobs import JOBS
 from rooftally.kernels.completions import KEY_VARIABLE, ChatService
@@ -35,6 +36,11 @@ _OPTIONS = {
         "metavar": "NAME=URL",
         "help": f"model and its chat-completions endpoint; executors read the key from {KEY_VARIABLE}",
     },
+    "pseudonym_secret": {
+        "type": lambda path: Path(path).read_text().strip(),
+        "metavar": "FILE",
+        "help": "file with the secret that goes into owners' pseudonyms",
+    },
     "seed": {"type": int, "help": "seed of the draw"},
     "count": {"type": int, "help": "how many listings to give per request"},
     "deviations": {"type": float, "help": "standard deviations beyond which a price is removed"},

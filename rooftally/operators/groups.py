@@ -5,6 +5,7 @@ before the shuffle or cut it into pieces.
 """
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,11 +33,12 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     """Join rows, which may crowd on one key, to a table with few rows per key. Null keys equal each other.
 
     Spark broadcasts the table if its measured size allows. Otherwise adaptive execution splits the hot
-    partitions of ``rows``, but only if both sides come straight from a shuffle. A join on the plain keys
-    would reuse the partitioning of an aggregated table and lose that; the null-safe keys don't.
+    partitions of ``rows``, but only if both sides come straight from a shuffle. So the join gets one more
+    key, a hash that is its own, which keeps Spark from reusing the partitioning of an earlier step.
     """
-    aliases = {key: f"_table_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    aliases, seed = {key: f"_table_{key}" for key in keys}, uuid4().hex[:4]
+    same_hash = " = ".join(f"hash('{seed}', string({name}))" for name in (keys[0], aliases[keys[0]]))
+    same_key = F.expr(" AND ".join([same_hash, *(f"{key} <=> {alias}" for key, alias in aliases.items())]))
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 

@@ -73,7 +73,10 @@ def popular_criteria(searches: DataFrame, min_share: float) -> DataFrame:
     shards = criteria.groupBy("shard").agg(
         F.count("*").alias("searches"), F.expr(f"approx_top_k_accumulate(criteria, {_TRACKED_ITEMS}) AS sketch")
     )
-    merged = shards.selectExpr("sum(searches) AS searches", f"approx_top_k_combine(sketch, {_TRACKED_ITEMS}) AS sketch")
+    # Spark can't combine no sketches at all. Grouped by a constant, no searches give no row instead.
+    merged = shards.groupBy(F.lit("all")).agg(
+        F.sum("searches").alias("searches"), F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ITEMS}) AS sketch")
+    )
     # No more than 1 / min_share combinations can reach the share; twice that leaves room for the sketch's error.
     leaders = merged.selectExpr("searches", f"inline(approx_top_k_estimate(sketch, {int(2 / min_share)}))")
     popular = leaders.where(F.col("count") >= F.col("searches") * min_share)

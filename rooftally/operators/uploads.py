@@ -4,7 +4,7 @@ Records come as rows of ``file_id``, ``record_no`` and ``record_text``; record 0
 joined to their header rather than grouped by file, so one huge upload is parsed by many tasks.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,12 @@ from rooftally.operators.identifiers import canonical_id
 from rooftally.schema import LISTING_FIELDS
 
 _EXPECTED = f"array({', '.join(repr(name) for name in LISTING_FIELDS)})"
-_PARSERS = {"int": spreadsheet_integer_sql, "double": decimal_sql, "date": date_sql}
-_TYPED = {name: _PARSERS[kind] for name, kind in LISTING_FIELDS.items() if kind in _PARSERS}
+_TYPED = {name: kind for name, kind in LISTING_FIELDS.items() if kind != "string"}
+
+_Parsers = Mapping[str, Callable[[str], str]]
+_UPLOAD_PARSERS = {"int": spreadsheet_integer_sql, "double": decimal_sql, "date": date_sql}
+# The site's own file holds whatever doubles were stored, also as NaN or with an exponent.
+_OWN_FILE_PARSERS = {**_UPLOAD_PARSERS, "double": "try_cast({} AS double)".format}
 
 
 def _headers(records: DataFrame) -> DataFrame:
@@ -83,13 +87,13 @@ def infer_types(records: DataFrame) -> DataFrame:
     )
 
 
-def _typed(records: DataFrame, text_of: Mapping[str, str], *position: str) -> DataFrame:
+def _typed(records: DataFrame, text_of: Mapping[str, str], parsers: _Parsers, *position: str) -> DataFrame:
     """Records that aren't ``malformed`` as typed listing columns, from SQL for the text of each column.
 
     Any other record keeps its ``record_text`` and gets the ``reason`` for refusing it.
     """
     stripped = records.selectExpr("*", *(f"{strip_sql(text_of[name])} AS {name}_text" for name in _TYPED))
-    value_of = {**text_of, **{name: parse(f"{name}_text") for name, parse in _TYPED.items()}}
+    value_of = {**text_of, **{name: parsers[kind](f"{name}_text") for name, kind in _TYPED.items()}}
     typed = stripped.selectExpr("*", *(f"{value} AS {name}" for name, value in value_of.items()))
 
     misfits = ", ".join(f"if({name}_text IS NOT NULL AND {name} IS NULL, '{name}', NULL)" for name in _TYPED)
@@ -117,7 +121,8 @@ def parse_records(records: DataFrame) -> DataFrame:
         .when(F.size("fields") != F.col("field_count"), "wrong_field_count")
     )
     split = _with_layout(records, layouts).withColumns({"texts": in_column_order, "malformed": malformed})
-    return _typed(split, {name: f"texts[{place}]" for place, name in enumerate(LISTING_FIELDS)}, "file_id", "record_no")
+    text_of = {name: f"texts[{place}]" for place, name in enumerate(LISTING_FIELDS)}
+    return _typed(split, text_of, _UPLOAD_PARSERS, "file_id", "record_no")
 
 
 def parse_file(header: Sequence[str], records: DataFrame) -> DataFrame:
@@ -129,7 +134,7 @@ def parse_file(header: Sequence[str], records: DataFrame) -> DataFrame:
         return f"coalesce({', '.join([*fields, 'string(NULL)'])})"
 
     checked = records.withColumn("malformed", F.when(F.col("fields").isNull(), "wrong_field_count"))
-    return _typed(checked, {name: leftmost(name) for name in LISTING_FIELDS}, "position AS row_no")
+    return _typed(checked, {name: leftmost(name) for name in LISTING_FIELDS}, _OWN_FILE_PARSERS, "position AS row_no")
 
 
 def listing_versions(listings: DataFrame, uploaded: DataFrame) -> DataFrame:

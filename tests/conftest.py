@@ -12,8 +12,6 @@ from tests.support.made_up import deliver
 from tests.support.odd_site import write_odd_site
 from tests.support.site import Site
 
-pytest.register_assert_rewrite("tests.support.compare")
-
 _SITES = ("sample", "odd", "empty")
 _JOBS_AT_ONCE = 6
 

@@ -53,3 +53,7 @@ class Site:
     def sql(self, statement: str) -> list[dict]:
         """The rows of a statement, which may select from the views that the jobs' definitions share."""
         return self.sql_table(with_views(statement)).to_pylist()
+
+    def sql_columns(self, statement: str) -> list[list]:
+        """As :meth:`sql`, column by column."""
+        return [column.to_pylist() for column in self.sql_table(with_views(statement)).columns]

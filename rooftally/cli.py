@@ -29,6 +29,7 @@ _OPTIONS = {
     "output_dir": {"help": "folder of results, stores and models; without it, a new one under spark.checkpoint.dir"},
     "as_of": {"type": datetime.date.fromisoformat, "help": "day from which listings' months to availability count"},
     "criteria": {"type": _pair, "nargs": "+", "metavar": "COLUMN=VALUE", "help": "what listings must equal"},
+    "form": {"type": _pair, "nargs": "+", "metavar": "COLUMN=VALUE", "help": "the owner's answers"},
     "ignore_unknown": {"action": "store_true", "help": "skip criteria that name no column instead of failing"},
     "questions": {"nargs": "+", "metavar": "QUESTION", "help": "questions in plain words"},
     "language_model": {
@@ -73,8 +74,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save or preview what it returns."""
     options = vars(build_parser().parse_args(arguments))
     job, master, save_to = JOBS[options.pop("job")], options.pop("master"), options.pop("save_to")
-    if "criteria" in options:
-        options["criteria"] = dict(options["criteria"])
+    options |= {name: dict(options[name]) for name in ("criteria", "form") if name in options}
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rooftally").setLevel(logging.INFO)
 

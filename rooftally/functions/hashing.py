@@ -15,9 +15,10 @@ def fingerprint(columns: Iterable[str]) -> Column:
     """32 bytes that are equal exactly where rows agree in all the columns, nulls equalling nulls.
 
     Comparing records by SHA-256 keeps their long texts out of shuffles. JSON keeps field borders and
-    nulls apart, so different records never share the hashed text.
+    nulls apart, so different records never share the hashed text. Spark must see that a digest is never null,
+    or it computes it a second time to filter nulls out before a join.
     """
-    return F.expr(f"unhex(sha2(to_json(struct({', '.join(columns)})), 256))")
+    return F.expr(f"coalesce(unhex(sha2(to_json(struct({', '.join(columns)})), 256)), X'')")
 
 
 def fair_draw(key: Column | str, sides: int, seed: int) -> Column:

@@ -76,8 +76,8 @@ class CategoryEncoder:
         """Add ``label_indexes``, in which an unseen value comes after all known ones, and ``unseen_columns``."""
         indexes = _per_category(lambda spec, name: f"coalesce({_index_sql(name)}, {self._size(spec, name)})")
         unseen = _per_category(lambda spec, name: f"if({_index_sql(name)} IS NULL, '{name}', NULL)")
-        encoded = self._with_indexes(rows)
-        return encoded.withColumns({"label_indexes": indexes, "unseen_columns": F.array_compact(unseen)}).drop("indexes")
+        encoded = {"label_indexes": indexes, "unseen_columns": F.array_compact(unseen)}
+        return self._with_indexes(rows).withColumns(encoded).drop("indexes")
 
     def vectors(self, inputs: DataFrame) -> DataFrame:
         """Each listing's ``label`` and sparse ``features``: the numeric inputs, then the one-hot blocks.
@@ -90,7 +90,8 @@ class CategoryEncoder:
             return f"array({', '.join([*map(str, range(len(spec.numbers))), *hot])})"
 
         def values(spec: ModelSpec) -> str:
-            return f"array({', '.join([*(f'double({name})' for name in spec.numbers), *['1D'] * len(spec.categories)])})"
+            numbers, ones = [f"double({name})" for name in spec.numbers], ["1D"] * len(spec.categories)
+            return f"array({', '.join(numbers + ones)})"
 
         features = F.struct(
             F.lit(0).cast("tinyint").alias("type"),

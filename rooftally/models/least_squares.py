@@ -61,7 +61,8 @@ def _solve(terms: list[str], sums: np.ndarray) -> _Solution:
     scale = np.sqrt(scatter.diagonal()[varying])
     correlations = scatter[np.ix_(varying, varying)] / np.outer(scale, scale)
     slopes = np.zeros(len(sums))
-    slopes[varying] = np.linalg.pinv(correlations, _RANK_TOLERANCE, hermitian=True) @ (scatter[varying, 1] / scale) / scale
+    inverse = np.linalg.pinv(correlations, _RANK_TOLERANCE, hermitian=True)
+    slopes[varying] = inverse @ (scatter[varying, 1] / scale) / scale
     return _Solution(terms, row_count, totals[2:], (totals[1] - slopes @ totals) / row_count, slopes[2:])
 
 

@@ -88,7 +88,8 @@ def error_metrics(counted: str = "true") -> list[Column]:
 
 def hold_out_metrics(scored: DataFrame, spec: ModelSpec) -> DataFrame:
     """One row for :meth:`PricingModel.score_listings`: the sizes of the split and the errors on its test side."""
-    metrics = scored.agg(
+    # Asking for the test rows' predictions only spares Spark four fifths of the scoring.
+    metrics = scored.withColumn("prediction", F.expr("if(split = 'test', prediction, NULL)")).agg(
         F.expr("count(*) AS labelled_rows"),
         F.expr("count_if(split = 'train') AS train_rows"),
         F.expr("count_if(split = 'test') AS test_rows"),

@@ -52,7 +52,9 @@ def decide_logins(attempts: DataFrame, accounts: DataFrame) -> DataFrame:
     hashed = attempts.select("attempt_id", "user_role", "login_name", password_hash("password").alias("hash"))
     found = look_up(once_per_event(hashed, "attempt_id"), first_accounts, ["login_name", "user_role"])
     checked = found.withColumn("success", F.expr("coalesce(account.password_hash = hash, false)"))
-    return checked.selectExpr("attempt_id", "account.account_no", "success", "if(success, account.name, NULL) AS user_name")
+    return checked.selectExpr(
+        "attempt_id", "account.account_no", "success", "if(success, account.name, NULL) AS user_name"
+    )
 
 
 def shared_emails(accounts: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def on_offer(listings: DataFrame) -> DataFrame:
 
 def priced(listings: DataFrame) -> DataFrame:
     """As :func:`on_offer`, but only those with a positive price and area, and with their ``unit_price``."""
-    offers = on_offer(listings).where("price > 0 AND square_feet > 0")
+    offers = listings.withColumn("price", asking_price()).where("price > 0 AND square_feet > 0")
     return offers.withColumn("unit_price", price_per_square_foot(F.col("price")))
 
 

@@ -39,10 +39,8 @@ def _with_filters(searches: DataFrame) -> DataFrame:
     criteria = ", ".join(f"('{name}' AS filter_key, string({name}) AS filter_value)" for name in CRITERIA)
     tidied = f"({column_key_sql('given.filter_key')} AS filter_key, {tidy_sql('given.filter_value')} AS filter_value)"
     given = f"transform(concat(array({criteria}), coalesce(other_filters, array())), given -> {tidied})"
-    entries = once_per_event(searches, "search_id").selectExpr(
-        "search_id",
-        f"reverse(filter({given}, entry -> entry.filter_key IS NOT NULL AND entry.filter_value IS NOT NULL)) AS entries",
-    )
+    whole = f"filter({given}, entry -> entry.filter_key IS NOT NULL AND entry.filter_value IS NOT NULL)"
+    entries = once_per_event(searches, "search_id").selectExpr("search_id", f"reverse({whole}) AS entries")
     last_of_key = "element_at(entries, int(array_position(keys, key)))"
     keyed = entries.withColumn("keys", F.col("entries.filter_key"))
     return keyed.selectExpr("search_id", f"transform(array_distinct(keys), key -> {last_of_key}) AS filters")

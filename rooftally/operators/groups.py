@@ -17,8 +17,13 @@ _ID_BAND_BITS = 16
 
 
 def once_per_event(events: DataFrame, event_id: str) -> DataFrame:
-    """Drop repeated deliveries, in a batch or a stream. Rows that share an event id are copies."""
-    return events.dropDuplicates([event_id])
+    """Drop repeated deliveries, in a batch or a stream. Rows that share an event id are copies.
+
+    In a batch ``dropDuplicates`` would aggregate each column on its own, which is slower than keeping whole rows.
+    """
+    if events.isStreaming:
+        return events.dropDuplicates([event_id])
+    return first_per_group(events, [event_id], [event_id], 1)
 
 
 def spread(frame: DataFrame) -> DataFrame:
@@ -48,7 +53,7 @@ def absent_from(new: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     An anti join can't broadcast its left side, so it would shuffle a whole store for a handful of new rows.
     Picking the new keys out of the store first lets Spark scan it in place whenever they are few.
     """
-    taken = stored.select(key).join(new.select(key).distinct(), key, "left_semi").distinct()
+    taken = stored.select(key).distinct().join(new.select(key).distinct(), key, "left_semi")
     return look_up(new, taken, [key], "left_anti")
 
 
@@ -65,9 +70,10 @@ def first_per_group(frame: DataFrame, keys: Sequence[str], order_by: Sequence[Co
 def magnitude_band(value: str, resolution: int = 1024) -> Column:
     """A band for amounts of any sign and size, which never falls as the amount grows.
 
-    A band spans ``1 / resolution`` of its values, so all 32-bit prices fit in ``22 * resolution`` bands.
+    A band spans ``1 / resolution`` of its values, so all 32-bit prices fit in ``22 * resolution`` bands. It is
+    never null, so joining on it adds no filter that would make Spark compute the input once for each side.
     """
-    return F.expr(f"rint(signum({value}) * log1p(abs(cast({value} AS double))) * {resolution})")
+    return F.expr(f"coalesce(rint(signum({value}) * log1p(abs(double({value}))) * {resolution}), 0)")
 
 
 def id_band(unique_id: str) -> Column:

@@ -1,11 +1,11 @@
 """Property ids, ``PROP-`` and at least six upper-case hex digits, and row numbers for new listings.
 
 Drawing ids at random needs a clash check and retries, and six digits run out at 17 million listings. Here an id
-spells out a number that is unique already, padded to a length that no stored id of its series has. So it can't
-clash, takes neither a join nor a sort, and is the same on every run.
+spells out a number that is unique already, padded with zeros until it comes after every stored id of its length
+and series. So it can't clash, takes neither a join nor a sort, and is the same on every run.
 """
 
-from collections.abc import Collection
+from collections.abc import Mapping
 from itertools import count
 from typing import NamedTuple
 
@@ -25,10 +25,14 @@ _ROW_NO_LANES = 4096
 
 
 class InUse(NamedTuple):
-    """A store's highest row number, and how many digits follow the series' start in its ids of one series."""
+    """A store's highest row number and, by their length, the highest digits that follow the start of an id series."""
 
     last_row_no: int
-    id_lengths: frozenset[int]
+    highest_digits: Mapping[int, str]
+
+    def including_row(self, row_no: int) -> "InUse":
+        """The same with one more row number in use."""
+        return self._replace(last_row_no=max(self.last_row_no, row_no))
 
 
 def canonical_id() -> Column:
@@ -38,27 +42,34 @@ def canonical_id() -> Column:
 
 def in_use(listings: DataFrame, series: str) -> InUse:
     """What new row numbers and new ids of a series have to avoid."""
-    ids = listings.select("row_no", canonical_id().alias("id"))
-    lengths = f"collect_set(if(startswith(id, '{series}'), length(id) - {len(series)}, NULL))"
-    last_row_no, id_lengths = ids.selectExpr("coalesce(max(row_no), 0)", lengths).first()
-    return InUse(last_row_no, frozenset(id_lengths))
+    digits = F.regexp_extract(canonical_id(), rf"\A{series}([0-9A-F]++)\z", 1)
+    by_length = listings.withColumn("digits", digits).groupBy(F.length("digits").alias("length"))
+    found = by_length.agg(F.max("digits").alias("digits"), F.max("row_no").alias("row_no")).collect()
+    return InUse(max((row.row_no for row in found), default=0), {row.length: row.digits for row in found})
 
 
-def new_id(series: str, unique_number: str, taken_lengths: Collection[int]) -> Column:
+def new_id(series: str, unique_number: str, highest_digits: Mapping[int, str]) -> Column:
     """The id of a series for the number in the named column."""
-    widths = (
-        next(width for width in count(max(digits, _MIN_DIGITS)) if width not in taken_lengths)
-        for digits in range(_BIGINT_DIGITS + 1)
+    always_free = next(width for width in count(_BIGINT_DIGITS) if width not in highest_digits)
+    digits = f"hex({unique_number})"
+    narrowest = " ".join(
+        f"WHEN length({digits}) <= {width} AND lpad({digits}, {width}, '0') > '{highest_digits.get(width, '')}' "
+        f"THEN {width}"
+        for width in range(_MIN_DIGITS, always_free + 1)
     )
-    width = f"array({', '.join(map(str, widths))})[length(hex({unique_number}))]"
-    return F.expr(f"'{series}' || lpad(hex({unique_number}), {width}, '0')")
+    return F.expr(f"'{series}' || lpad({digits}, CASE {narrowest} END, '0')")
+
+
+def last_row_no(listings: DataFrame) -> int:
+    """The highest row number, or 0 without rows."""
+    return listings.selectExpr("coalesce(max(row_no), 0)").first()[0]
 
 
-def new_row_no(last_row_no: int, unique_number: str) -> Column:
-    """Repeatable row numbers after the last one. Rows are counted in interleaved lanes, each in its own task."""
-    lane = F.pmod(F.xxhash64(unique_number), F.lit(_ROW_NO_LANES))
-    place = F.row_number().over(Window.partitionBy(lane).orderBy(unique_number)).cast("bigint")
-    return (place - 1) * _ROW_NO_LANES + lane + (last_row_no + 1)
+def new_row_no(after: int, unique_key: str) -> Column:
+    """Repeatable row numbers from ``after`` on. Rows are counted in interleaved lanes, each in its own task."""
+    lane = F.pmod(F.xxhash64(unique_key), F.lit(_ROW_NO_LANES))
+    place = F.row_number().over(Window.partitionBy(lane).orderBy(unique_key)).cast("bigint")
+    return (place - 1) * _ROW_NO_LANES + lane + (after + 1)
 
 
 def repair_ids(listings: DataFrame) -> DataFrame:
@@ -66,7 +77,7 @@ def repair_ids(listings: DataFrame) -> DataFrame:
 
     The first row with an id keeps it. Only the ids that are used more than once are looked up.
     """
-    issued = new_id(REPAIRED_SERIES, "row_no", in_use(listings, REPAIRED_SERIES).id_lengths)
+    issued = new_id(REPAIRED_SERIES, "row_no", in_use(listings, REPAIRED_SERIES).highest_digits)
     listings = listings.withColumn("old_id", canonical_id())
     ids = listings.groupBy("old_id").agg(F.min("row_no").alias("first_row_no"), F.count("*").alias("uses"))
     status = F.expr("CASE WHEN old_id IS NULL THEN 'missing' WHEN row_no > first_row_no THEN 'reused' ELSE 'kept' END")

@@ -32,7 +32,9 @@ _AMENITIES = {
 def summarize_localities(listings: DataFrame) -> DataFrame:
     """Counts, prices and area by purpose, city, locality and house type, with a subtotal at each level."""
     offers = on_offer(labelled(listings)).selectExpr(
-        *_SUMMARY_LEVELS, "if(price > 0, price, NULL) AS price", "if(square_feet > 0, double(square_feet), NULL) AS area"
+        *_SUMMARY_LEVELS,
+        "if(price > 0, price, NULL) AS price",
+        "if(square_feet > 0, double(square_feet), NULL) AS area",
     )
     prices = offers.groupBy(*_SUMMARY_LEVELS, "price").agg(
         F.count("*").alias("times"), F.sum("area").alias("area"), F.count("area").alias("areas")
@@ -134,8 +136,8 @@ def amenity_premiums(listings: DataFrame) -> DataFrame:
         for name in _AMENITIES
     )
     markets = offers.groupBy(*_MARKET).agg(*sides)
-    amenities = markets.unpivot(list(_MARKET), list(_AMENITIES), "amenity", "sides").select(*_MARKET, "amenity", "sides.*")
-    compared = amenities.where("with_count > 0 AND without_count > 0")
+    amenities = markets.unpivot(list(_MARKET), list(_AMENITIES), "amenity", "sides")
+    compared = amenities.select(*_MARKET, "amenity", "sides.*").where("with_count > 0 AND without_count > 0")
     return compared.withColumn("premium_ratio", F.col("avg_with") / F.col("avg_without"))
 
 

@@ -57,7 +57,7 @@ def nearest_in_area(requests: DataFrame, listings: DataFrame, count: int) -> Dat
     )
     gaps = "transform(offers, offer -> (abs(offer.square_feet - square_feet) AS area_gap, offer.row_no, offer.price))"
     nearest = (
-        probes.join(offered, ["area_no", *_COMPARABLE_GROUP])
+        look_up(probes, offered, ["area_no", *_COMPARABLE_GROUP], "inner")
         .groupBy(*_AREA_KEY)
         .agg(F.expr(f"slice(sort_array(flatten(collect_list({gaps}))), 1, {count}) AS nearest"))
     )

@@ -35,5 +35,9 @@ def dashboard_extract(listings: DataFrame, secret: str = "") -> DataFrame:
     offers = on_offer(clean(listings, only=_EXTRACT_TEXTS))
     total = F.when(F.col("property_purpose") == BUY, times_area("price")).otherwise(F.col("price"))
     return offers.select(
-        "row_no", *_EXTRACT_TEXTS, *_EXTRACT_FIGURES, total.alias("asking_total"), owner_pseudonym(secret).alias("owner_key")
+        "row_no",
+        *_EXTRACT_TEXTS,
+        *_EXTRACT_FIGURES,
+        total.alias("asking_total"),
+        owner_pseudonym(secret).alias("owner_key"),
     )

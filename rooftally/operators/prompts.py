@@ -47,7 +47,9 @@ def search_contexts(listings: DataFrame, criteria: DataFrame) -> DataFrame:
     values = ", ".join(f"coalesce(string({name}), '{UNKNOWN}')" for name in _LINE_COLUMNS)
     lines = described.selectExpr("criteria.*", f"(row_no, concat_ws(' | ', {values}) AS text) AS line")
     pages = lines.groupBy(*CRITERIA_KEY).agg(F.sort_array(F.collect_list("line")).alias("lines"))
-    return pages.select(*CRITERIA_KEY, F.size("lines").alias("listed"), F.array_join("lines.text", "\n").alias("context"))
+    return pages.select(
+        *CRITERIA_KEY, F.size("lines").alias("listed"), F.array_join("lines.text", "\n").alias("context")
+    )
 
 
 def recommendation_prompt() -> Column:

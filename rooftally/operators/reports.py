@@ -52,11 +52,12 @@ _CONCERNS = {
     "home.photos IN ('no', 'unknown')": "'The listing has no photos.'",
 }
 _EXCESS = rupee_text_sql("(unit_price - peer_median) * home.square_feet")
+_DEPOSIT_MONTHS = "try_divide(home.deposit_cost, home.rent_montly_cost)"
 _NEGOTIATION = {
     "bargain_pct IS NULL": "'Ask for the price and the area in writing before making an offer.'",
     "bargain_pct <= -1": f"'Ask for ' || {_EXCESS} || ' less, which would bring it down to the going rate.'",
     "bargain_pct > -1": "'The price is fair already, so ask for no more than 2% off.'",
-    f"home.property_purpose = '{RENT}' AND try_divide(home.deposit_cost, home.rent_montly_cost) > {_HIGH_DEPOSIT_MONTHS}": (
+    f"home.property_purpose = '{RENT}' AND {_DEPOSIT_MONTHS} > {_HIGH_DEPOSIT_MONTHS}": (
         f"'Ask for a lower deposit: it exceeds the rent of {_HIGH_DEPOSIT_MONTHS} months.'"
     ),
 }
@@ -75,17 +76,18 @@ def _section_sql(heading: str, rules: Mapping[str, str], otherwise: str = "None.
 
 
 def with_customer_report(chosen: DataFrame, listings: DataFrame) -> DataFrame:
-    """Add the ``property_id`` and a ``text`` to listings that were chosen against their peers."""
+    """Add a ``text`` to listings that were chosen against their peers."""
     homes = labelled(listings, "row_no", *_DETAILS).select("row_no", F.struct(*_DETAILS).alias("home"))
+    listing = "format_string('Listing %s, %s in %s.', upper(home.property_id), home.house_type, home.locality)"
     sections = (
-        r"format_string('Recommendation:\nListing %s, %s in %s.', upper(home.property_id), home.house_type, home.locality)",
+        rf"'Recommendation:\n' || {listing}",
         _section_sql("Reasons", _REASONS, "It meets your criteria."),
         _section_sql("Concerns", _CONCERNS),
         _section_sql("Negotiation advice", _NEGOTIATION),
         _section_sql("Before you sign", _CHECKS),
     )
     text = F.expr(rf"concat_ws('\n\n', {', '.join(sections)})")
-    return chosen.join(homes, "row_no").withColumns({"property_id": F.col("home.property_id"), "text": text}).drop("home")
+    return chosen.join(homes, "row_no").withColumn("text", text).drop("home")
 
 
 def with_owner_advice(estimated: DataFrame, listings: DataFrame) -> DataFrame:
@@ -101,7 +103,7 @@ def with_owner_advice(estimated: DataFrame, listings: DataFrame) -> DataFrame:
         "estimate <= 0": "'Your answers are too unusual for an estimate. Please check the area and the other numbers.'",
         "estimate > 0": f"'We estimate your property at ' || {rupee_text_sql('estimate')} || {unit} || '.'",
         "going_rate IS NOT NULL": f"'Similar homes nearby ask ' || {rupee_text_sql('going_rate')} || {unit} || '.'",
-        "going_rate IS NULL AND estimate > 0": "'There is nothing nearby to compare it with, so start from this figure.'",
+        "going_rate IS NULL AND estimate > 0": "'Nothing nearby compares with it, so start from this figure.'",
         "estimate > going_rate": f"'You can raise your price ' || {gap} || ' above theirs.'",
         f"estimate > going_rate AND {is_sale}": f"'That would gain you ' || {gain} || ' on the sale.'",
         f"estimate > going_rate AND NOT {is_sale}": f"'That would gain you ' || {gain} || ' a year.'",

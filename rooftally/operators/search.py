@@ -58,7 +58,7 @@ def criteria_in(searches: DataFrame) -> DataFrame:
 
 
 class Cells(NamedTuple):
-    """Two tables with a row per cell and the row number at which it will ``start``: its ``size``, its first ``page``."""
+    """Two tables with a row per cell and its lowest row number, ``start``: one of its ``size``, one of its ``page``."""
 
     sizes: DataFrame
     pages: DataFrame
@@ -138,6 +138,14 @@ def result_sets(searches: DataFrame, listings: DataFrame) -> DataFrame:
     return numbered.selectExpr("row_no", *CRITERIA, "before + 1 AS result_no", "total AS match_count", "search_count")
 
 
+def result_page(results: DataFrame, criteria: Mapping[str, Criterion], page_no: int = 1) -> DataFrame:
+    """One page of one list in stored :func:`result_sets`. Its values are tidy, so the filters reach the files."""
+    wanted = {column_key(key): value for key, value in criteria.items()}
+    for name in CRITERIA:
+        results = results.where(F.col(name) == F.lit(tidy_value(str(wanted[name]))).try_cast(LISTING_FIELDS[name]))
+    return results.where(F.col("result_no").between((page_no - 1) * PAGE_SIZE + 1, page_no * PAGE_SIZE))
+
+
 def relaxations(searches: DataFrame, listings: DataFrame) -> DataFrame:
     """For searches without a match, each single criterion whose removal would find something."""
     options = ", ".join(repr(name) for name in ("nothing", *CRITERIA))

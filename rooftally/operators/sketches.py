@@ -23,14 +23,20 @@ def _merge_shard() -> Column:
 
 def column_cardinalities(frame: DataFrame) -> DataFrame:
     """For each column, the exact number of values and an estimate of how many differ."""
-    hashes = comparable(frame).selectExpr(*(f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in frame.columns))
+    hashes = comparable(frame).selectExpr(
+        *(f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in frame.columns)
+    )
     shards = hashes.select("*", _merge_shard()).groupBy("shard")
     sketched = shards.agg(
-        *(F.expr(f"(count({name}) AS n, hll_sketch_agg({name}, {_HLL_BITS}) AS hll) AS {name}") for name in frame.columns)
+        *(
+            F.expr(f"(count({name}) AS n, hll_sketch_agg({name}, {_HLL_BITS}) AS hll) AS {name}")
+            for name in frame.columns
+        )
     )
     by_column = sketched.unpivot([], frame.columns, "column_name", "part").groupBy("column_name")
     estimates = by_column.agg(
-        F.sum("part.n").alias("value_count"), F.hll_sketch_estimate(F.hll_union_agg("part.hll")).alias("approx_distinct")
+        F.sum("part.n").alias("value_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("part.hll")).alias("approx_distinct"),
     )
     names = ", ".join(repr(name) for name in frame.columns)
     all_columns = frame.sparkSession.sql(f"SELECT explode(array({names})) AS column_name")

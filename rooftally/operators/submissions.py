@@ -85,7 +85,7 @@ def decide(keyed: DataFrame, listed: DataFrame, entered: DataFrame, taken: InUse
     entered_now = unlisted.join(entered_before, "form_key", "left_anti").select(
         "form_key",
         "added_submission_id",
-        new_id(SUBMITTED_SERIES, "added_submission_id", taken.id_lengths).alias("property_id"),
+        new_id(SUBMITTED_SERIES, "added_submission_id", taken.highest_digits).alias("property_id"),
         new_row_no(taken.last_row_no, "added_submission_id").alias("row_no"),
     )
     decided = look_up(keyed, entered_now.unionByName(entered_before, allowMissingColumns=True), ["form_key"])

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.parsing import csv_fields_sql, date_sql, decimal_sql, integer_sql, spreadsheet_integer_sql
 from rooftally.functions.text import column_key, column_key_sql, strip_sql
-from rooftally.operators.identifiers import canonical_id
+from rooftally.operators.groups import look_up
+from rooftally.operators.identifiers import canonical_id, new_row_no
 from rooftally.schema import LISTING_FIELDS
 
 _EXPECTED = f"array({', '.join(repr(name) for name in LISTING_FIELDS)})"
@@ -37,7 +38,7 @@ def _field_nos_sql(name: str) -> str:
 
 def _with_layout(records: DataFrame, layouts: DataFrame) -> DataFrame:
     """The data records, each with its split ``fields`` and its file's layout, if it has one."""
-    data = records.where("record_no != 0").join(layouts, "file_id", "left")
+    data = look_up(records.where("record_no != 0"), layouts, ["file_id"])
     return data.withColumn("fields", F.expr(csv_fields_sql("record_text")))
 
 
@@ -90,7 +91,7 @@ def infer_types(records: DataFrame) -> DataFrame:
 def _typed(records: DataFrame, text_of: Mapping[str, str], parsers: _Parsers, *position: str) -> DataFrame:
     """Records that aren't ``malformed`` as typed listing columns, from SQL for the text of each column.
 
-    Any other record keeps its ``record_text`` and gets the ``reason`` for refusing it.
+    Any other record has the ``outcome`` quarantined, keeps its ``record_text`` and gets a ``reason``.
     """
     stripped = records.selectExpr("*", *(f"{strip_sql(text_of[name])} AS {name}_text" for name in _TYPED))
     value_of = {**text_of, **{name: parsers[kind](f"{name}_text") for name, kind in _TYPED.items()}}
@@ -99,7 +100,11 @@ def _typed(records: DataFrame, text_of: Mapping[str, str], parsers: _Parsers, *p
     misfits = ", ".join(f"if({name}_text IS NOT NULL AND {name} IS NULL, '{name}', NULL)" for name in _TYPED)
     reason = F.expr(f"coalesce(malformed, 'bad_value: ' || nullif(concat_ws(', ', {misfits}), ''))")
     return typed.withColumn("reason", reason).selectExpr(
-        *position, *LISTING_FIELDS, "reason", "if(reason IS NULL, NULL, record_text) AS record_text"
+        *position,
+        *LISTING_FIELDS,
+        "reason",
+        "if(reason IS NULL, NULL, record_text) AS record_text",
+        "if(reason IS NULL, 'accepted', 'quarantined') AS outcome",
     )
 
 
@@ -143,22 +148,24 @@ def listing_versions(listings: DataFrame, uploaded: DataFrame) -> DataFrame:
     return versions.withColumn("key", canonical_id())
 
 
-def merge_versions(versions: DataFrame) -> DataFrame:
+def merge_versions(versions: DataFrame, last_row_no: int) -> DataFrame:
     """The newest version of each property: its last uploaded record, else its last stored row.
 
-    An aggregate picks the winner, so the copies of a much-restated property collapse before the shuffle.
+    A property keeps the number of its last stored row, and a new one is numbered after ``last_row_no``. Winners are
+    picked from keys and positions alone, and only those of uploaded or repeated properties are looked up.
     """
-    details = ", ".join(name for name in LISTING_FIELDS if name != "property_id")
     # A stored row has no file_id, and null sorts before every upload.
-    newest = F.expr(f"max_by(struct({details}), struct(file_id, record_no, row_no))")
-    properties = (
-        versions.where("key IS NOT NULL")
-        .groupBy("key")
-        .agg(newest.alias("newest"), F.count("row_no").alias("stored"), F.count("file_id").alias("uploaded"))
+    keyed = versions.where("key IS NOT NULL").withColumn("position", F.expr("struct(file_id, record_no, row_no)"))
+    properties = keyed.groupBy("key").agg(
+        F.max("position").alias("newest"), F.count("*").alias("versions"), F.max("row_no").alias("stored_row_no")
     )
-    return properties.selectExpr(
+    changed = properties.where("versions > 1 OR stored_row_no IS NULL")
+    numbered = changed.withColumn("new_row_no", new_row_no(last_row_no, "key"))
+    winners = look_up(keyed, numbered, ["key"]).where("newest IS NULL OR position = newest")
+    return winners.selectExpr(
+        "coalesce(stored_row_no, new_row_no, row_no) AS row_no",
         "key AS property_id",
-        "newest.*",
-        "CASE WHEN uploaded = 0 THEN 'kept' WHEN stored = 0 THEN 'inserted' ELSE 'updated' END AS action",
-        "stored + uploaded AS versions",
+        *(name for name in LISTING_FIELDS if name != "property_id"),
+        "if(file_id IS NULL, 'kept', nvl2(stored_row_no, 'updated', 'inserted')) AS action",
+        "coalesce(versions, 1) AS versions",
     )

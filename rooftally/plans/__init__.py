@@ -1,6 +1,6 @@
 """The batch jobs.
 
-Every job takes a session and the folder of the raw tables, and returns its result as a DataFrame. Jobs that keep
-something also take an ``output_dir``; without one they use a new folder under ``spark.checkpoint.dir``. Give all
-jobs of a site the same ``output_dir``, so that they share its stores and saved models.
+Every job takes a session, the folder of the raw tables and an ``output_dir``, and returns its result as a DataFrame.
+Give all jobs of a site the same ``output_dir``, so that each sees the listings, accounts and models that the others
+have added. Without one, a job sees the raw tables alone and writes to a new folder under ``spark.checkpoint.dir``.
 """

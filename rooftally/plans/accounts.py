@@ -6,18 +6,15 @@ from pyspark.sql import functions as F
 from rooftally.operators import accounts
 from rooftally.schema import CUSTOMER, ROLES
 from rooftally.session import side_by_side
-from rooftally.sources.outputs import Outputs
-from rooftally.sources.tables import read_optional_table, read_table
-from rooftally.stores.accounts import AccountStore
+from rooftally.workspace import Workspace
 
 
 def load_account_stores(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set up each role's account file where it is missing, and count its accounts, blank emails and bad hashes."""
-    outputs, initial = Outputs(spark, output_dir), read_optional_table(spark, input_dir, "accounts")
+    site = Workspace(spark, input_dir, output_dir)
 
     def health(role: str) -> DataFrame:
-        stored = AccountStore(outputs, role, initial).accounts()
-        return accounts.store_health(stored).select(F.lit(role).alias("user_role"), "*")
+        return accounts.store_health(site.account_store(role).read()).select(F.lit(role).alias("user_role"), "*")
 
     customers, owners = side_by_side(spark, health, ROLES)
     return customers.union(owners)
@@ -25,16 +22,19 @@ def load_account_stores(spark: SparkSession, input_dir: str, output_dir: str | N
 
 def register_customers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn valid sign-ups into customer accounts, one per email, and return each sign-up's outcome."""
-    store = AccountStore(Outputs(spark, output_dir), CUSTOMER, read_optional_table(spark, input_dir, "accounts"))
-    return store.register(read_table(spark, input_dir, "signups"))
+    site = Workspace(spark, input_dir, output_dir)
+    store = site.account_store(CUSTOMER)
+    return store.register(site.table("signups"))
 
 
-def check_logins(spark: SparkSession, input_dir: str) -> DataFrame:
+def check_logins(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decide every login attempt by name or email and password hash, within the role that was chosen."""
-    attempts = read_table(spark, input_dir, "login_attempts")
-    return accounts.decide_logins(attempts, read_optional_table(spark, input_dir, "accounts"))
+    site = Workspace(spark, input_dir, output_dir)
+    attempts = site.table("login_attempts")
+    return accounts.decide_logins(attempts, site.accounts())
 
 
-def duplicate_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
+def duplicate_accounts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the accounts that sign-up's exact email check let in twice: blank, or equal but for case and spacing."""
-    return accounts.shared_emails(read_optional_table(spark, input_dir, "accounts"))
+    site = Workspace(spark, input_dir, output_dir)
+    return accounts.shared_emails(site.accounts())

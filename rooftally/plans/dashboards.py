@@ -3,61 +3,70 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.operators import market, peers, privacy, sketches
-from rooftally.sources.outputs import Outputs
-from rooftally.sources.tables import read_optional_table, read_table
+from rooftally.workspace import Workspace
 
 
 def publish_dashboard_extract(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pseudonym_secret: str = ""
 ) -> DataFrame:
     """Publish sales and rentals for the dashboards, with owners only as pseudonyms and no contact data."""
-    extract = privacy.dashboard_extract(read_table(spark, input_dir, "listings"), pseudonym_secret)
-    return Outputs(spark, output_dir).publish("dashboard_extract", privacy.require_no_contact_data(extract))
+    site = Workspace(spark, input_dir, output_dir)
+    extract = privacy.dashboard_extract(site.listings(), pseudonym_secret)
+    return site.outputs.publish("dashboard_extract", privacy.require_no_contact_data(extract))
 
 
 def locality_summary(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the main dashboard table: counts, prices and area by purpose, city, locality and type, with subtotals."""
-    summary = market.summarize_localities(read_table(spark, input_dir, "listings"))
-    return Outputs(spark, output_dir).publish("locality_summary", summary)
+    site = Workspace(spark, input_dir, output_dir)
+    summary = market.summarize_localities(site.listings())
+    return site.outputs.publish("locality_summary", summary)
 
 
-def approx_price_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give quick price bands, the 10th, 50th and 90th percentile, for each purpose and locality."""
-    return sketches.price_bands(read_table(spark, input_dir, "listings"))
+    site = Workspace(spark, input_dir, output_dir)
+    return sketches.price_bands(site.listings())
 
 
-def peer_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
+def peer_comparison(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare each listing's area and price with those of the same purpose, locality and house type."""
-    return peers.compare_with_peers(read_table(spark, input_dir, "listings"))
+    site = Workspace(spark, input_dir, output_dir)
+    return peers.compare_with_peers(site.listings())
 
 
-def owner_vs_government_price(spark: SparkSession, input_dir: str) -> DataFrame:
+def owner_vs_government_price(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show for each locality and house type how far asking prices lie above the government's price."""
-    return market.markups(read_table(spark, input_dir, "listings"))
+    site = Workspace(spark, input_dir, output_dir)
+    return market.markups(site.listings())
 
 
-def rental_yield_by_locality(spark: SparkSession, input_dir: str) -> DataFrame:
+def rental_yield_by_locality(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank localities by gross rental yield, for buyers who invest."""
-    return market.rental_yields(read_table(spark, input_dir, "listings"))
+    site = Workspace(spark, input_dir, output_dir)
+    return market.rental_yields(site.listings())
 
 
-def availability_by_month(spark: SparkSession, input_dir: str) -> DataFrame:
+def availability_by_month(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show month by month how many listings become available in each locality, and the running stock."""
-    return market.monthly_availability(read_table(spark, input_dir, "listings"))
+    site = Workspace(spark, input_dir, output_dir)
+    return market.monthly_availability(site.listings())
 
 
-def amenity_price_premium(spark: SparkSession, input_dir: str) -> DataFrame:
+def amenity_price_premium(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare prices with and without each amenity within a locality."""
-    return market.amenity_premiums(read_table(spark, input_dir, "listings"))
+    site = Workspace(spark, input_dir, output_dir)
+    return market.amenity_premiums(site.listings())
 
 
-def security_feature_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+def security_feature_counts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count by locality how many stored and how many submitted properties name each security feature."""
-    submissions = read_table(spark, input_dir, "listing_submissions")
-    return market.security_features(read_table(spark, input_dir, "listings"), submissions)
+    site = Workspace(spark, input_dir, output_dir)
+    submissions = site.table("listing_submissions")
+    return market.security_features(site.listings(), submissions)
 
 
-def owner_portfolios(spark: SparkSession, input_dir: str) -> DataFrame:
+def owner_portfolios(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sum up each owner's listings, and show whether the owner has an account to manage them."""
-    accounts = read_optional_table(spark, input_dir, "accounts")
-    return market.portfolios(read_table(spark, input_dir, "listings"), accounts)
+    site = Workspace(spark, input_dir, output_dir)
+    accounts = site.accounts()
+    return market.portfolios(site.listings(), accounts)

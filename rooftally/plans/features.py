@@ -6,58 +6,64 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.models import encoding, splits
 from rooftally.models.features import DEFAULT_AS_OF, FEATURE_COLUMNS, listing_inputs, request_inputs
-from rooftally.sources.outputs import Outputs
-from rooftally.sources.tables import read_table
+from rooftally.sources.folders import write_parquet
+from rooftally.workspace import Workspace
 
 
 def listing_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Publish the five derived features of every listing: size, months to availability, photos, amenities, IT hub."""
-    features = listing_inputs(read_table(spark, input_dir, "listings"), as_of).select("row_no", *FEATURE_COLUMNS)
-    return Outputs(spark, output_dir).publish("listing_features", features)
+    site = Workspace(spark, input_dir, output_dir)
+    features = listing_inputs(site.listings(), as_of).select("row_no", *FEATURE_COLUMNS)
+    return site.outputs.publish("listing_features", features)
 
 
-def request_features(spark: SparkSession, input_dir: str) -> DataFrame:
+def request_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Derive the same five features for valuation requests, counting months from the day each was made."""
-    return request_inputs(read_table(spark, input_dir, "valuation_requests")).select("request_id", *FEATURE_COLUMNS)
+    site = Workspace(spark, input_dir, output_dir)
+    return request_inputs(site.table("valuation_requests")).select("request_id", *FEATURE_COLUMNS)
 
 
 def category_indexes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the encoding of sales and of rentals: each category value with its frequency and its number."""
-    indexes = encoding.index_categories(read_table(spark, input_dir, "listings"))
-    return Outputs(spark, output_dir).publish("category_indexes", indexes)
+    site = Workspace(spark, input_dir, output_dir)
+    indexes = encoding.index_categories(site.listings())
+    return site.outputs.publish("category_indexes", indexes)
 
 
 def assemble_feature_vectors(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Publish each sale and rental as a labelled Spark ML vector, so that other estimators can be tried on them."""
-    outputs = Outputs(spark, output_dir)
-    encoder = encoding.CategoryEncoder(category_indexes(spark, input_dir, outputs.path))
-    vectors = encoder.vectors(listing_inputs(read_table(spark, input_dir, "listings"), as_of))
-    with outputs.versions("feature_vectors").new() as path:
-        vectors.write.parquet(path, partitionBy="property_purpose")
+    site = Workspace(spark, input_dir, output_dir)
+    encoder = encoding.CategoryEncoder(category_indexes(spark, input_dir, site.outputs.path))
+    vectors = encoder.vectors(listing_inputs(site.listings(), as_of))
+    with site.outputs.versions("feature_vectors").new() as path:
+        write_parquet(vectors, path, "property_purpose")
     return encoding.describe_vectors(encoding.read_vectors(spark, path))
 
 
 def encode_request_categories(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode valuation requests with the numbers learnt from listings, and report values that no listing has."""
+    site = Workspace(spark, input_dir, output_dir)
     encoder = encoding.CategoryEncoder(category_indexes(spark, input_dir, output_dir))
-    encoded = encoder.encode(request_inputs(read_table(spark, input_dir, "valuation_requests")))
+    encoded = encoder.encode(request_inputs(site.table("valuation_requests")))
     return encoded.select("request_id", "property_purpose", "label_indexes", "unseen_columns")
 
 
-def request_category_drift(spark: SparkSession, input_dir: str) -> DataFrame:
+def request_category_drift(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure how far the properties sent for valuation differ from the listings that the models learn from."""
-    requests = read_table(spark, input_dir, "valuation_requests")
-    return encoding.category_drift(requests, read_table(spark, input_dir, "listings"))
+    site = Workspace(spark, input_dir, output_dir)
+    requests = site.table("valuation_requests")
+    return encoding.category_drift(requests, site.listings())
 
 
 def split_train_test(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, seed: int = splits.DEFAULT_SEED
 ) -> DataFrame:
     """Publish sales and rentals as a train and a test table, 80 to 20, with no property on both sides."""
-    split = splits.split_by_property(read_table(spark, input_dir, "listings"), seed)
-    written = Outputs(spark, output_dir).publish("train_test_listings", split, "split")
+    site = Workspace(spark, input_dir, output_dir)
+    split = splits.split_by_property(site.listings(), seed)
+    written = site.outputs.publish("train_test_listings", split, "split")
     return written.select("row_no", "property_id", "property_purpose", "split")

@@ -8,20 +8,22 @@ from pyspark.sql import functions as F
 from rooftally.operators import cleaning, duplicates, identifiers, outliers, profiling, sketches, validation
 from rooftally.schema import BUY_MONEY_COLUMNS, LISTINGS, RENT_MONEY_COLUMNS
 from rooftally.sources.csv_files import read_csv, write_csv
-from rooftally.sources.outputs import Outputs
-from rooftally.sources.tables import read_checked_table, read_table
+from rooftally.sources.tables import check_schema
+from rooftally.workspace import Workspace
 
 
 def clean_listings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the listings with tidy text and no missing values, so that later jobs can compare plainly."""
-    listings = read_checked_table(spark, input_dir, "listings")
-    return Outputs(spark, output_dir).publish("clean_listings", cleaning.clean(listings))
+    site = Workspace(spark, input_dir, output_dir)
+    check_schema(spark, input_dir, "listings")
+    return site.outputs.publish("clean_listings", cleaning.clean(site.listings()))
 
 
 def publish_buy_and_rent_tables(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish cleaned sales and rentals as separate tables, quarantine the rest, and return where each row went."""
-    tables = cleaning.split_by_purpose(cleaning.clean(read_table(spark, input_dir, "listings")))
-    written = Outputs(spark, output_dir).publish_together("listings_by_purpose", tables)
+    site = Workspace(spark, input_dir, output_dir)
+    tables = cleaning.split_by_purpose(cleaning.clean(site.listings()))
+    written = site.outputs.publish_together("listings_by_purpose", tables)
     marked = (table.withColumn("destination", F.lit(name)) for name, table in written.items())
     together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), marked)
     identity = ("row_no", "destination", "property_id", "property_purpose", "locality", "square_feet")
@@ -30,56 +32,68 @@ def publish_buy_and_rent_tables(spark: SparkSession, input_dir: str, output_dir:
 
 def export_listings_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the listings as CSV files that lose no character, and return them as read back."""
-    with Outputs(spark, output_dir).versions("listings_csv").new() as path:
-        write_csv(read_table(spark, input_dir, "listings"), path)
+    site = Workspace(spark, input_dir, output_dir)
+    with site.outputs.versions("listings_csv").new() as path:
+        write_csv(site.listings(), path)
     return read_csv(spark, [path], LISTINGS)
 
 
 def validate_listings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Part the listings that the site's forms would allow from the others, and return each offending value."""
+    site = Workspace(spark, input_dir, output_dir)
     checked = validation.with_problems(
-        read_table(spark, input_dir, "listings"), read_table(spark, input_dir, "form_fields")
+        site.listings(), site.table("form_fields")
     )
     outcome = F.when(F.size("problems") == 0, "passed").otherwise("quarantined")
-    written = Outputs(spark, output_dir).publish("validated_listings", checked.withColumn("outcome", outcome), "outcome")
+    written = site.outputs.publish("validated_listings", checked.withColumn("outcome", outcome), "outcome")
     return written.where("outcome = 'quarantined'").select("row_no", F.inline("problems"))
 
 
-def profile_listing_columns(spark: SparkSession, input_dir: str) -> DataFrame:
+def profile_listing_columns(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the null, blank, untidy and different values of every listing column, to see what cleaning will do."""
-    return profiling.profile_columns(read_table(spark, input_dir, "listings").drop("row_no"))
+    site = Workspace(spark, input_dir, output_dir)
+    return profiling.profile_columns(site.listings().drop("row_no"))
 
 
-def approx_column_cardinalities(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_column_cardinalities(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate how many different values each listing column has: a quick check before loading or encoding."""
-    return sketches.column_cardinalities(read_table(spark, input_dir, "listings").drop("row_no"))
+    site = Workspace(spark, input_dir, output_dir)
+    return sketches.column_cardinalities(site.listings().drop("row_no"))
 
 
-def fill_listing_medians(spark: SparkSession, input_dir: str) -> DataFrame:
+def fill_listing_medians(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill missing measures with their column's median, which distorts them less than 0 does."""
-    return cleaning.fill_with_medians(read_table(spark, input_dir, "listings"))
+    site = Workspace(spark, input_dir, output_dir)
+    return cleaning.fill_with_medians(site.listings())
 
 
 def duplicate_listing_records(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the listings with each record only once, whatever its id, and return the groups of copies."""
-    listings, outputs = read_table(spark, input_dir, "listings"), Outputs(spark, output_dir)
-    groups = outputs.publish("record_groups", duplicates.identical_records(listings))
-    outputs.publish("distinct_listings", listings.join(groups, listings.row_no == groups.first_row_no, "left_semi"))
+    site = Workspace(spark, input_dir, output_dir)
+    listings = site.listings()
+    groups = site.outputs.publish("record_groups", duplicates.identical_records(listings))
+    first_rows = listings.join(groups, listings.row_no == groups.first_row_no, "left_semi")
+    site.outputs.publish("distinct_listings", first_rows)
     return groups.where("copies > 1")
 
 
-def link_relisted_properties(spark: SparkSession, input_dir: str) -> DataFrame:
+def link_relisted_properties(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group the rows that describe one property, through any chain of new ids and corrected addresses."""
-    return duplicates.relisting_groups(read_table(spark, input_dir, "listings"))
+    site = Workspace(spark, input_dir, output_dir)
+    return duplicates.relisting_groups(site.listings())
 
 
 def repair_property_ids(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the listings with missing and reused ids replaced by new ones, and return old against new."""
-    repaired = identifiers.repair_ids(read_table(spark, input_dir, "listings"))
-    written = Outputs(spark, output_dir).publish("repaired_listings", repaired)
+    site = Workspace(spark, input_dir, output_dir)
+    repaired = identifiers.repair_ids(site.listings())
+    written = site.outputs.publish("repaired_listings", repaired)
     return written.selectExpr("row_no", "old_id", "status", "property_id AS new_id")
 
 
-def trim_price_outliers(spark: SparkSession, input_dir: str, deviations: float = 3.0) -> DataFrame:
+def trim_price_outliers(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, deviations: float = 3.0
+) -> DataFrame:
     """Flag mistyped prices: remove those too many standard deviations from their peers' mean until none is left."""
-    return outliers.trim_outliers(read_table(spark, input_dir, "listings"), deviations)
+    site = Workspace(spark, input_dir, output_dir)
+    return outliers.trim_outliers(site.listings(), deviations)

@@ -10,7 +10,7 @@ from rooftally.functions.text import column_key
 from rooftally.operators.uploads import parse_file
 from rooftally.schema import CUSTOMER, LISTINGS, OWNER, TABLES
 from rooftally.sources.csv_files import read_fields
-from rooftally.sources.folders import holds_data, write_parquet
+from rooftally.sources.folders import holds_data, write_and_read
 from rooftally.sources.outputs import Outputs
 from rooftally.sources.tables import SchemaError, empty_table, table_path
 from rooftally.stores.accounts import ACCOUNT_FILE
@@ -21,9 +21,8 @@ def import_listing_file(
 ) -> DataFrame:
     """Make the listings table from a CSV file, whatever its header's spelling, and quarantine its bad records."""
     parsed = parse_file(*read_fields(spark, listings_csv, multi_line))
-    outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-    written = Outputs(spark, output_dir).publish("imported_listings", parsed.withColumn("outcome", outcome), "outcome")
-    return write_parquet(written.where("outcome = 'accepted'").select(*LISTINGS), table_path(input_dir, "listings"))
+    written = Outputs(spark, output_dir).publish("imported_listings", parsed, "outcome")
+    return write_and_read(written.where("outcome = 'accepted'").select(*LISTINGS), table_path(input_dir, "listings"))
 
 
 def import_account_files(spark: SparkSession, input_dir: str, customers_csv: str, owners_csv: str) -> DataFrame:
@@ -40,4 +39,4 @@ def import_account_files(spark: SparkSession, input_dir: str, customers_csv: str
             f"2 * position + {file_no}", f"'{role}'", "fields[0]", "fields[1]", "fields[2]"
         )
         accounts = accounts.union(numbered)
-    return write_parquet(accounts, table_path(input_dir, "accounts"))
+    return write_and_read(accounts, table_path(input_dir, "accounts"))

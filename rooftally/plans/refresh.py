@@ -10,18 +10,19 @@ from rooftally.models.features import DEFAULT_AS_OF, MODELS, PRICE_MODEL, RENT_M
 from rooftally.operators import cleaning
 from rooftally.session import side_by_side
 from rooftally.sources import folders
-from rooftally.sources.outputs import Outputs
-from rooftally.sources.tables import read_optional_table, read_table, table_path
-from rooftally.stores.listings import ListingStore
+from rooftally.sources.tables import table_path
+from rooftally.stores.listings import MERGED
 from rooftally.stores.models import ModelStore
+from rooftally.workspace import Workspace
 
 _INPUTS = ("listings", "listing_submissions", "valuation_requests")
 _ESTIMATORS = {PRICE_MODEL: estimates.sale_estimates, RENT_MODEL: estimates.rent_estimates}
 
 
-def _refresh_label(spark: SparkSession, input_dir: str, as_of: datetime.date) -> str:
-    """Names one refresh: the same day and input files resume it, anything else starts another."""
-    return f"{as_of}-{folders.signature(spark, (table_path(input_dir, table) for table in _INPUTS))}"
+def _refresh_label(site: Workspace, as_of: datetime.date) -> str:
+    """Names one refresh: the same day, input files and merged uploads resume it, anything else starts another."""
+    paths = [*(table_path(site.input_dir, table) for table in _INPUTS), site.outputs.versions(MERGED).path]
+    return f"{as_of}-{folders.signature(site.spark, paths)}"
 
 
 def refresh_listing_site(
@@ -32,20 +33,20 @@ def refresh_listing_site(
     Each stage reads what the one before wrote and is skipped if this refresh has finished it already. Returns
     the number of rows at each stage.
     """
-    outputs, label = Outputs(spark, output_dir), _refresh_label(spark, input_dir, as_of)
-    requests, saved_models = read_table(spark, input_dir, "valuation_requests"), ModelStore(outputs)
+    site = Workspace(spark, input_dir, output_dir)
+    label, store, saved_models = _refresh_label(site, as_of), site.listing_store(), ModelStore(site.outputs)
+    requests = site.table("valuation_requests")
 
-    store = ListingStore(outputs, read_optional_table(spark, input_dir, "listings"))
-    store.add(read_table(spark, input_dir, "listing_submissions"), label)
-    cleaned = outputs.publish("clean_listings", cleaning.clean(store.listings()), label=label)
-    by_purpose = outputs.publish_together("listings_by_purpose", cleaning.split_by_purpose(cleaned), label)
+    store.add(site.table("listing_submissions"), label)
+    cleaned = site.outputs.publish("clean_listings", cleaning.clean(store.listings()), label=label)
+    by_purpose = site.outputs.publish_together("listings_by_purpose", cleaning.split_by_purpose(cleaned), label)
 
     def retrain_and_score(spec: ModelSpec) -> dict[str, DataFrame]:
         listings = by_purpose[spec.purpose]
         model = saved_models.load(spec, label) or saved_models.train(spec, listings, as_of, label)
         metrics = pricing.hold_out_metrics(model.score_listings(listings), spec)
-        outputs.publish(f"{spec.name}_metrics", metrics, label=label)
-        scored = outputs.publish(f"{spec.name}_estimates", _ESTIMATORS[spec](requests, model), label=label)
+        site.outputs.publish(f"{spec.name}_metrics", metrics, label=label)
+        scored = site.outputs.publish(f"{spec.name}_estimates", _ESTIMATORS[spec](requests, model), label=label)
         return {f"{spec.name}_labelled": listings.where(f"{spec.label} > 0"), f"{spec.name}_estimates": scored}
 
     sales, rentals = side_by_side(spark, retrain_and_score, MODELS)

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.operators import filters, search, sketches
 from rooftally.operators.privacy import without_contact_data
-from rooftally.sources.outputs import Outputs
-from rooftally.sources.tables import read_table, read_tables
+from rooftally.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -19,68 +18,78 @@ DEFAULT_SEARCH = MappingProxyType(
 )
 
 
-def _searches_and_listings(spark: SparkSession, input_dir: str) -> list[DataFrame]:
-    return read_tables(spark, input_dir, "customer_searches", "listings")
-
-
 def search_listings(
     spark: SparkSession,
     input_dir: str,
+    output_dir: str | None = None,
     criteria: Mapping[str, search.Criterion] = DEFAULT_SEARCH,
     ignore_unknown: bool = False,
 ) -> DataFrame:
     """One customer's search: every listing that meets the criteria, without the owner's contact data."""
-    matches = without_contact_data(search.matching(read_table(spark, input_dir, "listings"), criteria, ignore_unknown))
+    site = Workspace(spark, input_dir, output_dir)
+    matches = without_contact_data(search.matching(site.listings(), criteria, ignore_unknown))
     log.info("Found %d matching listings", matches.count())
     return matches
 
 
 def answer_customer_searches(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish for every search how many listings meet its five criteria, and the first ten of them."""
-    searches, listings = _searches_and_listings(spark, input_dir)
-    return Outputs(spark, output_dir).publish("search_answers", search.answer(searches, search.listing_cells(listings)))
+    site = Workspace(spark, input_dir, output_dir)
+    searches, listings = site.table("customer_searches"), site.listings()
+    return site.outputs.publish("search_answers", search.answer(searches, search.listing_cells(listings)))
 
 
-def normalize_search_filters(spark: SparkSession, input_dir: str) -> DataFrame:
+def normalize_search_filters(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten every search into tidy key-value filters, and flag the keys that name no listing column."""
-    return filters.flatten_filters(read_table(spark, input_dir, "customer_searches"))
+    site = Workspace(spark, input_dir, output_dir)
+    return filters.flatten_filters(site.table("customer_searches"))
 
 
-def search_with_all_filters(spark: SparkSession, input_dir: str) -> DataFrame:
+def search_with_all_filters(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer every search by all the filters that the customer set, not only the five criteria."""
-    return filters.answer_with_filters(*_searches_and_listings(spark, input_dir))
+    site = Workspace(spark, input_dir, output_dir)
+    return filters.answer_with_filters(site.table("customer_searches"), site.listings())
 
 
 def search_result_sets(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the whole result list of each fully specified search, for paging beyond the first ten.
 
-    The files are sorted by the criteria, so a lookup of one set skips most of them by their statistics.
+    The files are sorted by the criteria, so :func:`~rooftally.operators.search.result_page` skips nearly all of
+    their contents by the statistics.
     """
-    results = search.result_sets(*_searches_and_listings(spark, input_dir))
+    site = Workspace(spark, input_dir, output_dir)
+    results = search.result_sets(site.table("customer_searches"), site.listings())
     in_order = results.sortWithinPartitions(*search.CRITERIA_KEY, "result_no")
-    return Outputs(spark, output_dir).publish("search_result_sets", in_order)
+    return site.outputs.publish("search_result_sets", in_order)
 
 
-def relax_empty_searches(spark: SparkSession, input_dir: str) -> DataFrame:
+def relax_empty_searches(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """For searches that find nothing, show which one criterion the customer could drop, and what that finds."""
-    return search.relaxations(*_searches_and_listings(spark, input_dir))
+    site = Workspace(spark, input_dir, output_dir)
+    return search.relaxations(site.table("customer_searches"), site.listings())
 
 
-def listing_search_exposure(spark: SparkSession, input_dir: str) -> DataFrame:
+def listing_search_exposure(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count for each listing the searches it met and those that showed it, to reveal listings nobody sees."""
-    return search.exposure(*_searches_and_listings(spark, input_dir))
+    site = Workspace(spark, input_dir, output_dir)
+    return search.exposure(site.table("customer_searches"), site.listings())
 
 
-def locality_demand_and_supply(spark: SparkSession, input_dir: str) -> DataFrame:
+def locality_demand_and_supply(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set searches against listings for each purpose and locality, to show where demand goes unmet."""
-    return search.demand_and_supply(*_searches_and_listings(spark, input_dir))
+    site = Workspace(spark, input_dir, output_dir)
+    return search.demand_and_supply(site.table("customer_searches"), site.listings())
 
 
-def approx_active_customers(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_active_customers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate for each day how many customers searched on it and in the seven days up to it."""
-    return sketches.active_customers(read_table(spark, input_dir, "customer_searches"))
+    site = Workspace(spark, input_dir, output_dir)
+    return sketches.active_customers(site.table("customer_searches"))
 
 
-def approx_popular_searches(spark: SparkSession, input_dir: str, min_share: float = 0.0015) -> DataFrame:
+def approx_popular_searches(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, min_share: float = 0.0015
+) -> DataFrame:
     """Find the criteria that are searched for so often that their results are worth preparing ahead."""
-    return sketches.popular_criteria(read_table(spark, input_dir, "customer_searches"), min_share)
+    site = Workspace(spark, input_dir, output_dir)
+    return sketches.popular_criteria(site.table("customer_searches"), min_share)

@@ -1,5 +1,7 @@
 WITH usable AS (
-    SELECT * FROM search_filters WHERE filter_key != 'hoa_fees' AND filter_key IN (SELECT column_name FROM listing_columns)
+    SELECT *
+    FROM search_filters
+    WHERE filter_key != 'hoa_fees' AND filter_key IN (SELECT column_name FROM listing_columns)
 ),
 asked AS (
     SELECT

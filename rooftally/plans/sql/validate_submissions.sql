@@ -12,7 +12,8 @@ checked AS (
             CASE WHEN NOT regexp_full_match(nearby_hospitals, '[0-9]{1,9}') THEN 'nearby_hospitals' END,
             CASE WHEN NOT regexp_full_match(nearby_schools, '[0-9]{1,9}') THEN 'nearby_schools' END,
             CASE WHEN NOT regexp_full_match(nearby_supermarkets, '[0-9]{1,9}') THEN 'nearby_supermarkets' END,
-            CASE WHEN regexp_full_match(owner_email, '[^@[:space:]]+@[^@[:space:]]+') IS NOT TRUE THEN 'owner_email' END,
+            CASE WHEN regexp_full_match(owner_email, '[^@[:space:]]+@[^@[:space:]]+') IS NOT TRUE
+                THEN 'owner_email' END,
             CASE WHEN owner_name IS NULL THEN 'owner_name' END,
             CASE WHEN NOT regexp_full_match(pincode, '[0-9]{6}') THEN 'pincode' END
         ], lambda field: field IS NOT NULL) AS failed_fields

@@ -5,32 +5,33 @@ from pyspark.sql import DataFrame, SparkSession
 from rooftally.operators import validation
 from rooftally.operators.groups import once_per_event
 from rooftally.operators.submissions import ADDED, CONFORMED_COLUMNS, conform
-from rooftally.sources.outputs import Outputs
-from rooftally.sources.tables import read_optional_table, read_table
-from rooftally.stores.listings import ListingStore
+from rooftally.workspace import Workspace
 
 
-def _submissions(spark: SparkSession, input_dir: str) -> DataFrame:
-    return once_per_event(read_table(spark, input_dir, "listing_submissions"), "submission_id")
+def _submissions(site: Workspace) -> DataFrame:
+    return once_per_event(site.table("listing_submissions"), "submission_id")
 
 
-def conform_submissions(spark: SparkSession, input_dir: str) -> DataFrame:
+def conform_submissions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Convert submissions to the types and words of the listings, with their total cost and maintenance fee."""
-    return conform(_submissions(spark, input_dir)).selectExpr(*CONFORMED_COLUMNS)
+    site = Workspace(spark, input_dir, output_dir)
+    return conform(_submissions(site)).selectExpr(*CONFORMED_COLUMNS)
 
 
 def validate_submissions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the free text that the form takes unchecked; publish valid and quarantined submissions apart."""
-    checked = validation.with_failed_fields(_submissions(spark, input_dir))
+    site = Workspace(spark, input_dir, output_dir)
+    checked = validation.with_failed_fields(_submissions(site))
     parted = checked.selectExpr("*", "if(is_valid, 'valid', 'quarantined') AS outcome")
-    written = Outputs(spark, output_dir).publish("validated_submissions", parted, "outcome")
+    written = site.outputs.publish("validated_submissions", parted, "outcome")
     return written.select("submission_id", "is_valid", "failed_fields")
 
 
 def ingest_submissions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add new properties to the listings store under new ids, refuse duplicates, and return every outcome so far."""
-    store = ListingStore(Outputs(spark, output_dir), read_optional_table(spark, input_dir, "listings"))
-    store.add(read_table(spark, input_dir, "listing_submissions"))
+    site = Workspace(spark, input_dir, output_dir)
+    store = site.listing_store()
+    store.add(site.table("listing_submissions"))
     return store.outcomes().selectExpr(
         "submission_id",
         "status",

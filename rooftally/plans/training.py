@@ -12,18 +12,14 @@ from rooftally.models.features import DEFAULT_AS_OF, MODELS, PRICE_MODEL, RENT_M
 from rooftally.models.least_squares import number_sql
 from rooftally.session import side_by_side
 from rooftally.sources.folders import materialize
-from rooftally.sources.outputs import Outputs
-from rooftally.sources.tables import read_table
-from rooftally.stores.models import model_store, saved_models
+from rooftally.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 
-def _train(
-    spec: ModelSpec, spark: SparkSession, input_dir: str, output_dir: str | None, as_of: datetime.date
-) -> DataFrame:
-    listings, outputs = read_table(spark, input_dir, "listings"), Outputs(spark, output_dir)
-    model = model_store(spark, input_dir, output_dir, as_of).train(spec, listings, as_of)
+def _train(spec: ModelSpec, site: Workspace, as_of: datetime.date) -> DataFrame:
+    listings, outputs = site.listings(), site.outputs
+    model = site.model_store(as_of).train(spec, listings, as_of)
     scored = model.score_listings(listings).select("row_no", "label", "split", "prediction")
     predictions = outputs.publish(f"{spec.name}_predictions", scored)
     metrics = outputs.publish(f"{spec.name}_metrics", pricing.hold_out_metrics(predictions, spec)).first()
@@ -35,14 +31,14 @@ def train_price_model(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Fit, save and evaluate the model of the asking price per square foot; return its prediction for each sale."""
-    return _train(PRICE_MODEL, spark, input_dir, output_dir, as_of)
+    return _train(PRICE_MODEL, Workspace(spark, input_dir, output_dir), as_of)
 
 
 def train_rent_model(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Fit, save and evaluate the model of the monthly rent; return its prediction for each rental."""
-    return _train(RENT_MODEL, spark, input_dir, output_dir, as_of)
+    return _train(RENT_MODEL, Workspace(spark, input_dir, output_dir), as_of)
 
 
 def train_spark_ml_models(
@@ -52,7 +48,8 @@ def train_spark_ml_models(
 
     They learn from the same inputs and rows as the site's own models. Returns their hold-out errors, as reloaded.
     """
-    listings, outputs = read_table(spark, input_dir, "listings"), Outputs(spark, output_dir)
+    site = Workspace(spark, input_dir, output_dir)
+    listings = site.listings()
 
     def train(spec: ModelSpec) -> DataFrame:
         labelled = splits.labelled_rows(listings, spec, as_of).withColumn("split", splits.split_of(F.col("fold")))
@@ -61,24 +58,25 @@ def train_spark_ml_models(
         train_rows = rows.where("split = 'train'")
         if train_rows.isEmpty():
             return pricing.hold_out_metrics(rows.withColumn("prediction", F.lit(None)), spec)
-        with outputs.versions(f"{spec.name}_spark_ml_model").new() as path:
+        with site.outputs.versions(f"{spec.name}_spark_ml_model").new() as path:
             spark_ml.encoding_and_regression(spec.numbers, spec.categories).fit(train_rows).save(path)
         return pricing.hold_out_metrics(PipelineModel.load(path).transform(rows), spec)
 
     sales, rentals = side_by_side(spark, train, MODELS)
-    return outputs.publish("spark_ml_metrics", sales.union(rentals))
+    return site.outputs.publish("spark_ml_metrics", sales.union(rentals))
 
 
 def evaluate_models(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Publish the RMSE and R² of both saved models on the listings that they never saw."""
-    listings, outputs = read_table(spark, input_dir, "listings"), Outputs(spark, output_dir)
+    site = Workspace(spark, input_dir, output_dir)
+    listings = site.listings()
     sales, rentals = (
         pricing.hold_out_metrics(model.score_listings(listings), model.spec)
-        for model in saved_models(spark, input_dir, output_dir, as_of)
+        for model in site.models(as_of)
     )
-    return outputs.publish("model_metrics", sales.union(rentals))
+    return site.outputs.publish("model_metrics", sales.union(rentals))
 
 
 def cross_validate_models(
@@ -88,16 +86,18 @@ def cross_validate_models(
 
     This uses all rows for testing, so it is a steadier measure of the models' error than one hold-out.
     """
-    listings, outputs = read_table(spark, input_dir, "listings"), Outputs(spark, output_dir)
+    site = Workspace(spark, input_dir, output_dir)
+    listings = site.listings()
 
     def predict(spec: ModelSpec) -> DataFrame:
         scored = pricing.predict_out_of_fold(listings, spec, as_of)
         return scored.select("row_no", "property_purpose", "label", "fold", "prediction")
 
     sales, rentals = side_by_side(spark, predict, MODELS)
-    predictions = outputs.publish("cross_validation_predictions", sales.union(rentals))
+    predictions = site.outputs.publish("cross_validation_predictions", sales.union(rentals))
     folds = predictions.groupBy("property_purpose", "fold")
-    outputs.publish("cross_validation_metrics", folds.agg(F.count("*").alias("test_rows"), *pricing.error_metrics()))
+    metrics = folds.agg(F.count("*").alias("test_rows"), *pricing.error_metrics())
+    site.outputs.publish("cross_validation_metrics", metrics)
     return predictions
 
 
@@ -105,16 +105,17 @@ def export_model_coefficients(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Publish both saved models as one table of coefficients in rupees, which anyone can read or score with."""
-    outputs = Outputs(spark, output_dir)
+    site = Workspace(spark, input_dir, output_dir)
     sales, rentals = (
         model.coefficients.select(
             F.lit(model.spec.purpose).alias("property_purpose"), "input_name", "category", "coefficient"
         )
-        for model in saved_models(spark, input_dir, output_dir, as_of)
+        for model in site.models(as_of)
     )
-    return outputs.publish("model_coefficients", sales.union(rentals))
+    return site.outputs.publish("model_coefficients", sales.union(rentals))
 
 
-def fit_locality_rent_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+def fit_locality_rent_lines(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit one line of rent on area for each locality, as a transparent baseline for the rent model."""
-    return rent_lines.fit_lines(read_table(spark, input_dir, "listings"))
+    site = Workspace(spark, input_dir, output_dir)
+    return rent_lines.fit_lines(site.listings())

@@ -3,25 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.operators import uploads
-from rooftally.sources.outputs import Outputs
-from rooftally.sources.tables import read_optional_table, read_table
 from rooftally.stores.uploads import UploadStore
+from rooftally.workspace import Workspace
 
 
-def map_listing_file_headers(spark: SparkSession, input_dir: str) -> DataFrame:
+def map_listing_file_headers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report for each upload which columns are known, colliding, unknown or missing, before it is loaded."""
-    return uploads.map_headers(read_table(spark, input_dir, "listing_csv"))
+    site = Workspace(spark, input_dir, output_dir)
+    return uploads.map_headers(site.table("listing_csv"))
 
 
-def infer_listing_file_schema(spark: SparkSession, input_dir: str) -> DataFrame:
+def infer_listing_file_schema(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Infer the type of every column of every upload from all its values, to catch a drifting layout early."""
-    return uploads.infer_types(read_table(spark, input_dir, "listing_csv"))
+    site = Workspace(spark, input_dir, output_dir)
+    return uploads.infer_types(site.table("listing_csv"))
 
 
 def load_listing_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load new uploads, each by its own header, quarantine bad records, and return all accepted so far."""
-    store = UploadStore(Outputs(spark, output_dir))
-    store.load(read_table(spark, input_dir, "listing_csv"))
+    site = Workspace(spark, input_dir, output_dir)
+    store = UploadStore(site.outputs)
+    store.load(site.table("listing_csv"))
     return store.accepted()
 
 
@@ -30,11 +32,10 @@ def upsert_listing_files(spark: SparkSession, input_dir: str, output_dir: str |
 
     Rows without an id can't be merged and are published beside the store.
     """
-    outputs = Outputs(spark, output_dir)
-    uploaded = load_listing_files(spark, input_dir, outputs.path)
-    versions = uploads.listing_versions(read_optional_table(spark, input_dir, "listings"), uploaded)
-    tables = {"store": uploads.merge_versions(versions), "without_id": versions.where("key IS NULL").drop("key")}
-    return outputs.publish_together("merged_listings", tables)["store"].select(
+    site = Workspace(spark, input_dir, output_dir)
+    uploaded = load_listing_files(spark, input_dir, site.outputs.path)
+    merged = site.listing_store().merge(uploaded)
+    return merged.select(
         "property_id",
         "action",
         "versions",

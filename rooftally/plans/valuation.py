@@ -5,60 +5,77 @@ They score with the models saved in ``output_dir``. Only where none has been sav
 """
 
 import datetime
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.models import estimates, rent_lines
 from rooftally.models.features import DEFAULT_AS_OF, PRICE_MODEL, RENT_MODEL
 from rooftally.operators import peers
-from rooftally.sources.outputs import Outputs
-from rooftally.sources.tables import read_table
-from rooftally.stores.models import saved_models
-
-
-def _requests(spark: SparkSession, input_dir: str) -> DataFrame:
-    return read_table(spark, input_dir, "valuation_requests")
+from rooftally.sources.tables import request_from_form
+from rooftally.workspace import Workspace
 
 
 def predict_sale_prices(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Publish the estimated price per square foot and total price for every request to value a sale."""
-    [model] = saved_models(spark, input_dir, output_dir, as_of, [PRICE_MODEL])
-    prices = estimates.sale_estimates(_requests(spark, input_dir), model)
-    return Outputs(spark, output_dir).publish("price_estimates", prices)
+    site = Workspace(spark, input_dir, output_dir)
+    [model] = site.models(as_of, [PRICE_MODEL])
+    prices = estimates.sale_estimates(site.table("valuation_requests"), model)
+    return site.outputs.publish("price_estimates", prices)
 
 
 def predict_monthly_rents(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Publish the estimated monthly rent for every request to value a rental."""
-    [model] = saved_models(spark, input_dir, output_dir, as_of, [RENT_MODEL])
-    rents = estimates.rent_estimates(_requests(spark, input_dir), model)
-    return Outputs(spark, output_dir).publish("rent_estimates", rents)
+    site = Workspace(spark, input_dir, output_dir)
+    [model] = site.models(as_of, [RENT_MODEL])
+    rents = estimates.rent_estimates(site.table("valuation_requests"), model)
+    return site.outputs.publish("rent_estimates", rents)
+
+
+def value_one_property(
+    spark: SparkSession,
+    input_dir: str,
+    form: Mapping[str, object],
+    output_dir: str | None = None,
+    as_of: datetime.date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Estimate price or rent for one owner's form, given as answers by column name and made on the day ``as_of``."""
+    site = Workspace(spark, input_dir, output_dir)
+    estimated = estimates.estimate_requests(request_from_form(spark, form, as_of), site.models(as_of))
+    return estimated.select("property_purpose", "prediction", "estimate", "total_price")
 
 
 def amenity_upgrade_gains(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Show owners how the estimate would change with a gym, a pool, a convention hall or full furnishing."""
-    models = saved_models(spark, input_dir, output_dir, as_of)
-    return estimates.upgrade_gains(_requests(spark, input_dir), models)
+    site = Workspace(spark, input_dir, output_dir)
+    models = site.models(as_of)
+    return estimates.upgrade_gains(site.table("valuation_requests"), models)
 
 
 def advise_submission_prices(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Tell owners who submit a property for sale whether to raise or lower its price, and by how much."""
-    [model] = saved_models(spark, input_dir, output_dir, as_of, [PRICE_MODEL])
-    return estimates.asking_price_advice(read_table(spark, input_dir, "listing_submissions"), model, as_of)
+    site = Workspace(spark, input_dir, output_dir)
+    [model] = site.models(as_of, [PRICE_MODEL])
+    return estimates.asking_price_advice(site.table("listing_submissions"), model, as_of)
 
 
-def score_requests_with_locality_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+def score_requests_with_locality_lines(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate each rent request from its locality's line of rent on area, or from the overall line."""
-    return rent_lines.estimate_from_lines(_requests(spark, input_dir), read_table(spark, input_dir, "listings"))
+    site = Workspace(spark, input_dir, output_dir)
+    return rent_lines.estimate_from_lines(site.table("valuation_requests"), site.listings())
 
 
-def comparable_listings(spark: SparkSession, input_dir: str, count: int = 5) -> DataFrame:
+def comparable_listings(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, count: int = 5
+) -> DataFrame:
     """Back each valuation request with the listings of its kind that are closest in area."""
-    return peers.nearest_in_area(_requests(spark, input_dir), read_table(spark, input_dir, "listings"), count)
+    site = Workspace(spark, input_dir, output_dir)
+    return peers.nearest_in_area(site.table("valuation_requests"), site.listings(), count)

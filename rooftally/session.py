@@ -1,7 +1,8 @@
 """Starting a Spark session for these jobs, and running independent jobs side by side in it."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,7 +11,14 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+WRITE_SETTINGS = {
+    # The JVM never compiles methods above 8000 bytes, which fused code over 43 columns exceeds.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Tables are partitioned by an outcome with two or three values. With a file open for each, rows need no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
 SETTINGS = {
+    **WRITE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Joins on a hot key rely on adaptive execution to broadcast the small side or split the hot partition.
@@ -28,6 +36,19 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, just for the block, those settings that the session's owner hasn't chosen."""
+    unchosen = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unchosen:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unchosen:
+            spark.conf.unset(key)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on this one machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftally.session import is_local
+from rooftally.session import WRITE_SETTINGS, default_settings, is_local
 
 
 def _locate(spark: SparkSession, path: str):
@@ -75,14 +75,20 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def write_parquet(frame: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write a new Parquet table; fail rather than replace one."""
+    with default_settings(frame.sparkSession, WRITE_SETTINGS):
+        frame.write.parquet(path, partitionBy=partition_by)
+
+
 def read_back(frame: DataFrame, path: str) -> DataFrame:
     """The Parquet table that was written from the frame. A partition column comes last."""
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def write_parquet(frame: DataFrame, path: str) -> DataFrame:
+def write_and_read(frame: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back."""
-    frame.write.parquet(path)
+    write_parquet(frame, path)
     return read_back(frame, path)
 
 
@@ -92,7 +98,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     The table cuts the lineage, outlives lost executors, and gives Spark a measured size to plan joins by.
     """
     path = fresh_folder(frame.sparkSession, "scratch")
-    table = write_parquet(frame, path)
+    table = write_and_read(frame, path)
     file_system, located = _locate(frame.sparkSession, path)
     file_system.deleteOnExit(located)
     return table
@@ -106,7 +112,7 @@ def scratch_table(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame]:
     """
     path = fresh_folder(spark, "scratch")
     try:
-        frame.write.parquet(path)
+        write_parquet(frame, path)
         yield spark.read.schema(frame.schema).parquet(path)
     finally:
         file_system, located = _locate(spark, path)

@@ -18,7 +18,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.schema import ddl
-from rooftally.session import side_by_side
+from rooftally.session import WRITE_SETTINGS, default_settings, side_by_side
 from rooftally.sources import folders
 from rooftally.sources.tables import empty_table
 
@@ -65,11 +65,11 @@ class Versions:
 
 
 class Outputs:
-    """A job's output folder; without a path, a new folder under ``spark.checkpoint.dir``."""
+    """A folder of named outputs."""
 
-    def __init__(self, spark: SparkSession, output_dir: str | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = output_dir or folders.fresh_folder(spark, "output")
+        self.path = path
 
     def versions(self, name: str) -> Versions:
         """The folders of the named output."""
@@ -82,7 +82,7 @@ class Outputs:
         versions = self.versions(name)
         if not (path := label and versions.latest(label)):
             with versions.new(label) as path:
-                frame.write.parquet(path, partitionBy=partition_by)
+                folders.write_parquet(frame, path, partition_by)
         return folders.read_back(frame, path)
 
     def publish_together(
@@ -91,7 +91,7 @@ class Outputs:
         """As :meth:`publish` for several tables, which are written side by side and appear at the same moment."""
         versions = self.versions(name)
         if not (path := label and versions.latest(label)):
-            with versions.new(label) as path:
+            with versions.new(label) as path, default_settings(self.spark, WRITE_SETTINGS):
                 side_by_side(self.spark, lambda part: frames[part].write.parquet(f"{path}/{part}"), frames)
         return {part: folders.read_back(frame, f"{path}/{part}") for part, frame in frames.items()}
 

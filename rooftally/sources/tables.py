@@ -1,10 +1,13 @@
 """The site's raw tables. Each is a Parquet file or folder ``<input_dir>/<table>.parquet``."""
 
+import datetime
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rooftally.schema import TABLES, ddl
+from rooftally.functions.text import column_key
+from rooftally.schema import REQUEST_FIELDS, TABLES, ddl
 from rooftally.sources import folders
 
 
@@ -22,15 +25,9 @@ def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[table])).parquet(table_path(input_dir, table))
 
 
-def read_tables(spark: SparkSession, input_dir: str, *tables: str) -> list[DataFrame]:
-    """Several raw tables, in the order of their names."""
-    return [read_table(spark, input_dir, table) for table in tables]
-
-
-def read_checked_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """A raw table whose files must have exactly the declared columns and types, in any order."""
-    stored = spark.read.parquet(table_path(input_dir, table))
-    found, declared = dict(stored.dtypes), TABLES[table]
+def check_schema(spark: SparkSession, input_dir: str, table: str) -> None:
+    """Fail unless a raw table has exactly the declared columns and types, in any order."""
+    found, declared = dict(spark.read.parquet(table_path(input_dir, table)).dtypes), TABLES[table]
     if found != declared:
         problems = [
             f"{name} is {found.get(name, 'missing')}, expected {declared.get(name, 'no such column')}"
@@ -38,7 +35,6 @@ def read_checked_table(spark: SparkSession, input_dir: str, table: str) -> DataF
             if found.get(name) != declared.get(name)
         ]
         raise SchemaError(f"{table} doesn't have the declared schema: {'; '.join(problems)}")
-    return stored.selectExpr(*declared)
 
 
 def read_optional_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
@@ -50,7 +46,20 @@ def read_optional_table(spark: SparkSession, input_dir: str, table: str) -> Data
 
 def empty_table(spark: SparkSession, schema: Mapping[str, str]) -> DataFrame:
     """A table with the given columns and no rows."""
-    return spark.range(0).selectExpr(*(f"cast(NULL AS {kind}) AS {name}" for name, kind in schema.items())).limit(0)
+    nulls = ", ".join(f"cast(NULL AS {kind})" for kind in schema.values())
+    return spark.sql(f"SELECT * FROM VALUES ({nulls}) AS nothing ({', '.join(schema)}) WHERE false")
+
+
+def request_from_form(spark: SparkSession, form: Mapping[str, object], day: datetime.date) -> DataFrame:
+    """One valuation request from answers by column name, in any spelling. An answer of the wrong kind is missing."""
+    answers = {column_key(name): value for name, value in form.items()}
+    if unknown := sorted(answers.keys() - REQUEST_FIELDS.keys()):
+        raise SchemaError(f"The valuation form has no field {', '.join(unknown)}")
+    answers |= {"request_id": 0, "requested_at": day}
+    columns = (
+        F.lit(answers.get(name)).try_cast(kind).alias(name) for name, kind in TABLES["valuation_requests"].items()
+    )
+    return spark.range(1).select(*columns)
 
 
 def stream_table(spark: SparkSession, input_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rooftally.functions.text import column_key
 from rooftally.operators.accounts import REGISTERED, decide_signups
 from rooftally.sources.csv_files import read_csv, write_csv
-from rooftally.sources.folders import write_parquet
+from rooftally.sources.folders import write_and_read
 from rooftally.sources.outputs import Outputs
 
 # The header of an account file. Its password column holds hashes.
@@ -22,23 +22,36 @@ class AccountStore:
     """The accounts of one role. Each change adds CSV files under ``accounts`` and its outcomes under ``signups``."""
 
     def __init__(self, outputs: Outputs, role: str, initial_accounts: DataFrame):
-        """Open the store. A missing one is created from the role's initial accounts, or with a header alone."""
         self._versions = outputs.versions(f"{column_key(role)}_accounts")
+        self._role = role
+        self._initial = initial_accounts
+
+    def read(self) -> DataFrame:
+        """The account file. A missing one is first made from the role's initial accounts, or of a header alone."""
         if not self._versions.complete():
             with self._versions.new() as path:
-                write_csv(_as_account_file(initial_accounts.where(F.col("user_role") == role)), f"{path}/accounts")
-
-    def accounts(self) -> DataFrame:
-        """All stored accounts: ``name``, ``email`` and ``password``."""
+                write_csv(_as_account_file(self._initial.where(F.col("user_role") == self._role)), f"{path}/accounts")
         return read_csv(self._versions.spark, [f"{path}/accounts" for path in self._versions.complete()], ACCOUNT_FILE)
 
     def registrations(self) -> DataFrame:
         """The sign-ups that became accounts."""
         return self._versions.read_all(_OUTCOME, "signups").where(F.col("status") == REGISTERED)
 
+    def all_accounts(self) -> DataFrame:
+        """The initial accounts of every role and, numbered after them, those registered here."""
+        if not self._versions.complete():
+            return self._initial
+        registered = self.registrations()
+        last_account_no = self._initial.selectExpr("coalesce(max(account_no), 0)").first()[0]
+        first_signup_id = registered.selectExpr("least(min(signup_id), 1)").first()[0]
+        account_no = F.col("signup_id") + (last_account_no + 1 - first_signup_id)
+        numbered = registered.withColumns({"account_no": account_no, "user_role": F.lit(self._role)})
+        return self._initial.union(numbered.select(self._initial.columns))
+
     def register(self, signups: DataFrame) -> DataFrame:
         """Create an account for each valid sign-up whose email has none, and return every sign-up's outcome."""
+        decided = decide_signups(signups, self.read())
         with self._versions.new() as path:
-            outcomes = write_parquet(decide_signups(signups, self.accounts()), f"{path}/signups")
+            outcomes = write_and_read(decided, f"{path}/signups")
             write_csv(_as_account_file(outcomes.where(F.col("status") == REGISTERED)), f"{path}/accounts")
         return outcomes

@@ -1,4 +1,4 @@
-"""The listings store: the site's original listings and the properties added through the entry form."""
+"""The listings store: the site's original listings, the merged uploads and the properties that owners submit."""
 
 from functools import cached_property
 
@@ -7,63 +7,103 @@ from pyspark.sql import functions as F
 
 from rooftally.operators import submissions as entry_form
 from rooftally.operators.groups import absent_from, once_per_event
-from rooftally.operators.identifiers import SUBMITTED_SERIES, InUse, in_use
+from rooftally.operators.identifiers import SUBMITTED_SERIES, InUse, in_use, last_row_no
 from rooftally.operators.submissions import ADDED, EXISTS, REPEAT
+from rooftally.operators.uploads import listing_versions, merge_versions
 from rooftally.schema import LISTINGS
-from rooftally.sources.folders import materialize, scratch_table
+from rooftally.sources.folders import materialize, scratch_table, write_parquet
 from rooftally.sources.outputs import Outputs
 
-_OUTCOME = {"submission_id": "bigint", "property_id": "string", "total_sqft_cost": "bigint", "maintenance_fee": "bigint"}
+MERGED = "merged_listings"
+
+_OUTCOME = {
+    "submission_id": "bigint",
+    "property_id": "string",
+    "total_sqft_cost": "bigint",
+    "maintenance_fee": "bigint",
+}
 
 
 class ListingStore:
-    """Adds submissions to the original listings without copying or rewriting those.
+    """Changes the listings without touching the original ones.
 
-    Each batch is one Parquet table partitioned by status. Its ``added`` partition holds the new listings, and all
-    partitions together record what became of each submission.
+    Each batch of submissions is one Parquet table partitioned by status. Its ``added`` partition holds the new
+    listings, and all partitions together record what became of each submission. A merge of uploads writes a whole
+    new table, which takes the place of the originals and of the rows added before it.
     """
 
     def __init__(self, outputs: Outputs, originals: DataFrame):
-        self._versions = outputs.versions("submitted_listings")
+        self._outputs = outputs
+        self._batches = outputs.versions("submitted_listings")
+        self._merges = outputs.versions(MERGED)
         self._originals = originals
-        self._listed = entry_form.property_keys(originals)
-        self._batches_added = 0
+        self._listed_keys: DataFrame | None = None
+        self._listed_keys_are_kept = False
+
+    def _base(self) -> DataFrame:
+        """The listings that submissions are added to."""
+        return self._outputs.read(MERGED, "store").select(*LISTINGS) if self._merges.latest() else self._originals
+
+    def _merged_up_to(self) -> int | None:
+        """The last row number that went into the last merge. That row itself is gone if it had no id."""
+        return self._outputs.read(MERGED, "merged_up_to").first().row_no if self._merges.latest() else None
 
     @cached_property
-    def _taken_by_originals(self) -> InUse:
-        return in_use(self._originals, SUBMITTED_SERIES)
+    def _taken_by_base(self) -> InUse:
+        return in_use(self._base(), SUBMITTED_SERIES).including_row(self._merged_up_to() or 0)
+
+    def _listed(self) -> DataFrame:
+        """The base's property keys. Making them reads every column, so from a second batch on they are kept."""
+        if self._listed_keys is None:
+            self._listed_keys = entry_form.property_keys(self._base())
+        elif not self._listed_keys_are_kept:
+            self._listed_keys, self._listed_keys_are_kept = materialize(self._listed_keys), True
+        return self._listed_keys
+
+    def has_changes(self) -> bool:
+        """Whether any submissions or uploads have been taken in."""
+        return bool(self._batches.latest() or self._merges.latest())
 
     def added(self) -> DataFrame:
         """The listings that came from submissions. Columns that the form lacks are null."""
-        return self._versions.read_all(LISTINGS, f"status={ADDED}")
+        return self._batches.read_all(LISTINGS, f"status={ADDED}")
 
     def listings(self) -> DataFrame:
-        """All listings, original and added."""
-        return self._originals.unionByName(self.added())
+        """All current listings."""
+        added, merged_up_to = self.added(), self._merged_up_to()
+        return self._base().unionByName(added if merged_up_to is None else added.where(F.col("row_no") > merged_up_to))
 
     def outcomes(self) -> DataFrame:
         """Every submission so far with its ``status`` and, unless it ``exists``, the id of its property."""
         exists, repeat, added = (
-            self._versions.read_all(_OUTCOME, f"status={status}").withColumn("status", F.lit(status))
+            self._batches.read_all(_OUTCOME, f"status={status}").withColumn("status", F.lit(status))
             for status in (EXISTS, REPEAT, ADDED)
         )
         return exists.union(repeat).union(added)
 
     def add(self, submissions: DataFrame, label: str | None = None) -> None:
         """Decide the submissions that haven't been decided yet, and store the new properties among them."""
-        if label and self._versions.latest(label):
+        if label and self._batches.latest(label):
             return
-        # Fingerprinting reads every column of the originals. From a second batch on, it pays to keep the result.
-        if self._batches_added == 1:
-            self._listed = materialize(self._listed)
-
-        fresh, taken = once_per_event(submissions, "submission_id"), self._taken_by_originals
-        if self._versions.complete():
+        fresh, taken = once_per_event(submissions, "submission_id"), self._taken_by_base
+        if self._batches.complete():
             fresh = absent_from(fresh, self.outcomes(), "submission_id")
-            last_added = self.added().selectExpr("coalesce(max(row_no), 0)").first()[0]
-            taken = taken._replace(last_row_no=max(taken.last_row_no, last_added))
-        entered = self._versions.read_all({"form_key": "binary", "property_id": "string"}, f"status={ADDED}")
+            taken = taken.including_row(last_row_no(self.added()))
+        entered = self._batches.read_all({"form_key": "binary", "property_id": "string"}, f"status={ADDED}")
         keyed = entry_form.with_keys(entry_form.conform(fresh))
-        with scratch_table(self._versions.spark, keyed) as batch, self._versions.new(label) as path:
-            entry_form.decide(batch, self._listed, entered, taken).write.parquet(path, partitionBy="status")
-        self._batches_added += 1
+        with scratch_table(self._outputs.spark, keyed) as batch, self._batches.new(label) as path:
+            write_parquet(entry_form.decide(batch, self._listed(), entered, taken), path, "status")
+
+    def merge(self, uploaded: DataFrame) -> DataFrame:
+        """Merge all uploaded records into the original and added listings by property id, and return the result.
+
+        Rows without an id can't be merged, and are quarantined beside it.
+        """
+        stored = self._originals.unionByName(self.added())
+        versions, merged_up_to = listing_versions(stored, uploaded), last_row_no(stored)
+        parts = {
+            "store": merge_versions(versions, merged_up_to),
+            "without_id": versions.where("key IS NULL").drop("key"),
+            "merged_up_to": self._outputs.spark.sql(f"SELECT bigint({merged_up_to}) AS row_no"),
+        }
+        return self._outputs.publish_together(MERGED, parts)["store"]

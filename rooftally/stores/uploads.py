@@ -1,11 +1,11 @@
 """The records of all uploaded listing files that have been loaded."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rooftally.operators.groups import look_up
 from rooftally.operators.uploads import parse_records
 from rooftally.schema import LISTING_FIELDS
+from rooftally.sources.folders import write_parquet
 from rooftally.sources.outputs import Outputs
 
 _POSITION = {"file_id": "bigint", "record_no": "int"}
@@ -31,6 +31,5 @@ class UploadStore:
         """Parse and store the records of the files that haven't been loaded yet."""
         loaded = self._versions.read_all({"file_id": "bigint"}, _ACCEPTED, _QUARANTINED).distinct()
         parsed = parse_records(look_up(records, loaded, ["file_id"], "left_anti"))
-        outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
         with self._versions.new() as path:
-            parsed.withColumn("outcome", outcome).write.parquet(path, partitionBy="outcome")
+            write_parquet(parsed, path, "outcome")

@@ -11,10 +11,8 @@ from rooftally.operators import search
 from rooftally.schema import PURPOSES
 from rooftally.session import side_by_side
 from rooftally.sources.folders import materialize
-from rooftally.sources.outputs import Outputs
-from rooftally.sources.tables import read_table, stream_table
-from rooftally.stores.models import saved_models
 from rooftally.streaming.runner import StreamRun
+from rooftally.workspace import Workspace
 
 
 def stream_score_requests(
@@ -26,12 +24,13 @@ def stream_score_requests(
     as_of: datetime.date = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Estimate price or rent for requests as they arrive, with the saved models; quarantine other purposes."""
-    outputs = Outputs(spark, output_dir)
-    models = saved_models(spark, input_dir, output_dir, as_of)
-    scored = estimate_requests(stream_table(spark, input_dir, "valuation_requests", files_per_batch), models)
+    site = Workspace(spark, input_dir, output_dir)
+    models = site.models(as_of)
+    scored = estimate_requests(site.stream("valuation_requests", files_per_batch), models)
     outcome = F.when(F.col("property_purpose").isin(*PURPOSES), "estimated").otherwise("quarantined")
     rows = scored.select("request_id", "property_purpose", "prediction", "estimate", "total_price")
-    table = StreamRun(outputs, "live_estimates", poll_seconds).append(rows.withColumn("outcome", outcome), "outcome")
+    run = StreamRun(site.outputs, "live_estimates", poll_seconds)
+    table = run.append(rows.withColumn("outcome", outcome), partition_by="outcome")
     return table.where("outcome = 'estimated'").drop("outcome")
 
 
@@ -46,8 +45,9 @@ def stream_answer_searches(
 
     The listings are reduced to their cells once at the start, so no batch reads them.
     """
-    reduced = search.listing_cells(read_table(spark, input_dir, "listings"))
+    site = Workspace(spark, input_dir, output_dir)
+    reduced = search.listing_cells(site.listings())
     cells = search.Cells(*side_by_side(spark, materialize, reduced))
-    searches = search.tidy_searches(stream_table(spark, input_dir, "customer_searches", files_per_batch))
-    run = StreamRun(Outputs(spark, output_dir), "live_search_answers", poll_seconds)
+    searches = search.tidy_searches(site.stream("customer_searches", files_per_batch))
+    run = StreamRun(site.outputs, "live_search_answers", poll_seconds)
     return run.append_batches(searches, lambda batch: search.answer(batch, cells).drop("found"))

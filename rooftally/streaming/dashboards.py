@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from rooftally.functions.text import UNKNOWN
 from rooftally.operators.groups import once_per_event
 from rooftally.operators.submissions import conform
-from rooftally.sources.outputs import Outputs
-from rooftally.sources.tables import stream_table
 from rooftally.streaming.runner import StreamRun
+from rooftally.workspace import Workspace
 
 # For each activity: its table, the id of an event and its time.
 _ACTIVITIES = {
@@ -30,8 +29,9 @@ def stream_daily_activity(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep daily counts of searches, valuations, submissions, sign-ups and logins; late events count for their day."""
+    site = Workspace(spark, input_dir, output_dir)
     feeds = (
-        stream_table(spark, input_dir, table, files_per_batch).selectExpr(
+        site.stream(table, files_per_batch).selectExpr(
             f"date({time}) AS activity_date", f"'{activity}' AS activity", f"{event_id} AS event_id"
         )
         for activity, (table, event_id, time) in _ACTIVITIES.items()
@@ -39,7 +39,7 @@ def stream_daily_activity(
     keys = ["activity_date", "activity"]
     events = reduce(DataFrame.union, feeds).dropDuplicates(["activity", "event_id"])
     counts = events.groupBy(*keys).agg(F.count("*").alias("event_count"))
-    return StreamRun(Outputs(spark, output_dir), "daily_activity", poll_seconds).upsert(counts, keys)
+    return StreamRun(site.outputs, "daily_activity", poll_seconds).upsert(counts, keys)
 
 
 def stream_locality_totals(
@@ -50,8 +50,9 @@ def stream_locality_totals(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the number, the asking prices and the latest of the properties submitted in each locality and purpose."""
+    site = Workspace(spark, input_dir, output_dir)
     keys = ["locality", "property_purpose"]
-    feed = conform(stream_table(spark, input_dir, "listing_submissions", files_per_batch))
+    feed = conform(site.stream("listing_submissions", files_per_batch))
     needed = feed.select("submission_id", "submitted_at", *keys, "sqft_cost", "total_sqft_cost").fillna(UNKNOWN)
     totals = (
         once_per_event(needed, "submission_id")
@@ -62,6 +63,8 @@ def stream_locality_totals(
             F.expr("coalesce(sum(total_sqft_cost), 0) AS total_cost"),
             F.expr("max(struct(submitted_at, submission_id, sqft_cost)) AS latest"),
         )
-        .selectExpr("* EXCEPT (latest)", "latest.submission_id AS latest_submission_id", "latest.sqft_cost AS latest_sqft_cost")
+        .selectExpr(
+            "* EXCEPT (latest)", "latest.submission_id AS latest_submission_id", "latest.sqft_cost AS latest_sqft_cost"
+        )
     )
-    return StreamRun(Outputs(spark, output_dir), "locality_totals", poll_seconds).upsert(totals, keys)
+    return StreamRun(site.outputs, "locality_totals", poll_seconds).upsert(totals, keys)

@@ -5,11 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rooftally.operators.groups import once_per_event
 from rooftally.operators.submissions import EXISTS
 from rooftally.schema import CUSTOMER
-from rooftally.sources.outputs import Outputs
-from rooftally.sources.tables import read_optional_table, stream_table
-from rooftally.stores.accounts import AccountStore
-from rooftally.stores.listings import ListingStore
 from rooftally.streaming.runner import StreamRun
+from rooftally.workspace import Workspace
 
 
 def stream_dedupe_submissions(
@@ -20,8 +17,9 @@ def stream_dedupe_submissions(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Turn the at-least-once feed of submitted forms into a table that holds each submission exactly once."""
-    submissions = once_per_event(stream_table(spark, input_dir, "listing_submissions", files_per_batch), "submission_id")
-    table = StreamRun(Outputs(spark, output_dir), "delivered_submissions", poll_seconds).append(submissions)
+    site = Workspace(spark, input_dir, output_dir)
+    submissions = once_per_event(site.stream("listing_submissions", files_per_batch), "submission_id")
+    table = StreamRun(site.outputs, "delivered_submissions", poll_seconds).append(submissions)
     return table.selectExpr(
         "submission_id",
         "date(submitted_at) AS submitted_on",
@@ -41,10 +39,10 @@ def stream_ingest_submissions(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Add submitted properties to the listings store as they arrive; equal forms share one listing and its id."""
-    outputs = Outputs(spark, output_dir)
-    store = ListingStore(outputs, read_optional_table(spark, input_dir, "listings"))
-    submissions = stream_table(spark, input_dir, "listing_submissions", files_per_batch)
-    StreamRun(outputs, "submitted_listings", poll_seconds).for_each_batch(submissions, store.add)
+    site = Workspace(spark, input_dir, output_dir)
+    store = site.listing_store()
+    submissions = site.stream("listing_submissions", files_per_batch)
+    StreamRun(site.outputs, "submitted_listings", poll_seconds).for_each_batch(submissions, store.add)
     return store.outcomes().selectExpr(
         "submission_id", f"status = '{EXISTS}' AS already_listed", "property_id", "total_sqft_cost"
     )
@@ -58,8 +56,8 @@ def stream_register_customers(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Create customer accounts as sign-ups arrive, never two for one email, and return the new accounts."""
-    outputs = Outputs(spark, output_dir)
-    store = AccountStore(outputs, CUSTOMER, read_optional_table(spark, input_dir, "accounts"))
-    signups = stream_table(spark, input_dir, "signups", files_per_batch)
-    StreamRun(outputs, "customer_accounts", poll_seconds).for_each_batch(signups, store.register)
+    site = Workspace(spark, input_dir, output_dir)
+    store = site.account_store(CUSTOMER)
+    signups = site.stream("signups", files_per_batch)
+    StreamRun(site.outputs, "customer_accounts", poll_seconds).for_each_batch(signups, store.register)
     return store.registrations().select("email", "signup_id", "name", "password_hash")

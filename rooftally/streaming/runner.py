@@ -1,17 +1,16 @@
 """Running a stream into a table, so that a restart neither loses nor doubles rows."""
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rooftally.operators.groups import first_per_group
-from rooftally.session import parallelism
-from rooftally.sources.folders import scratch_table
+from rooftally.session import default_settings, parallelism
+from rooftally.sources.folders import scratch_table, write_parquet
 from rooftally.sources.outputs import Outputs
 
 # The ids seen so far grow without bound, so they are kept on disk instead of on the heap.
@@ -21,25 +20,10 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A query copies the settings as it starts, and two that start together must not take back each other's.
 _STARTING = threading.Lock()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the user hasn't chosen, just for the moment in which a query copies them."""
-    # Spark never merges the partitions of state, and its usual 200 stores would swamp a single machine.
-    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
-    with _STARTING:
-        unchosen = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unchosen:
-            spark.conf.set(key, defaults[key])
-        try:
-            yield
-        finally:
-            for key in unchosen:
-                spark.conf.unset(key)
-
-
 @dataclass(frozen=True)
 class StreamRun:
     """One run of the stream that keeps the output ``name``, with its progress under ``_progress/<name>``."""
@@ -51,7 +35,9 @@ class StreamRun:
     def _run(self, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", f"{self.outputs.path}/_progress/{self.name}")
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
-        with _state_defaults(self.outputs.spark):
+        # Spark never merges the partitions of state, and its usual 200 stores would swamp a single machine.
+        partitions = {"spark.sql.shuffle.partitions": str(parallelism(self.outputs.spark))}
+        with _STARTING, default_settings(self.outputs.spark, _STATE_SETTINGS | partitions):
             query = writer.trigger(**trigger).start()
         try:
             query.awaitTermination()
@@ -81,7 +67,7 @@ class StreamRun:
             with scratch_table(spark, rows) as batch:
                 if not versions.latest(label := f"batch{batch_no}"):
                     with versions.new(label) as path:
-                        transform(batch).write.parquet(path)
+                        write_parquet(transform(batch), path)
 
         self._run(stream.writeStream.foreachBatch(write))
         written = versions.complete()
@@ -101,7 +87,7 @@ class StreamRun:
         def merge(changed: DataFrame) -> None:
             both = changed.withColumn("age", F.lit(0)).unionByName(current().withColumn("age", F.lit(1)))
             with versions.new() as path:
-                first_per_group(both, keys, ["age"], 1).drop("age").write.parquet(path)
+                write_parquet(first_per_group(both, keys, ["age"], 1).drop("age"), path)
 
         self.for_each_batch(aggregates, merge)
         return current()

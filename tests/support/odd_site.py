@@ -17,7 +17,7 @@ from tests.support.made_up import deliver, moment, sha256
 _INT_MAX = 2**31 - 1
 _CHOICES = {
     "city": ["velzhora", "tarnuvai"],
-    "locality": ["zorvapet", "zorva pet", "émberu", "o'vexa, \"old\"", "a=b|c", "கதிர்", "all"],
+    "locality": ["zorvapet", "zorva\xa0pet", "émberu", "o'vexa, \"old\"", "a=b|c", "கதிர்", "all"],
     "property_purpose": ["buy", "rent"] * 8 + ["lease"],
     "house_type": ["apartment", "villa", "individual house"],
     "facing": ["north", "south"],
@@ -58,7 +58,7 @@ class _Maker(Random):
         return self.choice(odd) if self.random() < chance else usual
 
     def text(self, usual: str) -> str | None:
-        spellings = (usual.upper(), f" {usual}\t", f"\x0b\x0c{usual.title()}\r\n", f" {usual}")
+        spellings = (usual.upper(), f" {usual}\t", f"\x0b\x0c{usual.title()}\r\n", f"\xa0{usual}")
         return self.sometimes(usual, *spellings, "", " \n", "Unknown", None, chance=0.2)
 
     def listing(self) -> dict:
@@ -111,7 +111,9 @@ class _Maker(Random):
         """A listing and a submission that describes the same property."""
         shared = {"address": f"{row_no} Known Road", "square_feet": 800}
         listing = shared | {"row_no": row_no, "property_purpose": "BUY", "gym": "yes", "security": "cctv, gated"}
-        return listing, shared | {"property_purpose": "Sale", "gym": True, "security": ["CCTV", "Gated"], "sqft_cost": 9}
+        return listing, shared | {
+            "property_purpose": "Sale", "gym": True, "security": ["CCTV", "Gated"], "sqft_cost": 9
+        }
 
     def request(self) -> dict:
         listing = self.listing()
@@ -184,7 +186,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         ),
         "valuation_requests": make.events(200, "request_id", "requested_at", make.request),
         "customer_searches": make.events(400, "search_id", "searched_at", lambda: make.search(make.choice(listings))),
-        "accounts": [make.account(no) for no in make.sample(range(999), 60)] + [{"account_no": -1, "user_role": "Guest"}],
+        "accounts": [*map(make.account, make.sample(range(999), 60)), {"account_no": -1, "user_role": "Guest"}],
         "signups": make.events(120, "signup_id", "signed_up_at", make.signup),
         "login_attempts": make.events(200, "attempt_id", "attempted_at", make.login),
         "form_fields": [*rules, {"field_name": "facing", "choices": []}],

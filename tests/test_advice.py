@@ -20,7 +20,9 @@ _SECTIONS = ("Recommendation:", "Reasons:", "Concerns:", "Negotiation advice:",
 
 def test_recommendation_prompts_hold_the_first_page(site):
     pages = {}
-    for row in site.sql("SELECT * FROM search_matches JOIN tidy_listings USING (row_no) WHERE place <= 10 ORDER BY row_no"):
+    for row in site.sql(
+        "SELECT * FROM search_matches JOIN tidy_listings USING (row_no) WHERE place <= 10 ORDER BY row_no"
+    ):
         line = " | ".join("unknown" if row[name] is None else str(row[name]) for name in _LINE.split())
         pages.setdefault(row["search_id"], []).append(line)
     prompts = by_key(site.rows(advice.build_recommendation_prompts), "search_id")
@@ -53,7 +55,9 @@ def test_owner_prompts_hold_the_form_and_the_estimate(site):
 
 def test_every_search_with_matches_gets_a_whole_report_on_its_best_bargain(site):
     reports = by_key(site.rows(advice.write_customer_recommendations), "search_id")
-    best = {row["search_id"]: row["first_matches"][0] for row in site.rows(search.answer_customer_searches) if row["found"]}
+    best = {
+        row["search_id"]: row["first_matches"][0] for row in site.rows(search.answer_customer_searches) if row["found"]
+    }
     best |= {row["search_id"]: row["row_no"] for row in site.rows(advice.recommend_best_listing)}
     assert {key: row["best_bargain_row_no"] for key, row in reports.items()} == best
     assert all(row["written_by"] == "rules" and "@" not in row["report"] for row in reports.values())
@@ -66,7 +70,8 @@ def test_every_estimated_request_gets_advice_that_fits_its_figures(site):
     assert {key: row["estimate"] for key, row in advised.items()} == estimates
     for row in advised.values():
         assert (f"at ₹{row['estimate']:,}" if row["estimate"] > 0 else "too unusual") in row["advice"]
-        assert ("You can raise" in row["advice"]) == (row["going_rate"] is not None and row["estimate"] > row["going_rate"])
+        is_worth_more = row["going_rate"] is not None and row["estimate"] > row["going_rate"]
+        assert ("You can raise" in row["advice"]) == is_worth_more
 
 
 def _stand_in_model(log_path, refuses: str = "never"):
@@ -89,14 +94,18 @@ def small_site(tmp_path):
     dear = {"property_id": "re9", "bhk": 3, "rent_montly_cost": 12_000, "gym": "yes", "property_age": 30}
     plain = [peers | {"row_no": no, "bhk": 2, "rent_montly_cost": 10_000} for no in range(20)]
     made_up.deliver(tmp_path, "listings", plain + [peers | dear | {"row_no": no} for no in range(20, 30)])
-    made_up.deliver(tmp_path, "customer_searches", [{"search_id": no, "bhk": bhk} for no, bhk in enumerate([3, 3, 2, 7])])
+    made_up.deliver(
+        tmp_path, "customer_searches", [{"search_id": no, "bhk": bhk} for no, bhk in enumerate([3, 3, 2, 7])]
+    )
     made_up.deliver(tmp_path, "valuation_requests", [peers | dear | {"request_id": no} for no in range(3)])
     return str(tmp_path)
 
 
 def test_model_writes_once_per_page_and_rules_step_in_where_it_fails(spark, small_site, tmp_path):
     model = _stand_in_model(tmp_path / "calls", refuses="re9")
-    reports = by_key(advice.write_customer_recommendations(spark, small_site, language_model=model).collect(), "search_id")
+    reports = by_key(
+        advice.write_customer_recommendations(spark, small_site, language_model=model).collect(), "search_id"
+    )
 
     assert (tmp_path / "calls").read_text() == ".."
     assert {key: row.written_by for key, row in reports.items()} == {0: "rules", 1: "rules", 2: "stand-in"}
@@ -148,7 +157,9 @@ def test_dashboard_extract_has_owners_only_as_pseudonyms(site):
 
 
 def test_a_secret_changes_the_pseudonyms(spark):
-    listings = made_up.frame(spark, "listings", [{"row_no": 1, "property_purpose": "buy", "owner_email": "a@b.example"}])
+    listings = made_up.frame(
+        spark, "listings", [{"row_no": 1, "property_purpose": "buy", "owner_email": "a@b.example"}]
+    )
     assert len({privacy.dashboard_extract(listings, secret).first().owner_key for secret in ("", "made up")}) == 2
 
 

@@ -11,7 +11,9 @@ DEFINED = [name for name, job in JOBS.items() if has_definition(job)]
 
 
 def _columns(table: pa.Table) -> list[tuple]:
-    return [(field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in table.schema]
+    return [
+        (field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in table.schema
+    ]
 
 
 @pytest.mark.parametrize("job", DEFINED)

@@ -52,7 +52,12 @@ def test_monthly_rents(site):
 def test_streamed_estimates_equal_the_batch_jobs(site):
     def streamed(row: dict, purpose: str) -> dict:
         figures = {"prediction": row["prediction"], "estimate": round(row["prediction"])}
-        return {"request_id": row["request_id"], "property_purpose": purpose, **figures, "total_price": row.get("total_price")}
+        return {
+            "request_id": row["request_id"],
+            "property_purpose": purpose,
+            **figures,
+            "total_price": row.get("total_price"),
+        }
 
     sales = [streamed(row, "buy") for row in site.rows(valuation.predict_sale_prices)]
     rentals = [streamed(row, "rent") for row in site.rows(valuation.predict_monthly_rents)]
@@ -93,14 +98,17 @@ def _submission_inputs(submission: dict) -> dict:
 
 def test_advice_on_submitted_prices(site):
     advised = by_key(site.rows(valuation.advise_submission_prices), "submission_id")
-    sales = site.sql("SELECT * FROM conformed_submissions WHERE property_purpose = 'buy' AND square_feet > 0 AND sqft_cost > 0")
+    sales = site.sql(
+        "SELECT * FROM conformed_submissions WHERE property_purpose = 'buy' AND square_feet > 0 AND sqft_cost > 0"
+    )
     assert len(advised) == len(sales)
     for sale in sales:
         row = advised[sale["submission_id"]]
         estimate = round(row["prediction"] * sale["square_feet"])
         change = estimate - sale["total_sqft_cost"]
         assert (row["asked_total"], row["estimated_total"]) == (sale["total_sqft_cost"], estimate)
-        assert (row["suggested_change"], row["advice"]) == (change, "raise" if change > 0 else "lower" if change else "keep")
+        assert row["suggested_change"] == change
+        assert row["advice"] == ("raise" if change > 0 else "lower" if change else "keep")
     predictions = [advised[sale["submission_id"]]["prediction"] for sale in sales]
     trained = site.rows(training.train_price_model)
     _assert_predicted(site, PRICE_MODEL, trained, [_submission_inputs(sale) for sale in sales], predictions)
@@ -118,7 +126,9 @@ def test_bargain_is_the_match_furthest_below_its_estimate(site):
         if row["prediction"] > 0
     }
     expected = []
-    for search in site.sql("SELECT search_id, list(row_no ORDER BY row_no) AS matches FROM search_matches GROUP BY ALL"):
+    for search in site.sql(
+        "SELECT search_id, list(row_no ORDER BY row_no) AS matches FROM search_matches GROUP BY ALL"
+    ):
         if rated := [candidates[row_no] for row_no in search["matches"] if row_no in candidates]:
             expected.append({"search_id": search["search_id"], **max(rated, key=lambda row: row["bargain_pct"])})
     assert_same_rows(site.rows(advice.recommend_bargains_by_model), expected)

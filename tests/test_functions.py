@@ -13,7 +13,7 @@ from tests.support.compare import assert_same_rows, rows_of
 
 # For each function, inputs and what they must give. The malformed inputs are made up.
 _CASES = {
-    text.tidy_sql: {" \tÉa  B\r\n": "éa  b", "\x0b\x0c ": None, " a": " a", "v": "v", None: None},
+    text.tidy_sql: {" \tÉa  B\r\n": "éa  b", "\x0b\x0c ": None, "\xa0a": "\xa0a", "v": "v", None: None},
     text.column_key_sql: {"HOA Fees ": "hoa_fees", "a  b": "a__b", " ": None},
     parsing.integer_sql: {"-007": -7, "2147483648": None, "+1": None, "1.0": None, "1\n": None, "٣": None},
     parsing.spreadsheet_integer_sql: {"8200.0": 8200, "-2147483648": -(2**31), "1.00": None, "1.5": None, ".0": None},

@@ -51,7 +51,9 @@ def test_look_up_splits_a_hot_key_when_nothing_can_be_broadcast(spark):
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
     session.conf.set("spark.sql.shuffle.partitions", "32")
-    rows = session.range(300_000, numPartitions=10).selectExpr("xxhash64(id) AS payload", "if(id % 3 = 0, 0, id) AS key")
+    rows = session.range(300_000, numPartitions=10).selectExpr(
+        "xxhash64(id) AS payload", "if(id % 3 = 0, 0, id) AS key"
+    )
 
     found = groups.look_up(rows, rows.groupBy("key").count(), ["key"])
     tasks = found.groupBy(F.spark_partition_id()).agg(F.count("count").alias("rows"), F.max("payload")).collect()

@@ -9,15 +9,13 @@ from rooftally.operators.submissions import SHARED_COLUMNS
 from rooftally.plans import accounts, listings, submissions, uploads
 from rooftally.schema import CUSTOMER, SUBMISSION_FIELDS
 from rooftally.sources.outputs import Outputs
-from rooftally.sources.tables import read_optional_table
-from rooftally.stores.accounts import AccountStore
-from rooftally.stores.listings import ListingStore
 from rooftally.stores.uploads import UploadStore
 from rooftally.streaming import intake
+from rooftally.workspace import Workspace
 from tests.support.compare import assert_same_rows, by_key, rows_of
 from tests.support.made_up import deliver, moment, sha256
 
-_STORED_IDS = r"SELECT row_no, nullif(upper(trim(property_id, E' \t\n\x0B\f\r')), '') AS id FROM listings ORDER BY row_no"
+_STORED_IDS = r"SELECT row_no, nullif(upper(trim(property_id, E' \t\n\x0B\f\r')), '') AS id FROM listings ORDER BY 1"
 
 
 def _assert_fresh(site, ids: list[str]) -> None:
@@ -39,8 +37,11 @@ def _decided_one_by_one(site) -> list[dict]:
 
 
 def test_ingest_adds_the_first_of_equal_forms_unless_it_is_listed(site):
-    outcomes, columns = site.rows(submissions.ingest_submissions), ("submission_id", "status", "total_sqft_cost", "maintenance_fee")
-    assert_same_rows(*([{name: row[name] for name in columns} for row in rows] for rows in (outcomes, _decided_one_by_one(site))))
+    def decision(row: dict) -> dict:
+        return {name: row[name] for name in ("submission_id", "status", "total_sqft_cost", "maintenance_fee")}
+
+    outcomes = site.rows(submissions.ingest_submissions)
+    assert_same_rows(map(decision, outcomes), map(decision, _decided_one_by_one(site)))
     assert all(row["property_id"] is None for row in outcomes if row["status"] != "added")
     _assert_fresh(site, [row["property_id"] for row in outcomes if row["status"] == "added"])
 
@@ -53,7 +54,8 @@ def test_streamed_ingest_gives_equal_forms_one_id(site):
     outcomes, id_of = by_key(site.rows(intake.stream_ingest_submissions), "submission_id"), {}
     for row in _decided_one_by_one(site):
         outcome = outcomes.pop(row["submission_id"])
-        assert (outcome["already_listed"], outcome["total_sqft_cost"]) == (row["status"] == "exists", row["total_sqft_cost"])
+        assert outcome["already_listed"] == (row["status"] == "exists")
+        assert outcome["total_sqft_cost"] == row["total_sqft_cost"]
         expected = None if row["status"] == "exists" else id_of.setdefault(row["form"], outcome["property_id"])
         assert outcome["property_id"] == expected
     assert not outcomes
@@ -71,10 +73,10 @@ def test_repair_leaves_each_id_to_its_first_row(site):
     assert not repaired
 
 
-def test_new_ids_skip_the_lengths_in_use(spark):
-    numbers = spark.createDataFrame([(0,), (0xABCDEF,), (-1,)], "number bigint")
-    ids = numbers.select(new_id("PROP-A", "number", {5, 6, 16})).collect()
-    assert [row[0] for row in ids] == ["PROP-A0000000", "PROP-A0ABCDEF", "PROP-A0FFFFFFFFFFFFFFFF"]
+def test_new_ids_are_padded_until_they_follow_those_in_use(spark):
+    numbers = spark.createDataFrame([(0x10,), (0x20,), (0x21,), (0xABCDEF,), (-1,)], "number bigint")
+    ids = numbers.select(new_id("PROP-A", "number", {5: "00020", 6: "000010", 16: "F" * 16})).collect()
+    assert [row[0].removeprefix("PROP-A") for row in ids] == ["0000010", "000020", "00021", "ABCDEF", "0" + "F" * 16]
 
 
 def test_new_row_numbers_are_unique_and_follow_the_stored_ones(spark):
@@ -91,8 +93,7 @@ def test_store_starts_empty_grows_by_new_properties_and_keeps_its_rows(spark, tm
 
     def ingest() -> list[dict]:
         submissions.ingest_submissions(spark, input_dir, output_dir)
-        store = ListingStore(Outputs(spark, output_dir), read_optional_table(spark, input_dir, "listings"))
-        return sorted(rows_of(store.listings()), key=lambda row: row["row_no"])
+        return sorted(rows_of(Workspace(spark, input_dir, output_dir).listings()), key=lambda row: row["row_no"])
 
     deliver(tmp_path, "listing_submissions", [_submission(5, "1 First Road")])
     [first] = ingest()
@@ -116,7 +117,8 @@ def test_uploads_are_loaded_once_and_every_record_is_accounted_for(spark, tmp_pa
 
     first, again = (rows_of(uploads.upsert_listing_files(spark, str(tmp_path), outputs.path)) for _ in range(2))
     assert first == again
-    assert [(row["property_id"], row["action"], row["versions"], row["locality"]) for row in again] == [("RE1", "updated", 2, None)]
+    [merged] = again
+    assert merged.items() >= {"property_id": "RE1", "action": "updated", "versions": 2, "locality": None}.items()
     assert outputs.read("merged_listings", "store").first().bhk == 2
     assert outputs.read("merged_listings", "without_id").count() == 2
     assert {row.record_text: row.reason for row in UploadStore(outputs).quarantined().collect()} == {
@@ -147,8 +149,8 @@ def test_registering_twice_adds_nothing_and_writes_no_clear_password(spark, tmp_
     outcomes = [accounts.register_customers(spark, str(tmp_path), outputs.path).first() for _ in range(2)]
     assert [row.status for row in outcomes] == ["registered", "already_registered"]
     assert password not in repr(outcomes)
-    store = AccountStore(outputs, CUSTOMER, read_optional_table(spark, str(tmp_path), "accounts"))
-    assert rows_of(store.accounts()) == [{"name": form["name"], "email": form["email"], "password": sha256(password)}]
+    store = Workspace(spark, str(tmp_path), outputs.path).account_store(CUSTOMER)
+    assert rows_of(store.read()) == [{"name": form["name"], "email": form["email"], "password": sha256(password)}]
 
 
 @pytest.mark.parametrize("is_there", [False, True], ids=["missing", "zero bytes"])

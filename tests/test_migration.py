@@ -23,7 +23,9 @@ def test_listing_file_is_read_by_its_header_and_keeps_its_order(spark, tmp_path)
     outputs = Outputs(spark, str(tmp_path / "out"))
     imported = migration.import_listing_file(spark, str(tmp_path), str(tmp_path / "site.csv"), outputs.path)
 
-    shown = imported.sort("row_no").select("property_id", "owner_name", "hoa_fees", "bhk", "availability_date", "address", "city")
+    shown = imported.sort("row_no").select(
+        "property_id", "owner_name", "hoa_fees", "bhk", "availability_date", "address", "city"
+    )
     assert shown.collect() == [
         ("RE2", "Rog", 700.5, 2, datetime.date(2025, 5, 3), 'Rear "B",\n12 Lane', None),
         ("RE1", "Nia", None, 3, None, "back\\", None),
@@ -45,7 +47,9 @@ def test_export_can_be_imported_again(spark, odd_site, tmp_path):
 
 def test_account_files_keep_their_order_and_one_may_be_missing(spark, tmp_path):
     (tmp_path / "owners.csv").write_text("name,email,password\nRog,rog@mail.example,aa\n,,bb\n")
-    imported = migration.import_account_files(spark, str(tmp_path), str(tmp_path / "none.csv"), str(tmp_path / "owners.csv"))
+    imported = migration.import_account_files(
+        spark, str(tmp_path), str(tmp_path / "none.csv"), str(tmp_path / "owners.csv")
+    )
     assert imported.sort("account_no").drop("account_no").collect() == [
         ("Admin Owner", "Rog", "rog@mail.example", "aa"),
         ("Admin Owner", None, None, "bb"),

@@ -42,7 +42,9 @@ def test_job_agrees_with_trimming_row_by_row(site):
 def test_long_tail_takes_many_repetitions(spark, resolution):
     draw = Random(3)
     prices = dict(enumerate(float(round(1000 * draw.paretovariate(1.5))) for _ in range(400)))
-    rows = [{"row_no": no, "property_purpose": "buy", "square_feet": 1, "owner_price_per_sqft": prices[no]} for no in prices]
+    rows = [
+        {"row_no": no, "property_purpose": "buy", "square_feet": 1, "owner_price_per_sqft": prices[no]} for no in prices
+    ]
     expected = _trimmed_row_by_row(prices)
     assert max(row["removed_in_round"] or 0 for row in expected) > 5
     assert_same_rows(rows_of(trim_outliers(made_up.frame(spark, "listings", rows), resolution=resolution)), expected)

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 
 from rooftally.jobs import JOBS
 from rooftally.operators import cleaning, search, validation
-from rooftally.plans.search import search_listings
-from rooftally.sources.tables import read_table, read_tables
+from rooftally.plans.search import DEFAULT_SEARCH, search_listings, search_result_sets
+from rooftally.sources.tables import read_table
 
-_ON_RAW_TABLES = [name for name in JOBS if not name.startswith("import_")]
+_ON_RAW_TABLES = [name for name in JOBS if not name.startswith(("import_", "value_one_"))]
 
 
 @pytest.fixture
@@ -35,7 +35,7 @@ def test_one_search_filters_in_the_scan_and_never_reads_contact_data(odd_site, p
 
 
 def test_all_searches_read_six_columns_and_cut_pages_before_the_shuffle(spark, odd_site, plan_of):
-    searches, listings = read_tables(spark, odd_site.input_dir, "customer_searches", "listings")
+    searches, listings = (read_table(spark, odd_site.input_dir, name) for name in ("customer_searches", "listings"))
     plan = plan_of(search.answer(searches, search.listing_cells(listings)))
     read = {name for schema in re.findall("ReadSchema: struct<(.*)>", plan) for name in re.findall(r"(\w+):", schema)}
     assert read == {"search_id", "row_no", *search.CRITERIA}
@@ -46,3 +46,10 @@ def test_cleaning_and_validation_shuffle_nothing(spark, odd_site, plan_of):
     listings = read_table(spark, odd_site.input_dir, "listings")
     checked = validation.with_problems(listings, read_table(spark, odd_site.input_dir, "form_fields"))
     assert "Exchange" not in plan_of(cleaning.clean(listings)) + plan_of(checked)
+
+
+def test_page_of_a_stored_result_list_is_found_by_the_scan(odd_site, plan_of):
+    page = search.result_page(odd_site.frame(search_result_sets), DEFAULT_SEARCH, page_no=2)
+    matches = sorted(row["row_no"] for row in odd_site.rows(search_listings))
+    assert sorted(row.row_no for row in page.collect()) == matches[10:20] != []
+    assert "EqualTo(locality,zorvapet)" in plan_of(page)

@@ -14,7 +14,9 @@ def test_rows_at_each_stage(site):
     sales, rentals = ([row for row in store if row["property_purpose"] == purpose] for purpose in ("buy", "rent"))
     asked = [row["property_purpose"] for row in site.sql("SELECT * FROM tidy_requests")]
 
-    counts = {stage: row["row_count"] for stage, row in by_key(site.rows(refresh.refresh_listing_site), "stage").items()}
+    counts = {
+        stage: row["row_count"] for stage, row in by_key(site.rows(refresh.refresh_listing_site), "stage").items()
+    }
     assert counts == {
         "added": len(added),
         "clean": len(store),

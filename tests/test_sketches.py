@@ -24,7 +24,9 @@ def test_column_cardinalities(site):
 
 def test_price_quantiles(site):
     bands = by_key(site.rows(dashboards.approx_price_quantiles), "property_purpose", "locality")
-    groups = site.sql("SELECT property_purpose, locality, list(price) AS prices FROM offers WHERE price > 0 GROUP BY ALL")
+    groups = site.sql(
+        "SELECT property_purpose, locality, list(price) AS prices FROM offers WHERE price > 0 GROUP BY ALL"
+    )
     assert len(bands) == len(groups)
     for group in groups:
         band, prices = bands[group["property_purpose"], group["locality"]], sorted(group["prices"])
@@ -38,7 +40,9 @@ def test_price_quantiles(site):
 
 def test_active_customers(site):
     estimated = by_key(site.rows(search.approx_active_customers), "search_date")
-    visits = site.sql("SELECT searched_at::DATE AS day, customer_email FROM tidy_searches WHERE customer_email IS NOT NULL")
+    visits = site.sql(
+        "SELECT searched_at::DATE AS day, customer_email FROM tidy_searches WHERE customer_email IS NOT NULL"
+    )
     assert estimated.keys() == {visit["day"] for visit in visits}
     for day, row in estimated.items():
         for column, days in {"daily_customers": 1, "weekly_customers": 7}.items():
@@ -74,4 +78,6 @@ def test_popular_searches_stand_out_from_more_combinations_than_the_sketch_holds
         "int(NULL) AS property_age",
     )
     reported = dict(sketches.popular_criteria(searches, 0.0015).collect())
-    assert reported == {"rent|hot|*|2|*": pytest.approx(100_000, abs=300), "rent|warm|*|2|*": pytest.approx(1000, abs=300)}
+    assert reported == {
+        "rent|hot|*|2|*": pytest.approx(100_000, abs=300), "rent|warm|*|2|*": pytest.approx(1000, abs=300)
+    }

@@ -22,7 +22,9 @@ def test_rerun_replaces_a_table_and_a_failed_one_leaves_it_as_it_was(spark, tmp_
     outputs.publish("numbers", spark.range(5))
     outputs.publish("numbers", spark.range(3))
     with pytest.raises(SparkRuntimeException):
-        outputs.publish("numbers", spark.range(9, numPartitions=1).selectExpr("if(id < 8, id, raise_error('stop')) AS id"))
+        outputs.publish(
+            "numbers", spark.range(9, numPartitions=1).selectExpr("if(id < 8, id, raise_error('stop')) AS id")
+        )
     assert outputs.read("numbers").count() == 3
     assert outputs.publish("numbers", spark.range(4)).count() == outputs.read("numbers").count() == 4
 
@@ -34,19 +36,25 @@ def test_a_label_is_written_only_once(spark, tmp_path):
 
 
 def test_cleaning_names_every_way_in_which_the_schema_differs(spark, tmp_path):
-    drifted = made_up.frame(spark, "listings", []).drop("gym").selectExpr("* EXCEPT (bhk)", "string(bhk) AS bhk", "1 AS colour")
+    drifted = made_up.frame(spark, "listings", []).drop("gym").selectExpr(
+        "* EXCEPT (bhk)", "string(bhk) AS bhk", "1 AS colour"
+    )
     drifted.write.parquet(str(tmp_path / "listings.parquet"))
-    with pytest.raises(SchemaError, match="bhk is string, expected int; gym is missing.*colour is int, expected no such"):
+    with pytest.raises(
+        SchemaError, match="bhk is string, expected int; gym is missing.*colour is int, expected no such"
+    ):
         listings.clean_listings(spark, str(tmp_path))
 
 
 def test_each_purpose_is_a_table_without_the_others_money(spark, tmp_path):
     purposes = {"buy": " Buy", "rent": "RENT", "quarantine": "sale"}
-    made_up.deliver(tmp_path, "listings", [{"row_no": no, "property_purpose": text} for no, text in enumerate(purposes.values())])
+    made_up.deliver(
+        tmp_path, "listings", [{"row_no": no, "property_purpose": text} for no, text in enumerate(purposes.values())]
+    )
     outputs = Outputs(spark, str(tmp_path / "out"))
     listings.publish_buy_and_rent_tables(spark, str(tmp_path), outputs.path)
 
-    for row_no, (name, absent) in enumerate({"buy": RENT_MONEY_COLUMNS, "rent": BUY_MONEY_COLUMNS, "quarantine": ()}.items()):
+    for row_no, (name, absent) in enumerate(zip(purposes, (RENT_MONEY_COLUMNS, BUY_MONEY_COLUMNS, ()))):
         table = outputs.read("listings_by_purpose", name)
         assert table.columns == [column for column in LISTINGS if column not in absent]
         assert [row.row_no for row in table.collect()] == [row_no]

@@ -67,5 +67,7 @@ def test_ids_and_accounts_never_change_once_given(stopped_runs, job):
 def test_equal_forms_share_an_id_across_batches(stopped_runs, odd_site):
     job = "stream_ingest_submissions"
     at_once = by_key(odd_site.rows(JOBS[job]), "submission_id")
-    pairs = {(row["property_id"], at_once[row["submission_id"]]["property_id"]) for row in stopped_runs[job].result()[1]}
+    pairs = {
+        (row["property_id"], at_once[row["submission_id"]]["property_id"]) for row in stopped_runs[job].result()[1]
+    }
     assert len(pairs) == len({batched for batched, _ in pairs}) == len({single for _, single in pairs})

@@ -55,7 +55,8 @@ def test_evaluation_reports_the_errors_of_the_held_out_rows(site):
 
 def test_cross_validation_predicts_each_fold_from_the_others(site):
     predicted, inputs = site.rows(training.cross_validate_models), listing_inputs(site)
-    assert by_key(predicted, "row_no").keys() == by_key(site.sql("SELECT * FROM offers WHERE price > 0"), "row_no").keys()
+    priced = site.sql("SELECT row_no, price AS label FROM offers WHERE price > 0")
+    assert by_key(predicted, "row_no", "label").keys() == by_key(priced, "row_no", "label").keys()
     for spec in MODELS:
         rows = [row for row in predicted if row["property_purpose"] == spec.purpose]
         for fold, size in Counter(row["fold"] for row in rows).items():
@@ -112,7 +113,9 @@ def test_iterative_fit_for_many_terms_finds_the_same_line(spark):
     listings = made_up.frame(spark, "listings", _exact_listings(200))
     rows = listings.selectExpr("int(row_no % 5) AS fold", "rent_montly_cost AS label", "square_feet", "gym", "locality")
     exact, iterative = (
-        by_key(rows_of(least_squares.fit(rows, ["square_feet"], ["gym", "locality"], [0], limit)), "input_name", "category")
+        by_key(
+            rows_of(least_squares.fit(rows, ["square_feet"], ["gym", "locality"], [0], limit)), "input_name", "category"
+        )
         for limit in (100, 3)
     )
     assert exact["square_feet", ""]["coefficient"] == pytest.approx(3)
@@ -125,7 +128,9 @@ def test_category_tables_too_large_for_the_plan_are_joined_with_the_same_result(
     listings = read_table(spark, odd_site.input_dir, "listings")
     coefficients = materialize(fit_coefficients(listings, RENT_MODEL, DEFAULT_AS_OF))
     scored = PricingModel(RENT_MODEL, coefficients, max_inline=0).score_listings(listings)
-    assert_same_rows(rows_of(scored.select("row_no", "label", "split", "prediction")), odd_site.rows(training.train_rent_model))
+    assert_same_rows(
+        rows_of(scored.select("row_no", "label", "split", "prediction")), odd_site.rows(training.train_rent_model)
+    )
 
     requests = request_inputs(read_table(spark, odd_site.input_dir, "valuation_requests"))
     encoded = CategoryEncoder(materialize(index_categories(listings)), max_inline=0).encode(requests)

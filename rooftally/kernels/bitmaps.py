@@ -39,13 +39,13 @@ def _first_bits(hits: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     return counts, (word[needed][owner] * 64 + bit)[place < limit]
 
 
-def _hits(block: pa.Table, term_lists: pa.ListArray) -> Iterator[np.ndarray]:
+def _hits(block: pa.Table, term_lists: pa.ListArray, max_index_words: int) -> Iterator[np.ndarray]:
     """For the lists in order, a few at a time: bitmaps of the listings that have all of a list's terms."""
     words = -(-len(block) // 64)
     terms = term_lists.flatten().dictionary_encode()
-    if len(terms.dictionary) * words > _MAX_INDEX_WORDS and len(term_lists) > 1:
-        yield from _hits(block, term_lists[: len(term_lists) // 2])
-        yield from _hits(block, term_lists[len(term_lists) // 2 :])
+    if len(terms.dictionary) * words > max_index_words and len(term_lists) > 1:
+        yield from _hits(block, term_lists[: len(term_lists) // 2], max_index_words)
+        yield from _hits(block, term_lists[len(term_lists) // 2 :], max_index_words)
         return
 
     bitmaps = _term_bitmaps(block, terms.dictionary, words)
@@ -63,15 +63,17 @@ def _hits(block: pa.Table, term_lists: pa.ListArray) -> Iterator[np.ndarray]:
         yield hits
 
 
-def match_filter_lists(block: pa.Table, lists: pa.Table, page_size: int) -> pa.Table:
+def match_filter_lists(
+    block: pa.Table, lists: pa.Table, page_size: int, max_index_words: int = _MAX_INDEX_WORDS
+) -> pa.Table:
     """For each ``list_id`` whose ``terms`` some listing meets: how many do, and their lowest row numbers."""
     block = block.sort_by("row_no")
     if not len(block):
         lists = lists.slice(0, 0)
     counts, positions = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     if len(lists):
-        steps = (_first_bits(hits, page_size) for hits in _hits(block, lists["terms"].combine_chunks()))
-        counts, positions = zip(*steps)
+        steps = _hits(block, lists["terms"].combine_chunks(), max_index_words)
+        counts, positions = zip(*(_first_bits(hits, page_size) for hits in steps))
     match_counts = np.concatenate(counts)
     page_ends = np.cumsum(np.minimum(match_counts, page_size))
     pages = pa.ListArray.from_arrays(np.append(0, page_ends), block["row_no"].to_numpy()[np.concatenate(positions)])

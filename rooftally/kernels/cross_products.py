@@ -24,7 +24,7 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _products(rows: pa.Table, numbers: Sequence[str], categories: Sequence[str]) -> Iterator[dict]:
+def _products(rows: pa.Table, numbers: Sequence[str], categories: Sequence[str], max_terms: int) -> Iterator[dict]:
     """The non-zero sums in the upper triangle of the rows' cross-product matrix.
 
     Indicators are never spelt out: their products are counts and sums per category value.
@@ -35,9 +35,9 @@ def _products(rows: pa.Table, numbers: Sequence[str], categories: Sequence[str])
         size = len(encoded.dictionary)
         indicators.append((encoded.indices.to_numpy().astype(np.intp), size, slice(len(terms), len(terms) + size)))
         terms += [f"{name}={value}" for value in encoded.dictionary.to_pylist()]
-    if len(terms) > _MAX_CHUNK_TERMS and len(rows) > 1:
-        yield from _products(rows[: len(rows) // 2], numbers, categories)
-        yield from _products(rows[len(rows) // 2 :], numbers, categories)
+    if len(terms) > max_terms and len(rows) > 1:
+        yield from _products(rows[: len(rows) // 2], numbers, categories, max_terms)
+        yield from _products(rows[len(rows) // 2 :], numbers, categories, max_terms)
         return
 
     values = np.stack([rows[name].to_numpy() for name in numbers])
@@ -54,7 +54,10 @@ def _products(rows: pa.Table, numbers: Sequence[str], categories: Sequence[str])
 
 
 def cross_products(
-    batches: Iterable[pa.RecordBatch], numbers: Sequence[str], categories: Sequence[str]
+    batches: Iterable[pa.RecordBatch],
+    numbers: Sequence[str],
+    categories: Sequence[str],
+    max_terms: int = _MAX_CHUNK_TERMS,
 ) -> Iterator[pa.RecordBatch]:
     """Partial sums of the product of every two terms, for each ``fold`` of the rows.
 
@@ -62,5 +65,5 @@ def cross_products(
     """
     for chunk in _chunks(batches):
         for fold in chunk["fold"].unique():
-            for cells in _products(chunk.filter(pc.equal(chunk["fold"], fold)), numbers, categories):
+            for cells in _products(chunk.filter(pc.equal(chunk["fold"], fold)), numbers, categories, max_terms):
                 yield pa.record_batch({"fold": pa.repeat(fold, len(cells["total"])), **cells})

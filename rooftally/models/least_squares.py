@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from rooftally.kernels.cross_products import cross_products
 from rooftally.models import spark_ml
+from rooftally.session import WIDE_TABLE_SETTINGS, default_settings
 from rooftally.sources.folders import materialize
 
 INTERCEPT = "intercept"
@@ -75,7 +76,8 @@ def _fit_exactly(
         lambda batches: cross_products(batches, dense, categories), "fold int, left string, right string, total double"
     )
     summed = partial_sums.groupBy("fold", "left", "right").agg(F.sum("total").alias("total"))
-    cells = summed.limit(_MAX_EXACT_CELLS + 1).toArrow()
+    with default_settings(rows.sparkSession, WIDE_TABLE_SETTINGS):
+        cells = summed.limit(_MAX_EXACT_CELLS + 1).toArrow()
     names = dense + sorted(set(cells["right"].unique().to_pylist()) - set(dense))
     if len(cells) > _MAX_EXACT_CELLS or len(names) > max_terms:
         return None

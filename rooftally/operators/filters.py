@@ -7,8 +7,6 @@ criteria, and a block answers all its lists from bitmaps, 64 listings at a time.
 ever becomes a row.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,9 +96,9 @@ def _match_in_blocks(rows: DataFrame, lists: DataFrame, max_block_rows: int, max
         "* EXCEPT (slices)", "pmod(xxhash64(list_id), slices) AS slice"
     )
     tiles = listing_tiles.groupBy("block", "slice").cogroup(list_tiles.groupBy("block", "slice"))
-    match = partial(match_filter_lists, page_size=PAGE_SIZE)
     return tiles.applyInArrow(
-        lambda block, asked: match(block, asked), "list_id bigint, match_count bigint, page array<bigint>"
+        lambda block, asked: match_filter_lists(block, asked, PAGE_SIZE),
+        "list_id bigint, match_count bigint, page array<bigint>",
     )
 
 

@@ -11,9 +11,9 @@ from rooftally.operators.uploads import parse_file
 from rooftally.schema import CUSTOMER, LISTINGS, OWNER, TABLES
 from rooftally.sources.csv_files import read_fields
 from rooftally.sources.folders import holds_data, write_and_read
-from rooftally.sources.outputs import Outputs
 from rooftally.sources.tables import SchemaError, empty_table, table_path
 from rooftally.stores.accounts import ACCOUNT_FILE
+from rooftally.workspace import Workspace
 
 
 def import_listing_file(
@@ -21,7 +21,7 @@ def import_listing_file(
 ) -> DataFrame:
     """Make the listings table from a CSV file, whatever its header's spelling, and quarantine its bad records."""
     parsed = parse_file(*read_fields(spark, listings_csv, multi_line))
-    written = Outputs(spark, output_dir).publish("imported_listings", parsed, "outcome")
+    written = Workspace(spark, input_dir, output_dir).outputs.publish("imported_listings", parsed, "outcome")
     return write_and_read(written.where("outcome = 'accepted'").select(*LISTINGS), table_path(input_dir, "listings"))
 
 

@@ -11,14 +11,15 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-WRITE_SETTINGS = {
+# Passes over whole listings take about twice as long without these, so they apply in any session.
+WIDE_TABLE_SETTINGS = {
     # The JVM never compiles methods above 8000 bytes, which fused code over 43 columns exceeds.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Tables are partitioned by an outcome with two or three values. With a file open for each, rows need no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 SETTINGS = {
-    **WRITE_SETTINGS,
+    **WIDE_TABLE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Joins on a hot key rely on adaptive execution to broadcast the small side or split the hot partition.

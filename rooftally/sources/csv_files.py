@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.schema import ddl
+from rooftally.session import WIDE_TABLE_SETTINGS, default_settings
 
-# RFC 4180 quoting that keeps every character. Spark's defaults would escape with backslashes, strip outer
-# spaces on writing, and turn carriage returns inside values into line feeds on reading.
+# RFC 4180 quoting. Spark's defaults would escape with backslashes and swallow a NUL beside a quote.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+# They would also strip outer spaces on writing, and turn carriage returns inside values into line feeds on reading.
 _LOSSLESS = {
+    **_QUOTING,
     "header": True,
     "encoding": "UTF-8",
-    "escape": '"',
     "lineSep": "\n",
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,
@@ -25,7 +27,8 @@ ROWS_PER_FILE = 250_000
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with a header. A frame without rows gives a header alone."""
-    frame.write.options(**_LOSSLESS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    with default_settings(frame.sparkSession, WIDE_TABLE_SETTINGS):
+        frame.write.options(**_LOSSLESS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, paths: Sequence[str], schema: Mapping[str, str]) -> DataFrame:
@@ -40,7 +43,7 @@ def read_fields(spark: SparkSession, path: str, multi_line: bool = True) -> tupl
     A record has a rising ``position``, its ``record_text`` and its ``fields``, which are null if there are too few
     or too many. Without ``multi_line`` no value may hold a line break, and in return one file is read by many tasks.
     """
-    options = {"escape": '"', "multiLine": multi_line}
+    options = {**_QUOTING, "multiLine": multi_line}
     header = [field or "" for field in spark.read.options(**options).csv(path).first()]
     # Fields go by their place, because Spark renames header fields that differ only in case.
     places = [f"field_{place}" for place in range(len(header))]

@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftally.session import WRITE_SETTINGS, default_settings, is_local
+from rooftally.session import WIDE_TABLE_SETTINGS, default_settings, is_local
 
 
 def _locate(spark: SparkSession, path: str):
@@ -77,7 +77,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 def write_parquet(frame: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a new Parquet table; fail rather than replace one."""
-    with default_settings(frame.sparkSession, WRITE_SETTINGS):
+    with default_settings(frame.sparkSession, WIDE_TABLE_SETTINGS):
         frame.write.parquet(path, partitionBy=partition_by)
 
 

@@ -18,7 +18,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.schema import ddl
-from rooftally.session import WRITE_SETTINGS, default_settings, side_by_side
+from rooftally.session import WIDE_TABLE_SETTINGS, default_settings, side_by_side
 from rooftally.sources import folders
 from rooftally.sources.tables import empty_table
 
@@ -69,7 +69,7 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
 
     def versions(self, name: str) -> Versions:
         """The folders of the named output."""
@@ -91,7 +91,7 @@ class Outputs:
         """As :meth:`publish` for several tables, which are written side by side and appear at the same moment."""
         versions = self.versions(name)
         if not (path := label and versions.latest(label)):
-            with versions.new(label) as path, default_settings(self.spark, WRITE_SETTINGS):
+            with versions.new(label) as path, default_settings(self.spark, WIDE_TABLE_SETTINGS):
                 side_by_side(self.spark, lambda part: frames[part].write.parquet(f"{path}/{part}"), frames)
         return {part: folders.read_back(frame, f"{path}/{part}") for part, frame in frames.items()}
 

@@ -21,8 +21,8 @@ class DenseFit:
         self._values = {name: np.unique([row[name] for row in train_rows]) for name in spec.categories}
         self._scale = np.maximum(np.abs(self._matrix(train_rows)).max(axis=0), 1)
         matrix, labels = self._matrix(train_rows) / self._scale, np.array([row[spec.label] for row in train_rows])
-        inverse = np.linalg.pinv(matrix, 1e-10)
-        self._weights, self._onto_known = inverse @ labels, inverse @ matrix
+        solved = np.linalg.lstsq(matrix, np.column_stack([labels, matrix]), rcond=1e-10)[0]
+        self._weights, self._onto_known = solved[:, 0], solved[:, 1:]
         self._label_spread = labels.std()
 
     def _matrix(self, rows: Sequence[Mapping]) -> np.ndarray:

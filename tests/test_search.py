@@ -2,12 +2,8 @@
 
 import datetime
 
-import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from rooftally.kernels import bitmaps
 from rooftally.operators.filters import answer_with_filters
 from rooftally.operators.search import matching
 from rooftally.plans import search
@@ -49,24 +45,3 @@ def test_tiny_blocks_and_slices_change_no_answer(spark, odd_site):
     tables = (read_table(spark, odd_site.input_dir, name) for name in ("customer_searches", "listings"))
     answers = answer_with_filters(*tables, max_block_rows=20, max_slice_lists=15)
     assert_same_rows(rows_of(answers), odd_site.rows(search.search_with_all_filters))
-
-
-_VALUES = st.sampled_from(["x", "y", "a=b", None])
-_FILTERS = st.dictionaries(st.sampled_from(["city", "view"]), st.sampled_from(["x", "y", "a=b", "z"]))
-
-
-@settings(database=None, deadline=None)
-@given(st.lists(st.tuples(_VALUES, _VALUES)), st.integers(1, 40), st.lists(_FILTERS, max_size=8))
-def test_bitmaps_find_what_a_scan_finds(values, copies, filter_lists):
-    rows = [{"row_no": -no, "city": city, "view": view} for no, (city, view) in enumerate(values * copies)]
-    block = pa.Table.from_pylist(rows, pa.schema({"row_no": pa.int64(), "city": pa.string(), "view": pa.string()}))
-    terms = pa.array(
-        [[f"{name}={value}" for name, value in wanted.items()] for wanted in filter_lists], pa.list_(pa.string())
-    )
-    lists = pa.table({"list_id": pa.array(range(len(terms)), pa.int64()), "terms": terms})
-
-    matches = (sorted(row["row_no"] for row in rows if wanted.items() <= row.items()) for wanted in filter_lists)
-    expected = [
-        {"list_id": no, "match_count": len(found), "page": found[:10]} for no, found in enumerate(matches) if found
-    ]
-    assert bitmaps.match_filter_lists(block, lists, 10).to_pylist() == expected

@@ -1,5 +1,7 @@
 """Reading checks what it should, and writing leaves nothing half-done."""
 
+from collections import Counter
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,8 +10,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from rooftally.plans import listings, submissions
-from rooftally.schema import BUY_MONEY_COLUMNS, LISTINGS, RENT_MONEY_COLUMNS
+from rooftally.schema import BUY_MONEY_COLUMNS, LISTINGS, RENT_MONEY_COLUMNS, ddl
 from rooftally.sources import folders
+from rooftally.sources.csv_files import read_csv, write_csv
 from rooftally.sources.outputs import Outputs
 from rooftally.sources.tables import SchemaError
 from tests.support import made_up
@@ -35,6 +38,13 @@ def test_a_label_is_written_only_once(spark, tmp_path):
     assert counts == [1, 1, 3]
 
 
+def test_csv_round_trip_keeps_every_mix_of_special_characters(spark, tmp_path):
+    texts = ["".join(characters) for length in (1, 2, 3) for characters in product('a ,"\\\r\n\t#\x00é', repeat=length)]
+    rows, schema = [(None, None), *((text, text) for text in texts)], {"one": "string", "other": "string"}
+    write_csv(spark.createDataFrame(rows, ddl(schema)), str(tmp_path / "texts"))
+    assert Counter(read_csv(spark, [str(tmp_path / "texts")], schema).collect()) == Counter(rows)
+
+
 def test_cleaning_names_every_way_in_which_the_schema_differs(spark, tmp_path):
     drifted = made_up.frame(spark, "listings", []).drop("gym").selectExpr(
         "* EXCEPT (bhk)", "string(bhk) AS bhk", "1 AS colour"

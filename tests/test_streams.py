@@ -4,8 +4,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from rooftally.jobs import JOBS
+from rooftally.streaming.runner import StreamRun
+from rooftally.workspace import Workspace
 from tests.support.compare import assert_same_rows, by_key, rows_of
 from tests.support.made_up import deliver
 from tests.support.odd_site import odd_tables
@@ -71,3 +74,15 @@ def test_equal_forms_share_an_id_across_batches(stopped_runs, odd_site):
         (row["property_id"], at_once[row["submission_id"]]["property_id"]) for row in stopped_runs[job].result()[1]
     }
     assert len(pairs) == len({batched for batched, _ in pairs}) == len({single for _, single in pairs})
+
+
+def test_batches_that_are_joined_to_a_store_run_with_adaptive_execution(spark, odd_site, tmp_path):
+    site, seen = Workspace(spark, odd_site.input_dir, str(tmp_path)), []
+
+    def note(batch: DataFrame) -> DataFrame:
+        seen.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return batch
+
+    StreamRun(site.outputs, "stateless").for_each_batch(site.stream("signups"), note)
+    StreamRun(site.outputs, "stateful").append_batches(site.stream("signups").select("signup_id").distinct(), note)
+    assert seen == ["true", "true"]

@@ -27,8 +27,6 @@ INTERCEPT = "intercept"
 
 MAX_EXACT_TERMS = 3_000
 _MAX_EXACT_CELLS = 3_000_000
-# Spark ML keeps a model's labels and coefficients in one process.
-_MAX_TERMS = 5_000_000
 # Directions with less than this share of the largest variance are collinear up to rounding.
 _RANK_TOLERANCE = 1e-12
 
@@ -96,10 +94,7 @@ def _fit_iteratively(
 ) -> Iterator[_Solution]:
     """One solution per held-out fold from Spark ML, on sparse one-hot vectors."""
     rows = materialize(rows)
-    value_counts = rows.select(*(F.approx_count_distinct(name).alias(name) for name in categories)).first().asDict()
-    if sum(value_counts.values()) > _MAX_TERMS:
-        raise ValueError(f"Too many different values for one indicator each: {value_counts}")
-
+    spark_ml.require_few_values(rows, categories)
     encoding = spark_ml.encoding(numbers, categories).fit(rows)
     values = encoding.stages[0].labelsArray
     terms = [*numbers, *(f"{name}={value}" for name, known in zip(categories, values) for value in known)]

@@ -5,6 +5,17 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
+
+# Spark ML keeps a model's category values and coefficients in one process.
+MAX_VALUES = 5_000_000
+
+
+def require_few_values(rows: DataFrame, categories: Sequence[str], limit: int = MAX_VALUES) -> None:
+    """Fail, naming the counts, if the columns have too many different values for one indicator each."""
+    value_counts = rows.selectExpr(*(f"approx_count_distinct({name}) AS {name}" for name in categories)).first()
+    if sum(value_counts) > limit:
+        raise ValueError(f"Too many different values for one indicator each: {value_counts.asDict()}")
 
 
 def encoding(numbers: Sequence[str], categories: Sequence[str]) -> Pipeline:

@@ -15,6 +15,8 @@ QUARANTINE = "quarantine"
 # Listings that compete with each other.
 PEER_GROUP = ("property_purpose", "locality", "house_type")
 
+_IS_PRICED = "price > 0 AND square_feet > 0"
+
 # SQL templates by column type. Adding zero turns -0.0 into 0.0, which it equals but doesn't print like.
 _COMPARABLE = {"string": tidy_sql("{0}"), "double": "{0} + 0"}
 _LABELLED = {"string": f"coalesce({tidy_sql('{0}')}, '{UNKNOWN}')"}
@@ -61,10 +63,15 @@ def on_offer(listings: DataFrame) -> DataFrame:
     return listings.where(F.col("property_purpose").isin(*PURPOSES)).withColumn("price", asking_price())
 
 
+def with_prices(listings: DataFrame) -> DataFrame:
+    """Listings with tidy text, their asking ``price`` and, where that and the area are positive, a ``unit_price``."""
+    unit_price = F.when(F.expr(_IS_PRICED), price_per_square_foot(F.col("price")))
+    return listings.withColumn("price", asking_price()).withColumn("unit_price", unit_price)
+
+
 def priced(listings: DataFrame) -> DataFrame:
-    """As :func:`on_offer`, but only those with a positive price and area, and with their ``unit_price``."""
-    offers = listings.withColumn("price", asking_price()).where("price > 0 AND square_feet > 0")
-    return offers.withColumn("unit_price", price_per_square_foot(F.col("price")))
+    """As :func:`with_prices`, but only the listings that have a unit price."""
+    return with_prices(listings).where(_IS_PRICED)
 
 
 def fill_with_medians(listings: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def first_per_group(frame: DataFrame, keys: Sequence[str], order_by: Sequence[Co
     return frame.withColumn("_place", place).where(F.col("_place") <= limit).drop("_place")
 
 
-def magnitude_band(value: str, resolution: int = 1024) -> Column:
+def magnitude_band(value: str, resolution: int = 128) -> Column:
     """A band for amounts of any sign and size, which never falls as the amount grows.
 
     A band spans ``1 / resolution`` of its values, so all 32-bit prices fit in ``22 * resolution`` bands. It is

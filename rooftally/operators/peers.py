@@ -17,14 +17,17 @@ def compare_with_peers(listings: DataFrame) -> DataFrame:
     Ranks are worked out once per different price and then looked up, so no peer group is ever sorted whole.
     """
     offers = priced(labelled(listings)).select("row_no", *PEER_GROUP, "price", "square_feet")
-    prices = offers.groupBy(*PEER_GROUP, "price").agg(
-        F.count("*").alias("times"), F.expr("sum(double(square_feet)) AS area")
+    prices = materialize(
+        offers.groupBy(*PEER_GROUP, "price").agg(
+            F.expr("count(*) AS times"), F.expr("sum(double(square_feet)) AS area")
+        )
     )
     means = prices.groupBy(*PEER_GROUP).agg(
         F.expr("sum(area) / sum(times) AS mean_area"), F.expr("sum(double(price) * times) / sum(times) AS mean_price")
     )
     ranked = running_totals(prices, PEER_GROUP, ["price"], magnitude_band("price"), weight="times")
-    return look_up(offers, look_up(ranked, means, PEER_GROUP), ["price", *PEER_GROUP]).selectExpr(
+    standings = materialize(look_up(ranked, means, PEER_GROUP).drop("times", "area"))
+    return look_up(offers, standings, ["price", *PEER_GROUP]).selectExpr(
         "row_no",
         "total AS peer_count",
         "square_feet / mean_area AS area_ratio",
@@ -49,7 +52,7 @@ def nearest_in_area(requests: DataFrame, listings: DataFrame, count: int) -> Dat
         F.expr("count(request_id) > 0 AS is_asked"),
     )
     band = magnitude_band("square_feet", resolution=16)
-    numbered = materialize(running_totals(areas, _COMPARABLE_GROUP, ["square_feet"], band, weight="is_offered"))
+    numbered = running_totals(materialize(areas), _COMPARABLE_GROUP, ["square_feet"], band, weight="is_offered")
 
     offered = numbered.where("is_offered = 1").selectExpr(*_COMPARABLE_GROUP, "before AS area_no", "offers")
     probes = numbered.where("is_asked").selectExpr(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.money import percent_below
-from rooftally.operators.cleaning import PEER_GROUP, comparable, priced
+from rooftally.operators.cleaning import PEER_GROUP, comparable, priced, with_prices
 from rooftally.operators.groups import first_per_group, look_up, medians
 from rooftally.operators.search import CRITERIA_KEY, satisfied_criteria, shown_listings
 
@@ -13,22 +13,19 @@ def _best_bargain(candidates: DataFrame) -> DataFrame:
     return first_per_group(candidates, CRITERIA_KEY, [F.desc("bargain_pct"), "row_no"], 1)
 
 
-def _priced_among_peers(listings: DataFrame) -> DataFrame:
-    return priced(comparable(listings)).select("row_no", *PEER_GROUP, "unit_price").dropna(subset=PEER_GROUP)
-
-
 def going_rates(listings: DataFrame) -> DataFrame:
     """The ``median`` price per square foot of each purpose, locality and house type."""
-    return medians(_priced_among_peers(listings), PEER_GROUP, "unit_price").drop("value_count")
+    offers = priced(comparable(listings)).dropna(subset=PEER_GROUP)
+    return medians(offers, PEER_GROUP, "unit_price").drop("value_count")
 
 
 def best_against_peers(listings: DataFrame, criteria: DataFrame) -> DataFrame:
     """For each set of criteria, the listing on its first page that most undercuts its peers' median unit price.
 
-    Where no listing on the page has a price, it is the first, with nulls for the figures.
+    Where no listing on the page has a price, it is the first, with a null ``bargain_pct``.
     """
     shown = shown_listings(listings, criteria).select(F.struct(*CRITERIA_KEY).alias("criteria"), "row_no")
-    candidates = look_up(shown.join(_priced_among_peers(listings), "row_no", "left"), going_rates(listings), PEER_GROUP)
+    candidates = look_up(shown.join(with_prices(comparable(listings)), "row_no"), going_rates(listings), PEER_GROUP)
     bargain = percent_below(F.col("unit_price"), F.col("median"))
     return _best_bargain(
         candidates.select(

@@ -14,6 +14,7 @@ from rooftally.operators.cleaning import PEER_GROUP, labelled
 from rooftally.operators.groups import look_up
 from rooftally.operators.recommendations import going_rates
 from rooftally.schema import BUY, RENT
+from rooftally.sources.folders import materialize
 
 # A price this many percent below its peers' is more often a typing error than a bargain.
 _TOO_CHEAP_PCT = 60
@@ -87,7 +88,7 @@ def with_customer_report(chosen: DataFrame, listings: DataFrame) -> DataFrame:
         _section_sql("Before you sign", _CHECKS),
     )
     text = F.expr(rf"concat_ws('\n\n', {', '.join(sections)})")
-    return chosen.join(homes, "row_no").withColumn("text", text).drop("home")
+    return materialize(chosen).join(homes, "row_no").withColumn("text", text).drop("home")
 
 
 def with_owner_advice(estimated: DataFrame, listings: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from rooftally.functions.text import column_key, tidy, tidy_value
 from rooftally.operators.cleaning import comparable
 from rooftally.operators.groups import first_per_group, id_band, look_up, once_per_event, running_totals, spread
 from rooftally.schema import LISTING_FIELDS
+from rooftally.session import side_by_side
+from rooftally.sources.folders import materialize
 
 CRITERIA = ("property_purpose", "locality", "house_type", "bhk", "property_age")
 # The same columns as a key, led by the one that tells most rows apart when they are sorted.
@@ -105,8 +107,12 @@ def first_pages(cells: Cells, among: DataFrame) -> DataFrame:
 
 
 def shown_listings(listings: DataFrame, among: DataFrame) -> DataFrame:
-    """The first pages with one ``row_no`` per row. A listing is on at most 32 of them."""
-    return first_pages(listing_cells(listings), among).selectExpr(*CRITERIA_KEY, "explode(first_matches) AS row_no")
+    """The first pages with one ``row_no`` per row. A listing is on at most 32 of them.
+
+    They are written out, so that Spark knows how few they are and fetches their listings without shuffling the rest.
+    """
+    pages = first_pages(listing_cells(listings), among)
+    return materialize(pages.selectExpr(*CRITERIA_KEY, "explode(first_matches) AS row_no"))
 
 
 def answer(searches: DataFrame, cells: Cells) -> DataFrame:
@@ -132,7 +138,7 @@ def _search_counts(searches: DataFrame) -> DataFrame:
 
 def result_sets(searches: DataFrame, listings: DataFrame) -> DataFrame:
     """The whole, numbered result list of each set of criteria in which all five are set."""
-    full_sets = _search_counts(searches).dropna()
+    full_sets = materialize(_search_counts(searches).dropna())
     results = look_up(comparable(listings, "row_no", *CRITERIA), full_sets, CRITERIA_KEY, "inner")
     numbered = running_totals(results, CRITERIA_KEY, ["row_no"], id_band("row_no"))
     return numbered.selectExpr("row_no", *CRITERIA, "before + 1 AS result_no", "total AS match_count", "search_count")
@@ -162,15 +168,18 @@ def relaxations(searches: DataFrame, listings: DataFrame) -> DataFrame:
 
 def exposure(searches: DataFrame, listings: DataFrame) -> DataFrame:
     """For each listing, how many searches it matches and on how many first pages it is."""
-    demand = _search_counts(searches)
+    demand = materialize(_search_counts(searches))
     rows = comparable(listings, "row_no", *CRITERIA)
 
     cells = rows.select(*CRITERIA_KEY).distinct().selectExpr("*", "struct(*) AS cell")
     met = satisfied_criteria(cells, among=demand).select("cell.*", "search_count")
     matched = met.groupBy(*CRITERIA_KEY).agg(F.sum("search_count").alias("matched_searches"))
 
-    pages = look_up(shown_listings(listings, criteria_in(searches)), demand, CRITERIA_KEY, "inner")
-    shown = pages.groupBy("row_no").agg(F.sum("search_count").alias("shown_searches"))
+    pages = look_up(first_pages(listing_cells(listings), among=demand), demand, CRITERIA_KEY, "inner")
+    showings = pages.selectExpr("explode(first_matches) AS row_no", "search_count")
+    shown = showings.groupBy("row_no").agg(F.sum("search_count").alias("shown_searches"))
+
+    matched, shown = side_by_side(listings.sparkSession, materialize, [matched, shown])
     return look_up(rows, matched, CRITERIA_KEY).drop(*CRITERIA).join(shown, "row_no", "left").fillna(0)
 
 

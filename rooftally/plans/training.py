@@ -58,6 +58,7 @@ def train_spark_ml_models(
         train_rows = rows.where("split = 'train'")
         if train_rows.isEmpty():
             return pricing.hold_out_metrics(rows.withColumn("prediction", F.lit(None)), spec)
+        spark_ml.require_few_values(train_rows, spec.categories)
         with site.outputs.versions(f"{spec.name}_spark_ml_model").new() as path:
             spark_ml.encoding_and_regression(spec.numbers, spec.categories).fit(train_rows).save(path)
         return pricing.hold_out_metrics(PipelineModel.load(path).transform(rows), spec)
@@ -73,8 +74,7 @@ def evaluate_models(
     site = Workspace(spark, input_dir, output_dir)
     listings = site.listings()
     sales, rentals = (
-        pricing.hold_out_metrics(model.score_listings(listings), model.spec)
-        for model in site.models(as_of)
+        pricing.hold_out_metrics(model.score_listings(listings), model.spec) for model in site.models(as_of)
     )
     return site.outputs.publish("model_metrics", sales.union(rentals))
 

@@ -18,31 +18,39 @@ WIDE_TABLE_SETTINGS = {
     # Tables are partitioned by an outcome with two or three values. With a file open for each, rows need no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
-SETTINGS = {
+_SQL_SETTINGS = {
     **WIDE_TABLE_SETTINGS,
-    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins on a hot key rely on adaptive execution to broadcast the small side or split the hot partition.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Joins on a hot key rely on adaptive execution to split the hot partition, even if that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
     # Recording where each column expression was made costs a dozen calls into the JVM per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def _set_unchosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session's owner hasn't chosen, and return their keys."""
+    unchosen = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unchosen:
+        spark.conf.set(key, settings[key])
+    return unchosen
+
+
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the settings that suit these jobs. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("rooftally").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session with the defaults that suit these jobs. Leave ``master`` unset under ``spark-submit``."""
+    builder = SparkSession.builder.appName("rooftally").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_unchosen(spark, _SQL_SETTINGS)
+    return spark
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, just for the block, those settings that the session's owner hasn't chosen."""
-    unchosen = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unchosen:
-        spark.conf.set(key, settings[key])
+    unchosen = _set_unchosen(spark, settings)
     try:
         yield
     finally:

@@ -33,6 +33,7 @@ class StreamRun:
     poll_seconds: int | None = None
 
     def _run(self, writer: DataStreamWriter) -> None:
+        writer = writer.queryName(f"{self.name} in {self.outputs.path}")
         writer = writer.option("checkpointLocation", f"{self.outputs.path}/_progress/{self.name}")
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
         # Spark never merges the partitions of state, and its usual 200 stores would swamp a single machine.

@@ -45,7 +45,8 @@ def frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame
 
 
 def deliver(input_dir: Path, table: str, rows: Iterable[Mapping]) -> None:
-    """Add one file of rows to a raw table."""
+    """Add one file of rows to a raw table. It is written under a hidden name, so that no stream reads half of it."""
     folder = input_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(table, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(_arrow(table, rows), folder / ".arriving")
+    (folder / ".arriving").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")

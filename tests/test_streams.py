@@ -1,16 +1,17 @@
 """Streams give the same result however their input is cut into batches and wherever they are stopped."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
 from rooftally.jobs import JOBS
+from rooftally.streaming.dashboards import stream_locality_totals
 from rooftally.streaming.runner import StreamRun
 from rooftally.workspace import Workspace
 from tests.support.compare import assert_same_rows, by_key, rows_of
-from tests.support.made_up import deliver
+from tests.support.made_up import deliver, moment
 from tests.support.odd_site import odd_tables
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
@@ -86,3 +87,19 @@ def test_batches_that_are_joined_to_a_store_run_with_adaptive_execution(spark, o
     StreamRun(site.outputs, "stateless").for_each_batch(site.stream("signups"), note)
     StreamRun(site.outputs, "stateful").append_batches(site.stream("signups").select("signup_id").distinct(), note)
     assert seen == ["true", "true"]
+
+
+def test_polling_stream_takes_files_that_arrive_while_it_runs(spark, tmp_path):
+    deliver(tmp_path, "listing_submissions", [{"submission_id": 1, "submitted_at": moment(50), "sqft_cost": 10}])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_locality_totals, spark, str(tmp_path), str(tmp_path / "out"), poll_seconds=1)
+        while not (started := [query for query in spark.streams.active if str(tmp_path) in query.name]):
+            assert not wait([running], timeout=0.2).done
+        try:
+            started[0].processAllAvailable()
+            deliver(tmp_path, "listing_submissions", [{"submission_id": 2, "submitted_at": moment(), "sqft_cost": 30}])
+            started[0].processAllAvailable()
+        finally:
+            started[0].stop()
+    totals = running.result().first()
+    assert (totals.submission_count, totals.avg_sqft_cost, totals.latest_sqft_cost) == (2, 20, 10)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from rooftally.models import least_squares
+from rooftally.models import least_squares, spark_ml
 from rooftally.models.encoding import CategoryEncoder, index_categories
 from rooftally.models.features import DEFAULT_AS_OF, MODELS, PRICE_MODEL, RENT_MODEL, request_inputs
 from rooftally.models.pricing import PricingModel, fit_coefficients
@@ -124,6 +124,11 @@ def test_iterative_fit_for_many_terms_finds_the_same_line(spark):
         assert iterative[term] == row | {"coefficient": pytest.approx(row["coefficient"], abs=0.5)}
 
 
+def test_free_text_in_a_category_column_is_refused_before_spark_ml_collects_it(spark):
+    with pytest.raises(ValueError, match="'view'"):
+        spark_ml.require_few_values(spark.range(100).selectExpr("string(id) AS view"), ["view"], limit=50)
+
+
 def test_category_tables_too_large_for_the_plan_are_joined_with_the_same_result(spark, odd_site):
     listings = read_table(spark, odd_site.input_dir, "listings")
     coefficients = materialize(fit_coefficients(listings, RENT_MODEL, DEFAULT_AS_OF))

@@ -7,11 +7,11 @@ it, so readers see the old state until the new one is whole, on object stores to
     <output_dir>/clean_listings/00000002.77b0e4a5/            stopped halfway: no marker, never read
     <output_dir>/clean_listings/00000003.c45d9e08-<label>/    complete, and the current table
 
-A table that is replaced is its last complete folder. A table that is appended to is all of them, and takes one
-writer at a time. Expiring replaced folders is left to the storage's retention rules.
+A table that is replaced is its last complete folder. A table that is appended to is all of them from the last
+``-compacted`` one on, and takes one writer at a time. Expiring the others is left to the storage's retention rules.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -23,6 +23,10 @@ from rooftally.sources import folders
 from rooftally.sources.tables import empty_table
 
 _MARKER = "_COMPLETE"
+_COMPACTED = "compacted"
+
+# A stream appends a folder per batch, and listing thousands of them would take longer than the batch.
+MAX_APPENDED_FOLDERS = 100
 
 
 class Versions:
@@ -31,20 +35,34 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._known_complete: set[str] = set()
 
     def _started(self) -> list[str]:
         return [name for name in folders.names_in(self.spark, self.path) if name[:8].isdigit()]
 
-    def complete(self) -> list[str]:
-        """Paths of the complete folders, oldest first."""
-        unchecked = {f"{self.path}/{name}" for name in self._started()} - self._known_complete
-        self._known_complete.update(path for path in unchecked if folders.exists(self.spark, f"{path}/{_MARKER}"))
-        return sorted(self._known_complete)
+    def _newest_first(self, label: str | None = None) -> Iterator[str]:
+        """Paths of the complete folders, or of those written under ``label``."""
+        for name in reversed(self._started()):
+            path = f"{self.path}/{name}"
+            if (not label or name.endswith(f"-{label}")) and folders.exists(self.spark, f"{path}/{_MARKER}"):
+                yield path
 
     def latest(self, label: str | None = None) -> str | None:
         """The last complete folder, or the last one written under ``label``."""
-        return next((path for path in reversed(self.complete()) if not label or path.endswith(f"-{label}")), None)
+        return next(self._newest_first(label), None)
+
+    def appended(self) -> list[str]:
+        """The folders that make up a table that is appended to."""
+        paths = []
+        for path in self._newest_first():
+            paths.append(path)
+            if path.endswith(f"-{_COMPACTED}"):
+                break
+        return paths
+
+    def parts(self, *names: str) -> list[str]:
+        """The named subfolders of the appended folders. A part without rows may be absent."""
+        paths = (f"{path}/{name}" for path in self.appended() for name in names)
+        return [path for path in paths if folders.exists(self.spark, path)]
 
     @contextmanager
     def new(self, label: str | None = None) -> Iterator[str]:
@@ -58,11 +76,16 @@ class Versions:
         folders.create_marker(self.spark, f"{path}/{_MARKER}")
 
     def read_all(self, schema: Mapping[str, str], *parts: str) -> DataFrame:
-        """All rows in the named Parquet subfolders of the complete folders; a part without rows may be absent."""
-        paths = [f"{path}/{part}" for path in self.complete() for part in parts]
-        paths = [path for path in paths if folders.exists(self.spark, path)]
+        """All rows in the named Parquet parts."""
+        paths = self.parts(*parts)
         return self.spark.read.schema(ddl(schema)).parquet(*paths) if paths else empty_table(self.spark, schema)
 
+    def compact(self, write_all: Callable[[str], None], max_folders: int) -> None:
+        """Beyond ``max_folders``, have ``write_all`` copy the appended folders to one that takes their place."""
+        if len(self.appended()) > max_folders:
+            with self.new(_COMPACTED) as path:
+                write_all(path)
+
 
 class Outputs:
     """A folder of named outputs."""

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from rooftally.functions.text import column_key
 from rooftally.operators.accounts import REGISTERED, decide_signups
 from rooftally.sources.csv_files import read_csv, write_csv
-from rooftally.sources.folders import write_and_read
-from rooftally.sources.outputs import Outputs
+from rooftally.sources.folders import write_and_read, write_parquet
+from rooftally.sources.outputs import MAX_APPENDED_FOLDERS, Outputs
 
 # The header of an account file. Its password column holds hashes.
 ACCOUNT_FILE = {"name": "string", "email": "string", "password": "string"}
@@ -21,17 +21,20 @@ def _as_account_file(accounts: DataFrame) -> DataFrame:
 class AccountStore:
     """The accounts of one role. Each change adds CSV files under ``accounts`` and its outcomes under ``signups``."""
 
-    def __init__(self, outputs: Outputs, role: str, initial_accounts: DataFrame):
+    def __init__(
+        self, outputs: Outputs, role: str, initial_accounts: DataFrame, max_folders: int = MAX_APPENDED_FOLDERS
+    ):
         self._versions = outputs.versions(f"{column_key(role)}_accounts")
         self._role = role
         self._initial = initial_accounts
+        self._max_folders = max_folders
 
     def read(self) -> DataFrame:
         """The account file. A missing one is first made from the role's initial accounts, or of a header alone."""
-        if not self._versions.complete():
+        if not self._versions.latest():
             with self._versions.new() as path:
                 write_csv(_as_account_file(self._initial.where(F.col("user_role") == self._role)), f"{path}/accounts")
-        return read_csv(self._versions.spark, [f"{path}/accounts" for path in self._versions.complete()], ACCOUNT_FILE)
+        return read_csv(self._versions.spark, self._versions.parts("accounts"), ACCOUNT_FILE)
 
     def registrations(self) -> DataFrame:
         """The sign-ups that became accounts."""
@@ -39,7 +42,7 @@ class AccountStore:
 
     def all_accounts(self) -> DataFrame:
         """The initial accounts of every role and, numbered after them, those registered here."""
-        if not self._versions.complete():
+        if not self._versions.latest():
             return self._initial
         registered = self.registrations()
         last_account_no = self._initial.selectExpr("coalesce(max(account_no), 0)").first()[0]
@@ -54,4 +57,9 @@ class AccountStore:
         with self._versions.new() as path:
             outcomes = write_and_read(decided, f"{path}/signups")
             write_csv(_as_account_file(outcomes.where(F.col("status") == REGISTERED)), f"{path}/accounts")
+        self._versions.compact(self._copy_all, self._max_folders)
         return outcomes
+
+    def _copy_all(self, path: str) -> None:
+        write_csv(self.read(), f"{path}/accounts")
+        write_parquet(self._versions.read_all(_OUTCOME, "signups"), f"{path}/signups")

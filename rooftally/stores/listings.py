@@ -12,7 +12,7 @@ from rooftally.operators.submissions import ADDED, EXISTS, REPEAT
 from rooftally.operators.uploads import listing_versions, merge_versions
 from rooftally.schema import LISTINGS
 from rooftally.sources.folders import materialize, scratch_table, write_parquet
-from rooftally.sources.outputs import Outputs
+from rooftally.sources.outputs import MAX_APPENDED_FOLDERS, Outputs
 
 MERGED = "merged_listings"
 
@@ -32,11 +32,12 @@ class ListingStore:
     new table, which takes the place of the originals and of the rows added before it.
     """
 
-    def __init__(self, outputs: Outputs, originals: DataFrame):
+    def __init__(self, outputs: Outputs, originals: DataFrame, max_folders: int = MAX_APPENDED_FOLDERS):
         self._outputs = outputs
         self._batches = outputs.versions("submitted_listings")
         self._merges = outputs.versions(MERGED)
         self._originals = originals
+        self._max_folders = max_folders
         self._listed_keys: DataFrame | None = None
         self._listed_keys_are_kept = False
 
@@ -86,13 +87,19 @@ class ListingStore:
         if label and self._batches.latest(label):
             return
         fresh, taken = once_per_event(submissions, "submission_id"), self._taken_by_base
-        if self._batches.complete():
+        if self._batches.latest():
             fresh = absent_from(fresh, self.outcomes(), "submission_id")
             taken = taken.including_row(last_row_no(self.added()))
         entered = self._batches.read_all({"form_key": "binary", "property_id": "string"}, f"status={ADDED}")
         keyed = entry_form.with_keys(entry_form.conform(fresh))
         with scratch_table(self._outputs.spark, keyed) as batch, self._batches.new(label) as path:
             write_parquet(entry_form.decide(batch, self._listed(), entered, taken), path, "status")
+        self._batches.compact(self._copy_batches, self._max_folders)
+
+    def _copy_batches(self, path: str) -> None:
+        for part in (f"status={status}" for status in (EXISTS, REPEAT, ADDED)):
+            if sources := self._batches.parts(part):
+                write_parquet(self._outputs.spark.read.parquet(*sources), f"{path}/{part}")
 
     def merge(self, uploaded: DataFrame) -> DataFrame:
         """Merge all uploaded records into the original and added listings by property id, and return the result.

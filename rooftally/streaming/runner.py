@@ -71,7 +71,7 @@ class StreamRun:
                         write_parquet(transform(batch), path)
 
         self._run(stream.writeStream.foreachBatch(write))
-        written = versions.complete()
+        written = versions.appended()
         return spark.read.parquet(*written) if written else transform(spark.createDataFrame([], stream.schema))
 
     def upsert(self, aggregates: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -124,3 +124,7 @@ class Outputs:
         if path is None:
             raise FileNotFoundError(f"Nothing has been published as {name} in {self.path}")
         return self.spark.read.parquet(f"{path}/{part}")
+
+    def read_appended(self, name: str) -> DataFrame:
+        """All rows of a table that a stream appends to batch by batch."""
+        return self.spark.read.parquet(*self.versions(name).appended())

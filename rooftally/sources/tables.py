@@ -64,7 +64,8 @@ def request_from_form(spark: SparkSession, form: Mapping[str, object], day: date
 
 def stream_table(spark: SparkSession, input_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A raw table as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(ddl(TABLES[table]))
+    # By default a file that is moved in with a modification time over a week old would be skipped in silence.
+    reader = spark.readStream.schema(ddl(TABLES[table])).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches a file or a folder.

@@ -12,6 +12,7 @@ from rooftally.operators.groups import first_per_group
 from rooftally.session import default_settings, parallelism
 from rooftally.sources.folders import scratch_table, write_parquet
 from rooftally.sources.outputs import Outputs
+from rooftally.sources.tables import empty_table
 
 # The ids seen so far grow without bound, so they are kept on disk instead of on the heap.
 _STATE_SETTINGS = {
@@ -71,8 +72,9 @@ class StreamRun:
                         write_parquet(transform(batch), path)
 
         self._run(stream.writeStream.foreachBatch(write))
-        written = versions.appended()
-        return spark.read.parquet(*written) if written else transform(spark.createDataFrame([], stream.schema))
+        if versions.latest():
+            return self.outputs.read_appended(self.name)
+        return transform(empty_table(spark, dict(stream.dtypes)))
 
     def upsert(self, aggregates: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Keep a table of streaming aggregates up to date, and return it.
@@ -82,8 +84,9 @@ class StreamRun:
         spark, versions = self.outputs.spark, self.outputs.versions(self.name)
 
         def current() -> DataFrame:
-            path = versions.latest()
-            return spark.read.schema(aggregates.schema).parquet(*([path] if path else []))
+            if path := versions.latest():
+                return spark.read.schema(aggregates.schema).parquet(path)
+            return empty_table(spark, dict(aggregates.dtypes))
 
         def merge(changed: DataFrame) -> None:
             both = changed.withColumn("age", F.lit(0)).unionByName(current().withColumn("age", F.lit(1)))

@@ -1,3 +1,7 @@
+import os
+
 import pytest
 
+# The brute-force fits are small, and idle linear-algebra threads would spin on the cores that Spark needs.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")
 pytest.register_assert_rewrite("tests.support")

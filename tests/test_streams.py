@@ -1,5 +1,6 @@
 """Streams give the same result however their input is cut into batches and wherever they are stopped."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from rooftally.jobs import JOBS
 from rooftally.streaming.dashboards import stream_locality_totals
+from rooftally.streaming.intake import stream_dedupe_submissions
 from rooftally.streaming.runner import StreamRun
 from rooftally.workspace import Workspace
 from tests.support.compare import assert_same_rows, by_key, rows_of
@@ -89,6 +91,15 @@ def test_batches_that_are_joined_to_a_store_run_with_adaptive_execution(spark, o
     assert seen == ["true", "true"]
 
 
+def test_file_that_arrives_with_an_old_modification_time_is_not_skipped(spark, tmp_path):
+    for submission_id in (1, 2):
+        deliver(tmp_path, "listing_submissions", [{"submission_id": submission_id, "submitted_at": moment()}])
+        if submission_id == 2:
+            os.utime(tmp_path / "listing_submissions.parquet" / "part-2.parquet", (1e9, 1e9))
+        delivered = stream_dedupe_submissions(spark, str(tmp_path), str(tmp_path / "out"))
+    assert delivered.count() == 2
+
+
 def test_polling_stream_takes_files_that_arrive_while_it_runs(spark, tmp_path):
     deliver(tmp_path, "listing_submissions", [{"submission_id": 1, "submitted_at": moment(50), "sqft_cost": 10}])
     with ThreadPoolExecutor(1) as pool:

@@ -142,30 +142,29 @@ def parse_file(header: Sequence[str], records: DataFrame) -> DataFrame:
     return _typed(checked, {name: leftmost(name) for name in LISTING_FIELDS}, _OWN_FILE_PARSERS, "position AS row_no")
 
 
-def listing_versions(listings: DataFrame, uploaded: DataFrame) -> DataFrame:
-    """Stored and uploaded rows in one table, under the ``key`` that identifies their property, if any."""
-    versions = listings.unionByName(uploaded, allowMissingColumns=True)
-    return versions.withColumn("key", canonical_id())
-
-
-def merge_versions(versions: DataFrame, last_row_no: int) -> DataFrame:
+def merge_versions(listings: DataFrame, uploaded: DataFrame, last_row_no: int) -> DataFrame:
     """The newest version of each property: its last uploaded record, else its last stored row.
 
-    A property keeps the number of its last stored row, and a new one is numbered after ``last_row_no``. Winners are
-    picked from keys and positions alone, and only those of uploaded or repeated properties are looked up.
+    A property keeps the number of its last stored row, and a new one is numbered after ``last_row_no``. Rows without
+    an id pass through with the ``outcome`` quarantined. Winners are picked from ids and positions alone, and only
+    those of uploaded or repeated properties are looked up.
     """
     # A stored row has no file_id, and null sorts before every upload.
-    keyed = versions.where("key IS NOT NULL").withColumn("position", F.expr("struct(file_id, record_no, row_no)"))
-    properties = keyed.groupBy("key").agg(
+    versions = listings.unionByName(uploaded, allowMissingColumns=True).withColumns(
+        {"property_id": canonical_id(), "position": F.expr("struct(file_id, record_no, row_no)")}
+    )
+    properties = versions.groupBy("property_id").agg(
         F.max("position").alias("newest"), F.count("*").alias("versions"), F.max("row_no").alias("stored_row_no")
     )
-    changed = properties.where("versions > 1 OR stored_row_no IS NULL")
-    numbered = changed.withColumn("new_row_no", new_row_no(last_row_no, "key"))
-    winners = look_up(keyed, numbered, ["key"]).where("newest IS NULL OR position = newest")
+    changed = properties.where("property_id IS NOT NULL AND (versions > 1 OR stored_row_no IS NULL)")
+    numbered = changed.withColumn("new_row_no", new_row_no(last_row_no, "property_id"))
+    winners = look_up(versions, numbered, ["property_id"]).where("newest IS NULL OR position = newest")
     return winners.selectExpr(
         "coalesce(stored_row_no, new_row_no, row_no) AS row_no",
-        "key AS property_id",
-        *(name for name in LISTING_FIELDS if name != "property_id"),
+        *LISTING_FIELDS,
+        "file_id",
+        "record_no",
         "if(file_id IS NULL, 'kept', nvl2(stored_row_no, 'updated', 'inserted')) AS action",
         "coalesce(versions, 1) AS versions",
+        "nvl2(property_id, 'merged', 'quarantined') AS outcome",
     )

@@ -11,14 +11,15 @@ _PINCODE = r"\A[0-9]{6}\z"
 _EMAIL = r"\A[^@\s]++@[^@\s]++\z"
 
 
-def _problem(rule: Row) -> Column:
-    """What is wrong with a listing's value under one form rule; null if nothing is."""
-    if LISTINGS[rule.field_name] == "string":
-        value = tidy(rule.field_name)
-        return F.when(value.isNotNull() & ~value.isin(rule.choices), "not_a_choice")
+def _finding(rule: Row) -> Column:
+    """``field:problem`` if a listing's value breaks one form rule, else null."""
+    name = rule.field_name
+    if LISTINGS[name] == "string":
+        # No tidy value is empty. The extra item keeps a null value from failing where there are no choices.
+        return F.when(~tidy(name).isin("", *rule.choices), f"{name}:not_a_choice")
     # Spark orders NaN above every number, and a comparison with a null bound holds for no value.
-    value = F.col(rule.field_name)
-    return F.when(value < rule.min_value, "below_min").when(value > rule.max_value, "above_max")
+    value = F.col(name)
+    return F.when(value < rule.min_value, f"{name}:below_min").when(value > rule.max_value, f"{name}:above_max")
 
 
 def _applies(rule: Row) -> bool:
@@ -27,20 +28,16 @@ def _applies(rule: Row) -> bool:
 
 
 def with_problems(listings: DataFrame, form_fields: DataFrame) -> DataFrame:
-    """Add ``problems``: the ``field_name`` and ``problem`` of each value that the site's forms don't allow.
+    """Add ``problems``: for each column whose value the site's forms don't allow, why not; null if there is none.
 
     There is at most one rule per column, so the rules become expressions and the listings are never shuffled.
     """
     rules = form_fields.where(F.col("field_name").isin(*LISTINGS)).withColumn(
         "choices", F.expr(f"array_compact(transform(choices, choice -> {tidy_sql('choice')}))")
     )
-    checks = [
-        F.struct(F.lit(rule.field_name), _problem(rule))
-        for rule in sorted(rules.collect(), key=lambda rule: rule.field_name)
-        if _applies(rule)
-    ]
-    findings = F.array(*checks).cast("array<struct<field_name:string,problem:string>>")
-    return listings.withColumn("problems", F.filter(findings, lambda finding: finding.problem.isNotNull()))
+    findings = F.concat_ws(",", *(_finding(rule) for rule in sorted(rules.collect()) if _applies(rule)))
+    checked = listings.withColumn("problems", findings)
+    return checked.withColumn("problems", F.expr("str_to_map(nullif(problems, ''))"))
 
 
 def with_failed_fields(submissions: DataFrame) -> DataFrame:

@@ -41,12 +41,10 @@ def export_listings_csv(spark: SparkSession, input_dir: str, output_dir: str | N
 def validate_listings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Part the listings that the site's forms would allow from the others, and return each offending value."""
     site = Workspace(spark, input_dir, output_dir)
-    checked = validation.with_problems(
-        site.listings(), site.table("form_fields")
-    )
-    outcome = F.when(F.size("problems") == 0, "passed").otherwise("quarantined")
-    written = site.outputs.publish("validated_listings", checked.withColumn("outcome", outcome), "outcome")
-    return written.where("outcome = 'quarantined'").select("row_no", F.inline("problems"))
+    checked = validation.with_problems(site.listings(), site.table("form_fields"))
+    parted = checked.selectExpr("*", "if(problems IS NULL, 'passed', 'quarantined') AS outcome")
+    written = site.outputs.publish("validated_listings", parted, "outcome")
+    return written.where("outcome = 'quarantined'").selectExpr("row_no", "explode(problems) AS (field_name, problem)")
 
 
 def profile_listing_columns(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -30,7 +30,7 @@ def load_listing_files(spark: SparkSession, input_dir: str, output_dir: str | No
 def upsert_listing_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the uploads into the listings by property id, so that the store has each property's latest version.
 
-    Rows without an id can't be merged and are published beside the store.
+    Rows without an id can't be merged and are quarantined.
     """
     site = Workspace(spark, input_dir, output_dir)
     uploaded = load_listing_files(spark, input_dir, site.outputs.path)

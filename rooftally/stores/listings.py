@@ -9,9 +9,9 @@ from rooftally.operators import submissions as entry_form
 from rooftally.operators.groups import absent_from, once_per_event
 from rooftally.operators.identifiers import SUBMITTED_SERIES, InUse, in_use, last_row_no
 from rooftally.operators.submissions import ADDED, EXISTS, REPEAT
-from rooftally.operators.uploads import listing_versions, merge_versions
-from rooftally.schema import LISTINGS
-from rooftally.sources.folders import materialize, scratch_table, write_parquet
+from rooftally.operators.uploads import merge_versions
+from rooftally.schema import LISTINGS, ddl
+from rooftally.sources.folders import materialize, read_back, scratch_table, write_parquet
 from rooftally.sources.outputs import MAX_APPENDED_FOLDERS, Outputs
 
 MERGED = "merged_listings"
@@ -43,7 +43,10 @@ class ListingStore:
 
     def _base(self) -> DataFrame:
         """The listings that submissions are added to."""
-        return self._outputs.read(MERGED, "store").select(*LISTINGS) if self._merges.latest() else self._originals
+        if not (path := self._merges.latest()):
+            return self._originals
+        rows = self._outputs.spark.read.schema(ddl({**LISTINGS, "outcome": "string"})).parquet(f"{path}/rows")
+        return rows.where("outcome = 'merged'").drop("outcome")
 
     def _merged_up_to(self) -> int | None:
         """The last row number that went into the last merge. That row itself is gone if it had no id."""
@@ -107,10 +110,9 @@ class ListingStore:
         Rows without an id can't be merged, and are quarantined beside it.
         """
         stored = self._originals.unionByName(self.added())
-        versions, merged_up_to = listing_versions(stored, uploaded), last_row_no(stored)
-        parts = {
-            "store": merge_versions(versions, merged_up_to),
-            "without_id": versions.where("key IS NULL").drop("key"),
-            "merged_up_to": self._outputs.spark.sql(f"SELECT bigint({merged_up_to}) AS row_no"),
-        }
-        return self._outputs.publish_together(MERGED, parts)["store"]
+        merged_up_to = last_row_no(stored)
+        merged = merge_versions(stored, uploaded, merged_up_to)
+        with self._merges.new() as path:
+            write_parquet(merged, f"{path}/rows", "outcome")
+            write_parquet(self._outputs.spark.sql(f"SELECT bigint({merged_up_to}) AS row_no"), f"{path}/merged_up_to")
+        return read_back(merged, f"{path}/rows").where("outcome = 'merged'")

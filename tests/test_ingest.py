@@ -119,8 +119,8 @@ def test_uploads_are_loaded_once_and_every_record_is_accounted_for(spark, tmp_pa
     assert first == again
     [merged] = again
     assert merged.items() >= {"property_id": "RE1", "action": "updated", "versions": 2, "locality": None}.items()
-    assert outputs.read("merged_listings", "store").first().bhk == 2
-    assert outputs.read("merged_listings", "without_id").count() == 2
+    written = outputs.read("merged_listings", "rows").select("outcome", "bhk")
+    assert set(written.collect()) == {("merged", 2), ("quarantined", 3), ("quarantined", None)}
     assert {row.record_text: row.reason for row in UploadStore(outputs).quarantined().collect()} == {
         "re2,two,2": "bad_value: bhk",
         're3,"open': "broken_quoting",

@@ -22,6 +22,7 @@ def test_submitted_and_uploaded_properties_can_be_found_in_any_order_of_arrival(
         return [matches[row_no].locality for row_no in sorted(matches)]
 
     deliver(tmp_path, "listings", [{"row_no": 1, "property_id": "re1", "locality": "original", "bhk": 2}])
+    deliver(tmp_path, "listings", [{"row_no": 1_000_000, "locality": "without an id, so the merge drops it"}])
     submit(1, "submitted")
     assert found() == ["original", "submitted"]
 

@@ -22,6 +22,8 @@ REPAIRED_SERIES = "PROP-B"
 _MIN_DIGITS = 5
 _BIGINT_DIGITS = 16
 _ROW_NO_LANES = 4096
+# New rows are numbered far beyond the raw listings, which may still grow.
+_FIRST_NEW_ROW_NO = 10**15
 
 
 class InUse(NamedTuple):
@@ -66,10 +68,10 @@ def last_row_no(listings: DataFrame) -> int:
 
 
 def new_row_no(after: int, unique_key: str) -> Column:
-    """Repeatable row numbers from ``after`` on. Rows are counted in interleaved lanes, each in its own task."""
+    """Repeatable row numbers above ``after``. Rows are counted in interleaved lanes, each in its own task."""
     lane = F.pmod(F.xxhash64(unique_key), F.lit(_ROW_NO_LANES))
     place = F.row_number().over(Window.partitionBy(lane).orderBy(unique_key)).cast("bigint")
-    return (place - 1) * _ROW_NO_LANES + lane + (after + 1)
+    return (place - 1) * _ROW_NO_LANES + lane + max(after + 1, _FIRST_NEW_ROW_NO)
 
 
 def repair_ids(listings: DataFrame) -> DataFrame:

@@ -29,6 +29,10 @@ _COMPACTED = "compacted"
 MAX_APPENDED_FOLDERS = 100
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job changed a store in the meantime. Nothing was stored, and the job can be started again."""
+
+
 class Versions:
     """The numbered folders of one output."""
 
@@ -75,6 +79,18 @@ class Versions:
         yield path
         folders.create_marker(self.spark, f"{path}/{_MARKER}")
 
+    @contextmanager
+    def append(self, label: str | None = None) -> Iterator[str]:
+        """As :meth:`new` for a block that decides what to add from what is there, so nobody else may add meanwhile.
+
+        This catches jobs that overlap. It is no lock: two that finish in the same instant both get through.
+        """
+        before = self.appended()
+        with self.new(label) as path:
+            yield path
+            if self.appended() != before:
+                raise ConcurrentWriteError(f"Another job has written to {self.path}")
+
     def read_all(self, schema: Mapping[str, str], *parts: str) -> DataFrame:
         """All rows in the named Parquet parts."""
         paths = self.parts(*parts)
@@ -83,7 +99,7 @@ class Versions:
     def compact(self, write_all: Callable[[str], None], max_folders: int) -> None:
         """Beyond ``max_folders``, have ``write_all`` copy the appended folders to one that takes their place."""
         if len(self.appended()) > max_folders:
-            with self.new(_COMPACTED) as path:
+            with self.append(_COMPACTED) as path:
                 write_all(path)
 
 

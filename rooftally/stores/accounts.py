@@ -29,11 +29,14 @@ class AccountStore:
         self._initial = initial_accounts
         self._max_folders = max_folders
 
-    def read(self) -> DataFrame:
-        """The account file. A missing one is first made from the role's initial accounts, or of a header alone."""
+    def _create_if_missing(self) -> None:
         if not self._versions.latest():
-            with self._versions.new() as path:
+            with self._versions.append() as path:
                 write_csv(_as_account_file(self._initial.where(F.col("user_role") == self._role)), f"{path}/accounts")
+
+    def read(self) -> DataFrame:
+        """The account file. A missing one is first made from the role's initial accounts, or of a header alone."""
+        self._create_if_missing()
         return read_csv(self._versions.spark, self._versions.parts("accounts"), ACCOUNT_FILE)
 
     def registrations(self) -> DataFrame:
@@ -53,9 +56,9 @@ class AccountStore:
 
     def register(self, signups: DataFrame) -> DataFrame:
         """Create an account for each valid sign-up whose email has none, and return every sign-up's outcome."""
-        decided = decide_signups(signups, self.read())
-        with self._versions.new() as path:
-            outcomes = write_and_read(decided, f"{path}/signups")
+        self._create_if_missing()
+        with self._versions.append() as path:
+            outcomes = write_and_read(decide_signups(signups, self.read()), f"{path}/signups")
             write_csv(_as_account_file(outcomes.where(F.col("status") == REGISTERED)), f"{path}/accounts")
         self._versions.compact(self._copy_all, self._max_folders)
         return outcomes

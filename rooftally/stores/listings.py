@@ -89,14 +89,14 @@ class ListingStore:
         """Decide the submissions that haven't been decided yet, and store the new properties among them."""
         if label and self._batches.latest(label):
             return
-        fresh, taken = once_per_event(submissions, "submission_id"), self._taken_by_base
-        if self._batches.latest():
-            fresh = absent_from(fresh, self.outcomes(), "submission_id")
-            taken = taken.including_row(last_row_no(self.added()))
-        entered = self._batches.read_all({"form_key": "binary", "property_id": "string"}, f"status={ADDED}")
-        keyed = entry_form.with_keys(entry_form.conform(fresh))
-        with scratch_table(self._outputs.spark, keyed) as batch, self._batches.new(label) as path:
-            write_parquet(entry_form.decide(batch, self._listed(), entered, taken), path, "status")
+        with self._batches.append(label) as path:
+            fresh, taken = once_per_event(submissions, "submission_id"), self._taken_by_base
+            if self._batches.latest():
+                fresh = absent_from(fresh, self.outcomes(), "submission_id")
+                taken = taken.including_row(last_row_no(self.added()))
+            entered = self._batches.read_all({"form_key": "binary", "property_id": "string"}, f"status={ADDED}")
+            with scratch_table(self._outputs.spark, entry_form.with_keys(entry_form.conform(fresh))) as batch:
+                write_parquet(entry_form.decide(batch, self._listed(), entered, taken), path, "status")
         self._batches.compact(self._copy_batches, self._max_folders)
 
     def _copy_batches(self, path: str) -> None:

@@ -29,7 +29,6 @@ class UploadStore:
 
     def load(self, records: DataFrame) -> None:
         """Parse and store the records of the files that haven't been loaded yet."""
-        loaded = self._versions.read_all({"file_id": "bigint"}, _ACCEPTED, _QUARANTINED).distinct()
-        parsed = parse_records(look_up(records, loaded, ["file_id"], "left_anti"))
-        with self._versions.new() as path:
-            write_parquet(parsed, path, "outcome")
+        with self._versions.append() as path:
+            loaded = self._versions.read_all({"file_id": "bigint"}, _ACCEPTED, _QUARANTINED).distinct()
+            write_parquet(parse_records(look_up(records, loaded, ["file_id"], "left_anti")), path, "outcome")

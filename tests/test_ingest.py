@@ -79,9 +79,10 @@ def test_new_ids_are_padded_until_they_follow_those_in_use(spark):
     assert [row[0].removeprefix("PROP-A") for row in ids] == ["0000010", "000020", "00021", "ABCDEF", "0" + "F" * 16]
 
 
-def test_new_row_numbers_are_unique_and_follow_the_stored_ones(spark):
-    numbered = spark.range(20_000).select(new_row_no(500, "id").alias("row_no"))
-    assert numbered.selectExpr("count(DISTINCT row_no)", "min(row_no) > 500").first() == (20_000, True)
+@pytest.mark.parametrize(("last", "lowest"), [(500, 10**15), (2**60, 2**60 + 1)])
+def test_new_row_numbers_are_unique_and_leave_room_for_the_raw_table(spark, last, lowest):
+    numbered = spark.range(20_000).select(new_row_no(last, "id").alias("row_no"))
+    assert numbered.selectExpr("count(DISTINCT row_no)", f"min(row_no) >= {lowest}").first() == (20_000, True)
 
 
 def _submission(submission_id: int, address: str) -> dict:

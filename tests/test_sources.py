@@ -13,7 +13,7 @@ from rooftally.plans import listings, submissions
 from rooftally.schema import BUY_MONEY_COLUMNS, LISTINGS, RENT_MONEY_COLUMNS, ddl
 from rooftally.sources import folders
 from rooftally.sources.csv_files import read_csv, write_csv
-from rooftally.sources.outputs import Outputs
+from rooftally.sources.outputs import ConcurrentWriteError, Outputs
 from rooftally.sources.tables import SchemaError
 from tests.support import made_up
 
@@ -32,6 +32,13 @@ def test_rerun_replaces_a_table_and_a_failed_one_leaves_it_as_it_was(spark, tmp_
     assert outputs.publish("numbers", spark.range(4)).count() == outputs.read("numbers").count() == 4
 
 
+def test_of_two_overlapping_appends_only_the_first_to_finish_counts(spark, tmp_path):
+    versions = Outputs(spark, str(tmp_path)).versions("store")
+    with pytest.raises(ConcurrentWriteError), versions.append(), versions.append() as first_to_finish:
+        pass
+    assert versions.appended() == [first_to_finish]
+
+
 def test_a_label_is_written_only_once(spark, tmp_path):
     outputs = Outputs(spark, str(tmp_path))
     counts = [outputs.publish("numbers", spark.range(size), label=label).count() for size, label in enumerate("aab", 1)]

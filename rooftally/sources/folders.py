@@ -1,7 +1,7 @@
 """Folders on the file system that the whole cluster shares."""
 
 import tempfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -104,6 +104,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     return table
 
 
+def materialize_bucketed(frame: DataFrame, buckets: int, keys: Sequence[str]) -> DataFrame:
+    """As :func:`materialize`, but a join on the keys needn't shuffle the table.
+
+    A frame that is partitioned by those keys into as many parts makes one file per bucket.
+    """
+    spark, name = frame.sparkSession, f"rooftally_{uuid4().hex}"
+    path = fresh_folder(spark, "scratch")
+    frame.write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=path)
+    table = spark.table(name)
+    # The frame now knows the files and their buckets, so the catalog's entry can go. The files stay.
+    spark.sql(f"DROP TABLE {name}")
+    file_system, located = _locate(spark, path)
+    file_system.deleteOnExit(located)
+    return table
+
+
 @contextmanager
 def scratch_table(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame]:
     """As :func:`materialize`, but only for the block, so that a stream that runs for months piles nothing up.

@@ -19,13 +19,14 @@ from pyspark.sql.types import StructType
 from tokenizers import Regex, normalizers
 
 from rooftally.llm.frames import lean_writes, store, whole_text
-from rooftally.llm.kernels.pieces import CHAR_OF_BYTE, encode_words, gather_ids, gather_text
+from rooftally.llm.kernels.pieces import CHAR_OF_BYTE, RARE_WORD, encode_words, gather_ids, gather_text
 from rooftally.llm.vocabularies import TOKENIZER_FILE, locate
 from rooftally.operators.groups import look_up, magnitude_band
 from rooftally.session import parallelism
 from rooftally.sources.folders import materialize_bucketed, scratch_table
 
 _MAX_BROADCAST_WORD_BYTES = 32
+_ITEMS_PER_RUN = 12
 # Unicode has letters and digits only in its first four planes.
 _LETTER_PLANES_END = 0x40000
 _SURROGATES = range(0xD800, 0xE000)
@@ -133,10 +134,22 @@ def _split_tables(rows: DataFrame, vocabulary: Vocabulary, max_broadcast_words:
             return frequent, materialize_bucketed(by_row, buckets, key)
 
 
-def _head(*columns: Column | str) -> tuple[Column, Column]:
-    """``position``, and ``head``: the columns that belong to the whole document, on its first row only."""
-    position = F.coalesce("position", F.lit(0))
-    return position.alias("position"), F.when(position == 0, F.array(F.struct(*columns))).alias("head")
+def _join_in_place(rows: DataFrame, table: DataFrame, nothing: str, unknown: str) -> DataFrame:
+    """Join each of a row's ``items`` to a table of a bounded size, which gives every item an array or some bytes.
+
+    A broadcast join keeps its rows in order, so a document is put together again without a shuffle of its items. That
+    costs far more per row than the join does, so a row carries a run of items and is joined once for each. The result
+    has the ``position`` of a run, its concatenated ``values``, and in an array on the first run the row's ``head``.
+    """
+    slots = range(_ITEMS_PER_RUN)
+    items = ", ".join(f"get(items, start + {slot}) AS item_{slot}" for slot in slots)
+    run = f"struct(place AS position, if(place = 0, array(head), array()) AS head, {items})"
+    starts = f"sequence(0, greatest(array_size(items) - 1, 0), {_ITEMS_PER_RUN})"
+    runs = rows.selectExpr(f"inline(transform({starts}, (start, place) -> {run}))")
+    for slot in slots:
+        runs = runs.join(F.broadcast(table.toDF(f"item_{slot}", f"value_{slot}")), f"item_{slot}", "left")
+    values = ", ".join(f"coalesce(value_{slot}, if(item_{slot} IS NULL, {nothing}, {unknown}))" for slot in slots)
+    return runs.selectExpr("position", "head", f"concat({values}) AS `values`")
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, max_broadcast_words: int = 250_000) -> DataFrame:
@@ -147,13 +160,10 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, max_broadcast_words: in
     """
     rows = documents.select(F.col("doc_id").cast("long"), "text").withColumns(_row_key())
     frequent, rare = _split_tables(rows, vocabulary, max_broadcast_words)
-    words = F.posexplode_outer(split_words(documents.sparkSession, vocabulary)).alias("position", "word")
-    placed = rows.join(rare, list(_row_key()), "left").select("doc_id", "rare_ids", words)
-    # A broadcast join keeps its rows in order, so documents are put together again without a shuffle of their words.
-    joined = placed.join(F.broadcast(frequent), "word", "left").select(
-        *_head("doc_id", "rare_ids"), F.expr("if(word IS NULL, array(), ids) AS ids")
-    )
-    return joined.mapInArrow(gather_ids, "doc_id long, ids array<int>")
+    words = split_words(documents.sparkSession, vocabulary).alias("items")
+    split = rows.join(rare, list(_row_key()), "left").select(F.struct("doc_id", "rare_ids").alias("head"), words)
+    runs = _join_in_place(split, frequent, "array()", f"array({RARE_WORD})")
+    return runs.mapInArrow(gather_ids, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -164,10 +174,10 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     spark, others = encoded.sparkSession, encoded.drop("ids", "text")
     columns = [pa.array(list(vocabulary.pieces), pa.int32()), pa.array(list(vocabulary.pieces.values()), pa.binary())]
-    pieces = store(spark.createDataFrame(pa.table(columns, names=["id", "piece"])))
+    pieces = store(spark.createDataFrame(pa.table(columns, names=["id", "piece"])).coalesce(1))
     # The number keeps the struct from being empty.
-    kept = F.struct(F.lit(0).alias("ids"), *(encoded[f"`{name}`"] for name in others.columns))
-    placed = encoded.select(kept.alias("kept"), "ids").selectExpr("kept", "posexplode_outer(ids) AS (position, id)")
-    joined = placed.join(F.broadcast(pieces), "id", "left").select(*_head("kept"), "piece")
-    schema = StructType().add("head", joined.schema["head"].dataType.elementType).add("text", "string")
-    return joined.mapInArrow(gather_text, schema).select("head.kept.*", "text").drop("ids")
+    head = F.struct(F.lit(0).alias("ids"), *(encoded[f"`{name}`"] for name in others.columns))
+    rows = encoded.select(head.alias("head"), F.col("ids").alias("items"))
+    schema = StructType().add("head", rows.schema["head"].dataType).add("text", "string")
+    decoded = _join_in_place(rows, pieces, "X''", "X''").mapInArrow(gather_text, schema)
+    return decoded.select("head.*", "text").drop("ids")

@@ -13,7 +13,8 @@ CHAR_OF_BYTE = {byte: byte for byte in _PRINTABLE} | {
     byte: 0x100 + place for place, byte in enumerate(sorted({*range(0x100)} - {*_PRINTABLE}))
 }
 
-_ROWS_AT_ONCE = 200_000
+# Stands among the ids for a word whose own come with the head of its document.
+RARE_WORD = -1
 
 
 def encode_words(batches: Iterable[pa.Array], definition: str) -> Iterator[pa.Array]:
@@ -39,33 +40,33 @@ def _with_starts(batches: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndar
 
 def _whole_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """The rows again, in batches that end where a document does, with the row at which each document starts."""
-    waiting, count = [], 0
+    waiting = []
     for batch in batches:
-        if count >= _ROWS_AT_ONCE and (last_start := len(batch) - 1 - batch["position"][-1].as_py()) >= 0:
+        if waiting and (last_start := len(batch) - 1 - batch["position"][-1].as_py()) >= 0:
             yield _with_starts([*waiting, batch[:last_start]])
-            waiting, count, batch = [], 0, batch[last_start:]
+            waiting, batch = [], batch[last_start:]
         waiting.append(batch)
-        count += len(batch)
     if waiting:
         yield _with_starts(waiting)
 
 
 def gather_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From one row per word to one per document. Words without ``ids`` take, in order, the ``rare_ids`` of its head."""
+    """From runs of ids to one row per document. Its rare words take, in order, the ``rare_ids`` of its head."""
     for rows, starts in _whole_documents(batches):
-        heads, missing = rows["head"].take(starts[:-1]).flatten(), rows["ids"].is_null().to_numpy(zero_copy_only=False)
-        rare = heads.field("rare_ids").flatten().cast(rows["ids"].type)
-        if missing.sum() != len(rare):
+        heads, known = rows["head"].flatten(), rows["values"].values.to_numpy()
+        rare, lengths = heads.field("rare_ids").flatten(), np.ones(len(known), np.intp)
+        if np.count_nonzero(known == RARE_WORD) != len(rare):
             raise RuntimeError("The documents changed while they were being encoded.")
-        source = np.where(missing, len(rows) + missing.cumsum() - 1, np.arange(len(rows)))
-        words = pa.concat_arrays([rows["ids"], rare]).take(source)
-        ids = pa.ListArray.from_arrays(words.offsets.take(starts), words.values)
-        yield pa.record_batch([heads.field("doc_id"), ids], names=["doc_id", "ids"])
+        lengths[known == RARE_WORD] = rare.value_lengths().to_numpy()
+        ids = known.repeat(lengths)
+        ids[ids == RARE_WORD] = rare.flatten().to_numpy()
+        offsets = np.append(0, lengths.cumsum())[rows["values"].offsets.to_numpy()[starts]]
+        yield pa.record_batch([heads.field("doc_id"), pa.ListArray.from_arrays(offsets, ids)], names=["doc_id", "ids"])
 
 
 def gather_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From one row per piece to one per document, with U+FFFD where the bytes aren't UTF-8."""
+    """From runs of bytes to one row per document, with U+FFFD where the bytes aren't UTF-8."""
     for rows, starts in _whole_documents(batches):
-        joined = pc.binary_join(pa.ListArray.from_arrays(starts, rows["piece"].fill_null(b"")), b"")
+        joined = pc.binary_join(pa.ListArray.from_arrays(starts, rows["values"]), b"")
         texts = pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
-        yield pa.record_batch([rows["head"].take(starts[:-1]).flatten(), texts], names=["head", "text"])
+        yield pa.record_batch([rows["head"].flatten(), texts], names=["head", "text"])

@@ -26,14 +26,15 @@ def fit(
     weights: np.ndarray,
     l1: float,
     l2: float,
+    least: float = -np.inf,
     sweeps: int = 100,
     tolerance: float = 1e-3,
 ) -> tuple[float, np.ndarray]:
     """The intercept and coefficients that minimise the weighted log loss plus an elastic-net penalty.
 
-    This is coordinate descent by Newton steps. None moves a row's log odds by more than 1, so each lowers the loss. It
-    ends after so many sweeps, or once a whole sweep moves no log odds by the tolerance. Unless both labels occur, the
-    model is the base rate alone.
+    No coefficient falls below ``least``. This is coordinate descent by Newton steps. None moves a row's log odds by
+    more than 1, so each lowers the loss. It ends after so many sweeps, or once a whole sweep moves no log odds by the
+    tolerance. Unless both labels occur, the model is the base rate alone.
     """
     if len(np.unique(labels)) < 2:
         return base_log_odds(labels, weights), np.zeros(len(features))
@@ -45,11 +46,11 @@ def fit(
 
     def improve(place: int) -> float:
         (rows, values), old = features[place], coefficients[place]
-        lasso, ridge = (l1, l2) if place else (0.0, 1e-9)
+        lasso, ridge, floor = (l1, l2, least) if place else (0.0, 1e-9, -np.inf)
         chances, weighted = sigmoid(margins[rows]), weights[rows] * values
         curvature = (weighted * values) @ (chances * (1 - chances))
         pull = curvature * old - weighted @ (chances - labels[rows])
-        target = np.sign(pull) * max(abs(pull) - lasso, 0) / (curvature + ridge)
+        target = max(np.sign(pull) * max(abs(pull) - lasso, 0) / (curvature + ridge), floor)
         step = min(max(target - old, -1 / largest[place]), 1 / largest[place])
         coefficients[place] += step
         margins[rows] += step * values

@@ -1,7 +1,8 @@
 """A toxicity classifier on character n-grams scaled by naive Bayes log-count ratios (Wang and Manning, ACL 2012).
 
 Spark counts each n-gram's toxic and clean documents over all labelled rows, and keeps the n-grams whose counts differ
-most surely. A logistic regression then learns how far to trust each one's log-count ratio. Scoring is a projection.
+most surely. A logistic regression then learns how far to trust each one's log-count ratio; it may ignore a ratio, but
+never turn it round. Scoring is a projection.
 """
 
 import math
@@ -24,6 +25,7 @@ _SMOOTHING = 0.5
 _MIN_LOG_RATIO = math.log(2)
 _MIN_G = 15.0
 _SHINGLE_WORDS = 5
+_SWEEPS = 40
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,8 @@ def _log_count_ratios(rows: DataFrame, orders: Sequence[int], max_features: int)
     all_clean, all_toxic = (totals.get(label, 0) + 2 * _SMOOTHING for label in (0, 1))
     parts = rows.mapInArrow(lambda batches: count_by_label(batches, orders), "feature int, clean double, toxic double")
     # Rounding hides the order in which the weights were added.
-    counts = parts.groupBy("feature").agg(*((F.rint(F.sum(name) * 1e6) / 1e6).alias(name) for name in ("clean", "toxic")))
+    sums = (F.expr(f"rint(sum({name}) * 1e6) / 1e6 AS {name}") for name in ("clean", "toxic"))
+    counts = parts.groupBy("feature").agg(*sums)
 
     clean, toxic = F.col("clean"), F.col("toxic")
     share = (clean + toxic) / (all_clean + all_toxic)
@@ -86,8 +89,8 @@ def train_toxicity(
     orders: Sequence[int] = (4, 5, 6),
     max_features: int = 2048,
     max_fit_rows: int = 30_000,
-    l1: float = 1.0,
-    l2: float = 1.0,
+    l1: float = 0.03,
+    l2: float = 2.0,
 ) -> ToxicityModel:
     """Learn from ``doc_id``, ``text`` and ``label``, which is 1 for toxic and 0 for clean. Other rows are skipped.
 
@@ -108,7 +111,8 @@ def train_toxicity(
     places, owners = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
     by_feature = np.split(owners[places.argsort(kind="stable")], np.bincount(places, minlength=len(features)).cumsum())
     scaled = [(having, np.full(len(having), log_ratio)) for having, log_ratio in zip(by_feature, log_ratios)]
-    intercept, coefficients = logistic.fit(scaled, sample["label"].to_numpy(), sample["weight"].to_numpy(), l1, l2)
+    labels, weights = sample["label"].to_numpy(), sample["weight"].to_numpy()
+    intercept, coefficients = logistic.fit(scaled, labels, weights, l1, l2, least=0.0, sweeps=_SWEEPS)
     return ToxicityModel(tuple(orders), features, log_ratios, coefficients, intercept)
 
 

@@ -100,7 +100,7 @@ def site_style_tree(outlined: DataFrame, threshold: float = 0.2, content_weight:
     text of its site always stays.
     """
     nodes = _merged_nodes(outlined, content_weight).withColumn("mass", F.expr("chars * importance"))
-    per_page = F.expr("sum(mass) / max(pages)")
+    per_page = F.sum(F.when(F.col("importance") >= threshold, F.col("mass")).otherwise(0)) / F.max("pages")
     sites = nodes.groupBy("site").agg(per_page.alias("site_mass"), F.max("mass").alias("heaviest"))
     under = nodes.withColumn("branch", F.explode("path"))
     branches = under.groupBy("site", "branch").agg(

@@ -123,7 +123,7 @@ def _sorted_branches(texts: DataFrame, forest: Forest) -> DataFrame:
     return store(branches.selectExpr("entries", "low != high AS two_pieces"))
 
 
-def _depth_needed(candidates: DataFrame, forest: Forest) -> int:
+def depth_needed(candidates: DataFrame, forest: Forest) -> int:
     """The longest prefix that reaches the target recall, judged by each text's least similar candidate so far."""
     weakest = candidates.groupBy("text_no").agg(F.max("difference").alias("difference"))
     seen = [(1 - 2 * bits / forest.labels, texts) for bits, texts in weakest.groupBy("difference").count().collect()]
@@ -149,7 +149,7 @@ def _candidates(branches: DataFrame, forest: Forest) -> DataFrame:
         passes.append(_matches(branches, forest, range(needed, matched)))
         candidates, matched = reduce(lambda found, more: found.union(more), passes), needed
         if matched > forest.root_depth:
-            needed = _depth_needed(candidates, forest)
+            needed = depth_needed(candidates, forest)
     return candidates.select("text_no", "other_block").distinct()
 
 

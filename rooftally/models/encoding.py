@@ -69,8 +69,7 @@ class CategoryEncoder:
         return list(accumulate((self._size(spec, name) for name in spec.categories), initial=len(spec.numbers)))
 
     def _with_indexes(self, rows: DataFrame) -> DataFrame:
-        purpose = F.col("property_purpose")
-        return self._lookup.apply(rows.where(purpose.isin(*PURPOSES)), purpose, "indexes")
+        return self._lookup.apply(rows.where(F.col("property_purpose").isin(*PURPOSES)), "property_purpose", "indexes")
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``label_indexes``, in which an unseen value comes after all known ones, and ``unseen_columns``."""

@@ -1,34 +1,42 @@
 """Unpenalised least squares with an intercept, on numeric inputs and one indicator per category value.
 
-The inputs are collinear: the indicators of a column add up to one, a locality fixes its city, and the amenity
-score is a sum of indicators. An iterative solver stops somewhere along these directions, so that an unusual
-request would get another estimate after each training. Instead Spark sums the cross-products of all terms in
-one pass, for all folds at once, and their pseudo-inverse gives the single shortest exact solution. The sums
-have one cell per pair of terms, however many rows there are. With too many terms for that, Spark ML's
-L-BFGS takes over.
+Spark sums the cross-products of all terms in one pass, for all folds at once. The sums have one cell per pair of terms
+that occur together, however many rows there are, and are solved as a sparse system by conjugate gradients.
+
+The inputs are collinear: the indicators of a column add up to one, a locality fixes its city, and the amenity score is
+a sum of indicators. Started from zero, conjugate gradients never move along those directions, so they end at the single
+shortest solution, and an unusual request gets the same estimate after each training.
 """
 
-from collections.abc import Iterator, Sequence
+import logging
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.kernels.cross_products import cross_products
-from rooftally.models import spark_ml
 from rooftally.session import WIDE_TABLE_SETTINGS, default_settings
-from rooftally.sources.folders import materialize
+
+log = logging.getLogger(__name__)
 
 INTERCEPT = "intercept"
 
-MAX_EXACT_TERMS = 3_000
-_MAX_EXACT_CELLS = 3_000_000
-# Directions with less than this share of the largest variance are collinear up to rounding.
-_RANK_TOLERANCE = 1e-12
+_LARGEST_NUMBER = 1e100
+# A term whose variance is less than this share of its mean square is constant up to rounding.
+_CONSTANT_TOLERANCE = 1e-12
+# As shares of the right-hand side: the residual that is aimed at, and the largest that rounding can excuse.
+_AIMED_RESIDUAL = 1e-13
+_ACCEPTED_RESIDUAL = 1e-7
+# Without rounding, one step per term would be enough.
+_STEPS_PER_TERM = 50
+
+
+class ConvergenceError(ArithmeticError):
+    """The normal equations could not be solved accurately, so there is no model."""
 
 
 class _Solution(NamedTuple):
@@ -47,68 +55,65 @@ def _no_rows(terms: list[str]) -> _Solution:
 
 def number_sql(name: str) -> str:
     """SQL for a numeric input. An infinite or astronomic value would void every sum, so it counts as missing."""
-    return f"if(abs(double({name})) < 1e100, double({name}), 0)"
-
-
-def _solve(terms: list[str], sums: np.ndarray) -> _Solution:
-    """Solve from the cross-products of a column of ones, the label and the terms, in that order."""
-    row_count, totals = sums[0, 0], sums[0]
-    if not row_count:
+    return f"if(abs(double({name})) < {_LARGEST_NUMBER}, double({name}), 0)"
+
+
+def conjugate_gradients(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """The shortest vector that ``times``, a positive semi-definite map, takes to ``target``."""
+    solution = best = np.zeros(len(target))
+    residual = direction = target
+    size = least = start = target @ target
+    for _ in range(_STEPS_PER_TERM * len(target)):
+        image = times(direction)
+        if size <= _AIMED_RESIDUAL**2 * start or (curvature := direction @ image) <= 0:
+            break
+        solution, residual = solution + size / curvature * direction, residual - size / curvature * image
+        direction, size = residual + residual @ residual / size * direction, residual @ residual
+        if size < least:
+            best, least = solution, size
+    if not (missed := np.linalg.norm(target - times(best))) <= _ACCEPTED_RESIDUAL * np.sqrt(start):
+        raise ConvergenceError(f"Least squares stopped at a relative residual of {missed / np.sqrt(start):.1e}")
+    return best
+
+
+def _solve(terms: list[str], left: np.ndarray, right: np.ndarray, sums: np.ndarray) -> _Solution:
+    """Solve from the upper triangle of the cross-products of a column of ones, the label and the terms."""
+    count, on_diagonal = len(terms) + 2, left == right
+    squares = np.bincount(left[on_diagonal], sums[on_diagonal], count)
+    totals = np.bincount(right[left == 0], sums[left == 0], count)
+    if not (row_count := totals[0]):
         return _no_rows(terms)
-    scatter = (row_count * sums - np.outer(totals, totals)) / row_count
-    varying = 2 + np.flatnonzero(scatter.diagonal()[2:] > _RANK_TOLERANCE * sums.diagonal()[2:])
-    scale = np.sqrt(scatter.diagonal()[varying])
-    correlations = scatter[np.ix_(varying, varying)] / np.outer(scale, scale)
-    slopes = np.zeros(len(sums))
-    inverse = np.linalg.pinv(correlations, _RANK_TOLERANCE, hermitian=True)
-    slopes[varying] = inverse @ (scatter[varying, 1] / scale) / scale
+    halves = np.where(on_diagonal, sums / 2, sums)
+
+    def scatter_times(vector: np.ndarray) -> np.ndarray:
+        products = np.bincount(left, halves * vector[right], count) + np.bincount(right, halves * vector[left], count)
+        return products - totals * (totals @ vector / row_count)
+
+    spreads = squares - totals**2 / row_count
+    varying = 2 + np.flatnonzero(spreads[2:] > _CONSTANT_TOLERANCE * squares[2:])
+    scale = np.zeros(count)
+    if spreads[1] > _CONSTANT_TOLERANCE * squares[1]:
+        scale[varying] = spreads[varying] ** -0.5
+    with_label = scatter_times(np.arange(count) == 1)
+    slopes = scale * conjugate_gradients(lambda vector: scale * scatter_times(scale * vector), scale * with_label)
     return _Solution(terms, row_count, totals[2:], (totals[1] - slopes @ totals) / row_count, slopes[2:])
 
 
-def _fit_exactly(
-    rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], held_out: Sequence[int], max_terms: int
-) -> list[_Solution] | None:
-    """One solution per held-out fold from a single pass, or ``None`` if there are too many terms."""
-    dense = [INTERCEPT, "label", *numbers]
-    partial_sums = rows.withColumn(INTERCEPT, F.lit(1.0)).mapInArrow(
-        lambda batches: cross_products(batches, dense, categories), "fold int, left string, right string, total double"
+def _summed_products(rows: DataFrame, dense: Sequence[str], categories: Sequence[str]) -> pa.Table:
+    """The non-zero ``total`` of each ``left`` and ``right`` term in each ``fold``. Unusable numbers are reported."""
+    too_large = " OR ".join(f"abs(nanvl(double({name}), 0)) >= {_LARGEST_NUMBER}" for name in dense)
+    inputs = rows.selectExpr(
+        "fold", f"double({too_large}) AS unusable", *(f"{number_sql(name)} AS {name}" for name in dense), *categories
+    )
+    partial_sums = inputs.mapInArrow(
+        lambda batches: cross_products(batches, ["unusable", *dense], categories),
+        "fold int, left string, right string, total double",
     )
-    summed = partial_sums.groupBy("fold", "left", "right").agg(F.sum("total").alias("total"))
     with default_settings(rows.sparkSession, WIDE_TABLE_SETTINGS):
-        cells = summed.limit(_MAX_EXACT_CELLS + 1).toArrow()
-    names = dense + sorted(set(cells["right"].unique().to_pylist()) - set(dense))
-    if len(cells) > _MAX_EXACT_CELLS or len(names) > max_terms:
-        return None
-
-    left, right = (pc.index_in(cells[side], pa.array(names)).to_numpy() for side in ("left", "right"))
-    solutions = []
-    for fold in held_out:
-        totals = np.where(cells["fold"].to_numpy() != fold, cells["total"].to_numpy(), 0)
-        upper = np.bincount(left * len(names) + right, totals, len(names) ** 2).reshape(len(names), -1)
-        solutions.append(_solve(names[2:], upper + np.triu(upper, 1).T))
-    return solutions
-
-
-def _fit_iteratively(
-    rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], held_out: Sequence[int]
-) -> Iterator[_Solution]:
-    """One solution per held-out fold from Spark ML, on sparse one-hot vectors."""
-    rows = materialize(rows)
-    spark_ml.require_few_values(rows, categories)
-    encoding = spark_ml.encoding(numbers, categories).fit(rows)
-    values = encoding.stages[0].labelsArray
-    terms = [*numbers, *(f"{name}={value}" for name, known in zip(categories, values) for value in known)]
-    # The assembler names every slot in the column's metadata, which would be repeated in each file.
-    vectors = materialize(encoding.transform(rows).select("fold", "label", "features").withMetadata("features", {}))
-
-    for fold in held_out:
-        train = vectors.where(F.col("fold") != fold)
-        if train.isEmpty():
-            yield _no_rows(terms)
-            continue
-        row_count, totals = train.select(F.count("*"), Summarizer.sum(F.col("features"))).first()
-        model = spark_ml.regression("l-bfgs").fit(train)
-        yield _Solution(terms, row_count, totals.toArray(), model.intercept, model.coefficients.toArray())
+        cells = partial_sums.groupBy("fold", "left", "right").agg(F.sum("total").alias("total")).toArrow()
+    if unusable := sum(cells.filter(pc.equal(cells["right"], "unusable"))["total"].to_pylist()):
+        log.warning("%d rows hold an input of %g or more in size, which counts as missing", unusable, _LARGEST_NUMBER)
+    return cells.filter(pc.not_equal(cells["left"], "unusable"))
 
 
 def _coefficient_table(fold: int, solution: _Solution, categories: Sequence[str]) -> pa.Table:
@@ -137,22 +142,21 @@ def _coefficient_table(fold: int, solution: _Solution, categories: Sequence[str]
     )
 
 
-def fit(
-    rows: DataFrame,
-    numbers: Sequence[str],
-    categories: Sequence[str],
-    held_out: Sequence[int],
-    max_exact_terms: int = MAX_EXACT_TERMS,
-) -> DataFrame:
+def fit(rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], held_out: Sequence[int]) -> DataFrame:
     """For each fold in ``held_out``, the coefficients of a model of ``label`` fitted on the other folds' rows.
 
     Rows need a ``fold`` and no nulls. Every category value among them is listed, with 0 if a model never met it.
     """
     # Folds that no model holds out are summed as one.
-    fold = f"if(fold IN ({', '.join(map(str, held_out))}), fold, -1) AS fold"
-    inputs = rows.selectExpr(fold, *(f"{number_sql(name)} AS {name}" for name in ("label", *numbers)), *categories)
-    solutions = _fit_exactly(inputs, numbers, categories, held_out, max_exact_terms)
-    if solutions is None:
-        solutions = _fit_iteratively(inputs, numbers, categories, held_out)
-    tables = [_coefficient_table(fold, solution, categories) for fold, solution in zip(held_out, solutions)]
+    rows = rows.withColumn("fold", F.when(F.col("fold").isin(*held_out), F.col("fold")).otherwise(-1))
+    dense = [INTERCEPT, "label", *numbers]
+    cells = _summed_products(rows.withColumn(INTERCEPT, F.lit(1.0)), dense, categories)
+
+    names = dense + sorted(set(cells["right"].unique().to_pylist()) - set(dense))
+    left, right = (pc.index_in(cells[side], pa.array(names)).to_numpy().astype(np.int64) for side in ("left", "right"))
+    pairs, pair_of_cell = np.unique(left * len(names) + right, return_inverse=True)
+    tables = []
+    for fold in held_out:
+        sums = np.bincount(pair_of_cell, np.where(cells["fold"].to_numpy() != fold, cells["total"].to_numpy(), 0))
+        tables.append(_coefficient_table(fold, _solve(names[2:], *np.divmod(pairs, len(names)), sums), categories))
     return rows.sparkSession.createDataFrame(pa.concat_tables(tables))

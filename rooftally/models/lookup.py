@@ -3,7 +3,7 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.operators.groups import look_up
@@ -11,9 +11,10 @@ from rooftally.operators.groups import look_up
 MAX_INLINE_VALUES = 5_000
 
 
-def constant(value: object, data_type: str) -> Column:
-    """A nested Python value as one literal; Spark folds the parsing away while it plans."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+def constant_sql(value: object, data_type: str) -> str:
+    """SQL for a nested Python value as one literal; Spark folds the parsing away while it plans."""
+    text = json.dumps(value).replace("'", r"\u0027").replace("$", r"\u0024")
+    return f"from_json(r'{text}', '{data_type}')"
 
 
 class CategoryLookup:
@@ -30,21 +31,23 @@ class CategoryLookup:
         entries = table.limit(max_inline + 1).collect()
         self.inline = None
         if len(entries) <= max_inline:
-            self.inline = {}
+            self.inline = {name: {} for name in self.columns}
             # Spark searches a map from the front, so the common values go first.
             for entry in sorted(entries, key=lambda entry: -entry.frequency):
-                maps = self.inline.setdefault(entry.scope, [{} for _ in self.columns])
-                maps[self.columns.index(entry.column_name)][entry.category] = entry.value
+                self.inline[entry.column_name].setdefault(entry.scope, {})[entry.category] = entry.value
 
-    def apply(self, rows: DataFrame, scope: Column, output: str) -> DataFrame:
-        """Add ``output``: for each column in order, the value of the row's category, or null if it has none."""
+    def apply(self, rows: DataFrame, scope: str, output: str) -> DataFrame:
+        """Add ``output``: for each column in order, the value of the row's category, or null if it has none.
+
+        ``scope`` is SQL for the scope of a row.
+        """
         if self.inline is not None:
-            maps = constant(self.inline, f"map<string,array<map<string,{self.value_type}>>>")[scope]
-            values = F.zip_with(F.array(*self.columns), F.coalesce(maps, F.array()), lambda own, known: known[own])
-            return rows.withColumn(output, values)
+            kind = f"map<string,map<string,{self.value_type}>>"
+            values = (f"{constant_sql(known, kind)}[{scope}][{name}]" for name, known in self.inline.items())
+            return rows.withColumn(output, F.expr(f"array({', '.join(values)})"))
 
         found = [f"_{name}_value" for name in self.columns]
-        rows = rows.withColumn("_scope", scope)
+        rows = rows.withColumn("_scope", F.expr(scope))
         for name, value in zip(self.columns, found):
             known = self.table.where(F.col("column_name") == name)
             rows = look_up(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rooftally.models import least_squares
 from rooftally.models.features import ModelSpec
 from rooftally.models.least_squares import INTERCEPT, number_sql
-from rooftally.models.lookup import MAX_INLINE_VALUES, CategoryLookup, constant
+from rooftally.models.lookup import MAX_INLINE_VALUES, CategoryLookup, constant_sql
 from rooftally.models.splits import FOLDS, TEST_FOLD, labelled_rows, split_of
 
 
@@ -45,17 +45,18 @@ class PricingModel:
         )
         self._effects = CategoryLookup(effects, spec.categories, max_inline)
 
-    def predict(self, inputs: DataFrame, output: str = "prediction", held_out_fold: Column | None = None) -> DataFrame:
-        """Add the prediction for rows, batch or stream, that have the model's inputs.
+    def predict(self, inputs: DataFrame, output: str = "prediction", held_out_fold: str | int = TEST_FOLD) -> DataFrame:
+        """Add the prediction for rows, batch or stream, that have the model's inputs. It is one compiled sum.
 
-        ``held_out_fold`` chooses a fit for each row where there are several.
+        ``held_out_fold`` may name a column that chooses a fit for each row where there are several.
         """
-        scope = (F.lit(TEST_FOLD) if held_out_fold is None else held_out_fold).cast("string")
-        numbers = F.expr(f"array(1D, {', '.join(number_sql(name) for name in self.spec.numbers)})")
-        weights = constant(self._weights, "map<string,array<double>>")[scope]
-        terms = F.concat(F.zip_with(numbers, weights, lambda number, weight: number * weight), F.col("_effects"))
-        total = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + F.coalesce(term, F.lit(0.0)))
-        return self._effects.apply(inputs, scope, "_effects").withColumn(output, total).drop("_effects")
+        scope = f"string({held_out_fold})"
+        numbers = ["1D", *map(number_sql, self.spec.numbers)]
+        by_fold = (dict(zip(self._weights, weights)) for weights in zip(*self._weights.values()))
+        terms = [f"{sql} * {constant_sql(own, 'map<string,double>')}[{scope}]" for sql, own in zip(numbers, by_fold)]
+        terms += [f"coalesce(_effects[{place}], 0)" for place in range(len(self.spec.categories))]
+        with_effects = self._effects.apply(inputs, scope, "_effects")
+        return with_effects.withColumn(output, F.expr(" + ".join(terms))).drop("_effects")
 
     def score_listings(self, listings: DataFrame) -> DataFrame:
         """The labelled listings of the model's purpose, with their ``split`` and ``prediction``."""
@@ -76,7 +77,7 @@ def predict_by_purpose(inputs: DataFrame, models: Iterable[PricingModel], output
 def predict_out_of_fold(listings: DataFrame, spec: ModelSpec, as_of: datetime.date) -> DataFrame:
     """The labelled listings, each with the ``prediction`` of a model that was fitted on the other folds."""
     model = PricingModel(spec, fit_coefficients(listings, spec, as_of, held_out=range(FOLDS)))
-    return model.predict(labelled_rows(listings, spec, as_of), held_out_fold=F.col("fold"))
+    return model.predict(labelled_rows(listings, spec, as_of), held_out_fold="fold")
 
 
 def error_metrics(counted: str = "true") -> list[Column]:

@@ -1,9 +1,11 @@
 """The models are exact least-squares fits of their training rows, and what is reported about them is true."""
 
+import datetime
 import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 
@@ -109,19 +111,41 @@ def _exact_listings(count: int, rate: int = 3) -> list[dict]:
     return rows
 
 
-def test_iterative_fit_for_many_terms_finds_the_same_line(spark):
-    listings = made_up.frame(spark, "listings", _exact_listings(200))
-    rows = listings.selectExpr("int(row_no % 5) AS fold", "rent_montly_cost AS label", "square_feet", "gym", "locality")
-    exact, iterative = (
-        by_key(
-            rows_of(least_squares.fit(rows, ["square_feet"], ["gym", "locality"], [0], limit)), "input_name", "category"
-        )
-        for limit in (100, 3)
-    )
-    assert exact["square_feet", ""]["coefficient"] == pytest.approx(3)
-    assert iterative.keys() == exact.keys()
-    for term, row in exact.items():
-        assert iterative[term] == row | {"coefficient": pytest.approx(row["coefficient"], abs=0.5)}
+def test_noisy_collinear_fit_with_thousands_of_values_has_the_least_possible_error(spark):
+    draw = np.random.default_rng(1)
+    place, area = (5000 * draw.random(20_000) ** 2).astype(int), draw.normal(1000, 300, 20_000)
+    label = 3 * area + draw.normal(0, 500, 5000)[place] + draw.normal(0, 200, 20_000)
+    inputs = {"area": area, "twice": 2 * area + place, "locality": place.astype(str), "city": (place % 9).astype(str)}
+    rows = spark.createDataFrame(pa.table({"fold": np.ones(20_000, np.int32), "label": label, **inputs})).coalesce(2)
+    fitted = least_squares.fit(rows, ["area", "twice"], ["locality", "city"], held_out=[0])
+    slope = {(row["input_name"], row["category"]): row["coefficient"] for row in rows_of(fitted)}
+    predicted = slope["intercept", ""] + sum(slope[name, ""] * inputs[name] for name in ("area", "twice"))
+    predicted += sum(np.array([slope[name, value] for value in inputs[name]]) for name in ("locality", "city"))
+
+    # All else follows from the locality, so the best fit is a line through what is left of area and label within each.
+    left_area, left_label = (x - (np.bincount(place, x) / np.bincount(place).clip(1))[place] for x in (area, label))
+    least = left_label - left_area * (left_area @ left_label) / (left_area @ left_area)
+    assert len(slope) > 4000
+    assert label - predicted == pytest.approx(least, abs=1e-3)
+
+
+def test_equations_that_cannot_be_solved_give_no_model():
+    with pytest.raises(least_squares.ConvergenceError):
+        least_squares.conjugate_gradients(lambda vector: vector * [1, 0], np.ones(2))
+
+
+def test_rows_with_astronomic_inputs_are_reported(spark, caplog):
+    fees = [1.0, 2.0, math.nan, math.inf, -1e300]
+    rows = spark.createDataFrame([(1, 5.0, fee, "x") for fee in fees], "fold int, label double, fee double, gym string")
+    least_squares.fit(rows, ["fee"], ["gym"], held_out=[0])
+    assert "2 rows hold an input of 1e+100 or more" in caplog.text
+
+
+def test_two_month_ends_are_whole_months_apart(spark, tmp_path):
+    days = [datetime.date(2025, 5, 31), datetime.date(2025, 5, 29)]
+    made_up.deliver(tmp_path, "listings", [{"row_no": no, "availability_date": day} for no, day in enumerate(days)])
+    derived = features.listing_features(spark, str(tmp_path), as_of=datetime.date(2025, 4, 30)).sort("row_no").collect()
+    assert [row.months_to_availability for row in derived] == pytest.approx([1, 1 - 1 / 31])
 
 
 def test_free_text_in_a_category_column_is_refused_before_spark_ml_collects_it(spark):

@@ -31,7 +31,7 @@ _OPTIONS = {
     "criteria": {"type": _pair, "nargs": "+", "metavar": "COLUMN=VALUE", "help": "what listings must equal"},
     "form": {"type": _pair, "nargs": "+", "metavar": "COLUMN=VALUE", "help": "the owner's answers"},
     "ignore_unknown": {"action": "store_true", "help": "skip criteria that name no column instead of failing"},
-    "questions": {"nargs": "+", "metavar": "QUESTION", "help": "questions in plain words"},
+    "questions": {"nargs": "+", "metavar": "QUESTION", "help": "questions to answer instead of the table's"},
     "language_model": {
         "type": _chat_service,
         "metavar": "NAME=URL",
@@ -48,10 +48,9 @@ _OPTIONS = {
     "min_share": {"type": float, "help": "share of all searches from which criteria count as popular"},
     "files_per_batch": {"type": int, "help": "most files in one micro-batch"},
     "poll_seconds": {"type": int, "help": "keep running and look for new files this often"},
-    "listings_csv": {"help": "the listings file, or a folder of files with one header"},
+    "listings_csv": {"help": "the listings file, or a folder of such files"},
     "customers_csv": {"help": "the customers' account file"},
     "owners_csv": {"help": "the owners' account file"},
-    "multi_line": {"action": argparse.BooleanOptionalAction, "help": "whether values may hold line breaks"},
 }
 
 
@@ -63,6 +62,8 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            if parameter.kind is parameter.KEYWORD_ONLY:
+                continue
             flag, required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
             command.add_argument(flag, required=required, default=argparse.SUPPRESS, **_OPTIONS[parameter.name])
         command.add_argument("--save-to", help="write the result to this new Parquet folder instead of previewing it")

@@ -1,32 +1,19 @@
-"""Searches with all their filters: the five criteria and any further listing columns.
+"""Searches with all their filters: the five criteria and any further listing columns."""
 
-Further filters come in too many combinations to aggregate the listings for each, and testing every search
-against every listing that meets its criteria would be quadratic in rows. So the listings are packed into
-blocks of bounded size, each different filter list goes only to the blocks that hold matches of its five
-criteria, and a block answers all its lists from bitmaps, 64 listings at a time. No pair of search and listing
-ever becomes a row.
-"""
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.text import column_key_sql, tidy_sql
-from rooftally.kernels.bitmaps import match_filter_lists
 from rooftally.operators.cleaning import comparable
-from rooftally.operators.groups import look_up, once_per_event, running_totals
-from rooftally.operators.search import CRITERIA, CRITERIA_KEY, PAGE_SIZE, merged_page, satisfied_criteria
+from rooftally.operators.filter_lists import list_id, lists_met
+from rooftally.operators.groups import look_up, once_per_event
+from rooftally.operators.search import CRITERIA, as_matches, count_and_page
 from rooftally.schema import LISTING_FIELDS
 from rooftally.sources.folders import materialize
 
 # Filters compare as text, and a fee has no single spelling.
 FILTER_COLUMNS = tuple(name for name in LISTING_FIELDS if name != "hoa_fees")
 
-# What one task holds at most: a block of listings and a slice of the filter lists sent to that block.
-MAX_BLOCK_ROWS = 250_000
-MAX_SLICE_LISTS = 100_000
-_BLOCKS_PER_CORE = 2
-_CELL_BANDS = 65_536
-
 
 def _names_sql(names) -> str:
     return ", ".join(repr(name) for name in names)
@@ -50,84 +37,16 @@ def flatten_filters(searches: DataFrame) -> DataFrame:
     return flat.withColumn("is_known", F.expr(f"filter_key IN ({_names_sql(LISTING_FIELDS)})"))
 
 
-def _with_terms(searches: DataFrame) -> DataFrame:
-    """Each search's usable filters as sorted ``column=value`` ``terms``, and its five criteria as text."""
-    usable = f"map_from_entries(filter(filters, entry -> entry.filter_key IN ({_names_sql(FILTER_COLUMNS)})))"
-    return (
-        _with_filters(searches)
-        .withColumn("usable", F.expr(usable))
-        .selectExpr(
-            "search_id",
-            "sort_array(transform(map_entries(usable), entry -> entry.key || '=' || entry.value)) AS terms",
-            *(f"usable['{name}'] AS {name}" for name in CRITERIA),
-        )
-    )
-
-
-def _lay_out_cells(rows: DataFrame, max_block_rows: int) -> DataFrame:
-    """Line the cells up, locality by locality, and cut the line into blocks of ``block_rows`` listings.
-
-    Small cells share a block and a crowded one spans several.
-    """
-    cells = rows.groupBy(*CRITERIA_KEY).agg(F.count("*").alias("size"))
-    band = F.pmod(F.xxhash64("locality", "property_purpose"), F.lit(_CELL_BANDS))
-    lined_up = running_totals(cells, [], CRITERIA, band, weight="size")
-    blocks = _BLOCKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    return lined_up.withColumn("block_rows", F.expr(f"least(total div {blocks} + 1, {max_block_rows})")).drop("total")
-
-
-def _match_in_blocks(rows: DataFrame, lists: DataFrame, max_block_rows: int, max_slice_lists: int) -> DataFrame:
-    """One row per filter list and block with matches: their ``match_count`` and first ``page``."""
-    cells = materialize(_lay_out_cells(rows, max_block_rows))
-    spans = cells.selectExpr(
-        *CRITERIA, "explode(sequence(before div block_rows, (before + size - 1) div block_rows)) AS block"
-    )
-    routes = satisfied_criteria(spans, among=lists.select(*CRITERIA_KEY).distinct()).distinct()
-    routed = materialize(look_up(lists, routes, CRITERIA_KEY, "inner").select("block", "list_id", "terms"))
-    slices = routed.groupBy("block").agg(F.ceil(F.count("*") / max_slice_lists).alias("slices"))
-
-    blocks = look_up(rows, cells, CRITERIA_KEY, "inner").selectExpr(
-        "(before + pmod(xxhash64(row_no), size)) div block_rows AS block", *rows.columns
-    )
-    listing_tiles = look_up(blocks, slices, ["block"], "inner").selectExpr(
-        "* EXCEPT (slices)", "explode(sequence(0, slices - 1)) AS slice"
-    )
-    list_tiles = look_up(routed, slices, ["block"], "inner").selectExpr(
-        "* EXCEPT (slices)", "pmod(xxhash64(list_id), slices) AS slice"
-    )
-    tiles = listing_tiles.groupBy("block", "slice").cogroup(list_tiles.groupBy("block", "slice"))
-    return tiles.applyInArrow(
-        lambda block, asked: match_filter_lists(block, asked, PAGE_SIZE),
-        "list_id bigint, match_count bigint, page array<bigint>",
-    )
-
-
-def answer_with_filters(
-    searches: DataFrame,
-    listings: DataFrame,
-    max_block_rows: int = MAX_BLOCK_ROWS,
-    max_slice_lists: int = MAX_SLICE_LISTS,
-) -> DataFrame:
+def answer_with_filters(searches: DataFrame, listings: DataFrame) -> DataFrame:
     """For each search, its ``filter_count``, exact ``match_count`` and ``first_matches`` under all its filters."""
-    asked = materialize(_with_terms(searches))
-    lists = asked.groupBy("terms", *CRITERIA).agg(F.min("search_id").alias("list_id"))
-
-    used = asked.selectExpr("explode(terms) AS term").selectExpr("substring_index(term, '=', 1) AS name").distinct()
-    columns = sorted({*CRITERIA, *(row.name for row in used.collect())})
-    rows = comparable(listings, "row_no", *columns).selectExpr("row_no", *(f"string({c}) AS {c}" for c in columns))
-
-    # A list has one row per block here, so even a list that matches everything is a small group.
-    of_list = Window.partitionBy("list_id").orderBy(F.col("page")[0])
-    partial_answers = _match_in_blocks(rows, lists, max_block_rows, max_slice_lists).withColumn(
-        "page", F.when(F.row_number().over(of_list) <= PAGE_SIZE, F.col("page"))
-    )
-    answers = partial_answers.groupBy("list_id").agg(
-        F.sum("match_count").alias("match_count"), merged_page("page").alias("first_matches")
-    )
-    answered = lists.select("terms", "list_id").join(answers, "list_id")
-    return look_up(asked, answered, ["terms"]).selectExpr(
+    usable = f"map_entries(map_from_entries(filter(filters, own -> own.filter_key IN ({_names_sql(FILTER_COLUMNS)}))))"
+    asked = materialize(_with_filters(searches).withColumn("filters", F.expr(usable)))
+    met = lists_met(comparable(listings), asked.select("filters").distinct(), "row_no")
+    answers = count_and_page(as_matches(met), ["list_id"])
+    named = asked.select("search_id", F.size("filters").alias("filter_count"), list_id())
+    return look_up(named, answers, ["list_id"]).selectExpr(
         "search_id",
-        "size(terms) AS filter_count",
+        "filter_count",
         "coalesce(match_count, 0) AS match_count",
         "coalesce(first_matches, array()) AS first_matches",
     )

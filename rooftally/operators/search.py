@@ -7,15 +7,14 @@ found by an equi-join. Work therefore grows with listings plus searches, never w
 """
 
 import datetime
-from collections.abc import Mapping
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.text import column_key, tidy, tidy_value
 from rooftally.operators.cleaning import comparable
-from rooftally.operators.groups import first_per_group, id_band, look_up, once_per_event, running_totals, spread
+from rooftally.operators.groups import id_band, look_up, once_per_event, running_totals, spread
 from rooftally.schema import LISTING_FIELDS
 from rooftally.session import side_by_side
 from rooftally.sources.folders import materialize
@@ -59,51 +58,53 @@ def criteria_in(searches: DataFrame) -> DataFrame:
     return comparable(searches, *CRITERIA_KEY).distinct()
 
 
-class Cells(NamedTuple):
-    """Two tables with a row per cell and its lowest row number, ``start``: one of its ``size``, one of its ``page``."""
+def count_and_page(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge rows of a ``match_count`` and the ``first_matches``, ten lowest row numbers, into one such row per key.
 
-    sizes: DataFrame
-    pages: DataFrame
+    The rows of each task are merged first, so a key that everything matches ends up with one row per task.
+    """
+    merged = [
+        F.expr("sum(match_count) AS match_count"),
+        F.expr(f"slice(sort_array(flatten(collect_list(first_matches))), 1, {PAGE_SIZE}) AS first_matches"),
+    ]
+    by_task = matches.withColumn("_task", F.spark_partition_id()).groupBy(*keys, "_task").agg(*merged)
+    return by_task.groupBy(*keys).agg(*merged)
 
 
-def listing_cells(listings: DataFrame) -> Cells:
-    """Reduce the listings to cells. Each task sends on a count and at most a page of any cell, however crowded."""
-    rows, start = comparable(listings, "row_no", *CRITERIA), F.expr("min(row_no) AS start")
-    leaders = first_per_group(rows, CRITERIA_KEY, ["row_no"], PAGE_SIZE)
-    return Cells(
-        rows.groupBy(*CRITERIA_KEY).agg(F.expr("count(*) AS size"), start),
-        leaders.groupBy(*CRITERIA_KEY).agg(F.expr("collect_list(row_no) AS page"), start),
-    )
+def as_matches(rows: DataFrame) -> DataFrame:
+    """Each row as a single match of its ``row_no``, for :func:`count_and_page`."""
+    return rows.selectExpr("* EXCEPT (row_no)", "1L AS match_count", "array(row_no) AS first_matches")
+
+
+def listing_cells(listings: DataFrame) -> DataFrame:
+    """Reduce the listings, in one scan, to one row per cell with its ``match_count`` and ``first_matches``."""
+    return count_and_page(as_matches(comparable(listings, "row_no", *CRITERIA)), CRITERIA_KEY)
 
 
 def satisfied_criteria(cells: DataFrame, among: DataFrame) -> DataFrame:
     """Repeat each cell for every set of criteria that it satisfies ``among`` a table of different ones.
 
-    The table's row takes the place of the cell's values. A value that the cell lacks can only be left unset.
+    The table's row takes the place of the cell's values. Only the combinations of criteria that it sets are tried, and
+    a value that the cell lacks can only be left unset.
     """
-    lacking = " + ".join(f"if({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(CRITERIA))
-    subsets = spread(cells).withColumn("_set", F.expr(f"explode(sequence(0, {2 ** len(CRITERIA) - 1}))"))
+    present = " + ".join(f"if({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(CRITERIA))
+    in_use = among.agg(F.expr(f"collect_set({present})")).scalar()
+    subsets = spread(cells).withColumn("_set", in_use).withColumn("_set", F.explode_outer("_set"))
     chosen = {name: F.expr(f"if((_set & {1 << bit}) != 0, {name}, NULL)") for bit, name in enumerate(CRITERIA)}
-    criteria = subsets.where(f"(_set & ({lacking})) = 0").withColumns(chosen).drop("_set")
+    criteria = subsets.where(f"(_set & ({present})) = _set").withColumns(chosen).drop("_set")
     return look_up(criteria, among, CRITERIA_KEY, "inner")
 
 
-def count_matches(cells: Cells, among: DataFrame) -> DataFrame:
+def count_matches(listings: DataFrame, among: DataFrame) -> DataFrame:
     """The ``match_count`` and ``first_row_no`` of each set of criteria that has a match."""
-    by_criteria = satisfied_criteria(cells.sizes, among).groupBy(*CRITERIA_KEY)
-    return by_criteria.agg(F.sum("size").alias("match_count"), F.min("start").alias("first_row_no"))
-
-
-def merged_page(pages: str) -> Column:
-    """Aggregate a few pages of row numbers into one."""
-    return F.expr(f"slice(sort_array(flatten(collect_list({pages}))), 1, {PAGE_SIZE})")
+    sums = F.sum("match_count").alias("match_count"), F.min("first_row_no").alias("first_row_no")
+    rows = comparable(listings, "row_no", *CRITERIA).selectExpr("*", "1L AS match_count", "row_no AS first_row_no")
+    return satisfied_criteria(rows.groupBy(*CRITERIA_KEY).agg(*sums), among).groupBy(*CRITERIA_KEY).agg(*sums)
 
 
-def first_pages(cells: Cells, among: DataFrame) -> DataFrame:
-    """The ``first_matches``, ten lowest row numbers, of each set of criteria that has a match."""
-    # The first ten rows overall lie in the ten cells that start first.
-    leading_cells = first_per_group(satisfied_criteria(cells.pages, among), CRITERIA_KEY, ["start"], PAGE_SIZE)
-    return leading_cells.groupBy(*CRITERIA_KEY).agg(merged_page("page").alias("first_matches"))
+def first_pages(cells: DataFrame, among: DataFrame) -> DataFrame:
+    """The ``match_count`` and ``first_matches`` of each set of criteria that has a match."""
+    return count_and_page(satisfied_criteria(cells, among), CRITERIA_KEY)
 
 
 def shown_listings(listings: DataFrame, among: DataFrame) -> DataFrame:
@@ -115,11 +116,9 @@ def shown_listings(listings: DataFrame, among: DataFrame) -> DataFrame:
     return materialize(pages.selectExpr(*CRITERIA_KEY, "explode(first_matches) AS row_no"))
 
 
-def answer(searches: DataFrame, cells: Cells) -> DataFrame:
+def answer(searches: DataFrame, cells: DataFrame) -> DataFrame:
     """For each search: whether anything is ``found``, its ``match_count`` and its ``first_matches``."""
-    asked = criteria_in(searches)
-    answers = look_up(first_pages(cells, asked), count_matches(cells, asked), CRITERIA_KEY, "inner")
-    return look_up(tidy_searches(searches), answers, CRITERIA_KEY).selectExpr(
+    return look_up(tidy_searches(searches), first_pages(cells, criteria_in(searches)), CRITERIA_KEY).selectExpr(
         "search_id",
         "match_count IS NOT NULL AS found",
         "coalesce(match_count, 0) AS match_count",
@@ -157,7 +156,7 @@ def relaxations(searches: DataFrame, listings: DataFrame) -> DataFrame:
     options = ", ".join(repr(name) for name in ("nothing", *CRITERIA))
     variants = criteria_in(searches).selectExpr("struct(*) AS asked", f"explode(array({options})) AS dropped")
     variants = variants.selectExpr("*", *(f"if(dropped = '{name}', NULL, asked.{name}) AS {name}" for name in CRITERIA))
-    counts = count_matches(listing_cells(listings), among=variants.select(*CRITERIA_KEY).distinct())
+    counts = count_matches(listings, among=variants.select(*CRITERIA_KEY).distinct())
 
     # Dropping a criterion that isn't set changes nothing, so it never shows up for a search without a match.
     fruitful = look_up(variants, counts, CRITERIA_KEY, "inner").groupBy("asked")
@@ -187,7 +186,7 @@ def demand_and_supply(searches: DataFrame, listings: DataFrame) -> DataFrame:
     """For each purpose and locality: its listings, its searches and their customers, and the fruitless ones."""
     market = ["property_purpose", "locality"]
     asked = tidy_searches(searches, "customer_email").dropna(subset=market)
-    counts = count_matches(listing_cells(listings), among=criteria_in(searches).dropna(subset=market))
+    counts = count_matches(listings, among=criteria_in(searches).dropna(subset=market))
     demand = (
         look_up(asked, counts, CRITERIA_KEY)
         .groupBy(*market)

@@ -1,7 +1,8 @@
 """Jobs that answer customers' searches and study what they ask for."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +25,17 @@ def search_listings(
     output_dir: str | None = None,
     criteria: Mapping[str, search.Criterion] = DEFAULT_SEARCH,
     ignore_unknown: bool = False,
+    *,
+    report_count: Callable[[int], object] | None = partial(log.info, "Found %d matching listings"),
 ) -> DataFrame:
-    """One customer's search: every listing that meets the criteria, without the owner's contact data."""
+    """One customer's search: every listing that meets the criteria, without the owner's contact data.
+
+    ``report_count`` is called with the number of matches. With ``None`` they aren't counted, which spares a scan.
+    """
     site = Workspace(spark, input_dir, output_dir)
     matches = without_contact_data(search.matching(site.listings(), criteria, ignore_unknown))
-    log.info("Found %d matching listings", matches.count())
+    if report_count:
+        report_count(matches.count())
     return matches
 
 

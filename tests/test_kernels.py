@@ -7,33 +7,14 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rooftally.kernels import bitmaps, cross_products
+from rooftally.kernels import cross_products
 
 _VALUES = st.sampled_from(["x", "y", "a=b"])
-_FILTERS = st.dictionaries(st.sampled_from(["city", "view"]), _VALUES | st.just("z"))
-_LISTINGS = st.fixed_dictionaries({"city": _VALUES | st.none(), "view": _VALUES | st.none()})
 _INPUTS = st.fixed_dictionaries(
     {"fold": st.integers(0, 2), "area": st.integers(-9, 9).map(float), "city": _VALUES, "view": _VALUES}
 )
 
 
-@settings(database=None, deadline=None)
-@given(st.lists(_LISTINGS), st.integers(1, 40), st.lists(_FILTERS, max_size=8), st.sampled_from([1, 1000]))
-def test_bitmaps_find_what_a_scan_finds(listings, copies, filter_lists, index_words):
-    rows = [{"row_no": -no, **listing} for no, listing in enumerate(listings * copies)]
-    block = pa.Table.from_pylist(rows, pa.schema({"row_no": pa.int64(), "city": pa.string(), "view": pa.string()}))
-    terms = [[f"{name}={value}" for name, value in wanted.items()] for wanted in filter_lists]
-    lists = pa.table(
-        [range(len(terms)), terms], schema=pa.schema({"list_id": pa.int64(), "terms": pa.list_(pa.utf8())})
-    )
-
-    expected = []
-    for list_id, wanted in enumerate(filter_lists):
-        if found := sorted(row["row_no"] for row in rows if wanted.items() <= row.items()):
-            expected.append({"list_id": list_id, "match_count": len(found), "page": found[:10]})
-    assert bitmaps.match_filter_lists(block, lists, 10, index_words).to_pylist() == expected
-
-
 @settings(database=None, deadline=None)
 @given(st.lists(_INPUTS, min_size=1), st.sampled_from([3, 1000]))
 def test_cross_products_add_up_to_those_of_the_spelt_out_indicators(rows, max_terms):

@@ -1,15 +1,15 @@
-"""One customer's search, and the blocks in which searches with further filters are answered."""
+"""One customer's search, and searches with many further filters."""
 
 import datetime
+from random import Random
 
 import pytest
 
 from rooftally.operators.filters import answer_with_filters
 from rooftally.operators.search import matching
 from rooftally.plans import search
-from rooftally.sources.tables import read_table
+from rooftally.schema import CATEGORY_COLUMNS
 from tests.support import made_up
-from tests.support.compare import assert_same_rows, rows_of
 
 _LISTINGS = [
     {"row_no": 1, "house_type": " Villa\t", "bhk": 2, "hoa_fees": 7.5, "availability_date": datetime.date(2025, 5, 3)},
@@ -41,7 +41,22 @@ def test_unknown_criterion_is_an_error_unless_it_is_to_be_ignored(spark):
     assert matching(listings, {"Colour": "red"}, ignore_unknown=True).count() == 3
 
 
-def test_tiny_blocks_and_slices_change_no_answer(spark, odd_site):
-    tables = (read_table(spark, odd_site.input_dir, name) for name in ("customer_searches", "listings"))
-    answers = answer_with_filters(*tables, max_block_rows=20, max_slice_lists=15)
-    assert_same_rows(rows_of(answers), odd_site.rows(search.search_with_all_filters))
+def test_caller_is_told_the_number_of_matches(spark, odd_site):
+    counts = []
+    matches = search.search_listings(spark, odd_site.input_dir, report_count=counts.append)
+    assert counts == [len(matches.collect())]
+
+
+def test_filter_lists_of_every_length_find_what_a_scan_finds(spark):
+    draw = Random(1)
+    listings = [{name: draw.choice(["x", "x", "x", "1=x", None]) for name in CATEGORY_COLUMNS} for _ in range(300)]
+    wishes = [{key: row[key] or "x" for key in draw.sample(CATEGORY_COLUMNS, draw.randrange(13))} for row in listings]
+    searches = [{"search_id": no, "other_filters": list(wanted.items())} for no, wanted in enumerate(wishes)]
+    stored = made_up.frame(spark, "listings", [row | {"row_no": no} for no, row in enumerate(listings)])
+
+    expected = []
+    for search_id, wanted in enumerate(wishes):
+        found = [no for no, row in enumerate(listings) if wanted.items() <= row.items()]
+        expected.append((search_id, len(wanted), len(found), found[:10]))
+    answers = answer_with_filters(made_up.frame(spark, "customer_searches", searches), stored)
+    assert sorted(answers.collect()) == expected

@@ -9,7 +9,8 @@ _DECIMAL = r"-?[0-9]++(\.[0-9]++)?"
 _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # One RFC 4180 field. The quantifiers are possessive, so that very long fields need no backtracking stack.
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+CSV_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+CSV_FIELD = rf'(?:"{CSV_QUOTED_TEXT}"|[^",\r\n]*+)'
 
 
 def _matches(text: str, pattern: str) -> str:
@@ -46,7 +47,7 @@ def csv_fields_sql(record: str) -> str:
 
     ``from_csv`` is no help here: it needs the layout in advance and silently repairs open quotes.
     """
-    sound = _matches(record, f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+")
-    fields = f"regexp_extract_all(concat({record}, ','), r'({_CSV_FIELD}),')"
+    sound = _matches(record, f"{CSV_FIELD}(?:,{CSV_FIELD})*+")
+    fields = f"regexp_extract_all(concat({record}, ','), r'({CSV_FIELD}),')"
     unquoted = """if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     return f"if({sound}, transform({fields}, field -> {unquoted}), NULL)"

@@ -4,13 +4,13 @@ Records come as rows of ``file_id``, ``record_no`` and ``record_text``; record 0
 joined to their header rather than grouped by file, so one huge upload is parsed by many tasks.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.parsing import csv_fields_sql, date_sql, decimal_sql, integer_sql, spreadsheet_integer_sql
-from rooftally.functions.text import column_key, column_key_sql, strip_sql
+from rooftally.functions.text import column_key_sql, strip_sql
 from rooftally.operators.groups import look_up
 from rooftally.operators.identifiers import canonical_id, new_row_no
 from rooftally.schema import LISTING_FIELDS
@@ -21,7 +21,7 @@ _TYPED = {name: kind for name, kind in LISTING_FIELDS.items() if kind != "string
 _Parsers = Mapping[str, Callable[[str], str]]
 _UPLOAD_PARSERS = {"int": spreadsheet_integer_sql, "double": decimal_sql, "date": date_sql}
 # The site's own file holds whatever doubles were stored, also as NaN or with an exponent.
-_OWN_FILE_PARSERS = {**_UPLOAD_PARSERS, "double": "try_cast({} AS double)".format}
+OWN_FILE_PARSERS = {**_UPLOAD_PARSERS, "double": "try_cast({} AS double)".format}
 
 
 def _headers(records: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def _typed(records: DataFrame, text_of: Mapping[str, str], parsers: _Parsers, *p
     )
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, parsers: _Parsers = _UPLOAD_PARSERS) -> DataFrame:
     """Every data record as typed listing columns, or with its ``record_text`` and the ``reason`` for refusing it.
 
     Where several header fields name one column, the leftmost that isn't empty gives the value.
@@ -127,19 +127,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     )
     split = _with_layout(records, layouts).withColumns({"texts": in_column_order, "malformed": malformed})
     text_of = {name: f"texts[{place}]" for place, name in enumerate(LISTING_FIELDS)}
-    return _typed(split, text_of, _UPLOAD_PARSERS, "file_id", "record_no")
-
-
-def parse_file(header: Sequence[str], records: DataFrame) -> DataFrame:
-    """As :func:`parse_records` for records under one header, from :func:`~rooftally.sources.csv_files.read_fields`."""
-    names = [column_key(field) for field in header]
-
-    def leftmost(column: str) -> str:
-        fields = (f"nullif(fields[{place}], '')" for place, name in enumerate(names) if name == column)
-        return f"coalesce({', '.join([*fields, 'string(NULL)'])})"
-
-    checked = records.withColumn("malformed", F.when(F.col("fields").isNull(), "wrong_field_count"))
-    return _typed(checked, {name: leftmost(name) for name in LISTING_FIELDS}, _OWN_FILE_PARSERS, "position AS row_no")
+    return _typed(split, text_of, parsers, *records.drop("record_text").columns)
 
 
 def merge_versions(listings: DataFrame, uploaded: DataFrame, last_row_no: int) -> DataFrame:

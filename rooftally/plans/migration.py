@@ -1,42 +1,74 @@
 """Jobs that move a site that still lives in CSV files over to the raw tables, once.
 
-They create a table in ``input_dir`` and fail rather than replace one.
+They create a table in ``input_dir`` and fail rather than replace one. Each takes a file or a folder of files, which are
+read in the order of their names and each by its own header.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftally.functions.text import column_key
-from rooftally.operators.uploads import parse_file
-from rooftally.schema import CUSTOMER, LISTINGS, OWNER, TABLES
-from rooftally.sources.csv_files import read_fields
+from rooftally.functions.parsing import csv_fields_sql
+from rooftally.functions.text import column_key_sql
+from rooftally.operators.uploads import OWN_FILE_PARSERS, parse_records
+from rooftally.schema import CUSTOMER, LISTING_FIELDS, OWNER, TABLES
+from rooftally.session import side_by_side
+from rooftally.sources.csv_records import read_records
 from rooftally.sources.folders import holds_data, write_and_read
+from rooftally.sources.outputs import Outputs
 from rooftally.sources.tables import SchemaError, empty_table, table_path
 from rooftally.stores.accounts import ACCOUNT_FILE
 from rooftally.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
+
+def _accepted(outputs: Outputs, name: str, parsed: DataFrame) -> DataFrame:
+    written = outputs.publish(name, parsed, "outcome")
+    if refused := written.where("outcome = 'quarantined'").count():
+        log.warning("Quarantined %d records in %s", refused, outputs.versions(name).latest())
+    return written.where("outcome = 'accepted'")
+
 
 def import_listing_file(
-    spark: SparkSession, input_dir: str, listings_csv: str, output_dir: str | None = None, multi_line: bool = True
+    spark: SparkSession, input_dir: str, listings_csv: str, output_dir: str | None = None
 ) -> DataFrame:
     """Make the listings table from a CSV file, whatever its header's spelling, and quarantine its bad records."""
-    parsed = parse_file(*read_fields(spark, listings_csv, multi_line))
-    written = Workspace(spark, input_dir, output_dir).outputs.publish("imported_listings", parsed, "outcome")
-    return write_and_read(written.where("outcome = 'accepted'").select(*LISTINGS), table_path(input_dir, "listings"))
+    parsed = parse_records(read_records(spark, listings_csv), OWN_FILE_PARSERS)
+    accepted = _accepted(Workspace(spark, input_dir, output_dir).outputs, "imported_listings", parsed)
+    return write_and_read(accepted.selectExpr("position AS row_no", *LISTING_FIELDS), table_path(input_dir, "listings"))
+
 
+def _account_records(spark: SparkSession, path: str) -> DataFrame:
+    """The data records of an account file with their ``fields``, or the ``reason`` why they have none."""
+    records = read_records(spark, path).withColumn("fields", F.expr(csv_fields_sql("record_text")))
+    names = F.expr(f"transform(fields, field -> {column_key_sql('field')})")
+    if stray := records.where((F.col("record_no") == 0) & ~names.eqNullSafe(F.lit(list(ACCOUNT_FILE)))).first():
+        raise SchemaError(f"{stray.file} doesn't have the header {','.join(ACCOUNT_FILE)}")
+    miscounted = F.size("fields") != len(ACCOUNT_FILE)
+    reason = F.when(F.isnull("fields"), "broken_quoting").when(miscounted, "wrong_field_count")
+    checked = records.where("record_no > 0").withColumn("reason", reason)
+    return checked.selectExpr("*", "nvl2(reason, 'quarantined', 'accepted') AS outcome")
 
-def import_account_files(spark: SparkSession, input_dir: str, customers_csv: str, owners_csv: str) -> DataFrame:
-    """Make the accounts table from the two account files, keeping their order. A missing file has no accounts."""
-    accounts = empty_table(spark, TABLES["accounts"])
-    for file_no, (role, path) in enumerate({CUSTOMER: customers_csv, OWNER: owners_csv}.items()):
+
+def import_account_files(
+    spark: SparkSession, input_dir: str, customers_csv: str, owners_csv: str, output_dir: str | None = None
+) -> DataFrame:
+    """Make the accounts table from the two account files, keeping their order, and quarantine their bad records.
+
+    A missing file has no accounts.
+    """
+    outputs = Workspace(spark, input_dir, output_dir).outputs
+    files = [(CUSTOMER, customers_csv, "imported_customers"), (OWNER, owners_csv, "imported_owners")]
+
+    def accounts_in(file_no: int) -> DataFrame:
+        role, path, name = files[file_no]
         if not holds_data(spark, path):
-            continue
-        header, records = read_fields(spark, path)
-        if [column_key(field) for field in header] != list(ACCOUNT_FILE):
-            raise SchemaError(f"{path} doesn't have the header {','.join(ACCOUNT_FILE)}")
-        whole = F.coalesce("fields", F.raise_error(f"A record of {path} doesn't have {len(header)} fields"))
-        numbered = records.withColumn("fields", whole).selectExpr(
-            f"2 * position + {file_no}", f"'{role}'", "fields[0]", "fields[1]", "fields[2]"
-        )
-        accounts = accounts.union(numbered)
-    return write_and_read(accounts, table_path(input_dir, "accounts"))
+            return empty_table(spark, TABLES["accounts"])
+        values = (f"nullif(fields[{place}], '')" for place in range(len(ACCOUNT_FILE)))
+        accepted = _accepted(outputs, name, _account_records(spark, path))
+        return accepted.selectExpr(f"2 * position + {file_no}", f"'{role}'", *values).toDF(*TABLES["accounts"])
+
+    customers, owners = side_by_side(spark, accounts_in, range(len(files)))
+    return write_and_read(customers.union(owners), table_path(input_dir, "accounts"))

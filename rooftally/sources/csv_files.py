@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rooftally.schema import ddl
 from rooftally.session import WIDE_TABLE_SETTINGS, default_settings
@@ -35,23 +34,3 @@ def read_csv(spark: SparkSession, paths: Sequence[str], schema: Mapping[str, str
     """Read what :func:`write_csv` wrote. Empty text comes back as null; another header or a bad value fails."""
     reader = spark.read.schema(ddl(schema)).options(**_LOSSLESS, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return reader.csv(list(paths))
-
-
-def read_fields(spark: SparkSession, path: str, multi_line: bool = True) -> tuple[list[str], DataFrame]:
-    """The header of a CSV file from elsewhere, or of a folder of files that share one, and its records as text.
-
-    A record has a rising ``position``, its ``record_text`` and its ``fields``, which are null if there are too few
-    or too many. Without ``multi_line`` no value may hold a line break, and in return one file is read by many tasks.
-    """
-    options = {**_QUOTING, "multiLine": multi_line}
-    header = [field or "" for field in spark.read.options(**options).csv(path).first()]
-    # Fields go by their place, because Spark renames header fields that differ only in case.
-    places = [f"field_{place}" for place in range(len(header))]
-    schema = ddl(dict.fromkeys([*places, "malformed"], "string"))
-    records = spark.read.options(**options, header=True, columnNameOfCorruptRecord="malformed").csv(path, schema)
-    as_text = F.to_csv(F.struct(*places), {key: str(value) for key, value in _LOSSLESS.items()})
-    return header, records.select(
-        (F.monotonically_increasing_id() + 1).alias("position"),
-        F.coalesce("malformed", as_text).alias("record_text"),
-        F.when(F.col("malformed").isNull(), F.array(*places)).alias("fields"),
-    )

@@ -1,10 +1,14 @@
 """A site's CSV files become raw tables. All people, hashes and broken records here are made up."""
 
+import csv
 import datetime
+import io
+from random import Random
 
 import pytest
 
 from rooftally.plans import listings, migration
+from rooftally.sources.csv_records import read_records
 from rooftally.sources.outputs import Outputs
 from rooftally.sources.tables import SchemaError
 from tests.support.compare import assert_same_rows, rows_of
@@ -38,6 +42,45 @@ def test_listing_file_is_read_by_its_header_and_keeps_its_order(spark, tmp_path)
     assert listings.clean_listings(spark, str(tmp_path)).count() == 2
 
 
+def test_each_file_has_its_own_header_and_an_open_quote_spoils_only_its_line(spark, tmp_path):
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "a.csv").write_text('bhk,square_feet,address\n1,100,A\n2,200,"open\n3,300,C\n4,400,"D\nE"\n5,"')
+    (tmp_path / "csv" / "b.csv").write_text('\ufeff"square_feet",bhk\r\n\r\n' + "1500,3\r\n" * 50)
+    outputs = Outputs(spark, str(tmp_path / "out"))
+    imported = migration.import_listing_file(spark, str(tmp_path), str(tmp_path / "csv"), outputs.path)
+
+    expected = [(1, 1, 100, "A"), (3, 3, 300, "C"), (4, 4, 400, "D\nE"), *((no, 3, 1500, None) for no in range(6, 56))]
+    assert sorted(imported.select("row_no", "bhk", "square_feet", "address").collect()) == expected
+    refused = outputs.read("imported_listings").where("outcome = 'quarantined'").select("record_text", "reason")
+    assert dict(refused.collect()) == {'2,200,"open': "broken_quoting", '5,"': "broken_quoting"}
+
+
+def test_one_file_with_line_breaks_anywhere_is_read_by_many_tasks(spark, tmp_path):
+    draw, path = Random(1), tmp_path / "site.csv"
+    rows = [["".join(draw.choices('a,"\n\n\r', k=draw.randrange(4))) for _ in range(3)] for _ in range(600)]
+    rows[300][1] = "a long value\n" * 200
+    with path.open("w", newline="") as file:
+        csv.writer(file).writerows(rows)
+    own = spark.newSession()
+    own.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    assert own.read.text(str(path)).selectExpr("spark_partition_id()").distinct().count() > 15
+
+    records = read_records(own, str(path)).sort("record_no").collect()
+    assert [next(csv.reader(io.StringIO(record.record_text, newline=""))) for record in records] == rows
+
+
+def test_accounts_are_numbered_through_a_folder_by_file_name_and_bad_ones_quarantined(spark, tmp_path):
+    (tmp_path / "csv").mkdir()
+    for name, count in (("part-0", 1), ("part-1", 40)):
+        accounts = "".join(f"{name}-{no:02d},,\n" for no in range(count))
+        (tmp_path / "csv" / f"{name}.csv").write_text(f'name,email,password\n"open,,\n{accounts}')
+    outputs = Outputs(spark, str(tmp_path / "out"))
+    files = str(tmp_path / "csv"), str(tmp_path / "none")
+    imported = migration.import_account_files(spark, str(tmp_path), *files, outputs.path).sort("account_no").collect()
+    assert [row.name for row in imported] == ["part-0-00", *(f"part-1-{no:02d}" for no in range(40))]
+    assert outputs.read("imported_customers").where("reason = 'broken_quoting'").count() == 2
+
+
 def test_export_can_be_imported_again(spark, odd_site, tmp_path):
     exported = odd_site.frame(listings.export_listings_csv)
     folder = exported.inputFiles()[0].rpartition("/")[0]

@@ -4,7 +4,7 @@ import datetime
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.money import rupee_text, whole_rupees
@@ -20,38 +20,38 @@ from rooftally.schema import BUY, LISTING_FIELDS, PURPOSES, RENT
 UPGRADES = {"gym": "yes", "swimming_pool": "yes", "convention_hall": "yes", "furnishing": "full"}
 
 
-def estimate_requests(requests: DataFrame, models: Sequence[PricingModel]) -> DataFrame:
+def asking_for(requests: DataFrame, *purposes: str) -> DataFrame:
+    """The raw requests of these purposes. Repeated deliveries are equal, so this can come before their shuffle."""
+    return requests.where(tidy("property_purpose").isin(*purposes))
+
+
+def estimate_requests(requests: DataFrame, models: Sequence[PricingModel], **kept: Column) -> DataFrame:
     """Each request once, batch or stream, with its ``prediction``, rounded ``estimate`` and a sale's ``total_price``.
 
-    All three are null for a purpose that none of the models is for.
+    All three are null for a purpose that none of the models is for. ``kept`` are columns made from the raw request.
     """
     total = F.when(F.col("property_purpose") == BUY, F.col("prediction") * F.col("stated_area"))
-    return predict_by_purpose(request_inputs(requests), models).withColumns(
+    return predict_by_purpose(request_inputs(requests, **kept), models).withColumns(
         {"estimate": whole_rupees(F.col("prediction")), "total_price": whole_rupees(total)}
     )
 
 
 def sale_estimates(requests: DataFrame, model: PricingModel) -> DataFrame:
     """Price per square foot and total price of each buy request, as numbers and as display text."""
-    return (
-        estimate_requests(requests, [model])
-        .where(F.col("property_purpose") == BUY)
-        .select(
-            "request_id",
-            F.col("stated_area").alias("square_feet"),
-            "prediction",
-            F.col("estimate").alias("price_per_sqft"),
-            "total_price",
-            rupee_text("estimate").alias("price_text"),
-            rupee_text("total_price").alias("total_text"),
-        )
+    return estimate_requests(asking_for(requests, BUY), [model]).select(
+        "request_id",
+        F.col("stated_area").alias("square_feet"),
+        "prediction",
+        F.col("estimate").alias("price_per_sqft"),
+        "total_price",
+        rupee_text("estimate").alias("price_text"),
+        rupee_text("total_price").alias("total_text"),
     )
 
 
 def rent_estimates(requests: DataFrame, model: PricingModel) -> DataFrame:
     """Monthly rent of each rent request, as a number and as display text."""
-    rentals = estimate_requests(requests, [model]).where(F.col("property_purpose") == RENT)
-    return rentals.select(
+    return estimate_requests(asking_for(requests, RENT), [model]).select(
         "request_id", "prediction", F.col("estimate").alias("monthly_rent"), rupee_text("estimate").alias("rent_text")
     )
 
@@ -71,7 +71,7 @@ def estimate_listings(listings: DataFrame, models: Sequence[PricingModel]) -> Da
 
 def upgrade_gains(requests: DataFrame, models: Sequence[PricingModel]) -> DataFrame:
     """For each request and each upgrade it lacks, the estimate with that one value changed."""
-    inputs = request_inputs(requests).where(F.col("property_purpose").isin(*PURPOSES))
+    inputs = request_inputs(asking_for(requests, *PURPOSES))
     lacking = ", ".join(f"if({name} != '{value}', '{name}', NULL)" for name, value in UPGRADES.items())
     variants = (
         predict_by_purpose(inputs, models, "base_prediction")

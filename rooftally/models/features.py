@@ -90,12 +90,14 @@ def listing_inputs(listings: DataFrame, as_of: datetime.date) -> DataFrame:
     return _model_inputs(listings, F.lit(as_of))
 
 
-def request_inputs(requests: DataFrame) -> DataFrame:
+def request_inputs(requests: DataFrame, **kept: Column) -> DataFrame:
     """As :func:`listing_inputs` for each request once, batch or stream, counting months from its own day.
 
-    ``stated_area`` keeps the area as it was given, since a missing one is 0 for the models.
+    ``stated_area`` keeps the area as it was given, since a missing one is 0 for the models. The columns in ``kept``
+    are likewise made from the request as it was given, after repeated deliveries are gone.
     """
+    date = F.expr(date_sql(strip_sql("availability_date")))
     typed = once_per_event(requests, "request_id").withColumns(
-        {"availability_date": F.expr(date_sql(strip_sql("availability_date"))), "stated_area": F.col("square_feet")}
+        {"availability_date": date, "stated_area": F.col("square_feet"), **kept}
     )
     return _model_inputs(typed, F.col("requested_at").cast("date"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.money import asking_price, price_per_square_foot
@@ -11,6 +11,8 @@ from rooftally.operators.groups import medians
 from rooftally.schema import BUY, BUY_MONEY_COLUMNS, MEASURES, PURPOSES, RENT, RENT_MONEY_COLUMNS
 
 QUARANTINE = "quarantine"
+# The tables that listings are split into, and the columns that each lacks.
+DESTINATIONS = {BUY: RENT_MONEY_COLUMNS, RENT: BUY_MONEY_COLUMNS, QUARANTINE: ()}
 
 # Listings that compete with each other.
 PEER_GROUP = ("property_purpose", "locality", "house_type")
@@ -48,14 +50,9 @@ def clean(frame: DataFrame, only: Iterable[str] = ()) -> DataFrame:
     return frame.selectExpr(*(cleaned.get(name, name) for name in frame.columns))
 
 
-def split_by_purpose(cleaned: DataFrame) -> dict[str, DataFrame]:
-    """Sales and rentals, each without the other's money columns, and the listings of any other purpose."""
-    purpose = F.col("property_purpose")
-    return {
-        BUY: cleaned.where(purpose == BUY).drop(*RENT_MONEY_COLUMNS),
-        RENT: cleaned.where(purpose == RENT).drop(*BUY_MONEY_COLUMNS),
-        QUARANTINE: cleaned.where(~purpose.isin(*PURPOSES)),
-    }
+def destination() -> Column:
+    """Which of the ``DESTINATIONS`` a cleaned listing goes to."""
+    return F.when(F.col("property_purpose").isin(*PURPOSES), F.col("property_purpose")).otherwise(QUARANTINE)
 
 
 def on_offer(listings: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ before the shuffle or cut it into pieces.
 """
 
 from collections.abc import Sequence
-from uuid import uuid4
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,9 +39,10 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
     Spark broadcasts the table if its measured size allows. Otherwise adaptive execution splits the hot
     partitions of ``rows``, but only if both sides come straight from a shuffle. So the join gets one more
-    key, a hash that is its own, which keeps Spark from reusing the partitioning of an earlier step.
+    key, a hash that is its own, which keeps Spark from reusing the partitioning of an earlier step. It
+    is seeded by the join's columns, so that the same join always has the same plan.
     """
-    aliases, seed = {key: f"_table_{key}" for key in keys}, uuid4().hex[:4]
+    aliases, seed = {key: f"_table_{key}" for key in keys}, crc32(str([rows.columns, table.columns, how]).encode())
     same_hash = " = ".join(f"hash('{seed}', string({name}))" for name in (keys[0], aliases[keys[0]]))
     same_key = F.expr(" AND ".join([same_hash, *(f"{key} <=> {alias}" for key, alias in aliases.items())]))
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())

@@ -60,8 +60,9 @@ def conform(submissions: DataFrame) -> DataFrame:
 
 
 def property_keys(listings: DataFrame) -> DataFrame:
-    """The ``property_key`` of each listing, by which a submission that restates it is recognised."""
-    return comparable(listings, *SHARED_COLUMNS).select(fingerprint(SHARED_COLUMNS).alias("property_key"))
+    """Each listing's ``row_no``, ``property_id`` and the ``property_key`` of a submission that would restate it."""
+    tidied = comparable(listings, "row_no", "property_id", *SHARED_COLUMNS)
+    return tidied.select("row_no", "property_id", fingerprint(SHARED_COLUMNS).alias("property_key"))
 
 
 def with_keys(conformed: DataFrame) -> DataFrame:
@@ -70,6 +71,12 @@ def with_keys(conformed: DataFrame) -> DataFrame:
     return keyed.withColumn("form_key", fingerprint(["property_key", *_FORM_ONLY_COLUMNS]))
 
 
+def unlisted_forms(keyed: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each ``form_key`` that restates no listing, with its earliest submission as ``added_submission_id``."""
+    earliest = F.expr("min_by(submission_id, struct(submitted_at, submission_id))").alias("added_submission_id")
+    return absent_from(keyed.groupBy("property_key", "form_key").agg(earliest), listed, "property_key")
+
+
 def decide(keyed: DataFrame, listed: DataFrame, entered: DataFrame, taken: InUse) -> DataFrame:
     """Give each submission a ``status``, the ``property_id`` of its form and, if it is added, a ``row_no``.
 
@@ -77,10 +84,8 @@ def decide(keyed: DataFrame, listed: DataFrame, entered: DataFrame, taken: InUse
     ``added`` and the others ``repeat`` it. ``entered`` holds the ``form_key`` and ``property_id`` of forms
     that were added before, so the outcome is the same however submissions are split into batches.
     """
-    earliest = F.expr("min_by(submission_id, struct(submitted_at, submission_id))").alias("added_submission_id")
-    forms = keyed.groupBy("property_key", "form_key").agg(earliest)
-    unlisted = absent_from(forms, listed, "property_key")
-    entered_before = entered.join(forms, "form_key", "left_semi").select("form_key", "property_id")
+    unlisted = unlisted_forms(keyed, listed)
+    entered_before = entered.join(keyed.select("form_key").distinct(), "form_key", "left_semi")
 
     entered_now = unlisted.join(entered_before, "form_key", "left_anti").select(
         "form_key",

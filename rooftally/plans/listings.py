@@ -22,8 +22,8 @@ def clean_listings(spark: SparkSession, input_dir: str, output_dir: str | None =
 def publish_buy_and_rent_tables(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish cleaned sales and rentals as separate tables, quarantine the rest, and return where each row went."""
     site = Workspace(spark, input_dir, output_dir)
-    tables = cleaning.split_by_purpose(cleaning.clean(site.listings()))
-    written = site.outputs.publish_together("listings_by_purpose", tables)
+    cleaned = cleaning.clean(site.listings())
+    written = site.outputs.publish_parts("listings_by_purpose", cleaned, cleaning.destination(), cleaning.DESTINATIONS)
     marked = (table.withColumn("destination", F.lit(name)) for name, table in written.items())
     together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), marked)
     identity = ("row_no", "destination", "property_id", "property_purpose", "locality", "square_feet")

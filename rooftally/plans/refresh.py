@@ -39,7 +39,9 @@ def refresh_listing_site(
 
     store.add(site.table("listing_submissions"), label)
     cleaned = site.outputs.publish("clean_listings", cleaning.clean(store.listings()), label=label)
-    by_purpose = site.outputs.publish_together("listings_by_purpose", cleaning.split_by_purpose(cleaned), label)
+    by_purpose = site.outputs.publish_parts(
+        "listings_by_purpose", cleaned, cleaning.destination(), cleaning.DESTINATIONS, label
+    )
 
     def retrain_and_score(spec: ModelSpec) -> dict[str, DataFrame]:
         listings = by_purpose[spec.purpose]

@@ -18,12 +18,9 @@ WIDE_TABLE_SETTINGS = {
     # Tables are partitioned by an outcome with two or three values. With a file open for each, rows need no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
-_SQL_SETTINGS = {
-    **WIDE_TABLE_SETTINGS,
-    "spark.sql.session.timeZone": "UTC",
-    # Joins on a hot key rely on adaptive execution to split the hot partition, even if that costs another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+# Joins on a hot key rely on adaptive execution to split the hot partition, even if that costs another shuffle.
+_HOT_KEY_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+_SQL_SETTINGS = {**WIDE_TABLE_SETTINGS, **_HOT_KEY_SETTINGS, "spark.sql.session.timeZone": "UTC"}
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording where each column expression was made costs a dozen calls into the JVM per expression.
@@ -47,6 +44,14 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def split_hot_keys(spark: SparkSession) -> None:
+    """Have any session split the hot keys of joins from now on, unless its owner has chosen otherwise.
+
+    This outlasts the job that asks for it, because the caller computes what a job returns.
+    """
+    _set_unchosen(spark, _HOT_KEY_SETTINGS)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, just for the block, those settings that the session's owner hasn't chosen."""

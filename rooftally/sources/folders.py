@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,10 +47,18 @@ def signature(spark: SparkSession, paths: Iterable[str]) -> str:
     return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fail rather than replace one."""
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file with a short text; fail rather than replace one."""
     file_system, located = _locate(spark, path)
-    file_system.create(located, False).close()
+    with closing(file_system.create(located, False)) as file:
+        file.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """What :func:`write_note` wrote."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.open(located)) as file:
+        return bytes(file.readAllBytes()).decode()
 
 
 def shared_root(spark: SparkSession) -> str:

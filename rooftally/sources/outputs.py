@@ -3,22 +3,24 @@
 Nothing is overwritten. Every write goes to a new numbered folder and counts only once a marker file is in
 it, so readers see the old state until the new one is whole, on object stores too::
 
-    <output_dir>/clean_listings/00000001.3fa9c1d2/            complete
-    <output_dir>/clean_listings/00000002.77b0e4a5/            stopped halfway: no marker, never read
-    <output_dir>/clean_listings/00000003.c45d9e08-<label>/    complete, and the current table
+    <output_dir>/clean_listings/0000/00/01.3fa9c1d2/            complete
+    <output_dir>/clean_listings/0000/00/02.77b0e4a5/            stopped halfway: no marker, never read
+    <output_dir>/clean_listings/0000/00/03.c45d9e08-<label>/    complete, and the current table
+
+A number's digits are spread over three levels, so that finding the newest of a million folders lists a few hundred.
 
 A table that is replaced is its last complete folder. A table that is appended to is all of them from the last
 ``-compacted`` one on, and takes one writer at a time. Expiring the others is left to the storage's retention rules.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rooftally.schema import ddl
-from rooftally.session import WIDE_TABLE_SETTINGS, default_settings, side_by_side
 from rooftally.sources import folders
 from rooftally.sources.tables import empty_table
 
@@ -40,16 +42,27 @@ class Versions:
         self.spark = spark
         self.path = path
 
-    def _started(self) -> list[str]:
-        return [name for name in folders.names_in(self.spark, self.path) if name[:8].isdigit()]
+    def _started(self, above: str = "") -> Iterator[str]:
+        """All folders, complete or not, from the newest back. A level is only listed when it is reached."""
+        # Folders that lie beside the levels, with their whole number as a name, are older than those inside.
+        for name in reversed(sorted(folders.names_in(self.spark, f"{self.path}/{above}"), key=str.isdigit)):
+            if name.isdigit():
+                yield from self._started(f"{above}{name}/")
+            elif name.partition(".")[0].isdigit():
+                yield above + name
 
     def _newest_first(self, label: str | None = None) -> Iterator[str]:
         """Paths of the complete folders, or of those written under ``label``."""
-        for name in reversed(self._started()):
+        for name in self._started():
             path = f"{self.path}/{name}"
             if (not label or name.endswith(f"-{label}")) and folders.exists(self.spark, f"{path}/{_MARKER}"):
                 yield path
 
+    def ends_with(self, label: str) -> bool:
+        """Whether the last complete write, compactions aside, was under ``label``."""
+        written = (path for path in self._newest_first() if not path.endswith(f"-{_COMPACTED}"))
+        return next(written, "").endswith(f"-{label}")
+
     def latest(self, label: str | None = None) -> str | None:
         """The last complete folder, or the last one written under ``label``."""
         return next(self._newest_first(label), None)
@@ -74,10 +87,11 @@ class Versions:
 
         A label names the unit of work, so that a restarted job can tell that it is done.
         """
-        number = 1 + max((int(name[:8]) for name in self._started()), default=0)
-        path = f"{self.path}/{number:08d}.{uuid4().hex[:8]}" + (f"-{label}" if label else "")
+        last = next(self._started(), "0").partition(".")[0].replace("/", "")
+        digits = f"{int(last) + 1:08d}"
+        path = f"{self.path}/{digits[:4]}/{digits[4:6]}/{digits[6:]}.{uuid4().hex[:8]}" + (f"-{label}" if label else "")
         yield path
-        folders.create_marker(self.spark, f"{path}/{_MARKER}")
+        folders.write_note(self.spark, f"{path}/{_MARKER}", "")
 
     @contextmanager
     def append(self, label: str | None = None) -> Iterator[str]:
@@ -124,21 +138,37 @@ class Outputs:
                 folders.write_parquet(frame, path, partition_by)
         return folders.read_back(frame, path)
 
-    def publish_together(
-        self, name: str, frames: Mapping[str, DataFrame], label: str | None = None
+    def publish_parts(
+        self, name: str, frame: DataFrame, part: Column, lacking: Mapping[str, Sequence[str]], label: str | None = None
     ) -> dict[str, DataFrame]:
-        """As :meth:`publish` for several tables, which are written side by side and appear at the same moment."""
+        """As :meth:`publish` for several tables: each row goes to that of its ``part``, which lacks some columns.
+
+        They are written in one pass as the partitions of one table, and appear at the same moment. A part's files
+        hold no value of the columns that it lacks, and its own schema is saved beside them.
+        """
         versions = self.versions(name)
         if not (path := label and versions.latest(label)):
-            with versions.new(label) as path, default_settings(self.spark, WIDE_TABLE_SETTINGS):
-                side_by_side(self.spark, lambda part: frames[part].write.parquet(f"{path}/{part}"), frames)
-        return {part: folders.read_back(frame, f"{path}/{part}") for part, frame in frames.items()}
+            rows = frame.withColumn("part", part)
+            for own, columns in lacking.items():
+                rows = rows.withColumns({column: F.when(F.col("part") != own, F.col(column)) for column in columns})
+            with versions.new(label) as path:
+                folders.write_parquet(rows, path, "part")
+                for own, columns in lacking.items():
+                    folders.write_note(self.spark, f"{path}/_{own}.schema", ddl(dict(frame.drop(*columns).dtypes)))
+        return {own: self._read_part(path, own) for own in lacking}
+
+    def _read_part(self, path: str, part: str) -> DataFrame:
+        reader = self.spark.read.schema(folders.read_note(self.spark, f"{path}/_{part}.schema"))
+        files = f"{path}/part={part}"
+        return reader.parquet(files) if folders.exists(self.spark, files) else reader.parquet()
 
     def read(self, name: str, part: str = "") -> DataFrame:
-        """The current state of a published table, or of one of several that were published together."""
+        """The current state of a published table, or of one of its parts or subfolders."""
         path = self.versions(name).latest()
         if path is None:
             raise FileNotFoundError(f"Nothing has been published as {name} in {self.path}")
+        if folders.exists(self.spark, f"{path}/_{part}.schema"):
+            return self._read_part(path, part)
         return self.spark.read.parquet(f"{path}/{part}")
 
     def read_appended(self, name: str) -> DataFrame:

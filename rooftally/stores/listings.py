@@ -11,10 +11,11 @@ from rooftally.operators.identifiers import SUBMITTED_SERIES, InUse, in_use, las
 from rooftally.operators.submissions import ADDED, EXISTS, REPEAT
 from rooftally.operators.uploads import merge_versions
 from rooftally.schema import LISTINGS, ddl
-from rooftally.sources.folders import materialize, read_back, scratch_table, write_parquet
+from rooftally.sources.folders import materialize, read_back, scratch_table, signature, write_parquet
 from rooftally.sources.outputs import MAX_APPENDED_FOLDERS, Outputs
 
 MERGED = "merged_listings"
+_KEYS = "listing_keys"
 
 _OUTCOME = {
     "submission_id": "bigint",
@@ -29,40 +30,53 @@ class ListingStore:
 
     Each batch of submissions is one Parquet table partitioned by status. Its ``added`` partition holds the new
     listings, and all partitions together record what became of each submission. A merge of uploads writes a whole
-    new table, which takes the place of the originals and of the rows added before it.
+    new table, which takes the place of the originals that it covered and of the rows added before it.
+
+    With ``originals_path``, the keys by which submissions are checked are kept until those files change.
     """
 
-    def __init__(self, outputs: Outputs, originals: DataFrame, max_folders: int = MAX_APPENDED_FOLDERS):
+    def __init__(
+        self,
+        outputs: Outputs,
+        originals: DataFrame,
+        originals_path: str | None = None,
+        max_folders: int = MAX_APPENDED_FOLDERS,
+    ):
         self._outputs = outputs
         self._batches = outputs.versions("submitted_listings")
         self._merges = outputs.versions(MERGED)
         self._originals = originals
+        self._originals_path = originals_path
         self._max_folders = max_folders
-        self._listed_keys: DataFrame | None = None
-        self._listed_keys_are_kept = False
 
     def _base(self) -> DataFrame:
-        """The listings that submissions are added to."""
+        """The listings that submissions are added to: the last merge, and the originals that it didn't cover."""
         if not (path := self._merges.latest()):
             return self._originals
-        rows = self._outputs.spark.read.schema(ddl({**LISTINGS, "outcome": "string"})).parquet(f"{path}/rows")
-        return rows.where("outcome = 'merged'").drop("outcome")
+        spark = self._outputs.spark
+        rows = spark.read.schema(ddl({**LISTINGS, "outcome": "string"})).parquet(f"{path}/rows")
+        covered = spark.read.schema("row_no bigint").parquet(f"{path}/covered")
+        # Once Spark knows how few the later rows are, it picks them out without shuffling the others.
+        later = materialize(self._originals.select("row_no").join(covered, "row_no", "left_anti"))
+        return rows.where("outcome = 'merged'").drop("outcome").union(self._originals.join(later, "row_no", "semi"))
 
     def _merged_up_to(self) -> int | None:
         """The last row number that went into the last merge. That row itself is gone if it had no id."""
         return self._outputs.read(MERGED, "merged_up_to").first().row_no if self._merges.latest() else None
 
     @cached_property
-    def _taken_by_base(self) -> InUse:
-        return in_use(self._base(), SUBMITTED_SERIES).including_row(self._merged_up_to() or 0)
+    def _keys(self) -> DataFrame:
+        """The base's row numbers, ids and property keys. Making the last reads nearly every column."""
+        if not self._originals_path:
+            return entry_form.property_keys(self._base())
+        label = signature(self._outputs.spark, filter(None, [self._originals_path, self._merges.latest()]))
+        if path := self._outputs.versions(_KEYS).latest(label):
+            return self._outputs.spark.read.parquet(path)
+        return self._outputs.publish(_KEYS, entry_form.property_keys(self._base()), label=label)
 
-    def _listed(self) -> DataFrame:
-        """The base's property keys. Making them reads every column, so from a second batch on they are kept."""
-        if self._listed_keys is None:
-            self._listed_keys = entry_form.property_keys(self._base())
-        elif not self._listed_keys_are_kept:
-            self._listed_keys, self._listed_keys_are_kept = materialize(self._listed_keys), True
-        return self._listed_keys
+    @cached_property
+    def _taken_by_base(self) -> InUse:
+        return in_use(self._keys, SUBMITTED_SERIES).including_row(self._merged_up_to() or 0)
 
     def has_changes(self) -> bool:
         """Whether any submissions or uploads have been taken in."""
@@ -96,7 +110,7 @@ class ListingStore:
                 taken = taken.including_row(last_row_no(self.added()))
             entered = self._batches.read_all({"form_key": "binary", "property_id": "string"}, f"status={ADDED}")
             with scratch_table(self._outputs.spark, entry_form.with_keys(entry_form.conform(fresh))) as batch:
-                write_parquet(entry_form.decide(batch, self._listed(), entered, taken), path, "status")
+                write_parquet(entry_form.decide(batch, self._keys, entered, taken), path, "status")
         self._batches.compact(self._copy_batches, self._max_folders)
 
     def _copy_batches(self, path: str) -> None:
@@ -114,5 +128,6 @@ class ListingStore:
         merged = merge_versions(stored, uploaded, merged_up_to)
         with self._merges.new() as path:
             write_parquet(merged, f"{path}/rows", "outcome")
+            write_parquet(self._originals.select("row_no"), f"{path}/covered")
             write_parquet(self._outputs.spark.sql(f"SELECT bigint({merged_up_to}) AS row_no"), f"{path}/merged_up_to")
         return read_back(merged, f"{path}/rows").where("outcome = 'merged'")

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from rooftally.operators.groups import look_up
 from rooftally.operators.uploads import parse_records
 from rooftally.schema import LISTING_FIELDS
 from rooftally.sources.folders import write_parquet
@@ -28,7 +27,10 @@ class UploadStore:
         return self._versions.read_all({**_POSITION, "reason": "string", "record_text": "string"}, _QUARANTINED)
 
     def load(self, records: DataFrame) -> None:
-        """Parse and store the records of the files that haven't been loaded yet."""
+        """Parse and store the data records that haven't been loaded yet, also late ones of a known file.
+
+        Headers are never stored, so a late record still finds its own.
+        """
         with self._versions.append() as path:
-            loaded = self._versions.read_all({"file_id": "bigint"}, _ACCEPTED, _QUARANTINED).distinct()
-            write_parquet(parse_records(look_up(records, loaded, ["file_id"], "left_anti")), path, "outcome")
+            loaded = self._versions.read_all(_POSITION, _ACCEPTED, _QUARANTINED)
+            write_parquet(parse_records(records.join(loaded, list(_POSITION), "left_anti")), path, "outcome")

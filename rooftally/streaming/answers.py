@@ -5,11 +5,11 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftally.functions.text import tidy
 from rooftally.models.estimates import estimate_requests
 from rooftally.models.features import DEFAULT_AS_OF
 from rooftally.operators import search
 from rooftally.schema import PURPOSES
-from rooftally.session import side_by_side
 from rooftally.sources.folders import materialize
 from rooftally.streaming.runner import StreamRun
 from rooftally.workspace import Workspace
@@ -23,15 +23,19 @@ def stream_score_requests(
     poll_seconds: int | None = None,
     as_of: datetime.date = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Estimate price or rent for requests as they arrive, with the saved models; quarantine other purposes."""
+    """Estimate price or rent for requests as they arrive, with the saved models.
+
+    A request of any other purpose is quarantined as it was delivered, with the reason.
+    """
     site = Workspace(spark, input_dir, output_dir)
-    models = site.models(as_of)
-    scored = estimate_requests(site.stream("valuation_requests", files_per_batch), models)
-    outcome = F.when(F.col("property_purpose").isin(*PURPOSES), "estimated").otherwise("quarantined")
-    rows = scored.select("request_id", "property_purpose", "prediction", "estimate", "total_price")
-    run = StreamRun(site.outputs, "live_estimates", poll_seconds)
-    table = run.append(rows.withColumn("outcome", outcome), partition_by="outcome")
-    return table.where("outcome = 'estimated'").drop("outcome")
+    requests, purpose = site.stream("valuation_requests", files_per_batch), tidy("property_purpose")
+    reason = F.when(purpose.isNull(), "no_purpose").when(~purpose.isin(*PURPOSES), "other_purpose")
+    refused = F.when(reason.isNotNull(), F.struct(*requests.columns))
+    scored = estimate_requests(requests, site.models(as_of), reason=reason, request=refused)
+    figures = ("request_id", "property_purpose", "prediction", "estimate", "total_price")
+    rows = scored.selectExpr(*figures, "reason", "request", "nvl2(reason, 'quarantined', 'estimated') AS outcome")
+    table = StreamRun(site.outputs, "live_estimates", poll_seconds).append(rows, partition_by="outcome")
+    return table.where("outcome = 'estimated'").select(*figures)
 
 
 def stream_answer_searches(
@@ -46,8 +50,7 @@ def stream_answer_searches(
     The listings are reduced to their cells once at the start, so no batch reads them.
     """
     site = Workspace(spark, input_dir, output_dir)
-    reduced = search.listing_cells(site.listings())
-    cells = search.Cells(*side_by_side(spark, materialize, reduced))
+    cells = materialize(search.listing_cells(site.listings()))
     searches = search.tidy_searches(site.stream("customer_searches", files_per_batch))
     run = StreamRun(site.outputs, "live_search_answers", poll_seconds)
     return run.append_batches(searches, lambda batch: search.answer(batch, cells).drop("found"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rooftally.operators.groups import once_per_event
 from rooftally.operators.submissions import EXISTS
 from rooftally.schema import CUSTOMER
+from rooftally.sources.folders import fresh_folder
 from rooftally.streaming.runner import StreamRun
 from rooftally.workspace import Workspace
 
@@ -39,7 +40,7 @@ def stream_ingest_submissions(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Add submitted properties to the listings store as they arrive; equal forms share one listing and its id."""
-    site = Workspace(spark, input_dir, output_dir)
+    site = Workspace(spark, input_dir, output_dir or fresh_folder(spark, "output"))
     store = site.listing_store()
     submissions = site.stream("listing_submissions", files_per_batch)
     StreamRun(site.outputs, "submitted_listings", poll_seconds).for_each_batch(submissions, store.add)

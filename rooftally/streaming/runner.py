@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rooftally.operators.groups import first_per_group
 from rooftally.session import default_settings, parallelism
 from rooftally.sources.folders import scratch_table, write_parquet
-from rooftally.sources.outputs import Outputs
+from rooftally.sources.outputs import MAX_APPENDED_FOLDERS, Outputs
 from rooftally.sources.tables import empty_table
 
 # The ids seen so far grow without bound, so they are kept on disk instead of on the heap.
@@ -32,6 +32,7 @@ class StreamRun:
     outputs: Outputs
     name: str
     poll_seconds: int | None = None
+    max_folders: int = MAX_APPENDED_FOLDERS
 
     def _run(self, writer: DataStreamWriter) -> None:
         writer = writer.queryName(f"{self.name} in {self.outputs.path}")
@@ -67,9 +68,10 @@ class StreamRun:
         def write(rows: DataFrame, batch_no: int) -> None:
             # A replayed batch is still read to its end, because that is what commits the stream's state.
             with scratch_table(spark, rows) as batch:
-                if not versions.latest(label := f"batch{batch_no}"):
+                if not versions.ends_with(label := f"batch{batch_no}"):
                     with versions.new(label) as path:
                         write_parquet(transform(batch), path)
+            versions.compact(lambda path: write_parquet(self.outputs.read_appended(self.name), path), self.max_folders)
 
         self._run(stream.writeStream.foreachBatch(write))
         if versions.latest():

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rooftally.models.features import MODELS, ModelSpec
 from rooftally.models.pricing import PricingModel
 from rooftally.schema import CUSTOMER
-from rooftally.session import side_by_side
+from rooftally.session import side_by_side, split_hot_keys
 from rooftally.sources import folders, tables
 from rooftally.sources.outputs import Outputs
 from rooftally.stores.accounts import AccountStore
@@ -26,6 +26,9 @@ class Workspace:
     input_dir: str
     output_dir: str | None = None
 
+    def __post_init__(self) -> None:
+        split_hot_keys(self.spark)
+
     @cached_property
     def outputs(self) -> Outputs:
         """Where results go: ``output_dir``, or a new folder under ``spark.checkpoint.dir``."""
@@ -41,7 +44,8 @@ class Workspace:
 
     def listing_store(self) -> ListingStore:
         """The store that takes in submissions and uploads. A new site needs no raw listings."""
-        return ListingStore(self.outputs, tables.read_optional_table(self.spark, self.input_dir, "listings"))
+        originals = tables.read_optional_table(self.spark, self.input_dir, "listings")
+        return ListingStore(self.outputs, originals, self.output_dir and tables.table_path(self.input_dir, "listings"))
 
     def listings(self) -> DataFrame:
         """The current listings: the raw ones with the merged uploads and the added submissions."""

@@ -32,7 +32,7 @@ def test_rows_at_each_stage(site):
 
 def test_stopped_refresh_repeats_no_finished_stage(spark, odd_site, tmp_path):
     def finished_stages() -> list[str]:
-        return sorted(marker.parent.parent.name for marker in tmp_path.glob("*/*/_COMPLETE"))
+        return sorted(marker.relative_to(tmp_path).parts[0] for marker in tmp_path.rglob("_COMPLETE"))
 
     # A file in the place of a folder makes the very last write fail.
     obstacle = tmp_path / "rent_estimates"

@@ -39,6 +39,23 @@ def test_of_two_overlapping_appends_only_the_first_to_finish_counts(spark, tmp_p
     assert versions.appended() == [first_to_finish]
 
 
+def test_newest_of_many_folders_is_found_without_listing_them_all(spark, tmp_path, monkeypatch):
+    for number in range(9000, 10_000):
+        (tmp_path / f"store/0000/{number // 100}/{number % 100:02d}.past").mkdir(parents=True)
+    versions, listed, names_in = Outputs(spark, str(tmp_path)).versions("store"), [], folders.names_in
+
+    def counted(session, path: str) -> list[str]:
+        names = names_in(session, path)
+        listed.extend(names if path.startswith(versions.path) else ())
+        return names
+
+    monkeypatch.setattr(folders, "names_in", counted)
+    with versions.new() as path:
+        assert "/store/0001/00/00." in path
+    assert versions.latest() == path
+    assert len(listed) < 150
+
+
 def test_a_label_is_written_only_once(spark, tmp_path):
     outputs = Outputs(spark, str(tmp_path))
     counts = [outputs.publish("numbers", spark.range(size), label=label).count() for size, label in enumerate("aab", 1)]

@@ -91,6 +91,30 @@ def test_batches_that_are_joined_to_a_store_run_with_adaptive_execution(spark, o
     assert seen == ["true", "true"]
 
 
+def test_appended_batches_are_compacted_and_a_replay_after_that_doubles_nothing(spark, tmp_path):
+    for signup_id in range(3):
+        deliver(tmp_path, "signups", [{"signup_id": signup_id}])
+    site = Workspace(spark, str(tmp_path), str(tmp_path / "out"))
+    for _ in range(2):
+        run = StreamRun(site.outputs, "ids", max_folders=2)
+        table = run.append_batches(site.stream("signups", files_per_batch=1), lambda batch: batch.select("signup_id"))
+        _forget_last_commit(tmp_path / "out")
+    assert sorted(table.collect()) == [(0,), (1,), (2,)]
+    assert len(site.outputs.versions("ids").appended()) == 1
+
+
+def test_request_of_another_purpose_is_quarantined_as_it_was_delivered(spark, tmp_path):
+    deliver(tmp_path, "listings", [])
+    lease = {"request_id": 1, "property_purpose": " Lease", "bhk": 2}
+    deliver(tmp_path, "valuation_requests", [lease, {"request_id": 2}])
+    assert JOBS["stream_score_requests"](spark, str(tmp_path), str(tmp_path / "out")).isEmpty()
+    refused = spark.read.parquet(str(tmp_path / "out" / "live_estimates")).sort("request_id")
+    assert refused.select("reason", "request.property_purpose", "request.bhk").collect() == [
+        ("other_purpose", " Lease", 2),
+        ("no_purpose", None, None),
+    ]
+
+
 def test_file_that_arrives_with_an_old_modification_time_is_not_skipped(spark, tmp_path):
     for submission_id in (1, 2):
         deliver(tmp_path, "listing_submissions", [{"submission_id": submission_id, "submitted_at": moment()}])

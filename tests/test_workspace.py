@@ -2,11 +2,14 @@
 
 import pytest
 
-from rooftally.plans import accounts, search, submissions, uploads, valuation
+from rooftally.plans import accounts, listings, refresh, search, submissions, uploads, valuation
 from rooftally.schema import CUSTOMER
+from rooftally.sources.outputs import Outputs
 from rooftally.sources.tables import SchemaError
+from rooftally.stores.uploads import UploadStore
 from tests.support.compare import by_key
 from tests.support.made_up import deliver, moment, sha256
+from tests.support.plans import noted_plans, scans_of_listings
 
 
 def test_submitted_and_uploaded_properties_can_be_found_in_any_order_of_arrival(spark, tmp_path):
@@ -33,6 +36,41 @@ def test_submitted_and_uploaded_properties_can_be_found_in_any_order_of_arrival(
     assert found() == ["updated", "submitted", "uploaded", "submitted later"]
 
 
+def test_upload_that_arrives_in_two_parts_has_every_record_loaded_once(spark, tmp_path):
+    texts = ["property_id,bhk", "RE1,1", "RE2,two", "RE3,3", "RE4"]
+    records = [{"file_id": 1, "record_no": no, "record_text": text} for no, text in enumerate(texts)]
+    for part in (records[:3], records[3:]):
+        deliver(tmp_path, "listing_csv", part)
+        accepted = uploads.load_listing_files(spark, str(tmp_path), str(tmp_path / "out"))
+    quarantined = UploadStore(Outputs(spark, str(tmp_path / "out"))).quarantined()
+    assert [sorted(row.record_no for row in rows.collect()) for rows in (accepted, quarantined)] == [[1, 3], [2, 4]]
+
+
+def test_raw_listing_that_arrives_after_a_merge_is_seen_by_every_job(spark, tmp_path):
+    folders = (spark, str(tmp_path), str(tmp_path / "out"))
+    for table in ("listing_csv", "listing_submissions", "valuation_requests"):
+        deliver(tmp_path, table, [])
+    deliver(tmp_path, "listings", [{"row_no": no, "property_id": "re1"} for no in (5, 6)])
+    uploads.upsert_listing_files(*folders)
+    deliver(tmp_path, "listings", [{"row_no": no, "property_id": f"re{no}"} for no in (2, 10)])
+
+    assert sorted(row.row_no for row in listings.clean_listings(*folders).collect()) == [2, 6, 10]
+    assert dict(refresh.refresh_listing_site(*folders).collect())["clean"] == 3
+
+
+def test_keys_of_the_listings_are_kept_between_runs_until_the_listings_change(spark, tmp_path):
+    def submit(submission_id: int) -> tuple[str, int]:
+        deliver(tmp_path, "listing_submissions", [{"submission_id": submission_id, "address": f"{submission_id} Road"}])
+        with noted_plans(spark) as plans:
+            outcomes = submissions.ingest_submissions(spark, str(tmp_path), str(tmp_path / "out")).collect()
+        return max(outcomes).status, len(scans_of_listings(plans))
+
+    deliver(tmp_path, "listings", [{"row_no": 1, "address": "2 road"}])
+    assert [submit(1), submit(2)] == [("added", 1), ("exists", 0)]
+    deliver(tmp_path, "listings", [{"row_no": 2, "address": "3 road"}])
+    assert submit(3) == ("exists", 1)
+
+
 def test_new_customer_can_log_in_but_does_not_displace_a_namesake(spark, tmp_path):
     folders = (spark, str(tmp_path), str(tmp_path / "out"))
     deliver(

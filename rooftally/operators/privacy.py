@@ -1,6 +1,7 @@
 """Keeping owners' contact data out of what customers and dashboards see."""
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.functions.money import times_area
@@ -25,9 +26,13 @@ def require_no_contact_data(frame: DataFrame) -> DataFrame:
     return frame
 
 
-def owner_pseudonym(secret: str) -> Column:
-    """A stable stand-in for the owner's email. With a secret, nobody can test a guessed email against it."""
-    return F.sha2(F.concat(F.lit(f"owner:{secret}:"), tidy("owner_email")), 256)
+def owner_pseudonym(spark: SparkSession, secret: str) -> Column:
+    """A stable stand-in for the owner's email. With a secret, nobody can test a guessed email against it.
+
+    The secret travels as a row of data, because a literal would show in plans and event logs.
+    """
+    prefix = spark.createDataFrame(pa.table({"prefix": [f"owner:{secret}:"]})).scalar()
+    return F.sha2(F.concat(prefix, tidy("owner_email")), 256)
 
 
 def dashboard_extract(listings: DataFrame, secret: str = "") -> DataFrame:
@@ -39,5 +44,5 @@ def dashboard_extract(listings: DataFrame, secret: str = "") -> DataFrame:
         *_EXTRACT_TEXTS,
         *_EXTRACT_FIGURES,
         total.alias("asking_total"),
-        owner_pseudonym(secret).alias("owner_key"),
+        owner_pseudonym(listings.sparkSession, secret).alias("owner_key"),
     )

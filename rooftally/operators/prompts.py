@@ -32,6 +32,7 @@ _SEARCH_QUESTION = (
 # The labels under which the site shows an estimate.
 _PRICE_LABEL = "Predicted Buy Price per Sqft: "
 _RENT_LABEL = "Estimated Monthly Rent: "
+_GOING_RATE_LABEL = "In the same unit, similar homes nearby ask "
 
 _OWNER_OPENING = "An owner asked what this property is worth:\n\n"
 _OWNER_QUESTION = (
@@ -65,7 +66,12 @@ def request_details() -> Column:
 
 
 def with_advice_prompt(estimates: DataFrame) -> DataFrame:
-    """Add ``estimate_line`` and ``prompt`` to requests that have their ``details`` and an ``estimate``."""
+    """Add ``estimate_line`` and ``prompt`` to requests that have their ``details`` and an ``estimate``.
+
+    Where they have a ``going_rate`` too, the prompt gives it as the figure to compare the estimate with.
+    """
     label = F.when(F.col("property_purpose") == BUY, _PRICE_LABEL).otherwise(_RENT_LABEL)
-    prompt = F.concat(F.lit(_OWNER_OPENING), F.concat_ws("\n\n", "details", "estimate_line"), F.lit(_OWNER_QUESTION))
+    rate = [F.concat(F.lit(_GOING_RATE_LABEL), rupee_text("going_rate"))] if "going_rate" in estimates.columns else []
+    facts = F.concat_ws("\n\n", "details", "estimate_line", *rate)
+    prompt = F.concat(F.lit(_OWNER_OPENING), facts, F.lit(_OWNER_QUESTION))
     return estimates.withColumn("estimate_line", F.concat(label, rupee_text("estimate"))).withColumn("prompt", prompt)

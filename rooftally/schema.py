@@ -179,6 +179,17 @@ TABLES = {
         "password": "string",
     },
     "form_fields": {"field_name": "string", "choices": "array<string>", "min_value": "int", "max_value": "int"},
+    "listing_questions": {"question_id": "bigint", "asked_at": "timestamp_ntz", "question_text": "string"},
+    "question_terms": {
+        "phrase": "string",
+        "statistic": "string",
+        "measure": "string",
+        "group_by": "string",
+        "keep": "string",
+        "filter_column": "string",
+        "choices": "array<string>",
+        "comparison": "string",
+    },
 }
 
 

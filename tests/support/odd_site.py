@@ -13,6 +13,7 @@ from random import Random
 
 from rooftally.schema import LISTING_FIELDS, NEARBY_COUNTS, REQUEST_FIELDS, ROLES, SUBMISSION_FIELDS
 from tests.support.made_up import deliver, moment, sha256
+from tests.support.questions import ANSWERABLE, GLOSSARY, REFUSED
 
 _INT_MAX = 2**31 - 1
 _CHOICES = {
@@ -178,6 +179,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     rules = [{"field_name": name, "choices": _CHOICES[name][:2]} for name in ("locality", "security", "gym")]
     rules += [{"field_name": name, "min_value": 1, "max_value": 700} for name in ("bhk", "hoa_fees", "colour", "city")]
     rules += [{"field_name": "balcony", "min_value": 0}, {"field_name": "view", "choices": [None, "none"]}]
+    questions = enumerate([*ANSWERABLE, *REFUSED, *["How many localities are there?"] * 20])
     return {
         "listings": [*listings, *known],
         "listing_csv": [record for file_id in range(1, 13) for record in make.upload(file_id)],
@@ -190,6 +192,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "signups": make.events(120, "signup_id", "signed_up_at", make.signup),
         "login_attempts": make.events(200, "attempt_id", "attempted_at", make.login),
         "form_fields": [*rules, {"field_name": "facing", "choices": []}],
+        "listing_questions": [{"question_id": no, "question_text": text} for no, text in questions] * 2,
+        "question_terms": GLOSSARY,
     }
 
 

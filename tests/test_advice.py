@@ -126,6 +126,7 @@ def test_owner_advice_names_the_gain_and_equal_requests_share_a_call(spark, smal
     )
     advised = advice.write_owner_advice(spark, small_site, language_model=_stand_in_model(tmp_path / "calls")).collect()
     assert [row.written_by for row in advised] == ["stand-in"] * 3
+    assert "Estimated Monthly Rent: ₹12,000\n\nIn the same unit, similar homes nearby ask ₹10,000" in advised[0].advice
     assert (tmp_path / "calls").read_text() == "."
 
 
@@ -163,6 +164,14 @@ def test_a_secret_changes_the_pseudonyms(spark):
     assert len({privacy.dashboard_extract(listings, secret).first().owner_key for secret in ("", "made up")}) == 2
 
 
+def test_the_secret_shows_in_no_plan(spark, odd_site, capsys):
+    extract = privacy.dashboard_extract(spark.read.parquet(f"{odd_site.input_dir}/listings.parquet"), "made-up-secret")
+    extract.collect()
+    for mode in ("extended", "formatted"):
+        extract.explain(mode)
+    assert "made-up-secret" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("column", CONTACT_COLUMNS)
 def test_contact_data_is_stopped_before_it_is_published(spark, column):
     with pytest.raises(ValueError, match="Contact data"):

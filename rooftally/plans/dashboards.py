@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftally.operators import market, peers, privacy, sketches
+from rooftally.operators import market, peers, privacy, sketches, trends
 from rooftally.workspace import Workspace
 
 
@@ -70,3 +70,12 @@ def owner_portfolios(spark: SparkSession, input_dir: str, output_dir: str | None
     site = Workspace(spark, input_dir, output_dir)
     accounts = site.accounts()
     return market.portfolios(site.listings(), accounts)
+
+
+def asking_price_trend(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show week by week how the asking prices of properties that are newly submitted for sale move in each locality.
+
+    New means that a submission neither restates a raw listing nor repeats an earlier one. Nothing is stored.
+    """
+    site = Workspace(spark, input_dir)
+    return trends.weekly_prices(trends.new_sales(site.table("listing_submissions"), site.table("listings")))

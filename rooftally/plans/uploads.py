@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftally.operators import uploads
+from rooftally.operators import history, uploads
 from rooftally.stores.uploads import UploadStore
 from rooftally.workspace import Workspace
 
@@ -46,3 +46,15 @@ def upsert_listing_files(spark: SparkSession, input_dir: str, output_dir: str |
         "rent_montly_cost",
         "availability_date",
     )
+
+
+def build_listing_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish every version of each property, from the raw listings and all uploads, with what changed in it.
+
+    The table has all columns and is rebuilt on each run. Returned are the columns that show a change of price.
+    """
+    site = Workspace(spark, input_dir, output_dir)
+    uploaded = load_listing_files(spark, input_dir, site.outputs.path)
+    written = site.outputs.publish("listing_history", history.versions(site.table("listings"), uploaded))
+    origin = ("property_id", "version_no", "row_no", "file_id", "record_no")
+    return written.select(*origin, "changed_columns", "owner_price_per_sqft", "rent_montly_cost", "is_current")

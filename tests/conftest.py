@@ -10,6 +10,7 @@ from rooftally.schema import TABLES
 from rooftally.session import start_session
 from tests.support.made_up import deliver
 from tests.support.odd_site import write_odd_site
+from tests.support.plans import watch_actions
 from tests.support.site import Site
 
 _SITES = ("sample", "odd", "empty")
@@ -29,10 +30,15 @@ def spark():
         ),
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.ui.explainMode": "simple",
+        # Plans are searched for paths and columns, so they are printed whole.
+        "spark.sql.maxMetadataStringLength": "2000",
     }
     session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    with pytest.MonkeyPatch.context() as patch:
+        watch_actions(session, patch)
+        yield session
     session.stop()
 
 
@@ -50,12 +56,14 @@ def sites(request, spark, tmp_path_factory):
     write_odd_site(odd)
     for table in TABLES:
         deliver(empty, table, [])
-    folders = (f"{os.environ['TEST_DATA_DIR']}/sf0.01", odd, empty)
+    folders = {"odd": odd, "empty": empty}
+    if "TEST_DATA_DIR" in os.environ:
+        folders["sample"] = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
     pool = ThreadPoolExecutor(_JOBS_AT_ONCE)
-    by_name = {name: Site(spark, str(folder), pool) for name, folder in zip(_SITES, folders)}
+    by_name = {name: Site(spark, str(folder), pool, note_plans=name == "odd") for name, folder in folders.items()}
     for site, jobs in map(_site_and_jobs, request.session.items):
-        for job in jobs if site else ():
+        for job in jobs if site in by_name else ():
             by_name[site].start(JOBS[job])
     yield by_name
     pool.shutdown(cancel_futures=True)
@@ -63,12 +71,12 @@ def sites(request, spark, tmp_path_factory):
 
 @pytest.fixture(params=_SITES)
 def site(request, sites):
-    return sites[request.param]
+    return sites.get(request.param) or request.getfixturevalue("sample_site")
 
 
 @pytest.fixture
 def sample_site(sites):
-    return sites["sample"]
+    return sites.get("sample") or pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
 
 
 @pytest.fixture

@@ -1,6 +1,7 @@
 """A folder of raw tables, on which jobs run in Spark and plain statements in DuckDB."""
 
 from concurrent.futures import Executor, Future
+from contextlib import nullcontext
 from typing import NamedTuple
 
 import duckdb
@@ -10,28 +11,32 @@ from pyspark.sql import DataFrame, SparkSession
 from rooftally.definitions import with_views
 from rooftally.jobs import Job
 from rooftally.schema import TABLES
+from tests.support.plans import noted_plans
 
 
 class _Run(NamedTuple):
     frame: DataFrame
     table: pa.Table
+    plans: list[str] | None
 
 
 class Site:
     """Runs each job once, with its default parameters, however many tests look at the result."""
 
-    def __init__(self, spark: SparkSession, input_dir: str, pool: Executor):
+    def __init__(self, spark: SparkSession, input_dir: str, pool: Executor, note_plans: bool = False):
         self.input_dir = input_dir
         self._spark = spark
         self._pool = pool
+        self._note_plans = note_plans
         self._runs: dict[Job, Future[_Run]] = {}
         self._database = duckdb.connect()
         for table in TABLES:
             self._database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{input_dir}/{table}.parquet')")
 
     def _run(self, job: Job) -> _Run:
-        frame = job(self._spark, self.input_dir)
-        return _Run(frame, frame.toArrow())
+        with noted_plans(self._spark) if self._note_plans else nullcontext() as plans:
+            frame = job(self._spark, self.input_dir)
+            return _Run(frame, frame.toArrow(), plans)
 
     def start(self, job: Job) -> Future[_Run]:
         if job not in self._runs:
@@ -44,6 +49,9 @@ class Site:
     def table(self, job: Job) -> pa.Table:
         return self.start(job).result().table
 
+    def plans(self, job: Job) -> list[str]:
+        return self.start(job).result().plans
+
     def rows(self, job: Job) -> list[dict]:
         return self.table(job).to_pylist()
 

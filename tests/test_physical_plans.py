@@ -1,55 +1,105 @@
-"""Properties of the physical plans on which the jobs' behaviour at scale rests."""
+"""Properties of the physical plans on which the jobs' behaviour at scale rests. Names and passwords are made up."""
 
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 
 from rooftally.jobs import JOBS
 from rooftally.operators import cleaning, search, validation
-from rooftally.plans.search import DEFAULT_SEARCH, search_listings, search_result_sets
+from rooftally.operators.groups import look_up
+from rooftally.plans import accounts, advice, listings, valuation
+from rooftally.plans.search import (
+    DEFAULT_SEARCH,
+    answer_customer_searches,
+    search_listings,
+    search_result_sets,
+    search_with_all_filters,
+)
+from rooftally.schema import CUSTOMER
+from rooftally.sources.outputs import Outputs
 from rooftally.sources.tables import read_table
+from rooftally.streaming.answers import stream_answer_searches, stream_score_requests
+from tests.support.made_up import deliver
+from tests.support.plans import noted_plans, plan_of, scans_of_listings, unscalable_steps
 
 _ON_RAW_TABLES = [name for name in JOBS if not name.startswith(("import_", "value_one_"))]
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explained(frame: DataFrame) -> str:
-        frame.explain("formatted")
-        return capsys.readouterr().out
+@pytest.mark.parametrize("job", _ON_RAW_TABLES)
+def test_nothing_that_a_job_computes_pairs_all_rows_or_calls_python_per_row(odd_site, job):
+    assert unscalable_steps(odd_site.plans(JOBS[job])) == []
 
-    return explained
 
+def test_cross_join_behind_a_published_table_would_be_noticed(spark, tmp_path):
+    with noted_plans(spark) as plans:
+        published = Outputs(spark, str(tmp_path)).publish("pairs", spark.range(3).crossJoin(spark.range(3).toDF("no")))
+    assert unscalable_steps([plan_of(published)]) == [] != unscalable_steps(plans)
 
-@pytest.mark.parametrize("job", _ON_RAW_TABLES)
-def test_no_result_pairs_all_rows_or_calls_python_per_row(odd_site, plan_of, job):
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(odd_site.frame(JOBS[job])))
+
+def test_plans_of_streams_and_of_their_batches_are_noted(odd_site):
+    assert "StreamingDeduplicate" in "".join(odd_site.plans(stream_score_requests))
+    assert "Join" in "".join(odd_site.plans(stream_answer_searches))
 
 
-def test_one_search_filters_in_the_scan_and_never_reads_contact_data(odd_site, plan_of):
-    plan = plan_of(odd_site.frame(search_listings))
+def test_one_search_filters_in_the_scan_and_never_reads_contact_data(odd_site):
+    plan = odd_site.plans(search_listings)[-1]
     assert "EqualTo(bhk,2)" in plan
     assert "EqualTo(property_age,5)" in plan
     assert "owner_email" not in plan
 
 
-def test_all_searches_read_six_columns_and_cut_pages_before_the_shuffle(spark, odd_site, plan_of):
-    searches, listings = (read_table(spark, odd_site.input_dir, name) for name in ("customer_searches", "listings"))
-    plan = plan_of(search.answer(searches, search.listing_cells(listings)))
-    read = {name for schema in re.findall("ReadSchema: struct<(.*)>", plan) for name in re.findall(r"(\w+):", schema)}
-    assert read == {"search_id", "row_no", *search.CRITERIA}
-    assert len(re.findall(r"row_number\(\), 10, Partial", plan)) == 2
+def test_all_searches_read_six_columns_once_and_expand_the_cells_once(odd_site):
+    plans = odd_site.plans(answer_customer_searches)
+    assert scans_of_listings(plans) == [{"row_no", *search.CRITERIA}]
+    assert "".join(plans).count("Generate explode") == 1
+
+
+def test_split_filters_and_questions_read_the_listings_once_and_stay_in_spark(odd_site):
+    for job in (listings.publish_buy_and_rent_tables, search_with_all_filters, advice.answer_listing_questions):
+        assert len(scans_of_listings(odd_site.plans(job))) == 1
+        assert "Arrow" not in "".join(odd_site.plans(job))
+
 
+def test_requests_are_filtered_before_their_shuffle_and_rendered_and_scored_after_it(odd_site):
+    for job in (valuation.predict_sale_prices, valuation.predict_monthly_rents, advice.build_owner_advice_prompts):
+        [plan] = (plan for plan in odd_site.plans(job) if "valuation_requests" in plan)
+        after, before = plan.split("Exchange hashpartitioning(request_id")
+        assert re.search("Filter .*property_purpose", before)
+        assert "concat_ws" not in before
+        assert "lambdafunction" not in after
 
-def test_cleaning_and_validation_shuffle_nothing(spark, odd_site, plan_of):
-    listings = read_table(spark, odd_site.input_dir, "listings")
-    checked = validation.with_problems(listings, read_table(spark, odd_site.input_dir, "form_fields"))
-    assert "Exchange" not in plan_of(cleaning.clean(listings)) + plan_of(checked)
 
+def test_cleaning_and_validation_shuffle_nothing(spark, odd_site):
+    raw = read_table(spark, odd_site.input_dir, "listings")
+    checked = validation.with_problems(raw, read_table(spark, odd_site.input_dir, "form_fields"))
+    assert "Exchange" not in plan_of(cleaning.clean(raw)) + plan_of(checked)
 
-def test_page_of_a_stored_result_list_is_found_by_the_scan(odd_site, plan_of):
+
+def test_page_of_a_stored_result_list_is_found_by_the_scan(odd_site):
     page = search.result_page(odd_site.frame(search_result_sets), DEFAULT_SEARCH, page_no=2)
     matches = sorted(row["row_no"] for row in odd_site.rows(search_listings))
     assert sorted(row.row_no for row in page.collect()) == matches[10:20] != []
     assert "EqualTo(locality,zorvapet)" in plan_of(page)
+
+
+def test_same_look_up_has_the_same_plan(spark):
+    rows, table = spark.range(5), spark.range(3)
+    assert look_up(rows, table, ["id"]).sameSemantics(look_up(rows, table, ["id"]))
+
+
+def test_hot_key_is_split_in_a_session_that_the_caller_made(spark, tmp_path):
+    names = ["shared"] * 10_000 + [f"name{no}" for no in range(2000)]
+    attempts = [{"attempt_id": no, "user_role": CUSTOMER, "login_name": name} for no, name in enumerate(names)]
+    deliver(tmp_path, "login_attempts", attempts)
+    deliver(tmp_path, "accounts", [{"account_no": 1, "user_role": CUSTOMER, "name": "shared"}])
+    own = spark.newSession()
+    assert own.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    own.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for size in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        own.conf.set(f"spark.sql.adaptive.{size}", "1k")
+
+    checked = accounts.check_logins(own, str(tmp_path))
+    assert len(checked.collect()) == len(names)
+    assert "skew=true" in plan_of(checked)
+    assert own.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"

@@ -40,7 +40,8 @@ def test_odd_rows_when_most_words_go_through_the_shuffle(spark, vocabulary, toke
     rows += [(701, prose(1, 130_000)), (702, "x" * 50_000 + " " * 50_000 + "!" * 50_000)]
     encoded = encode(documents(spark, rows), vocabulary, max_broadcast_words=30)
     found = decode(encoded.selectExpr("*", "ids AS `the.ids`", "1 AS head"), vocabulary).drop("head").collect()
-    expected = [(no, tuple(tokenizer.encode(text or "", add_special_tokens=False).ids), text or "") for no, text in rows]
+    texts = [(no, text or "") for no, text in rows]
+    expected = [(no, tuple(tokenizer.encode(text, add_special_tokens=False).ids), text) for no, text in texts]
     assert Counter((no, tuple(ids), text) for no, ids, text in found) == Counter(expected)
 
 
@@ -70,6 +71,6 @@ def test_sample_documents(spark, tokenizer):
         return hashlib.sha256(text.encode()).hexdigest()
 
     texts = sample_column("documents", "text")
-    encoded = tokenizer.encode_batch_fast(list(texts.values()), add_special_tokens=False)
-    expected = [(no, len(own), digest(",".join(map(str, own.ids))), digest(texts[no])) for no, own in zip(texts, encoded)]
+    encoded = zip(texts, tokenizer.encode_batch_fast(list(texts.values()), add_special_tokens=False))
+    expected = [(no, len(own), digest(",".join(map(str, own.ids))), digest(texts[no])) for no, own in encoded]
     assert sorted(queries.token_round_trip(spark, sample_dir()).collect()) == sorted(expected)

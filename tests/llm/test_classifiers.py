@@ -83,7 +83,8 @@ def test_held_out_labels_change_no_score_and_are_predicted_well(spark, tmp_path)
 def test_quality_of_held_out_documents_also_with_labels_too_many_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     corpus, labels = read(spark, sample_dir(), "documents"), sample_column("labels", "quality")
-    model = quality.train_quality(with_label(corpus, read(spark, sample_dir(), "labels").where("doc_id % 3 > 0"), "quality"))
+    shown = read(spark, sample_dir(), "labels").where("doc_id % 3 > 0")
+    model = quality.train_quality(with_label(corpus, shown, "quality"))
     kept = {row.doc_id for row in quality.drop_low_quality(corpus, model, *queries.site_of_document()).collect()}
     for label in (0, 1):
         assert np.mean([(no in kept) == label for no in labels if no % 3 == 0 and labels[no] == label]) >= 0.9

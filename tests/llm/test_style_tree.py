@@ -28,7 +28,7 @@ def _declared(no: int, article: str) -> str:
     return (
         f"<head><title>{prose(no, 3)}</title><script>if (a<b) x='</p>'</script><style>p{{}}</style></head>"
         f"<body class='has-sidebar'><header>{prose(no + 1, 5)}</header><ul><li><a href=/x>{prose(no + 2, 2)}</a></ul>"
-        f"<div class='cookie-notice'>{prose(no + 3)}</div><article>{article}<div class='adSlot ad'>{prose(no + 4)}</div>"
+        f"<div class='cookie-notice'>{prose(no + 3)}</div><article>{article}<div class='adSlot'>{prose(no + 4)}</div>"
         f"<section id='comments'><article><p>{prose(no + 5)}</article></section><form>Email <input></form></article>"
         f"<aside>{prose(no + 6)}</aside><div>{prose(no + 7, 9)}</div><!-- <p>old</p> --><footer>{prose(no + 8)}"
     )

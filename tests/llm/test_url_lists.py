@@ -35,7 +35,8 @@ def test_join_equals_a_replay_of_the_lists_up_to_each_capture(spark):
     expected = []
     for page_id, url, fetched_at in captures:
         state = {(name, key): (since, on) for name, key, since, on in sorted(entries) if since <= fetched_at}
-        expected.append((page_id, [(*key, since) for key, (since, on) in state.items() if on and key[1] in covering[url]]))
+        in_force = [(*key, since) for key, (since, on) in state.items() if on and key[1] in covering[url]]
+        expected.append((page_id, in_force))
     found = _matched(spark, entries, captures)
     assert [(page_id, [entry[:3] for entry in matched]) for page_id, matched in found] == expected
 

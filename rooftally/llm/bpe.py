@@ -19,14 +19,14 @@ from pyspark.sql.types import StructType
 from tokenizers import Regex, normalizers
 
 from rooftally.llm.frames import lean_writes, store, whole_text
-from rooftally.llm.kernels.pieces import CHAR_OF_BYTE, RARE_WORD, encode_words, gather_ids, gather_text
+from rooftally.llm.kernels.pieces import CHAR_OF_BYTE, encode_words, gather_text, join_ids
 from rooftally.llm.vocabularies import TOKENIZER_FILE, locate
 from rooftally.operators.groups import look_up, magnitude_band
 from rooftally.session import parallelism
 from rooftally.sources.folders import materialize_bucketed, scratch_table
 
 _MAX_BROADCAST_WORD_BYTES = 32
-_ITEMS_PER_RUN = 12
+_IDS_PER_RUN = 16
 # Unicode has letters and digits only in its first four planes.
 _LETTER_PLANES_END = 0x40000
 _SURROGATES = range(0xD800, 0xE000)
@@ -134,24 +134,6 @@ def _split_tables(rows: DataFrame, vocabulary: Vocabulary, max_broadcast_words:
             return frequent, materialize_bucketed(by_row, buckets, key)
 
 
-def _join_in_place(rows: DataFrame, table: DataFrame, nothing: str, unknown: str) -> DataFrame:
-    """Join each of a row's ``items`` to a table of a bounded size, which gives every item an array or some bytes.
-
-    A broadcast join keeps its rows in order, so a document is put together again without a shuffle of its items. That
-    costs far more per row than the join does, so a row carries a run of items and is joined once for each. The result
-    has the ``position`` of a run, its concatenated ``values``, and in an array on the first run the row's ``head``.
-    """
-    slots = range(_ITEMS_PER_RUN)
-    items = ", ".join(f"get(items, start + {slot}) AS item_{slot}" for slot in slots)
-    run = f"struct(place AS position, if(place = 0, array(head), array()) AS head, {items})"
-    starts = f"sequence(0, greatest(array_size(items) - 1, 0), {_ITEMS_PER_RUN})"
-    runs = rows.selectExpr(f"inline(transform({starts}, (start, place) -> {run}))")
-    for slot in slots:
-        runs = runs.join(F.broadcast(table.toDF(f"item_{slot}", f"value_{slot}")), f"item_{slot}", "left")
-    values = ", ".join(f"coalesce(value_{slot}, if(item_{slot} IS NULL, {nothing}, {unknown}))" for slot in slots)
-    return runs.selectExpr("position", "head", f"concat({values}) AS `values`")
-
-
 def encode(documents: DataFrame, vocabulary: Vocabulary, max_broadcast_words: int = 250_000) -> DataFrame:
     """Each row's ``doc_id`` and the token ``ids`` of its whole ``text``. No token is added, cut off or padded.
 
@@ -160,10 +142,31 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, max_broadcast_words: in
     """
     rows = documents.select(F.col("doc_id").cast("long"), "text").withColumns(_row_key())
     frequent, rare = _split_tables(rows, vocabulary, max_broadcast_words)
-    words = split_words(documents.sparkSession, vocabulary).alias("items")
-    split = rows.join(rare, list(_row_key()), "left").select(F.struct("doc_id", "rare_ids").alias("head"), words)
-    runs = _join_in_place(split, frequent, "array()", f"array({RARE_WORD})")
-    return runs.mapInArrow(gather_ids, "doc_id long, ids array<int>")
+    table = documents.sparkSession.sparkContext.broadcast(frequent.toArrow())
+
+    @F.arrow_udf("array<int>")
+    def ids_by_position(words: pa.Array, rare_ids: pa.Array) -> pa.Array:
+        return join_ids(words, table.value, rare_ids)
+
+    ids = ids_by_position(split_words(documents.sparkSession, vocabulary), "rare_ids")
+    return rows.join(rare, list(_row_key()), "left").select("doc_id", ids.alias("ids"))
+
+
+def _join_pieces(rows: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Join each of a row's ``ids`` to the vocabulary, giving runs of ``bytes`` with their ``position``.
+
+    A broadcast join keeps its rows in order, so a document is put together again without a shuffle. That costs far
+    more per row than the join does, so a row carries a run of ids and is joined once for each. The document's ``head``
+    goes along in an array on its first run.
+    """
+    slots = range(_IDS_PER_RUN)
+    starts = f"posexplode(sequence(0, greatest(array_size(ids) - 1, 0), {_IDS_PER_RUN})) AS (position, start)"
+    ids = (f"get(ids, start + {slot}) AS id_{slot}" for slot in slots)
+    runs = rows.selectExpr("*", starts).selectExpr("position", "if(position = 0, array(head), array()) AS head", *ids)
+    for slot in slots:
+        runs = runs.join(F.broadcast(pieces.toDF(f"id_{slot}", f"piece_{slot}")), f"id_{slot}", "left")
+    found = ", ".join(f"coalesce(piece_{slot}, X'')" for slot in slots)
+    return runs.selectExpr("position", "head", f"concat({found}) AS bytes")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -177,7 +180,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     pieces = store(spark.createDataFrame(pa.table(columns, names=["id", "piece"])).coalesce(1))
     # The number keeps the struct from being empty.
     head = F.struct(F.lit(0).alias("ids"), *(encoded[f"`{name}`"] for name in others.columns))
-    rows = encoded.select(head.alias("head"), F.col("ids").alias("items"))
+    rows = encoded.select(head.alias("head"), "ids")
     schema = StructType().add("head", rows.schema["head"].dataType).add("text", "string")
-    decoded = _join_in_place(rows, pieces, "X''", "X''").mapInArrow(gather_text, schema)
+    decoded = _join_pieces(rows, pieces).mapInArrow(gather_text, schema)
     return decoded.select("head.*", "text").drop("ids")

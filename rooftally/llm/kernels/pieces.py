@@ -1,4 +1,4 @@
-"""Encoding distinct words, and putting a document's words or pieces back together after a join."""
+"""Encoding distinct words, and putting a document's ids or pieces together after a join."""
 
 from collections.abc import Iterable, Iterator
 
@@ -13,9 +13,6 @@ CHAR_OF_BYTE = {byte: byte for byte in _PRINTABLE} | {
     byte: 0x100 + place for place, byte in enumerate(sorted({*range(0x100)} - {*_PRINTABLE}))
 }
 
-# Stands among the ids for a word whose own come with the head of its document.
-RARE_WORD = -1
-
 
 def encode_words(batches: Iterable[pa.Array], definition: str) -> Iterator[pa.Array]:
     """The ids of each word: one for an added token, else what the merges make of its bytes."""
@@ -30,6 +27,17 @@ def encode_words(batches: Iterable[pa.Array], definition: str) -> Iterator[pa.Ar
         yield pa.array(map(ids_of, words.to_numpy(zero_copy_only=False)), pa.list_(pa.int32()))
 
 
+def join_ids(texts: pa.Array, frequent: pa.Table, rare_ids: pa.Array) -> pa.Array:
+    """The ids of each text's words: from the table of frequent words, or else the next of the text's ``rare_ids``."""
+    known, rare = frequent["ids"].combine_chunks(), rare_ids.flatten()
+    rows = pc.index_in(texts.flatten(), frequent["word"]).fill_null(-1).to_numpy().copy()
+    if np.count_nonzero(rows < 0) != len(rare):
+        raise RuntimeError("The documents changed while they were being encoded.")
+    rows[rows < 0] = len(known) + np.arange(len(rare))
+    words = pa.concat_arrays([known, rare.cast(known.type)]).take(rows)
+    return pa.ListArray.from_arrays(words.offsets.take(pc.subtract(texts.offsets, texts.offsets[0])), words.values)
+
+
 def _with_starts(batches: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray]:
     rows = pa.concat_batches(batches)
     positions = rows["position"].to_numpy()
@@ -50,23 +58,9 @@ def _whole_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Rec
         yield _with_starts(waiting)
 
 
-def gather_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From runs of ids to one row per document. Its rare words take, in order, the ``rare_ids`` of its head."""
-    for rows, starts in _whole_documents(batches):
-        heads, known = rows["head"].flatten(), rows["values"].values.to_numpy()
-        rare, lengths = heads.field("rare_ids").flatten(), np.ones(len(known), np.intp)
-        if np.count_nonzero(known == RARE_WORD) != len(rare):
-            raise RuntimeError("The documents changed while they were being encoded.")
-        lengths[known == RARE_WORD] = rare.value_lengths().to_numpy()
-        ids = known.repeat(lengths)
-        ids[ids == RARE_WORD] = rare.flatten().to_numpy()
-        offsets = np.append(0, lengths.cumsum())[rows["values"].offsets.to_numpy()[starts]]
-        yield pa.record_batch([heads.field("doc_id"), pa.ListArray.from_arrays(offsets, ids)], names=["doc_id", "ids"])
-
-
 def gather_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From runs of bytes to one row per document, with U+FFFD where the bytes aren't UTF-8."""
     for rows, starts in _whole_documents(batches):
-        joined = pc.binary_join(pa.ListArray.from_arrays(starts, rows["values"]), b"")
+        joined = pc.binary_join(pa.ListArray.from_arrays(starts, rows["bytes"]), b"")
         texts = pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
         yield pa.record_batch([rows["head"].flatten(), texts], names=["head", "text"])

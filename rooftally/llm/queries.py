@@ -83,7 +83,7 @@ def token_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
     """Encode each document and decode it again; give its number of tokens and digests of the ids and of the text."""
     vocabulary = bpe.Vocabulary.load()
     encoded = bpe.encode(read(spark, input_dir, "documents"), vocabulary).selectExpr(
-        "*", "bigint(size(ids)) AS n_tokens", "sha2(array_join(cast(ids AS array<string>), ','), 256) AS ids_sha256"
+        "*", "bigint(size(ids)) AS n_tokens", "sha2(btrim(to_json(ids), '[]'), 256) AS ids_sha256"
     )
     return bpe.decode(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 

@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by counting collisions (Gan et al., SIGMOD 2012; Huang et al., VLDB 2015).
 
 Each hash function is a single random projection, kept as a sorted array. A vector collides with a query when it lies
-in a window centred on the query's own projection. The windows widen step by step, and a vector is verified on its
-original components as soon as it has collided often enough. The search ends when the k-th best verified vector lies
-within the radius that the windows stand for, so that each nearer one has had its stated chance to be found.
+in a window centred on the query's own projection. The windows widen step by step (virtual rehashing), and a vector is
+verified on its original components as soon as it has collided often enough. Directions are hashed, and a short vector
+must point nearer to the query than a long one to score as much, so it needs more collisions. The search ends when the
+windows cover the radius within which a better vector would lie, so that each has had its stated chance to be found.
 
 A shard's arrays are larger than its vectors and quick to sort, so tasks get the vectors and sort them on the spot.
 """
@@ -23,7 +24,7 @@ def nearest_neighbours(
     k: int,
     projections: int = 64,
     success: float = 0.95,
-    growth: float = 2**0.5,
+    growth: float = 2.0,
     vectors_per_shard: int = 16_384,
     queries_per_block: int = 1024,
     seed: int = 0,

@@ -5,81 +5,101 @@ import math
 import numpy as np
 import pyarrow as pa
 
-from rooftally.llm.kernels.vectors import distance, ids_and_matrix, lift, norms_or_one
+from rooftally.llm.kernels.vectors import distance, ids_and_matrix, norms_or_one
 
-# A window reaches this many radii to each side of the query. About there, near and far points differ most in hits.
-_HALF_WIDTH = 1.1
-_FIRST_RADIUS = 0.25
+# A window reaches this many radii to each side of the query. About there, a count says most about the distance.
+_HALF_WIDTH = 1.5
+_FIRST_RADIUS = 0.3
+# Thresholds are tabulated for windows that reach 0, 1/32, ... 8 times as far as a vector lies.
+_STEPS_PER_DISTANCE = 32
+_WIDEST = 8
+_TRIALS = 2000
+_NORM_CLASSES = 16
+# Windows grow by whole pages of a sorted array.
+_PAGES = 128
+# So many times k of the most frequent rows are verified first, since they raise the bar for the others.
+_SCOUTS = 8
 
 
-def collision_threshold(projections: int, success: float) -> int:
-    """The most collisions that a point at the current radius still reaches with probability ``success``."""
-    hit, reached = math.erf(_HALF_WIDTH / math.sqrt(2)), 0.0
-    for count in range(projections, 1, -1):
-        reached += math.comb(projections, count) * hit**count * (1 - hit) ** (projections - count)
-        if reached >= success:
-            return count
-    return 1
+def _directions(projections: int, width: int, draw: np.random.Generator) -> np.ndarray:
+    """Random directions, orthogonal in groups, so that a vector's count strays little from what it should be."""
+    groups = np.array_split(draw.standard_normal((projections, width)), math.ceil(projections / width))
+    return math.sqrt(width) * np.vstack([np.linalg.qr(group.T)[0].T for group in groups])
 
 
-def _directions(projections: int, width: int, seed: int) -> np.ndarray:
-    """Gaussian directions, made orthogonal in groups, so that a point's count strays less from what it should be."""
-    drawn = np.random.default_rng(seed).standard_normal((projections, width))
-    axes = np.vstack([np.linalg.qr(drawn[start : start + width].T)[0].T for start in range(0, projections, width)])
-    return axes * np.linalg.norm(drawn, axis=1, keepdims=True)
+def _thresholds(directions: np.ndarray, success: float, draw: np.random.Generator) -> np.ndarray:
+    """For each width of the windows, the most collisions that a vector still reaches with probability ``success``."""
+    offsets = draw.standard_normal((_TRIALS, directions.shape[1]))
+    gaps = np.sort(np.abs(offsets @ directions.T) / norms_or_one(offsets)[:, None])
+    widths = np.arange(_WIDEST * _STEPS_PER_DISTANCE + 1) / _STEPS_PER_DISTANCE
+    return np.searchsorted(np.quantile(gaps, success, axis=0), widths).astype(np.min_scalar_type(len(directions)))
 
 
 class SortedProjections:
-    """For each direction, the rows of a shard in the order of their projections onto it.
+    """For each direction, the rows of a shard in pages, in the order of their unit vectors' projections onto it.
 
-    The arrays lie end to end, each shifted beyond the one before, so that one binary search places all windows.
+    A page is kept as its first value and the set of all rows before it, one bit each, so the rows in a window are the
+    difference of two sets. The values of all directions lie end to end, each shifted beyond the one before, so that one
+    binary search places all windows.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, seed: int):
-        self.ids, self.vectors = ids, vectors
-        points, self.scale = lift(vectors)
-        self.directions = _directions(projections, points.shape[1], seed)
-        self.extent = np.linalg.norm(self.directions, axis=1).max() + 1
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, success: float, seed: int):
+        by_norm, draw = norms_or_one(vectors).argsort(kind="stable"), np.random.default_rng([seed, projections])
+        self.ids, self.vectors = ids[by_norm], vectors[by_norm]
+        norms = norms_or_one(self.vectors)
+        classes = np.array_split(norms, min(_NORM_CLASSES, len(ids)))
+        self.class_sizes, self.class_norms = list(map(len, classes)), np.array([own[[0, -1]] for own in classes])
+
+        self.directions = _directions(projections, vectors.shape[1], draw)
+        self.thresholds = _thresholds(self.directions, success, draw)
+        self.extent = math.sqrt(vectors.shape[1]) + 1
         self.shifts = 3 * self.extent * np.arange(projections)
-        values = self.directions @ points.T + self.shifts[:, None]
-        rows = values.argsort(axis=1)
-        self.values = np.take_along_axis(values, rows, 1).ravel()
-        self.rows = rows.astype(np.min_scalar_type(len(ids))).ravel()
+        starts = np.arange(0, len(ids), math.ceil(len(ids) / _PAGES))
+        first_values, rows_before = [], []
+        for values in self.directions @ self.vectors.T / norms + self.shifts[:, None]:
+            order, pages = values.argsort(), np.empty(len(ids), np.uint8)
+            pages[order] = np.arange(len(starts)).repeat(np.diff(starts, append=len(ids)))
+            first_values.append(values[order[starts]])
+            rows_before.append(np.packbits(pages < np.arange(len(starts) + 1, dtype=np.uint8)[:, None], axis=1))
+        self.first_values, self.rows_before = np.concatenate(first_values), np.stack(rows_before)
         self.verified = 0
 
-    def _edges(self, positions: np.ndarray) -> list[int]:
-        return np.searchsorted(self.values, positions.clip(-self.extent, self.extent) + self.shifts).tolist()
-
-    def nearest(
-        self, own_id: int, query: np.ndarray, k: int, threshold: int, growth: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the best verified rows, once ``k`` of them lie within the radius or no row is left."""
+    def _collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
+        """In how many of the windows around the centres each row lies. The same arrays serve every radius."""
+        edges = (centres + [[-_HALF_WIDTH * radius], [_HALF_WIDTH * radius]]).clip(-self.extent, self.extent)
+        each = np.arange(len(centres))
+        low, high = np.searchsorted(self.first_values, edges + self.shifts) - each * (self.rows_before.shape[1] - 1)
+        inside = self.rows_before[each, high] ^ self.rows_before[each, np.maximum(low - 1, 0)]
+        return np.unpackbits(inside, axis=1, count=len(self.ids)).sum(axis=0, dtype=self.thresholds.dtype)
+
+    def _needed(self, radius: float, reach: np.ndarray) -> np.ndarray:
+        """Each row's collision threshold: that for the radius, or a higher one where only nearer rows can matter."""
+        relative = np.clip(_HALF_WIDTH * radius / np.maximum(reach, 1e-9), _HALF_WIDTH, _WIDEST)
+        return self.thresholds[(relative * _STEPS_PER_DISTANCE).astype(int)].repeat(self.class_sizes)
+
+    def nearest(self, own_id: int, query: np.ndarray, k: int, growth: float) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the best verified rows, once any better one has had its chance or no row is left."""
         norm = norms_or_one(query[None])[0]
-        centres = self.directions[:, :-1] @ query / norm
-        counts, unverified = np.zeros(len(self.ids), np.intp), self.ids != own_id
+        centres, unverified = self.directions @ query / norm, self.ids != own_id
         ids, scores = self.ids[:0], np.zeros(0)
-        low = high = self._edges(centres)
-        radius = _FIRST_RADIUS
-        while unverified.any():
-            # Virtual rehashing: the same arrays serve a larger radius, and only what the windows gain is counted.
-            lower, higher = self._edges(centres - _HALF_WIDTH * radius), self._edges(centres + _HALF_WIDTH * radius)
-            gained = np.concatenate([self.rows[start:end] for start, end in zip(lower + high, low + higher)])
-            counts += np.bincount(gained, minlength=len(counts))
-            low, high = lower, higher
-
-            frequent = np.flatnonzero((counts >= threshold) & unverified)
-            unverified[frequent] = False
-            self.verified += len(frequent)
-            ids = np.append(ids, self.ids[frequent])
-            scores = np.append(scores, np.einsum("ij,j->i", self.vectors.take(frequent, axis=0), query))
-            if len(scores) >= k:
-                last = np.partition(scores, -k)[-k]
-                ids, scores = ids[scores >= last], scores[scores >= last]
-                if (reach := distance(last / (self.scale * norm))) <= radius:
+        # How far from the query's direction a vector of each class of lengths may point and still be among the best.
+        radius, reach = _FIRST_RADIUS / growth, np.full(len(self.class_sizes), np.inf)
+        while radius < reach.max() and unverified.any():
+            radius = min(radius * growth, reach.max())
+            counts = self._collisions(centres, radius)
+            for most in (_SCOUTS * k, len(counts)):
+                frequent = np.flatnonzero((counts >= self._needed(radius, reach)) & unverified)
+                if not len(frequent):
                     break
-                radius = min(radius * growth, reach)
-            else:
-                radius *= growth
+                frequent = frequent[counts[frequent].argsort(kind="stable")[-most:]]
+                unverified[frequent] = False
+                self.verified += len(frequent)
+                ids = np.append(ids, self.ids[frequent])
+                scores = np.append(scores, np.einsum("ij,j->i", self.vectors.take(frequent, axis=0), query))
+                if len(scores) >= k:
+                    last = np.partition(scores, -k)[-k]
+                    ids, scores = ids[scores >= last], scores[scores >= last]
+                    reach = distance((last / (norm * self.class_norms)).min(axis=1).clip(-1))
         best = np.lexsort((ids, -scores))[:k]
         return ids[best], scores[best]
 
@@ -88,9 +108,8 @@ def search_shard(
     rows: pa.Table, query_rows: pa.Table, k: int, projections: int, success: float, growth: float, seed: int
 ) -> pa.Table:
     """The best ``k`` found in one shard for each query of a block."""
-    index = SortedProjections(*ids_and_matrix(rows), projections, seed)
+    index = SortedProjections(*ids_and_matrix(rows), projections, success, seed)
     query_ids, queries = ids_and_matrix(query_rows, index.vectors.shape[1])
-    threshold = collision_threshold(projections, success)
-    ids, scores = zip(*(index.nearest(*query, k, threshold, growth) for query in zip(query_ids, queries)))
+    ids, scores = zip(*(index.nearest(*query, k, growth) for query in zip(query_ids, queries)))
     columns = [query_ids.repeat(list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)]
     return pa.table(columns, names=["query_id", "vec_id", "score"])

@@ -28,7 +28,7 @@ _STARTUP_SETTINGS = {
 }
 
 
-def _set_unchosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_unchosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply the settings that the session's owner hasn't chosen, and return their keys."""
     unchosen = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unchosen:
@@ -40,7 +40,7 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     """A session with the defaults that suit these jobs. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("rooftally").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_unchosen(spark, _SQL_SETTINGS)
+    set_unchosen(spark, _SQL_SETTINGS)
     return spark
 
 
@@ -49,13 +49,13 @@ def split_hot_keys(spark: SparkSession) -> None:
 
     This outlasts the job that asks for it, because the caller computes what a job returns.
     """
-    _set_unchosen(spark, _HOT_KEY_SETTINGS)
+    set_unchosen(spark, _HOT_KEY_SETTINGS)
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, just for the block, those settings that the session's owner hasn't chosen."""
-    unchosen = _set_unchosen(spark, settings)
+    unchosen = set_unchosen(spark, settings)
     try:
         yield
     finally:

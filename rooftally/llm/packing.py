@@ -63,3 +63,24 @@ def pack(lengths: DataFrame, costs: Mapping[int, float] = SEQUENCE_COSTS, pieces
     shard = part_of(parts_for(pieces.count(), pieces_per_shard), "doc_id", "piece_no", "n_tokens")
     shards = pieces.withColumn("shard", shard).groupBy("shard")
     return shards.applyInArrow(lambda rows: pack_shard(rows, costs), _PACKED)
+
+
+def build_sequences(
+    encoded: DataFrame, end_id: int, pad_id: int, costs: Mapping[int, float] = SEQUENCE_COSTS
+) -> DataFrame:
+    """Pack rows of ``doc_id`` and token ``ids``, each followed by ``end_id``, and return the sequences themselves.
+
+    A sequence has its ``sequence_id``, its ``ids`` filled up with ``pad_id``, and for attention masks the ``doc_ids``
+    and ``offsets`` of its pieces. Null ids are the end token alone, and rows that share an id are each packed.
+    """
+    ended = F.array_append(F.coalesce("ids", F.array()), end_id).alias("ids")
+    rows = store(encoded.select(F.col("doc_id").alias("owner"), F.monotonically_increasing_id().alias("doc_id"), ended))
+    places = pack(rows.select("doc_id", F.size("ids").alias("n_tokens")), costs)
+    piece = "struct(sequence_offset, owner, slice(ids, int(token_start) + 1, n_tokens) AS ids)"
+    sequences = places.join(rows, "doc_id").groupBy("sequence_id", "capacity", "sequence_tokens")
+    return sequences.agg(F.expr(f"sort_array(collect_list({piece})) AS pieces")).selectExpr(
+        "sequence_id",
+        f"concat(flatten(pieces.ids), array_repeat({pad_id}, capacity - sequence_tokens)) AS ids",
+        "pieces.owner AS doc_ids",
+        "pieces.sequence_offset AS offsets",
+    )

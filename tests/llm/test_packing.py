@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from rooftally.llm import queries
 from rooftally.llm.kernels.bins import best_fit, downsize
-from rooftally.llm.packing import SEQUENCE_COSTS, count_tokens, pack
+from rooftally.llm.packing import SEQUENCE_COSTS, build_sequences, count_tokens, pack
 from rooftally.llm.vocabularies import TOKENIZER_FILE, locate
 from tests.llm.corpus import documents, sample_column, sample_dir, table
 
@@ -76,6 +76,17 @@ def test_odd_rows_in_many_shards_and_any_partitioning(spark):
     assert Counter(pieces) == Counter(again)
 
 
+def test_sequences_hold_the_ids_of_their_pieces_and_then_padding(spark):
+    rows = [(1, list(range(10, 22))), (1, [30]), (None, None), (2, [40, 41])]
+    encoded = table(spark, rows, "doc_id long, ids array<int>")
+    sequences = build_sequences(encoded, end_id=9, pad_id=0, costs={4: 5, 8: 9}).drop("sequence_id")
+    assert sorted(sequences.collect()) == [
+        (list(range(10, 18)), [1], [0]),
+        ([18, 19, 20, 21, 9, 40, 41, 9], [1, 2], [0, 5]),
+        ([30, 9, 9, 0], [1, None], [0, 2]),
+    ]
+
+
 def test_whole_texts_are_counted_exactly(spark):
     texts = [None, "", "It's <|endoftext|> 12  é\n\n", " " * 1_100_000 + "x", "ab" * 100_000, "a  \x1c b\n" * 30_000]
     counted = count_tokens(documents(spark, enumerate(texts))).sort("doc_id").collect()

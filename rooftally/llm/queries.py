@@ -97,4 +97,4 @@ def document_quality(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each document its class of near copies (five-word shingles, Jaccard 0.8) and its number of links."""
-    return lsh_forest.similarity_classes(read(spark, input_dir, "documents")).drop("text_hash")
+    return lsh_forest.similarity_classes(read(spark, input_dir, "documents")).select("doc_id", "class_id", "n_links")

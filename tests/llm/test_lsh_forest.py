@@ -26,10 +26,6 @@ def _brute_force(rows: list[tuple]) -> Counter:
     return Counter((row[0], least[place], links[place], len(classes[place])) for place, row in enumerate(rows))
 
 
-def _found(classes) -> Counter:
-    return Counter(map(tuple, classes.select("doc_id", "class_id", "n_links", "class_size").collect()))
-
-
 def _hard_corpus() -> list[tuple]:
     draw, base, chain, passage = Random(1), words(1, 150), words(2, 400), words(3, 70)
     variants = [[f"edit{no}" if draw.random() < 0.012 else word for word in base] for no in range(120)]
@@ -45,12 +41,13 @@ def _hard_corpus() -> list[tuple]:
 
 def test_dense_groups_chains_shared_passages_and_odd_rows_in_tiny_pieces_and_blocks(spark):
     rows, forest = _hard_corpus(), Forest(entries_per_piece=25, texts_per_block=20, shingles_per_block=50_000)
-    assert _found(similarity_classes(documents(spark, rows), forest)) == _brute_force(rows)
+    found = similarity_classes(documents(spark, rows), forest).select("doc_id", "class_id", "n_links", "class_size")
+    assert Counter(map(tuple, found.collect())) == _brute_force(rows)
 
 
 def test_sample_documents(spark):
     expected = _brute_force(list(sample_column("documents", "text").items()))
-    assert _found(queries.near_duplicate_classes(spark, sample_dir())) == expected
+    assert sorted(queries.near_duplicate_classes(spark, sample_dir()).collect()) == sorted(row[:3] for row in expected)
 
 
 @pytest.mark.parametrize(("differences", "depth"), [([2] * 1000, 8), ([2] * 900 + [30] * 99, 7), ([30], 6), ([], 6)])

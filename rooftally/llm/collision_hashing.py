@@ -9,13 +9,18 @@ windows cover the radius within which a better vector would lie, so that each ha
 A shard's arrays are larger than its vectors and quick to sort, so tasks get the vectors and sort them on the spot.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from rooftally.llm.frames import part_of, parts_for
 from rooftally.llm.kernels.collisions import search_shard
 from rooftally.llm.vector_search import best_of_shards, usable
 
-_NOT_ZERO = "exists(vector, x -> x != 0)"
+
+def _directed(vectors: DataFrame) -> DataFrame:
+    """The rows that point somewhere, all in one region."""
+    return usable(vectors).where("exists(vector, x -> x != 0)").selectExpr("*", "0 AS region")
 
 
 def nearest_neighbours(
@@ -26,7 +31,7 @@ def nearest_neighbours(
     success: float = 0.95,
     growth: float = 2.0,
     vectors_per_shard: int = 16_384,
-    queries_per_block: int = 1024,
+    queries_per_block: int = 16_384,
     seed: int = 0,
 ) -> DataFrame:
     """The ``k`` largest inner products found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -41,9 +46,6 @@ def nearest_neighbours(
     if growth <= 1:
         raise ValueError("Windows must grow by a factor above 1.")
     shards = parts_for(vectors.count(), vectors_per_shard)
-    index = usable(vectors).where(_NOT_ZERO).withColumn("shard", part_of(shards, "id"))
-
-    def search(shard, block):
-        return search_shard(shard, block, k, projections, success, growth, seed)
-
-    return best_of_shards(index, shards, usable(queries).where(_NOT_ZERO), queries_per_block, search, "double", k)
+    index = _directed(vectors).withColumn("shard", part_of(shards, "id"))
+    search = partial(search_shard, k=k, projections=projections, success=success, growth=growth, seed=seed)
+    return best_of_shards(index, [shards], _directed(queries), queries_per_block, search, "double", k)

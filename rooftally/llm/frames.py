@@ -1,6 +1,7 @@
 """Steps that several operators share: scratch tables, size-checked broadcasts, samples and picking rows."""
 
 import math
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
 import pyarrow as pa
@@ -75,13 +76,12 @@ def with_label(documents: DataFrame, labels: DataFrame, name: str) -> DataFrame:
     return documents.select("doc_id", "text").join(broadcast_if_small(known), "doc_id")
 
 
-def training_sample(labelled: DataFrame, max_rows: int, *columns: Column | str) -> pa.Table:
-    """The columns of at most ``max_rows`` labelled rows, drawn by hash, so the same ones in any partitioning."""
-    share = min(1.0, max_rows / max(labelled.count(), 1))
-    drawn = labelled.withColumn("draw", F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**52)) / 2**52)
-    # Stored first, since Spark would otherwise move the texts themselves to the one task that applies the limit.
-    sample = store(drawn.where(F.col("draw") < share).select("draw", *columns))
-    return sample.orderBy("draw").limit(max_rows).toArrow()
+def bounded_sample(rows: DataFrame, keys: Sequence[str], max_rows: int, *columns: Column | str) -> pa.Table:
+    """The columns of at most ``max_rows`` rows, drawn by the hash of their keys, so the same in any partitioning."""
+    # A few more are drawn than wanted, so that the one task that makes the cut gets neither too few nor very many.
+    share = min(1.0, (max_rows + 6 * math.sqrt(max_rows) + 30) / max(rows.count(), 1))
+    drawn = rows.withColumn("draw", F.pmod(F.xxhash64(*keys), F.lit(2**52)) / 2**52).where(F.col("draw") < share)
+    return store(drawn.select("draw", *columns)).orderBy("draw").limit(max_rows).toArrow()
 
 
 def parts_for(rows: int, rows_per_part: int) -> int:

@@ -1,4 +1,4 @@
-"""Building the M-tree of one shard, and searching it for a block of queries."""
+"""Routing by the root page, building the M-tree of one shard, and searching it for a block of queries."""
 
 import heapq
 import itertools
@@ -10,11 +10,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from rooftally.llm.kernels.vectors import distance, ids_and_matrix, lift, norms_or_one, to_matrix
+from rooftally.llm.kernels.vectors import distance, ids_and_matrix, lift, norms_or_one, same_width, to_matrix
 
 # Distances are at most 2 and are rounded by about 1e-8. A bound must exceed the reach by this much to prune.
 _SLACK = 1e-6
 _NO_SCORE = np.iinfo(np.int64).min
+_ROUTED_AT_ONCE = 1024
 
 
 class Page(NamedTuple):
@@ -27,6 +28,22 @@ class Page(NamedTuple):
     children: np.ndarray
 
 
+def nearest_routers(vectors: pa.Array, routers: np.ndarray) -> pa.Array:
+    """The place of each vector's nearest router."""
+    points, routers = same_width(to_matrix(vectors), routers)
+    halves, parts = (routers**2).sum(axis=1) / 2, np.array_split(points, math.ceil(len(points) / _ROUTED_AT_ONCE))
+    return pa.array(np.concatenate([(part @ routers.T - halves).argmax(axis=1) for part in parts]), pa.int32())
+
+
+def routers_in_reach(queries: pa.Array, promised: pa.Array, routers: np.ndarray, radii: np.ndarray) -> pa.Array:
+    """For each query, the places of the routers within whose radius a vector could have the promised score."""
+    points, routers = same_width(to_matrix(queries), routers)
+    radii = radii + _SLACK * (radii + np.linalg.norm(routers, axis=1))
+    floors = promised.fill_null(_NO_SCORE).to_numpy()
+    bounds = (routers @ point + np.linalg.norm(point) * radii for point in points)
+    return pa.array([np.flatnonzero(bound >= floor) for bound, floor in zip(bounds, floors)], pa.list_(pa.int32()))
+
+
 def _subtrees(points: np.ndarray, routers: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each router with the points nearest to it and their distances. No group gets over half, so copies split too."""
     distances = distance(points @ points[routers].T)
@@ -78,6 +95,11 @@ class Search:
         zeros = np.zeros(len(queries))
         self._queue = [((0.0, 0.0), next(self._order), 0, np.arange(len(queries)), zeros, zeros)]
 
+    def expect(self, who: np.ndarray, scores: np.ndarray) -> None:
+        """Note that these queries have enough vectors with such a score, here or elsewhere."""
+        reach = np.where(scores == _NO_SCORE, np.inf, distance(scores / self.units[who]) + _SLACK)
+        self.reach[who] = np.minimum(self.reach[who], reach)
+
     def run(self) -> "Search":
         """Visit pages by their lower bounds until none can hold a better vector."""
         while self._queue:
@@ -119,8 +141,7 @@ class Search:
         scores = np.hstack([self.scores[who], scores])
         best = np.lexsort((ids, ~scores))[:, : self.scores.shape[1]]
         self.scores[who], self.ids[who] = np.take_along_axis(scores, best, 1), np.take_along_axis(ids, best, 1)
-        last = self.scores[who, -1]
-        self.reach[who] = np.where(last == _NO_SCORE, np.inf, distance(last / self.units[who]) + _SLACK)
+        self.expect(who, self.scores[who, -1])
 
     def found(self) -> pa.Table:
         """Each query's best vectors."""
@@ -129,24 +150,30 @@ class Search:
         return pa.table(columns, names=["query_id", "vec_id", "score"])
 
 
-def build_shard(rows: pa.Table, page_size: int, schema: pa.Schema) -> pa.Table:
+def build_shard(rows: pa.Table, routers: np.ndarray, page_size: int, schema: pa.Schema) -> pa.Table:
     """The pages of one shard as rows."""
-    pages, scale = build_pages(*ids_and_matrix(rows), page_size)
-    shared = {"shard": rows["shard"][0].as_py(), "scale": scale}
+    distinct = np.unique(np.column_stack([rows["id"].to_numpy(), to_matrix(rows["vector"])]), axis=0)
+    pages, scale = build_pages(distinct[:, 0], distinct[:, 1:], page_size)
+    shared = {"region": rows["region"][0].as_py(), "shard": rows["shard"][0].as_py(), "scale": scale}
     described = [
         shared | page._asdict() | {"page_no": page_no, "vectors": list(page.vectors)}
         for page_no, page in enumerate(pages)
     ]
+    points, router = same_width(distinct[:, 1:], routers[[shared["region"]]])
+    radius = np.linalg.norm(points - router, axis=1).max()
+    described[0] |= {"router": routers[shared["region"]], "router_radius": radius}
     return pa.Table.from_pylist(described, schema)
 
 
 def search_shard(page_rows: pa.Table, query_rows: pa.Table, k: int) -> pa.Table:
-    """The best ``k`` of one shard for each query of a block."""
-    page_rows = page_rows.sort_by("page_no")
+    """The best ``k`` of one shard for each query of a block, as far as they reach its ``promised`` score."""
+    page_rows, query_rows = page_rows.sort_by("page_no"), query_rows.sort_by("id")
     fields = (
         [to_matrix(cell.values) if name == "vectors" else cell.values.to_numpy() for cell in page_rows[name]]
         for name in Page._fields
     )
     pages = list(map(Page, *fields))
     query_ids, queries = ids_and_matrix(query_rows, pages[0].vectors.shape[1])
-    return Search(pages, page_rows["scale"][0].as_py(), query_ids, queries, k).run().found()
+    search = Search(pages, page_rows["scale"][0].as_py(), query_ids, queries, k)
+    search.expect(np.arange(len(queries)), query_rows["promised"].fill_null(_NO_SCORE).to_numpy())
+    return search.run().found()

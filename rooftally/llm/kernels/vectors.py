@@ -9,7 +9,7 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) ->
     """One row per vector, padded with zeros. Components beyond ``width`` would only meet zeros, and are left out."""
     lengths = pc.list_value_length(vectors).to_numpy()
     values = pc.list_flatten(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), max(lengths.max(), width or 0)), np.result_type(values, np.int64))
+    matrix = np.zeros((len(lengths), max(lengths.max(initial=0), width or 0)), np.result_type(values, np.int64))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
     return matrix[:, :width]
 
@@ -24,6 +24,12 @@ def ids_and_matrix(rows: pa.Table, width: int | None = None) -> tuple[np.ndarray
     return ids, matrix[firsts]
 
 
+def same_width(*matrices: np.ndarray) -> list[np.ndarray]:
+    """The matrices in floating point, padded with zeros to the widest."""
+    width = max(matrix.shape[1] for matrix in matrices)
+    return [np.pad(matrix.astype(float), ((0, 0), (0, width - matrix.shape[1]))) for matrix in matrices]
+
+
 def norms_or_one(matrix: np.ndarray) -> np.ndarray:
     """The length of each row; 1 for a zero vector, so that it can divide."""
     norms = np.linalg.norm(matrix, axis=1)

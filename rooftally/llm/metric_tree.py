@@ -1,24 +1,36 @@
 """Exact top-k search by inner product in M-trees (Ciaccia, Patella and Zezula, VLDB 1997).
 
-Vectors are lifted onto a sphere, where a larger inner product is a smaller Euclidean distance. Each shard of them
-gets a tree of pages whose entries store a covering radius and the distance to their parent. Pages are visited best
-first; the stored distances rule out entries before any product is computed, and the radii rule out subtrees. How much
-that saves depends on the data: most of the work for clustered vectors, none for evenly spread ones in many dimensions.
+The root of the tree is a bounded page of routers that Spark works with: each has a region of the vectors nearest to it,
+and that region's covering radius. A query first searches a shard of its own region, and with the score that this
+promises goes only to the regions that could do as well.
+
+Below, each shard of a region is a tree of pages whose entries store a covering radius and the distance to their
+parent. For those the vectors are lifted onto a sphere, where a larger inner product is a smaller distance. Pages are
+visited best first; the stored distances rule out entries before any product is computed, and the radii rule out
+subtrees. That saves most of the work for clustered vectors, and none for evenly spread ones in many dimensions.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rooftally.llm.frames import part_of, parts_for, store
-from rooftally.llm.kernels.metric_pages import build_shard, search_shard
-from rooftally.llm.vector_search import FINITE, best_of_shards, usable
+from rooftally.llm.frames import bounded_sample, part_of, parts_for, store
+from rooftally.llm.kernels.metric_pages import build_shard, nearest_routers, routers_in_reach, search_shard
+from rooftally.llm.kernels.vectors import to_matrix
+from rooftally.llm.vector_search import FINITE, best_of_shards, of_region, usable
 
+# The first page of a shard also has the router of its region, and how far the shard's vectors lie from that at most.
 _PAGES = (
-    "shard int, page_no int, scale double, ids array<long>, vectors array<array<long>>, "
-    "parent_distances array<double>, radii array<double>, children array<long>"
+    "region int, shard int, page_no int, scale double, router array<long>, router_radius double, ids array<long>, "
+    "vectors array<array<long>>, parent_distances array<double>, radii array<double>, children array<long>"
 )
+_REGIONS_PER_SHARD = 4
 
 
 def quantize(vectors: DataFrame, steps: int = 256) -> DataFrame:
@@ -34,29 +46,60 @@ def _integer_rows(vectors: DataFrame) -> DataFrame:
     return usable(vectors)
 
 
-def build_index(vectors: DataFrame, page_size: int = 128, vectors_per_shard: int = 16_384) -> DataFrame:
-    """The pages of the trees over ``vec_id`` and an integer ``embedding``, as a table that can be saved and reused.
+def _nearest_region(routers: Broadcast) -> Column:
+    @F.arrow_udf("int")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        return nearest_routers(vectors, routers.value)
+
+    return nearest("vector")
+
+
+def build_index(
+    vectors: DataFrame, page_size: int = 128, vectors_per_shard: int = 16_384, max_regions: int = 2048
+) -> DataFrame:
+    """The pages of the tree over ``vec_id`` and an integer ``embedding``, as a table that can be saved and reused.
 
-    A row with a null id, vector or component takes no part. Of rows that share an id, the least vector counts. Short
-    vectors are padded with zeros.
+    The root's routers are a sample of at most ``max_regions`` rows; every row is indexed, and a crowded region just has
+    more shards. A row with a null id, vector or component takes no part, and a repeated row counts once. Short vectors
+    are padded with zeros.
     """
     if page_size < 3:
         raise ValueError("A page must hold at least three entries.")
     rows, schema = _integer_rows(vectors), StructType.fromDDL(_PAGES)
-    arrow_schema = to_arrow_schema(schema)
-    shards = rows.withColumn("shard", part_of(parts_for(vectors.count(), vectors_per_shard), "id")).groupBy("shard")
-    return store(shards.applyInArrow(lambda shard: build_shard(shard, page_size, arrow_schema), schema))
+    wanted = min(max_regions, parts_for(_REGIONS_PER_SHARD * vectors.count(), vectors_per_shard))
+    sampled = bounded_sample(rows, ["id"], wanted, "vector")["vector"]
+    routers = rows.sparkSession.sparkContext.broadcast(to_matrix(sampled) if len(sampled) else np.zeros((1, 1), int))
 
+    placed = store(rows.withColumn("region", _nearest_region(routers)))
+    sizes = dict(placed.groupBy("region").count().collect())
+    shards = of_region([parts_for(sizes.get(region, 0), vectors_per_shard) for region in range(wanted)])
+    dealt, pages = placed.withColumn("shard", part_of(shards, "id")).groupBy("region", "shard"), to_arrow_schema(schema)
+    return store(dealt.applyInArrow(lambda shard: build_shard(shard, routers.value, page_size, pages), schema))
 
-def top_k(index: DataFrame, queries: DataFrame, k: int, queries_per_block: int = 2048) -> DataFrame:
+
+def top_k(index: DataFrame, queries: DataFrame, k: int, queries_per_block: int = 16_384) -> DataFrame:
     """Each query's ``k`` largest inner products, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Queries are read like the indexed rows, and never find their own id. Ties go to the smaller ``vec_id``. Scores
-    are exact as long as they fit in 64 bits.
+    Queries are read like the indexed rows, and never find their own id; of several with one id, the least vector
+    counts. Ties go to the smaller ``vec_id``. Scores are exact as long as they fit in 64 bits.
     """
-    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-
-    def search(pages, block):
-        return search_shard(pages, block, k)
-
-    return best_of_shards(index, shards, _integer_rows(queries), queries_per_block, search, "long", k)
+    entries = map(F.expr, ("any_value(router) AS router", "max(router_radius) AS radius", "max(shard) AS last"))
+    root = index.where("page_no = 0").groupBy("region").agg(*entries).toArrow().sort_by("region")
+    regions, radii = root["region"].to_pylist(), root["radius"].to_numpy()
+    routers = index.sparkSession.sparkContext.broadcast(to_matrix(root["router"]))
+    shards = np.bincount(root["region"], root["last"].to_numpy() + 1).astype(int)
+
+    @F.arrow_udf("array<int>")
+    def in_reach(vectors: pa.Array, promised: pa.Array) -> pa.Array:
+        return routers_in_reach(vectors, promised, routers.value, radii)
+
+    def search(pages: DataFrame, counts: np.ndarray, routed: DataFrame) -> DataFrame:
+        """A router that drew no vectors isn't in the root, so a place there is first turned into its region."""
+        sent = store(routed.withColumn("region", of_region(regions)))
+        return best_of_shards(pages, counts, sent, queries_per_block, partial(search_shard, k=k), "long", k)
+
+    asked = _integer_rows(queries).where(F.lit(bool(regions))).groupBy("id").agg(F.min("vector").alias("vector"))
+    at_home = asked.withColumns({"region": _nearest_region(routers), "promised": F.lit(None).cast("long")})
+    first = search(index.where("shard = 0"), shards.clip(max=1), at_home).where(F.col("rank") == k)
+    asked = asked.join(first.selectExpr("query_id AS id", "score AS promised"), "id", "left")
+    return search(index, shards, asked.withColumn("region", F.explode(in_reach("vector", "promised"))))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.llm import logistic
-from rooftally.llm.frames import store, text_hash, training_sample, whole_text, without
+from rooftally.llm.frames import bounded_sample, store, text_hash, whole_text, without
 from rooftally.llm.kernels.text_statistics import STATISTICS, measure
 from rooftally.operators.groups import look_up
 
@@ -72,7 +72,7 @@ def train_quality(labelled: DataFrame, max_fit_rows: int = 30_000, l2: float = 0
     any rows, two thirds of all are taken to be good.
     """
     rows = labelled.select("doc_id", "text", F.col("label").cast("int")).where("label IN (0, 1)")
-    sample = training_sample(rows, max_fit_rows, "label", _statistics()).drop_null()
+    sample = bounded_sample(rows, ["doc_id", "text"], max_fit_rows, "label", _statistics()).drop_null()
     matrix = pc.list_flatten(sample["statistics"]).to_numpy().reshape(-1, len(STATISTICS))
     is_junk, weights = 1 - sample["label"].to_numpy(), np.ones(len(sample))
     means = matrix.sum(axis=0) / max(len(matrix), 1)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.llm import logistic
-from rooftally.llm.frames import broadcast_if_small, store, training_sample, whole_text
+from rooftally.llm.frames import bounded_sample, broadcast_if_small, store, whole_text
 from rooftally.llm.kernels.char_grams import count_by_label, places_in
 from rooftally.llm.kernels.shingles import least_shingles
 
@@ -106,7 +106,7 @@ def train_toxicity(
         for places in places_in(batches, features, orders):
             yield pa.array(places, pa.list_(pa.int32()))
 
-    sample = training_sample(rows, max_fit_rows, "label", "weight", present("text").alias("places"))
+    sample = bounded_sample(rows, ["doc_id", "text"], max_fit_rows, "label", "weight", present("text").alias("places"))
     lists = sample["places"].combine_chunks()
     places, owners = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
     by_feature = np.split(owners[places.argsort(kind="stable")], np.bincount(places, minlength=len(features)).cumsum())

@@ -1,19 +1,23 @@
 """What both vector searches share: which rows take part, and how blocks of queries meet shards of an index.
 
-Shards and blocks are dealt by the hash of the id, so they have about the same size however the vectors crowd.
+Rows and queries belong to numbered regions. Within a region, shards and blocks are dealt by the hash of the id, so they
+have about the same size however the vectors crowd.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rooftally.llm.frames import part_of, parts_for
+from rooftally.session import parallelism
 
 FINITE = "forall(embedding, x -> x IS NOT NULL AND abs(double(x)) < double('infinity'))"
+# Every block costs a copy of its region, so there are more of them than needed only while cores would be idle.
+_MIN_QUERIES_PER_BLOCK = 512
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -21,29 +25,38 @@ def usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(f"vec_id IS NOT NULL AND {FINITE}").selectExpr("bigint(vec_id) AS id", "embedding AS vector")
 
 
+def of_region(counts: Sequence[int]) -> Column:
+    """The count that belongs to a row's ``region``."""
+    return F.expr(f"array({', '.join(map(str, [*counts, 0]))})[region]")
+
+
+def _copies(counts: Sequence[int]) -> Column:
+    return F.explode(F.when(of_region(counts) > 0, F.sequence(F.lit(0), of_region(counts) - 1)))
+
+
 def best_of_shards(
     index: DataFrame,
-    shards: int,
+    shards: Sequence[int],
     queries: DataFrame,
     queries_per_block: int,
     search: Callable[[pa.Table, pa.Table], pa.Table],
     score_type: str,
     k: int,
 ) -> DataFrame:
-    """Have ``search`` answer each block of queries from each ``shard`` of the index, and rank the best ``k`` answers.
+    """Have ``search`` answer each block of queries from each ``shard`` of their ``region``, and rank the best ``k``.
 
-    Spark cuts each task's answers down to ``k`` per query before it shuffles them.
+    ``shards`` says how many each region has. Spark cuts a task's answers down to ``k`` per query before a shuffle.
     """
     schema = StructType.fromDDL(f"query_id long, vec_id long, score {score_type}")
     nothing = to_arrow_schema(schema).empty_table()
-    blocks = parts_for(queries.count(), queries_per_block)
-    offered = index.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
-    asked = queries.withColumn("block", part_of(blocks, "id")).selectExpr(
-        "*", f"explode(sequence(0, {shards - 1})) AS shard"
-    )
+    blocks, idle = [0] * len(shards), parallelism(index.sparkSession) // max(sum(shards), 1)
+    for region, count in queries.groupBy("region").count().collect():
+        blocks[region] = max(parts_for(count, queries_per_block), min(idle, count // _MIN_QUERIES_PER_BLOCK))
+    offered = index.withColumn("block", _copies(blocks))
+    asked = queries.withColumn("block", part_of(of_region(blocks), "id")).withColumn("shard", _copies(shards))
     found = (
-        offered.groupBy("shard", "block")
-        .cogroup(asked.groupBy("shard", "block"))
+        offered.groupBy("region", "shard", "block")
+        .cogroup(asked.groupBy("region", "shard", "block"))
         .applyInArrow(lambda shard, block: search(shard, block) if len(shard) and len(block) else nothing, schema)
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

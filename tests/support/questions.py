@@ -1,5 +1,6 @@
 """A small glossary, and made-up questions with SQL for the group names and values that they ask for."""
 
+import re
 from itertools import product
 
 _COUNT = {"statistic": "count_distinct", "measure": "row_no"}
@@ -76,7 +77,7 @@ ANSWERABLE = {
         "isfinite(hoa_fees) AND bhk = 2 AND furnishing IN ('full', 'semi') AND house_type = 'apartment'",
     ),
     "How many furnished, semi-furnished listings?": _sql("count(*)", "furnishing = 'semi'"),
-    "How many listings over 700 square feet but at most 1,200.5 square feet have 2 or more balconies?": _sql(
+    "How many listings over 700 square feet but at most 1,200 square feet have 2 or more balconies?": _sql(
         "count(*)", "square_feet BETWEEN 701 AND 1200 AND balcony >= 2"
     ),
     "How many are in St. Mary's of the Seven Hills by the Old Lake, by number of bedrooms?": _sql(
@@ -92,6 +93,7 @@ _NO_MEASURE = "Please say what to work out, such as how many or the average rent
 REFUSED = {
     "How many villas are not in Nowhere?": "I do not know these words: not, nowhere.",
     "How many villas rent for under -5?": "I do not know these words: for, under, -, 5.",
+    "How many 2.5 BHK villas?": "I do not know these words: 2.5, bhk.",
     "How many # BHK villas?": "I do not know these words: #, bhk.",
     "What is the average rent, fee?": "Please ask for one thing at a time.",
     "How many villas in each city by number of bedrooms?": "Please ask for one thing at a time.",
@@ -100,3 +102,44 @@ REFUSED = {
     "What is the average colour?": "Listings do not state that.",
     **dict.fromkeys(["Villas in Émberu", "What is the average?", "?", "", None], _NO_MEASURE),
 }
+
+_STATED = {
+    "rent_montly_cost": _RENTS,
+    "deposit_cost": "property_purpose = 'rent' AND deposit_cost > 0",
+    "owner_price_per_sqft": "property_purpose = 'buy' AND owner_price_per_sqft > 0",
+    "gov_price_per_sqft": "property_purpose = 'buy' AND gov_price_per_sqft > 0",
+    "square_feet": "square_feet > 0",
+    "property_age": "property_age >= 0",
+    "hoa_fees": "isfinite(hoa_fees)",
+}
+
+
+def _fewest_phrases(words: list[str], glossary: list[dict]) -> list[tuple[dict, list[str]]] | None:
+    terms, readings = {term["phrase"].replace(".", ""): term for term in glossary}, {0: []}
+    marked = ["#" if word.isdigit() else word for word in words]
+    for end in range(1, len(words) + 1):
+        starts = [start for start in readings if " ".join(marked[start:end]) in terms]
+        if starts:
+            start = min(starts, key=lambda start: len(readings[start]))
+            readings[end] = [*readings[start], (terms[" ".join(marked[start:end])], words[start:end])]
+    return readings.get(len(words))
+
+
+def translate(question: str | None, glossary: list[dict]) -> str | None:
+    """SQL for a plainly spelled question, or None if it must be turned down."""
+    spoken = re.sub("[?!.,₹]", " ", re.sub(r"(?<=\d),(?=\d)", "", (question or "").lower()))
+    said = _fewest_phrases(spoken.split(), glossary) or []
+    slots = [{term[slot] for term, _ in said} - {None} for slot in ("statistic", "measure", "group_by", "keep")]
+    if not (slots[0] and slots[1]) or max(map(len, slots)) > 1:
+        return None
+    statistic, measure, group, keep = (min(values, default="") for values in slots)
+
+    conditions = [_STATED.get(measure, f"{measure} NOTNULL")]
+    for term, words in said:
+        if term["choices"]:
+            conditions.append(f"{term['filter_column']} IN {term['choices']}")
+        if term["comparison"]:
+            conditions.append(f"{term['filter_column']} {term['comparison']} {next(filter(str.isdigit, words))}")
+            conditions.append(_STATED.get(term["filter_column"], "true"))
+    value = f"count(DISTINCT {measure})" if statistic == "count_distinct" else f"{statistic}({measure})"
+    return _sql(value, " AND ".join(conditions), group, {"highest": "max", "lowest": "min", "": ""}[keep])

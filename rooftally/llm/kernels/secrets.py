@@ -16,21 +16,20 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _RUN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{%d,}={0,2}"
 _SHORTEST_KEY = 16
 
-# A word in one case or in camel case, maybe with a number after it.
-_NAME = r"[A-Z]*+[a-z]*+(?:[A-Z]++[a-z]{2,}+)*+[A-Z]*+[0-9]*+"
-_HARMLESS = re.compile(
-    "|".join(
-        (
-            # MD5, SHA-1 and SHA-2 digests in hex, and digests that name their algorithm.
-            r"(?:0x)?(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})",
-            r"(?i:md5|sha1|sha256|sha384|sha512)-.+",
-            # UUIDs, also at the end of a path.
-            rf"(?:{_NAME}/)*+(?i:[0-9a-f]{{8}}(?:-[0-9a-f]{{4}}){{3}}-[0-9a-f]{{12}})",
-            # Words, numbers, and the identifiers and paths made of them.
-            rf"{_NAME}(?:[+/_-]{_NAME})*+=*",
-        )
-    )
+_HARMLESS_PARTS = (
+    # A UUID, or an MD5, SHA-1 or SHA-2 digest in hex.
+    r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})",
+    r"(?:0x)?(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})",
+    # A digest that names its algorithm.
+    r"(?i:md5|sha1|sha256|sha384|sha512)-.++",
+    # A word in one case or in camel case, maybe with a number after it.
+    r"[A-Z]*+[a-z]*+(?:[A-Z]++[a-z]{2,}+)*+[A-Z]*+[0-9]*+",
+    # A date with its time, and anything too short for a key, such as "3d" or "aarch64le".
+    r"[0-9]++T[0-9]++Z?",
+    r"[A-Za-z0-9]{1,9}",
 )
+# Identifiers and paths are made of such parts alone.
+_HARMLESS = re.compile(rf"(?>(?:{'|'.join(_HARMLESS_PARTS)})(?:[+/_-]|=*\Z))+")
 
 Span = tuple[str, int, int, float | None]
 

@@ -68,6 +68,10 @@ def test_efficiency_test_exposes_random_strings(scanner, alphabet):
         "3f2b8c1e-9d4a-4e7b-a1c5-0b6d2e8f7a93",
         _HEX.upper(),
         f"sha256-{_KEY}{_KEY}=",
+        "example.com/2024/01/31/my-1st-post-about-3d-printing",
+        "libssl1_1-1k-r0_aarch64le",
+        "IMG_20240131T101500Z_HDR2x",
+        f"commit/{_HEX.upper()}/files",
         "1234567890123456789012345",
         "Donaudampfschifffahrtsgesellschaft",
         "the2quick3brown4foxes5jumping6around",
@@ -77,6 +81,10 @@ def test_digests_identifiers_and_words_are_no_secrets(scanner, harmless):
     assert scanner.spans(f"See {harmless} here.") == []
 
 
+def test_key_is_found_behind_a_harmless_prefix(scanner):
+    assert [span[:3] for span in scanner.spans(f"sk_live_{_KEY}")] == [("random", 0, 33)]
+
+
 def test_odd_rows(spark):
     long_text = "é😀 " * 400_000 + _KEY
     rows = [(1, None), (2, ""), (3, long_text), (None, _HEX), (5, f"x {_KEY}"), (5, f"x {_KEY}"), (6, f"a{_KEY}")]

@@ -17,7 +17,7 @@ _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _UNSHOWN = "script|style|title|textarea|noscript|template|iframe|select|button|svg"
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
-    rf"|({_UNSHOWN})(?=[\s>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1(?=[\s>])[^>]*+>|\Z)"
+    rf"|({_UNSHOWN})(?=[\s>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1(?=[\s>])[^>]*+>?|\Z)"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?"
     r"|[!?][^>]*+>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
@@ -28,6 +28,8 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names like "has-sidebar" or "tag-social" describe an element's surroundings or topic, not the element.
 _QUALIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _DIGITS = re.compile(r"\d+")
+# No character has such a number, and Python refuses to read one of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 _LAYOUT_TAGS = frozenset("article aside center details dialog div footer form header main menu nav section".split())
 # Lists and tables lay out a page, but are part of the text inside an article.
@@ -143,7 +145,7 @@ class _Outline:
 def outline(site: str, page: str) -> dict:
     """The page's ``nodes`` and ``blocks``, and a ``fingerprint`` of its own text that its copies on the site share."""
     reader = _Outline(site)
-    parts = [None, None, None, None, *_MARKUP.split(page)]
+    parts = [None, None, None, None, *_MARKUP.split(_ENDLESS_REFERENCE.sub("\ufffd", page))]
     for is_end, tag, attributes, text in zip(parts[1::5], parts[2::5], parts[3::5], parts[4::5]):
         if tag and (tag := tag.lower()) in _BLOCK_TAGS:
             reader.end_block()

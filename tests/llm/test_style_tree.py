@@ -49,6 +49,7 @@ _PAGES = {
     ),
     "https://long.example": (f"<p>{prose(1, 50)}" * 3000, "\n".join([prose(1, 50)] * 3000)),
     "https://deep.example": ("<div>" * 3000 + "bottom", "bottom"),
+    "https://digits.example": (f"a&#{'1' * 5000};b<script>" + "</script " * 100_000, "a\ufffdb"),
     "https://menu.example": ("<nav>Only a menu</nav>", ""),
     "https://null.example": (None, ""),
     "not a url": ("", ""),

@@ -22,11 +22,13 @@ from rooftally.llm.frames import lean_writes, store, whole_text
 from rooftally.llm.kernels.pieces import CHAR_OF_BYTE, encode_words, gather_text, join_ids
 from rooftally.llm.vocabularies import TOKENIZER_FILE, locate
 from rooftally.operators.groups import look_up, magnitude_band
-from rooftally.session import parallelism
+from rooftally.session import parallelism, set_unchosen
 from rooftally.sources.folders import materialize_bucketed, scratch_table
 
 _MAX_BROADCAST_WORD_BYTES = 32
 _IDS_PER_RUN = 16
+# A task holds several copies of a batch of words and of its ids, so Spark's usual 64 MB would take gigabytes.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}
 # Unicode has letters and digits only in its first four planes.
 _LETTER_PLANES_END = 0x40000
 _SURROGATES = range(0xD800, 0xE000)
@@ -138,8 +140,10 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, max_broadcast_words: in
     """Each row's ``doc_id`` and the token ``ids`` of its whole ``text``. No token is added, cut off or padded.
 
     A null or empty text has no ids. Rows that are repeated, share an id or have none are each encoded.
-    ``max_broadcast_words`` changes the plan and never the result. The documents are read three times.
+    ``max_broadcast_words`` changes the plan and never the result. The documents are read three times. Unless the
+    session's owner has chosen a size for Arrow batches, it stays small from here on.
     """
+    set_unchosen(documents.sparkSession, _SMALL_BATCHES)
     rows = documents.select(F.col("doc_id").cast("long"), "text").withColumns(_row_key())
     frequent, rare = _split_tables(rows, vocabulary, max_broadcast_words)
     table = documents.sparkSession.sparkContext.broadcast(frequent.toArrow())

@@ -6,23 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.operators import cleaning, duplicates, identifiers, outliers, profiling, sketches, validation
+from rooftally.operators.groups import spread_if_small
 from rooftally.schema import BUY_MONEY_COLUMNS, LISTINGS, RENT_MONEY_COLUMNS
 from rooftally.sources.csv_files import read_csv, write_csv
 from rooftally.sources.tables import check_schema
 from rooftally.workspace import Workspace
 
 
+def _cleaned(site: Workspace) -> DataFrame:
+    return cleaning.clean(spread_if_small(site.listings(), "row_no"))
+
+
 def clean_listings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the listings with tidy text and no missing values, so that later jobs can compare plainly."""
     site = Workspace(spark, input_dir, output_dir)
     check_schema(spark, input_dir, "listings")
-    return site.outputs.publish("clean_listings", cleaning.clean(site.listings()))
+    return site.outputs.publish("clean_listings", _cleaned(site))
 
 
 def publish_buy_and_rent_tables(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish cleaned sales and rentals as separate tables, quarantine the rest, and return where each row went."""
     site = Workspace(spark, input_dir, output_dir)
-    cleaned = cleaning.clean(site.listings())
+    cleaned = _cleaned(site)
     written = site.outputs.publish_parts("listings_by_purpose", cleaned, cleaning.destination(), cleaning.DESTINATIONS)
     marked = (table.withColumn("destination", F.lit(name)) for name, table in written.items())
     together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), marked)

@@ -14,7 +14,6 @@ from rooftally.session import parallelism
 
 # Bands of 65,536 consecutive ids.
 _ID_BAND_BITS = 16
-_FEW_MB = range(1 << 20, 1 << 24)
 
 
 def once_per_event(events: DataFrame, event_id: str) -> DataFrame:
@@ -35,15 +34,6 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(parallelism(frame.sparkSession))
 
 
-def spread_if_small(table: DataFrame, key: str) -> DataFrame:
-    """Deal a table of a few megabytes out by a unique key before costly work on its rows. Others stay as they are.
-
-    Spark sizes a scan's tasks by compressed bytes, so it would leave some hundred thousand wide rows to one core.
-    """
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return table.repartition(size // _FEW_MB.start + 1, key) if size in _FEW_MB else table
-
-
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, which may crowd on one key, to a table with few rows per key. Null keys equal each other.
 

@@ -1,4 +1,4 @@
-"""Word shingles: their hashes, MinHash signatures, and the exact comparison of two blocks of texts."""
+"""Word shingles: their hashes, MinHash signatures, and exact comparisons with a centre or between blocks of texts."""
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +49,24 @@ def sign(texts: pa.Array, width: int, length: int, seed: int) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), *as_bytes], ["size", "signature", "sketch"])
 
 
+def consensus(texts: pa.Table, width: int) -> pa.Table:
+    """One row for texts of one ``anchor``: the ``shingles`` that most of them have, as the bytes of sorted hashes."""
+    sets = [shingle_hashes(word_hashes(text.as_py()), width) for text in texts["text"]]
+    shingles, votes = np.unique(np.concatenate(sets), return_counts=True)
+    return pa.table({"anchor": texts["anchor"][:1], "shingles": [shingles[2 * votes > len(sets)].tobytes()]})
+
+
+def strays(texts: pa.Array, centres: pa.Array, width: int, threshold: float) -> pa.Array:
+    """How much each text uses up of the difference from its centre that two linked texts can have between them."""
+
+    def stray(text: str, centre: bytes) -> float:
+        own, usual = shingle_hashes(word_hashes(text), width), np.frombuffer(centre, np.uint64)
+        shared, room = len(np.intersect1d(own, usual, assume_unique=True)), (1 - threshold) * len(usual)
+        return (len(usual) - shared + threshold * (len(own) - shared)) / room if room else np.inf
+
+    return pa.array([stray(text.as_py(), centre.as_py()) for text, centre in zip(texts, centres)], pa.float64())
+
+
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """How many shingles each two of the sets share. The diagonal means nothing."""
     owners = np.arange(len(sets)).repeat(list(map(len, sets)))

@@ -9,6 +9,9 @@
 No pair of texts ever becomes a row. Similar texts are gathered in blocks of bounded size, a text only asks for the
 blocks in which it has candidates, and a task compares two blocks and returns one row per text. Large branches are
 cut into pieces and matched piece by piece in the same way, so nothing is capped.
+
+Where many texts crowd into the same branches, each is first compared with the crowd's centre. That proves the links
+among the close ones (see :mod:`rooftally.llm.cores`), so this core is only matched against the texts outside it.
 """
 
 import math
@@ -19,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftally.llm.cores import find_cores
 from rooftally.llm.frames import broadcast_if_small, only, part_of, store, text_hash, whole_text, without
 from rooftally.llm.kernels.shingles import sign, verify
 from rooftally.llm.kernels.tries import match
@@ -99,25 +103,58 @@ def _distinct_texts(rows: DataFrame) -> DataFrame:
 
 
 def _accompanied_texts(texts: DataFrame, forest: Forest) -> DataFrame:
-    """The texts that aren't alone in all their ``branches``, each in a ``block`` with others of the same branches."""
+    """The texts that aren't alone in all their ``branches``, with the least text in those as their ``anchor``."""
     placed = texts.selectExpr("text_no", "signature", f"explode(sequence(0, {forest.trees - 1})) AS tree")
     placed = placed.select("text_no", "tree", F.xxhash64("tree", forest.prefix(forest.root_depth)).alias("root"))
     crowds = placed.groupBy("root").agg(F.count("*").alias("crowd"), F.min("text_no").alias("anchor"))
     shared = look_up(placed, broadcast_if_small(store(crowds.where("crowd > 1"))), ["root"], "inner")
-    pieces = F.ceil(F.col("crowd") / forest.entries_per_piece).cast("int").alias("pieces")
-    branches = F.collect_list(F.struct("tree", "root", pieces)).alias("branches")
-    anchored = store(shared.groupBy("text_no").agg(F.min("anchor").alias("anchor"), branches).join(texts, "text_no"))
+    branches = F.collect_list(F.struct("tree", "root", "crowd")).alias("branches")
+    return store(shared.groupBy("text_no").agg(F.min("anchor").alias("anchor"), branches).join(texts, "text_no"))
+
+
+def _with_text(documents: DataFrame, rows: DataFrame) -> DataFrame:
+    """Stored rows with the ``text`` that belongs to their ``digest``."""
+    wanted = broadcast_if_small(rows.select("digest"))
+    bodies = documents.select(_digest(), whole_text().alias("text")).join(wanted, "digest", "left_semi")
+    return look_up(rows, first_per_group(bodies, ["digest"], ["digest"], 1), ["digest"], "inner")
+
 
+def _cores(documents: DataFrame, texts: DataFrame, forest: Forest, all_linked: bool) -> DataFrame:
+    """The cores among the texts that crowd around one ``anchor`` in greater numbers than a block holds."""
+    anchors = texts.groupBy("anchor").count().where(F.col("count") > forest.texts_per_block)
+    crowds = store(look_up(texts.select("text_no", "digest", "anchor", "copies"), anchors, ["anchor"], "left_semi"))
+    return find_cores(store(_with_text(documents, crowds)), forest.shingle_words, forest.threshold, all_linked)
+
+
+def _in_blocks(texts: DataFrame, cores: DataFrame, forest: Forest) -> DataFrame:
+    """Each text with its ``core``, if any, and in a ``block`` with others of the same anchor and core."""
+    marked = texts.join(broadcast_if_small(cores.select("text_no", "core")), "text_no", "left")
     load = F.greatest(F.count("*") / forest.texts_per_block, F.sum("size") / forest.shingles_per_block)
-    split = look_up(anchored, anchored.groupBy("anchor").agg(F.ceil(load).alias("blocks")), ["anchor"])
-    return store(split.withColumn("block", F.xxhash64("anchor", part_of(F.col("blocks"), "digest"))))
+    split = look_up(marked, marked.groupBy("anchor", "core").agg(F.ceil(load).alias("blocks")), ["anchor", "core"])
+    return store(split.withColumn("block", F.xxhash64("anchor", "core", part_of(F.col("blocks"), "digest"))))
+
+
+def _in_pieces(texts: DataFrame, forest: Forest) -> DataFrame:
+    """Each ``entry`` of each branch with its ``piece``, which has to meet the pieces below ``partners``.
+
+    The largest core of a branch fills its last pieces. They only meet the loose pieces before them.
+    """
+    entry = F.struct(forest.prefix(forest.depth).alias("path"), "text_no", "block", "core", "size", "sketch")
+    entries = texts.selectExpr("*", "inline(branches)").select("root", "crowd", "digest", "core", entry.alias("entry"))
+    cores = entries.where("core IS NOT NULL").groupBy("root", "core").count()
+    largest = store(cores.groupBy("root").agg(F.max(F.struct("count", "core")).alias("largest")))
+
+    settled, is_settled = F.coalesce("largest.count", F.lit(0)), F.expr("core = largest.core")
+    loose, last = (F.ceil(size / forest.entries_per_piece).cast("int") for size in (F.col("crowd") - settled, settled))
+    piece = F.when(is_settled, loose + part_of(last, "digest")).otherwise(part_of(loose, "digest")).alias("piece")
+    partners = F.when(is_settled, loose).otherwise(loose + last).alias("partners")
+    return look_up(entries, broadcast_if_small(largest), ["root"]).select("root", "entry", piece, partners)
 
 
 def _sorted_branches(texts: DataFrame, forest: Forest) -> DataFrame:
     """The forest: each row holds the sorted ``entries`` of one branch, or of one or two pieces of a large one."""
-    entries = texts.selectExpr("*", "inline(branches)").withColumn("piece", part_of(F.col("pieces"), "digest"))
-    entry = F.struct(forest.prefix(forest.depth).alias("path"), "text_no", "block", "size", "sketch", "piece")
-    paired = entries.select("root", "piece", entry.alias("entry"), F.expr("explode(sequence(0, pieces - 1)) AS other"))
+    entries = _in_pieces(texts, forest).withColumn("entry", F.col("entry").withField("piece", F.col("piece")))
+    paired = entries.where("partners > 0").withColumn("other", F.expr("explode(sequence(0, partners - 1))"))
     pair = F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high")
     branches = paired.groupBy("root", *pair).agg(F.sort_array(F.collect_list("entry")).alias("entries"))
     return store(branches.selectExpr("entries", "low != high AS two_pieces"))
@@ -156,12 +193,9 @@ def _candidates(branches: DataFrame, forest: Forest) -> DataFrame:
 def _verified(documents: DataFrame, texts: DataFrame, candidates: DataFrame, forest: Forest) -> DataFrame:
     """Send the texts that have candidates to the pairs of blocks that they asked for, and compare them there."""
     asked = store(look_up(candidates, texts.select("text_no", "digest", "block", "copies"), ["text_no"]))
-    wanted = broadcast_if_small(asked.select("digest"))
-    bodies = documents.select(_digest(), whole_text().alias("text")).join(wanted, "digest", "left_semi")
-    sent = look_up(asked, first_per_group(bodies, ["digest"], ["digest"], 1), ["digest"], "inner")
     pair = F.least("block", "other_block").alias("low"), F.greatest("block", "other_block").alias("high")
     rules = forest.shingle_words, forest.threshold
-    tiles = sent.select(*pair, "text_no", "block", "copies", "text").groupBy("low", "high")
+    tiles = _with_text(documents, asked).select(*pair, "text_no", "block", "copies", "text").groupBy("low", "high")
     schema = "text_no long, lowest long, linked_texts long, linked_rows long"
     return store(tiles.applyInArrow(lambda tile: verify(tile, *rules), schema))
 
@@ -186,6 +220,27 @@ def _classes_of_texts(texts: DataFrame, links: DataFrame) -> DataFrame:
     return store(look_up(members, classes, ["component"]))
 
 
+def _classes_of_rows(documents: DataFrame, forest: Forest, count_links: bool) -> DataFrame:
+    rows = _signed_rows(documents, forest)
+    texts = _distinct_texts(rows)
+    accompanied = _accompanied_texts(texts, forest)
+    cores = _cores(documents, accompanied, forest, all_linked=count_links)
+    blocked = _in_blocks(accompanied, cores, forest)
+    compared = _verified(documents, blocked, _candidates(_sorted_branches(blocked, forest), forest), forest)
+    proven = cores.selectExpr("text_no", "core AS lowest", "other_texts AS linked_texts", "other_rows AS linked_rows")
+    classes = _classes_of_texts(texts, compared.unionByName(proven))
+    found = look_up(rows.select("doc_id", "text_hash", "digest"), classes, ["digest"]).selectExpr(
+        "doc_id",
+        "coalesce(leader.doc_id, doc_id) AS class_id",
+        "coalesce(n_links, 0) AS n_links",
+        "coalesce(linked_texts, 0) AS n_linked_texts",
+        "coalesce(class_size, 1) AS class_size",
+        "leader IS NULL OR (leader.doc_id <=> doc_id AND leader.text_hash = text_hash) AS leads",
+        "text_hash",
+    )
+    return found if count_links else found.drop("n_links", "n_linked_texts")
+
+
 def similarity_classes(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """One row per row of ``doc_id`` and ``text``, with the class of all the rows that a chain of links leads to.
 
@@ -200,25 +255,12 @@ def similarity_classes(documents: DataFrame, forest: Forest = Forest()) -> DataF
     A null or blank text has no shingles and no links. A repeated row is a copy like any other, and a null id sorts
     last. Texts are compared whole, however long.
     """
-    rows = _signed_rows(documents, forest)
-    texts = _distinct_texts(rows)
-    accompanied = _accompanied_texts(texts, forest)
-    candidates = _candidates(_sorted_branches(accompanied, forest), forest)
-    classes = _classes_of_texts(texts, _verified(documents, accompanied, candidates, forest))
-    return look_up(rows.select("doc_id", "text_hash", "digest"), classes, ["digest"]).selectExpr(
-        "doc_id",
-        "coalesce(leader.doc_id, doc_id) AS class_id",
-        "coalesce(n_links, 0) AS n_links",
-        "coalesce(linked_texts, 0) AS n_linked_texts",
-        "coalesce(class_size, 1) AS class_size",
-        "leader IS NULL OR (leader.doc_id <=> doc_id AND leader.text_hash = text_hash) AS leads",
-        "text_hash",
-    )
+    return _classes_of_rows(documents, forest, count_links=True)
 
 
 def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """One row, with all its columns, of each class of :func:`similarity_classes`: that with the least ``doc_id``."""
-    grouped = store(similarity_classes(documents, forest).where("class_size > 1"))
+    grouped = store(_classes_of_rows(documents, forest, count_links=False).where("class_size > 1"))
     # A leader may itself be a repeated row. Inside a struct, the caller's columns can't clash with those used here.
     leaders = only(documents, grouped.where("leads")).select("doc_id", text_hash(), F.struct("*").alias("row"))
     single = first_per_group(leaders, ["doc_id", "text_hash"], ["text_hash"], 1).select("row.*")

@@ -45,6 +45,44 @@ def test_dense_groups_chains_shared_passages_and_odd_rows_in_tiny_pieces_and_blo
     assert Counter(map(tuple, found.collect())) == _brute_force(rows)
 
 
+def _variants(seed: int, count: int, edits: range) -> list[str]:
+    """Texts of 200 words that differ from one original in some places, partly by the same new words."""
+    draw, base, texts = Random(seed), words(seed, 200), []
+    for no in range(count):
+        changed = {place: f"edit{draw.randrange(3)}" for place in draw.sample(range(200), draw.choice(edits))}
+        texts.append(" ".join([*(changed.get(place, word) for place, word in enumerate(base)), f"copy{no}"]))
+    return texts
+
+
+def test_crowds_with_cores_fringes_and_a_neighbouring_crowd(spark):
+    texts = [*_variants(1, 160, range(7)), *(f"{prose(2, 40)} {text}" for text in _variants(1, 80, range(2)))]
+    rows = list(enumerate([*texts, *texts[:30], *_variants(3, 60, range(3, 9))]))
+    corpus, forest = documents(spark, rows), Forest(entries_per_piece=40, texts_per_block=20)
+    found = similarity_classes(corpus, forest).select("doc_id", "class_id", "n_links", "class_size")
+    assert Counter(map(tuple, found.collect())) == (expected := _brute_force(rows))
+    kept = drop_near_duplicates(corpus, forest).collect()
+    assert sorted(row.doc_id for row in kept) == sorted({class_id for _, class_id, _, _ in expected})
+
+
+def test_close_copies_are_compared_with_an_outsider_but_not_with_each_other(spark, monkeypatch):
+    seen, find = [], lsh_forest._candidates
+
+    def counted(branches, forest):
+        candidates = find(branches, forest)
+        seen.append((branches.selectExpr("sum(size(entries))").first()[0], candidates.count()))
+        return candidates
+
+    monkeypatch.setattr(lsh_forest, "_candidates", counted)
+    texts, forest = _variants(1, 3000, range(2)), Forest(entries_per_piece=50, texts_per_block=50)
+    found = similarity_classes(documents(spark, enumerate([*texts, *_variants(1, 1, range(4, 5))])), forest)
+    *close, outsider = found.sort("doc_id").collect()
+    assert {row.class_size for row in close} == {3001}
+    assert Counter(row.n_links for row in close) == {3000: outsider.n_links, 2999: 3000 - outsider.n_links}
+    [(entries, sent)] = seen
+    assert entries < 2 * forest.trees * len(texts)
+    assert sent < 2 * len(texts)
+
+
 def test_sample_documents(spark):
     expected = _brute_force(list(sample_column("documents", "text").items()))
     assert sorted(queries.near_duplicate_classes(spark, sample_dir()).collect()) == sorted(row[:3] for row in expected)

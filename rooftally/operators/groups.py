@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from rooftally.session import parallelism
 
-# Bands of 65,536 consecutive ids.
+# Bands of 65,536 consecutive ids. The other bits of an id are halved between a band's section and its place there.
 _ID_BAND_BITS = 16
+_SECTION_BITS = 24
 
 
 def once_per_event(events: DataFrame, event_id: str) -> DataFrame:
@@ -120,6 +121,19 @@ def running_totals(
     return _place_within_bands(banded, _band_offsets(banded, keys, weight), keys, order_by, weight)
 
 
+def count_by_id(frame: DataFrame, keys: Sequence[str], unique_id: str) -> DataFrame:
+    """As :func:`running_totals` in the order of an id, however far apart the ids lie.
+
+    Sparse ids, such as hashes, make a band of each row. So the bands are in turn summed section by section, and no
+    task gets more than 2**24 counts of a group.
+    """
+    banded = frame.withColumn("_band", id_band(unique_id))
+    bands = banded.groupBy(*keys, F.col("_band").alias("band")).count()
+    placed = running_totals(bands, keys, ["band"], F.shiftright("band", _SECTION_BITS), "count")
+    offsets = placed.selectExpr(*keys, "band AS _band", "before AS _offset", "total")
+    return _place_within_bands(banded, offsets, keys, [unique_id], None)
+
+
 def medians(frame: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """Each group's exact ``median``, with the middle two averaged, and its ``value_count``.
 

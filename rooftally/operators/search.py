@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.text import column_key, tidy, tidy_value
 from rooftally.operators.cleaning import comparable
-from rooftally.operators.groups import id_band, look_up, once_per_event, running_totals, spread
+from rooftally.operators.groups import count_by_id, look_up, once_per_event, spread
 from rooftally.schema import LISTING_FIELDS
 from rooftally.session import side_by_side
 from rooftally.sources.folders import materialize
@@ -139,7 +139,7 @@ def result_sets(searches: DataFrame, listings: DataFrame) -> DataFrame:
     """The whole, numbered result list of each set of criteria in which all five are set."""
     full_sets = materialize(_search_counts(searches).dropna())
     results = look_up(comparable(listings, "row_no", *CRITERIA), full_sets, CRITERIA_KEY, "inner")
-    numbered = running_totals(results, CRITERIA_KEY, ["row_no"], id_band("row_no"))
+    numbered = count_by_id(results, CRITERIA_KEY, "row_no")
     return numbered.selectExpr("row_no", *CRITERIA, "before + 1 AS result_no", "total AS match_count", "search_count")
 
 

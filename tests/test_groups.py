@@ -33,6 +33,19 @@ def test_running_totals_carry_over_from_band_to_band(spark):
         assert sorted(placed.select("row_no", "before", "total").collect()) == expected
 
 
+def test_ids_are_counted_in_order_whether_they_are_dense_or_sparse(spark):
+    draw = Random(4)
+    ids = {
+        "dense": range(-70_000, 70_000, 500),
+        "sparse": sorted([-(2**63), 2**63 - 1, *(draw.randrange(-(2**62), 2**62) for _ in range(200))]),
+        "clumped": [(clump << 40) + step * 30_000 for clump in range(5) for step in range(-10, 10)],
+    }
+    expected = [(name, row_no, place, len(own)) for name, own in ids.items() for place, row_no in enumerate(own)]
+    frame = spark.createDataFrame([row[:2] for row in expected], "name string, row_no bigint")
+    counted = groups.count_by_id(frame, ["name"], "row_no").select("name", "row_no", "before", "total")
+    assert sorted(counted.collect()) == sorted(expected)
+
+
 @pytest.mark.parametrize("shuffled", [False, True], ids=["in order", "shuffled"])
 def test_long_chains_and_big_stars_are_connected(spark, shuffled):
     nodes = Random(3).sample(range(3000), 3000) if shuffled else list(range(3000))

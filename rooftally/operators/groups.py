@@ -49,6 +49,16 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def look_up_many(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner :func:`look_up` that never broadcasts the rows, for rows that are far more than Spark expects.
+
+    Spark takes exploded rows to be as small as what they were made from, and an inner join broadcasts whichever side
+    seems smaller. A left join can only broadcast the table, and stays one if its filter compares both sides.
+    """
+    joined = look_up(rows, table.withColumn("_found", F.hash(keys[0])), keys)
+    return joined.where(F.col("_found").eqNullSafe(F.hash(keys[0]))).drop("_found")
+
+
 def absent_from(new: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The new rows whose key isn't stored.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.text import column_key, tidy, tidy_value
 from rooftally.operators.cleaning import comparable
-from rooftally.operators.groups import count_by_id, look_up, once_per_event, spread
+from rooftally.operators.groups import count_by_id, look_up, look_up_many, once_per_event, spread
 from rooftally.schema import LISTING_FIELDS
 from rooftally.session import side_by_side
 from rooftally.sources.folders import materialize
@@ -92,7 +92,7 @@ def satisfied_criteria(cells: DataFrame, among: DataFrame) -> DataFrame:
     subsets = spread(cells).withColumn("_set", in_use).withColumn("_set", F.explode_outer("_set"))
     chosen = {name: F.expr(f"if((_set & {1 << bit}) != 0, {name}, NULL)") for bit, name in enumerate(CRITERIA)}
     criteria = subsets.where(f"(_set & ({present})) = _set").withColumns(chosen).drop("_set")
-    return look_up(criteria, among, CRITERIA_KEY, "inner")
+    return look_up_many(criteria, among, CRITERIA_KEY)
 
 
 def count_matches(listings: DataFrame, among: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Tables that are far larger than Spark's estimate of them never go through a broadcast. All rows are made up."""
 
 from rooftally.plans import search
+from rooftally.streaming import answers
 from tests.support.made_up import deliver
 from tests.support.plans import noted_plans
 
@@ -19,3 +20,9 @@ def test_searches_are_answered_without_broadcasting_the_expanded_cells(spark, tm
     rows, plans = _run_on_few_cells(spark, tmp_path, search.answer_customer_searches)
     assert [row for row in rows if row.found] == [(1, True, 1, [7])]
     assert "BuildLeft" not in plans
+
+
+def test_batches_of_a_stream_do_not_broadcast_the_expanded_cells(spark, tmp_path):
+    rows, plans = _run_on_few_cells(spark, tmp_path, answers.stream_answer_searches)
+    assert [row for row in rows if row.match_count] == [(1, 1, [7])]
+    assert "BuildLeft" not in plans

@@ -37,7 +37,8 @@ def _combined(wishes: DataFrame) -> DataFrame:
     """
     for place, name in enumerate(CRITERIA):
         earlier = [_CUSTOMER, *CRITERIA[:place]]
-        values = wishes.dropna(subset=name).select(*earlier, name).distinct()
+        # Both sides grow with the customers, and their files are too well compressed to judge a broadcast by.
+        values = wishes.dropna(subset=name).select(*earlier, name).distinct().hint("merge")
         narrowed = look_up(wishes.where(F.col(name).isNull()).drop(name), values, earlier, "inner")
         wishes = materialize(_summed(wishes.unionByName(narrowed)))
     return wishes
@@ -57,7 +58,8 @@ def shortlists(searches: DataFrame, listings: DataFrame) -> DataFrame:
     # A search that nothing matches can't be part of a combination that something does.
     fruitful = satisfied_criteria(cells.select(*CRITERIA_KEY), wishes.select(*CRITERIA_KEY).distinct()).distinct()
     wishes = _combined(materialize(look_up(wishes, fruitful, CRITERIA_KEY, "left_semi")))
-    pages = look_up(wishes, first_pages(cells, wishes.select(*CRITERIA_KEY).distinct()), CRITERIA_KEY, "inner")
+    newest = first_pages(cells, wishes.select(*CRITERIA_KEY).distinct())
+    pages = look_up(wishes.hint("merge"), newest, CRITERIA_KEY, "inner")
     candidates = pages.selectExpr(_CUSTOMER, "searches", "explode(first_matches) AS flipped")
     counted = candidates.groupBy(_CUSTOMER, "flipped").agg(F.max("searches").alias("matched_searches"))
     place = F.row_number().over(Window.partitionBy(_CUSTOMER).orderBy(F.desc("matched_searches"), "flipped"))

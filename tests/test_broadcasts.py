@@ -1,6 +1,8 @@
 """Tables that are far larger than Spark's estimate of them never go through a broadcast. All rows are made up."""
 
-from rooftally.plans import search
+import re
+
+from rooftally.plans import advice, search
 from rooftally.streaming import answers
 from tests.support.made_up import deliver
 from tests.support.plans import noted_plans
@@ -26,3 +28,9 @@ def test_batches_of_a_stream_do_not_broadcast_the_expanded_cells(spark, tmp_path
     rows, plans = _run_on_few_cells(spark, tmp_path, answers.stream_answer_searches)
     assert [row for row in rows if row.match_count] == [(1, 1, [7])]
     assert "BuildLeft" not in plans
+
+
+def test_shortlists_broadcast_neither_the_expanded_cells_nor_the_customers_wishes(spark, tmp_path):
+    rows, plans = _run_on_few_cells(spark, tmp_path, advice.recommend_for_customers)
+    assert rows == [("1@mail.example", 1, 7, 1)]
+    assert not re.search("BuildLeft|BroadcastHashJoin .*customer_email", plans)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.text import column_key_sql, tidy_sql
+from rooftally.operators.bitmaps import pages_of_lists
 from rooftally.operators.cleaning import comparable
-from rooftally.operators.filter_lists import list_id, lists_met
+from rooftally.operators.filter_lists import list_id
 from rooftally.operators.groups import look_up, once_per_event
-from rooftally.operators.search import CRITERIA, as_matches, count_and_page
+from rooftally.operators.search import CRITERIA
 from rooftally.schema import LISTING_FIELDS
 from rooftally.sources.folders import materialize
 
@@ -41,8 +42,7 @@ def answer_with_filters(searches: DataFrame, listings: DataFrame) -> DataFrame:
     """For each search, its ``filter_count``, exact ``match_count`` and ``first_matches`` under all its filters."""
     usable = f"map_entries(map_from_entries(filter(filters, own -> own.filter_key IN ({_names_sql(FILTER_COLUMNS)}))))"
     asked = materialize(_with_filters(searches).withColumn("filters", F.expr(usable)))
-    met = lists_met(comparable(listings), asked.select("filters").distinct(), "row_no")
-    answers = count_and_page(as_matches(met), ["list_id"])
+    answers = pages_of_lists(comparable(listings), asked.select("filters"))
     named = asked.select("search_id", F.size("filters").alias("filter_count"), list_id())
     return look_up(named, answers, ["list_id"]).selectExpr(
         "search_id",

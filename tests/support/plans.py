@@ -31,6 +31,24 @@ def unscalable_steps(plans: list[str]) -> list[str]:
     return re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", "".join(plans))
 
 
+def session_without_broadcasts(spark: SparkSession) -> SparkSession:
+    """A session that plans small tables as it would large ones, and keeps to its first plan."""
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    own.conf.set("spark.sql.adaptive.enabled", "false")
+    return own
+
+
+def shuffled_rows(collected: DataFrame, column: str) -> int:
+    """How many rows with the column were shuffled for a frame of a :func:`session_without_broadcasts`."""
+    total, steps = 0, [collected._jdf.queryExecution().executedPlan()]
+    for step in steps:
+        steps += (step.children().apply(no) for no in range(step.children().size()))
+        if step.nodeName() == "Exchange" and column in list(step.schema().fieldNames()):
+            total += step.metrics().apply("shuffleRecordsWritten").value()
+    return total
+
+
 def watch_actions(spark: SparkSession, patch: pytest.MonkeyPatch) -> None:
     """Have every write, action and stream report its plan to the :func:`noted_plans` block that it runs in."""
 

@@ -108,12 +108,15 @@ def _typed(records: DataFrame, text_of: Mapping[str, str], parsers: _Parsers, *p
     )
 
 
-def parse_records(records: DataFrame, parsers: _Parsers = _UPLOAD_PARSERS) -> DataFrame:
+def parse_records(
+    records: DataFrame, parsers: _Parsers = _UPLOAD_PARSERS, headers: DataFrame | None = None
+) -> DataFrame:
     """Every data record as typed listing columns, or with its ``record_text`` and the ``reason`` for refusing it.
 
-    Where several header fields name one column, the leftmost that isn't empty gives the value.
+    Where several header fields name one column, the leftmost that isn't empty gives the value. With the header
+    records in a small table of their own, ``headers``, Spark can tell that it needn't shuffle the others.
     """
-    layouts = _headers(records).selectExpr(
+    layouts = _headers(records if headers is None else headers).selectExpr(
         "file_id",
         "size(names) AS field_count",
         f"transform({_EXPECTED}, name -> {_field_nos_sql('name')}) AS layout",

@@ -15,7 +15,7 @@ from rooftally.operators.uploads import OWN_FILE_PARSERS, parse_records
 from rooftally.schema import CUSTOMER, LISTING_FIELDS, OWNER, TABLES
 from rooftally.session import side_by_side
 from rooftally.sources.csv_records import read_records
-from rooftally.sources.folders import holds_data, write_and_read
+from rooftally.sources.folders import holds_data, materialize, write_and_read
 from rooftally.sources.outputs import Outputs
 from rooftally.sources.tables import SchemaError, empty_table, table_path
 from rooftally.stores.accounts import ACCOUNT_FILE
@@ -35,7 +35,8 @@ def import_listing_file(
     spark: SparkSession, input_dir: str, listings_csv: str, output_dir: str | None = None
 ) -> DataFrame:
     """Make the listings table from a CSV file, whatever its header's spelling, and quarantine its bad records."""
-    parsed = parse_records(read_records(spark, listings_csv), OWN_FILE_PARSERS)
+    records = read_records(spark, listings_csv)
+    parsed = parse_records(records, OWN_FILE_PARSERS, materialize(records.where("record_no = 0").hint("rebalance")))
     accepted = _accepted(Workspace(spark, input_dir, output_dir).outputs, "imported_listings", parsed)
     return write_and_read(accepted.selectExpr("position AS row_no", *LISTING_FIELDS), table_path(input_dir, "listings"))
 

@@ -4,14 +4,20 @@ A quoted value may hold line breaks, so whether a line starts a record depends o
 therefore tried under both assumptions. Most lines fit only one, which settles the matter for what follows, and those
 that fit both just swap the two. So a running count tells every line where it stands, and a stray quote spoils its own
 line and no other.
+
+The lines are stored once, in buckets by the byte range that they come from. Counts are kept within each range and then
+offset by those of the ranges before it, so only the lines that a quote ties together are ever shuffled.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rooftally.functions.parsing import CSV_FIELD, CSV_QUOTED_TEXT
-from rooftally.operators.groups import id_band, look_up, running_totals
-from rooftally.sources.folders import materialize
+from rooftally.operators.groups import look_up
+from rooftally.session import default_settings
+from rooftally.sources.folders import materialize, materialize_bucketed
 
 # What a line can be: the start of a record that goes on, or, beginning inside a quoted value, its middle or its end.
 _OPENS = rf'\A(?:{CSV_FIELD},)*+"{CSV_QUOTED_TEXT}\z'
@@ -19,49 +25,94 @@ _GOES_ON = rf'\A{CSV_QUOTED_TEXT}(?:",(?:{CSV_FIELD},)*+"{CSV_QUOTED_TEXT})?\z'
 _CLOSES = rf'\A{CSV_QUOTED_TEXT}"(?:,{CSV_FIELD})*+\r?\z'
 
 _BLOCK = ["file", "block"]
+# Blocks are dealt to buckets by hash, so with spare buckets few share one. Spark allows no more than the maximum.
+_BUCKETS_PER_TASK = 4
+_MAX_BUCKETS = 100_000
 
 
-def _lines_by_block(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with what it can be, and counts that start anew in each byte range that a task has read."""
+def _earlier(within: Sequence[Column | str], order_by: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*within).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _sum_over(value: Column | str, window: WindowSpec) -> Column:
+    return F.coalesce(F.sum(value).over(window), F.lit(0))
+
+
+def _stored_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with what it can be, in buckets by its ``block``, the byte range that a task has read."""
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "value AS text",
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS read_no",
+        r"value NOT IN ('', '\r') AS filled",
     )
-    in_order = Window.partitionBy(*_BLOCK).orderBy("read_no")
-    earlier, text = in_order.rowsBetween(Window.unboundedPreceding, -1), F.col("text")
-    follows = F.expr("block > 0 OR line_no > 1")
-    return materialize(
-        lines.withColumn("line_no", F.row_number().over(in_order))
-        .withColumn("opens", text.rlike(_OPENS))
-        .withColumns({"goes_on": follows & text.rlike(_GOES_ON), "closes": follows & text.rlike(_CLOSES)})
-        .withColumn("opened", F.count_if("opens").over(earlier))
-        .withColumn("settles", F.expr("if(goes_on OR (opens AND closes), NULL, opened)"))
-        .withColumn("settled", F.max("settles").over(earlier))
+    text, buckets = F.col("text"), min(_BUCKETS_PER_TASK * lines.rdd.getNumPartitions() + 1, _MAX_BUCKETS)
+    roles = {"opens": text.rlike(_OPENS), "goes_on": text.rlike(_GOES_ON), "closes": text.rlike(_CLOSES)}
+    with default_settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+        return materialize_bucketed(lines.withColumns(roles), buckets, _BLOCK)
+
+
+def _lines_by_block(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with what it can be, and counts that start anew in each block."""
+    earlier, follows = _earlier(_BLOCK, ["read_no"]), F.expr("block > 0 OR line_no > 0")
+    counts = {"line_no": F.count("*"), "opened": F.count_if("opens"), "filled_no": F.count_if("filled")}
+    return (
+        _stored_lines(spark, path)
+        .withColumns({name: count.over(earlier) for name, count in counts.items()})
+        .withColumns({name: follows & F.col(name) for name in ("goes_on", "closes")})
+        .selectExpr("*", "if(goes_on OR (opens AND closes), NULL, opened) AS settles")
+        .selectExpr("*", "if(opens, filled_no, NULL) AS opening")
+        .withColumns({"settled": F.max("settles").over(earlier), "last_opening": F.max("opening").over(earlier)})
     )
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line's ``line_no`` over all files, and the ``chain`` of lines that an open quote ties it to, if any."""
+    """Each line's ``line_no`` over all files, and the ``chain`` of lines that an open quote ties it to, if any.
+
+    A chain's last line says how many lines that aren't empty its first one has ``absorbed``.
+    """
     lines = _lines_by_block(spark, path)
     # One row per task that has read, so they can be ordered in one place.
-    earlier = Window.partitionBy(F.lit(0)).orderBy(*_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
-        lines.groupBy(*_BLOCK)
-        .agg(F.count("*").alias("lines"), F.count_if("opens").alias("opens"), F.max("settles").alias("settles"))
-        .withColumns({f"{name}_before": F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in ("lines", "opens")})
+    earlier = _earlier([F.lit(0)], _BLOCK)
+    counts = F.count("*").alias("lines"), *(F.count_if(name).alias(name) for name in ("opens", "filled"))
+    blocks = lines.groupBy(*_BLOCK).agg(*counts, *(F.max(name).alias(name) for name in ("settles", "opening")))
+    offsets = (
+        blocks.withColumns({f"{name}_before": _sum_over(name, earlier) for name in ("lines", "opens", "filled")})
         .withColumn("settled_before", F.expr("max(opens_before + settles)").over(earlier))
-        .drop("lines", "opens", "settles")
+        .withColumn("opening_before", F.expr("max(filled_before + opening)").over(earlier))
+        .drop("lines", "opens", "filled", "settles", "opening")
     )
     is_open = "coalesce(opened - settled, opens_before + opened - settled_before, 0) % 2 = 1"
-    placed = lines.join(blocks, _BLOCK).withColumn("continues", F.expr(f"{is_open} AND (goes_on OR closes)"))
-    return placed.selectExpr(
-        "file",
+    placed = lines.join(F.broadcast(materialize(offsets)), _BLOCK)
+    return placed.withColumn("continues", F.expr(f"{is_open} AND (goes_on OR closes)")).selectExpr(
+        *_BLOCK,
+        "read_no",
         "text",
+        "filled",
         "lines_before + line_no AS line_no",
+        "filled_no",
         "opens_before + opened + CASE WHEN continues THEN 0 WHEN opens THEN 1 END AS chain",
         "continues AND closes AS ends_chain",
+        "if(continues AND closes, filled_no - coalesce(last_opening, opening_before - filled_before), 0) AS absorbed",
+    )
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add each line's ``file_id``, and the ``record_no`` and ``position`` of a record that starts with it."""
+    blocks = lines.groupBy(*_BLOCK).agg(F.count_if("filled").alias("filled"), F.sum("absorbed").alias("absorbed"))
+    in_use = blocks.withColumn("in_file", F.sum("filled").over(Window.partitionBy("file"))).where("in_file > 0")
+    records = F.col("filled") - F.col("absorbed")
+    offsets = in_use.select(
+        *_BLOCK,
+        F.dense_rank().over(Window.partitionBy(F.lit(0)).orderBy("file")).cast("bigint").alias("file_id"),
+        _sum_over(records, _earlier(["file"], ["block"])).alias("before_in_file"),
+        _sum_over(records, _earlier([F.lit(0)], _BLOCK)).alias("before"),
+    )
+    in_block = F.col("filled_no") - _sum_over("absorbed", _earlier(_BLOCK, ["read_no"]))
+    placed = lines.withColumn("in_block", in_block).join(F.broadcast(materialize(offsets)), _BLOCK)
+    return placed.selectExpr(
+        "*", "before_in_file + in_block AS record_no", "before + in_block + 1 - file_id AS position"
     )
 
 
@@ -72,18 +123,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     ``record_text``. Data records have a ``position`` that counts from 1 through all files. The lines of a record whose
     quoting never comes right are each a record of their own. Empty lines are skipped.
     """
-    lines = _lines(spark, path)
+    lines, place = _numbered(_lines(spark, path)), ("record_no", "position")
     whole = lines.where("ends_chain").selectExpr("chain", "-chain AS record")
     chained = look_up(lines.where("chain IS NOT NULL"), whole, ["chain"])
     in_order = F.expr(r"array_join(sort_array(collect_list((line_no, text))).text, '\n') AS text")
-    joined = chained.groupBy("file", F.coalesce("record", "line_no")).agg(F.min("line_no").alias("line_no"), in_order)
-    texts = lines.where("chain IS NULL").unionByName(joined, allowMissingColumns=True)
-    texts = texts.selectExpr("file", "line_no", r"regexp_replace(text, r'\r\z', '') AS record_text")
-    filled = materialize(texts.where("record_text != ''"))
-    records = materialize(running_totals(filled, [], ["line_no"], id_band("line_no")))
-
-    file_id = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("file")).cast("bigint")
-    files = records.groupBy("file").agg(F.min("before").alias("header_at")).withColumn("file_id", file_id)
-    return look_up(records, files, ["file"]).selectExpr(
-        "file", "file_id", "before - header_at AS record_no", "before + 1 - file_id AS position", "record_text"
-    )
+    by_record = chained.groupBy("file", "file_id", F.coalesce("record", "line_no").alias("record"))
+    joined = materialize(by_record.agg(*(F.min(name).alias(name) for name in place), in_order).drop("record"))
+    texts = lines.where("chain IS NULL").select(*joined.columns).union(joined)
+    records = texts.selectExpr("file", "file_id", *place, r"regexp_replace(text, r'\r\z', '') AS record_text")
+    return records.where("record_text != ''")

@@ -12,6 +12,7 @@ from rooftally.sources.csv_records import read_records
 from rooftally.sources.outputs import Outputs
 from rooftally.sources.tables import SchemaError
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.plans import noted_plans, session_without_broadcasts, shuffled_rows
 
 _LISTINGS_FILE = '''Property_ID,owner_name,HOA Fees ,BHK,Availability Date,Address,Owner_Name,Total sqft Cost
 RE2,Rog,700.5,2.0,2025-05-03,"Rear ""B"",
@@ -69,6 +70,21 @@ def test_one_file_with_line_breaks_anywhere_is_read_by_many_tasks(spark, tmp_pat
     assert [next(csv.reader(io.StringIO(record.record_text, newline=""))) for record in records] == rows
 
 
+def test_records_of_one_line_are_numbered_without_a_shuffle(spark, tmp_path):
+    texts = [f'{no},"two\n\nlines"' if no % 50 == 7 else f"{no},one line" for no in range(200)]
+    (tmp_path / "a.csv").write_text("\n\n")
+    for name in ("b.csv", "c.csv"):
+        (tmp_path / name).write_text("\n\n".join(texts))
+    own = session_without_broadcasts(spark)
+    own.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    with noted_plans(spark) as plans:
+        records = read_records(own, str(tmp_path)).drop("file")
+    expected = [(file + 1, no, 199 * file + no, text) for file in range(2) for no, text in enumerate(texts)]
+    assert sorted(records.collect()) == expected
+    assert shuffled_rows(records, "text") == shuffled_rows(records, "record_text") == 0
+    assert not [plan for plan in plans if "FileScan text" in plan and "Exchange" in plan]
+
+
 def test_accounts_are_numbered_through_a_folder_by_file_name_and_bad_ones_quarantined(spark, tmp_path):
     (tmp_path / "csv").mkdir()
     for name, count in (("part-0", 1), ("part-1", 40)):

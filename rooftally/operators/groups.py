@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.session import parallelism
+from rooftally.sources.folders import materialize
 
 # Bands of 65,536 consecutive ids. The other bits of an id are halved between a band's section and its place there.
 _ID_BAND_BITS = 16
 _SECTION_BITS = 24
+# A Bloom filter has at most 2**19 words of 64 bits, however many keys go into it.
+_BLOOM_WORD_BITS = 19
 
 
 def once_per_event(events: DataFrame, event_id: str) -> DataFrame:
@@ -69,6 +72,21 @@ def absent_from(new: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return look_up(new, taken, [key], "left_anti")
 
 
+def look_up_rare(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left :func:`look_up` for wide rows of which only a small share is in the table, however large that is.
+
+    A Bloom filter of the table's keys lets the other rows pass without a shuffle. The rows are read twice for it.
+    """
+    table = materialize(table)
+    word = F.shiftrightunsigned(F.xxhash64(key), 64 - _BLOOM_WORD_BITS)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {at}) & 63))" for at in (0, 6, 12)))
+    bloom = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    sifted = rows.withColumn("_word", word).join(F.broadcast(bloom), "_word", "left")
+    may_match = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits
+    likely, absent = (sifted.where(side).drop("_word", "_bits") for side in (may_match, ~may_match))
+    return look_up(likely, table.hint("merge"), [key]).unionByName(absent, allowMissingColumns=True)
+
+
 def first_per_group(frame: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group.
 

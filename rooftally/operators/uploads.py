@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.parsing import csv_fields_sql, date_sql, decimal_sql, integer_sql, spreadsheet_integer_sql
 from rooftally.functions.text import column_key_sql, strip_sql
-from rooftally.operators.groups import look_up
+from rooftally.operators.groups import look_up, look_up_rare
 from rooftally.operators.identifiers import canonical_id, new_row_no
 from rooftally.schema import LISTING_FIELDS
 
@@ -138,7 +138,7 @@ def merge_versions(listings: DataFrame, uploaded: DataFrame, last_row_no: int) -
 
     A property keeps the number of its last stored row, and a new one is numbered after ``last_row_no``. Rows without
     an id pass through with the ``outcome`` quarantined. Winners are picked from ids and positions alone, and only
-    those of uploaded or repeated properties are looked up.
+    the rows of uploaded or repeated properties are shuffled whole.
     """
     # A stored row has no file_id, and null sorts before every upload.
     versions = listings.unionByName(uploaded, allowMissingColumns=True).withColumns(
@@ -149,7 +149,7 @@ def merge_versions(listings: DataFrame, uploaded: DataFrame, last_row_no: int) -
     )
     changed = properties.where("property_id IS NOT NULL AND (versions > 1 OR stored_row_no IS NULL)")
     numbered = changed.withColumn("new_row_no", new_row_no(last_row_no, "property_id"))
-    winners = look_up(versions, numbered, ["property_id"]).where("newest IS NULL OR position = newest")
+    winners = look_up_rare(versions, numbered, "property_id").where("newest IS NULL OR position = newest")
     return winners.selectExpr(
         "coalesce(stored_row_no, new_row_no, row_no) AS row_no",
         *LISTING_FIELDS,

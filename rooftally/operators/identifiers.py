@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.functions.text import strip_sql
-from rooftally.operators.groups import look_up
+from rooftally.operators.groups import look_up_rare
 
 # The first digit keeps ids made from submission ids apart from those made from row numbers.
 SUBMITTED_SERIES = "PROP-A"
@@ -77,12 +77,12 @@ def new_row_no(after: int, unique_key: str) -> Column:
 def repair_ids(listings: DataFrame) -> DataFrame:
     """The listings with a ``property_id`` of their own, their ``old_id`` and the ``status`` of that.
 
-    The first row with an id keeps it. Only the ids that are used more than once are looked up.
+    The first row with an id keeps it. Only the rows whose id is used more than once are shuffled whole.
     """
     issued = new_id(REPAIRED_SERIES, "row_no", in_use(listings, REPAIRED_SERIES).highest_digits)
     listings = listings.withColumn("old_id", canonical_id())
     ids = listings.groupBy("old_id").agg(F.min("row_no").alias("first_row_no"), F.count("*").alias("uses"))
     status = F.expr("CASE WHEN old_id IS NULL THEN 'missing' WHEN row_no > first_row_no THEN 'reused' ELSE 'kept' END")
-    checked = look_up(listings, ids.where("uses > 1"), ["old_id"]).withColumn("status", status)
+    checked = look_up_rare(listings, ids.where("uses > 1"), "old_id").withColumn("status", status)
     repaired = F.when(F.col("status") == "kept", F.col("old_id")).otherwise(issued)
     return checked.withColumn("property_id", repaired).drop("first_row_no", "uses")

@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from rooftally.operators import uploads
+from rooftally.operators import identifiers, uploads
 from tests.support import made_up
 from tests.support.plans import session_without_broadcasts, shuffled_rows
 
@@ -26,3 +26,9 @@ def test_merge_shuffles_only_uploaded_and_repeated_properties(spark):
         ("kept", 1, "quarantined"): 2,
     }
     assert shuffled_rows(merged, "address") == 30
+
+
+def test_repair_shuffles_only_the_rows_that_share_an_id(spark):
+    repaired = identifiers.repair_ids(_listings(spark))
+    assert Counter(row.status for row in repaired.collect()) == {"kept": 988, "reused": 10, "missing": 2}
+    assert shuffled_rows(repaired, "address") == 22

@@ -7,31 +7,50 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Rows are summed in chunks of about this size. A chunk with more different terms than the limit is halved.
-_CHUNK_ROWS = 100_000
-_MAX_CHUNK_TERMS = 2048
+# Rows are multiplied in chunks of at most this size. No matrix has more terms than the limit, unless one row has.
+_CHUNK_ROWS = 10_000
+_MAX_TERMS = 2048
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held, rows = [], 0
+class _Totals:
+    """The running sums of one fold, in a matrix that grows as terms turn up."""
+
+    def __init__(self) -> None:
+        self.places: dict[str, int] = {}
+        self._sums = np.zeros((0, 0))
+
+    def add(self, terms: Sequence[str], sums: np.ndarray) -> None:
+        places = [self.places.setdefault(term, len(self.places)) for term in terms]
+        if new := len(self.places) - len(self._sums):
+            self._sums = np.pad(self._sums, (0, new))
+        self._sums[np.ix_(places, places)] += sums
+
+    def cells(self, fold: pa.Scalar) -> pa.RecordBatch:
+        left, right = np.nonzero(self._sums)
+        names = pa.array(list(self.places))
+        cells = {"left": names.take(left), "right": names.take(right), "total": self._sums[left, right]}
+        return pa.record_batch({"fold": pa.repeat(fold, len(left)), **cells})
+
+
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:
+    """Rows of one fold at a time, as they arrive."""
     for batch in batches:
-        held.append(batch)
-        rows += len(batch)
-        if rows >= _CHUNK_ROWS:
-            yield pa.Table.from_batches(held)
-            held, rows = [], 0
-    if rows:
-        yield pa.Table.from_batches(held)
+        for start in range(0, len(batch), _CHUNK_ROWS):
+            chunk = batch.slice(start, _CHUNK_ROWS)
+            for fold in chunk["fold"].unique():
+                yield fold, chunk.filter(pc.equal(chunk["fold"], fold))
 
 
-def _products(rows: pa.Table, numbers: Sequence[str], categories: Sequence[str], max_terms: int) -> Iterator[dict]:
-    """The non-zero sums in the upper triangle of the rows' cross-product matrix.
+def _products(
+    rows: pa.RecordBatch, numbers: Sequence[str], categories: Sequence[str], max_terms: int
+) -> Iterator[tuple[list[str], np.ndarray]]:
+    """The terms of the rows, and the upper triangle of their cross-product matrix. Too many terms halve the rows.
 
     Indicators are never spelt out: their products are counts and sums per category value.
     """
     terms, indicators = list(numbers), []
     for name in categories:
-        encoded = rows[name].combine_chunks().dictionary_encode()
+        encoded = rows[name].dictionary_encode()
         size = len(encoded.dictionary)
         indicators.append((encoded.indices.to_numpy().astype(np.intp), size, slice(len(terms), len(terms) + size)))
         terms += [f"{name}={value}" for value in encoded.dictionary.to_pylist()]
@@ -47,23 +66,25 @@ def _products(rows: pa.Table, numbers: Sequence[str], categories: Sequence[str],
         sums[: len(numbers), place] = [np.bincount(codes, column, size) for column in values]
     for (left, height, left_place), (right, width, right_place) in combinations_with_replacement(indicators, 2):
         sums[left_place, right_place] = np.bincount(left * width + right, None, height * width).reshape(height, width)
-
-    left, right = np.nonzero(sums)
-    names = pa.array(terms)
-    yield {"left": names.take(left), "right": names.take(right), "total": sums[left, right]}
+    yield terms, sums
 
 
 def cross_products(
     batches: Iterable[pa.RecordBatch],
     numbers: Sequence[str],
     categories: Sequence[str],
-    max_terms: int = _MAX_CHUNK_TERMS,
+    max_terms: int = _MAX_TERMS,
 ) -> Iterator[pa.RecordBatch]:
     """Partial sums of the product of every two terms, for each ``fold`` of the rows.
 
-    A term is a column of doubles, or ``column=value`` for the indicator of a category value.
+    A term is a column of doubles, or ``column=value`` for the indicator of a category value. Only the sums are kept
+    from batch to batch, so memory doesn't depend on how many rows a task has.
     """
-    for chunk in _chunks(batches):
-        for fold in chunk["fold"].unique():
-            for cells in _products(chunk.filter(pc.equal(chunk["fold"], fold)), numbers, categories, max_terms):
-                yield pa.record_batch({"fold": pa.repeat(fold, len(cells["total"])), **cells})
+    totals: dict[pa.Scalar, _Totals] = {}
+    for fold, rows in _chunks(batches):
+        for terms, sums in _products(rows, numbers, categories, max_terms):
+            if fold in totals and len(totals[fold].places.keys() | terms) > max_terms:
+                yield totals.pop(fold).cells(fold)
+            totals.setdefault(fold, _Totals()).add(terms, sums)
+    for fold, own in totals.items():
+        yield own.cells(fold)

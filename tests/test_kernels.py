@@ -29,3 +29,16 @@ def test_cross_products_add_up_to_those_of_the_spelt_out_indicators(rows, max_te
         for cell in batch.to_pylist():
             summed[cell["fold"], cell["left"], cell["right"]] += cell["total"]
     assert summed == expected
+
+
+def test_cross_products_keep_no_rows_and_give_each_sum_once():
+    before, held = pa.total_allocated_bytes(), []
+
+    def batches():
+        for _ in range(30):
+            held.append(pa.total_allocated_bytes() - before)
+            yield pa.record_batch({"fold": [0] * 10_000, "area": [2.0] * 10_000, "city": ["x"] * 10_000})
+
+    cells = pa.Table.from_batches(cross_products.cross_products(batches(), ["area"], ["city"]))
+    assert max(held) < 1_000_000
+    assert cells["total"].to_pylist() == [1_200_000, 600_000, 300_000]

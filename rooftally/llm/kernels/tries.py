@@ -40,20 +40,21 @@ def match(batch: pa.RecordBatch, depths: range, threshold: float, max_difference
     """For each text, the blocks in which it has a candidate, and the most sketch bits in which one of them differs.
 
     A candidate shares a prefix of one of the ``depths``, and neither the sizes nor the sketches rule it out. Where a
-    row holds two pieces of a large branch, only entries of different pieces meet. Those of one core never do.
+    row holds two pieces of a large branch, only entries of different pieces meet. Those of one core or party never do.
     """
     entries, tries = batch["entries"].flatten(), pc.list_parent_indices(batch["entries"]).to_numpy()
     sizes, pieces = entries.field("size").to_numpy(), entries.field("piece").to_numpy()
     sketches = _fixed_width(entries.field("sketch"), np.uint64).T.copy()
     sides = np.where(batch["two_pieces"].to_numpy(zero_copy_only=False)[tries], pieces, np.arange(len(tries)))
-    cores = pc.coalesce(entries.field("core"), entries.field("text_no")).to_numpy()
+    cores, parties = (pc.coalesce(entries.field(own), entries.field("text_no")).to_numpy() for own in ("core", "party"))
     numbers, texts = np.unique(entries.field("text_no").to_numpy(), return_inverse=True)
     block_ids, blocks = np.unique(entries.field("block").to_numpy(), return_inverse=True)
 
     found, waiting = [texts[:0]], 0
     for left, right in _matched_pairs(_fixed_width(entries.field("path"), np.uint16), tries, depths):
         ratios = np.minimum(sizes[left], sizes[right]) / np.maximum(sizes[left], sizes[right])
-        meets = (sides[left] != sides[right]) & (cores[left] != cores[right]) & (ratios >= threshold)
+        apart = (sides[left] != sides[right]) & (cores[left] != cores[right]) & (parties[left] != parties[right])
+        meets = apart & (ratios >= threshold)
         left, right = left[meets], right[meets]
         differences = sum(np.bitwise_count(bits[left] ^ bits[right]).astype(np.int16) for bits in sketches)
         close = differences <= max_difference

@@ -12,6 +12,7 @@ cut into pieces and matched piece by piece in the same way, so nothing is capped
 
 Where many texts crowd into the same branches, each is first compared with the crowd's centre. That proves the links
 among the close ones (see :mod:`rooftally.llm.cores`), so this core is only matched against the texts outside it.
+A crowd also gets a branch of its own, so that its texts meet each other there once, and not again in every tree.
 """
 
 import math
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.llm.cores import find_cores
@@ -126,27 +127,44 @@ def _cores(documents: DataFrame, texts: DataFrame, forest: Forest, all_linked: b
     return find_cores(store(_with_text(documents, crowds)), forest.shingle_words, forest.threshold, all_linked)
 
 
+def _circles(texts: DataFrame, forest: Forest) -> DataFrame:
+    """For the ``anchor`` of each crowd, its ``circle`` and ``circle_size``. Crowds that share a core make one circle.
+
+    Circles have negative numbers, which tells them from texts.
+    """
+    crowds = texts.groupBy("anchor").agg(F.count("*").alias("texts"), F.min("core").alias("core"))
+    named = crowds.where(F.col("texts") > forest.texts_per_block).selectExpr("*", "~coalesce(core, anchor) AS circle")
+    return named.select("anchor", "circle", F.sum("texts").over(Window.partitionBy("circle")).alias("circle_size"))
+
+
 def _in_blocks(texts: DataFrame, cores: DataFrame, forest: Forest) -> DataFrame:
-    """Each text with its ``core``, if any, and in a ``block`` with others of the same anchor and core."""
+    """Each text with any ``core`` and ``circle``, and in a ``block`` with others of the same anchor and core."""
     marked = texts.join(broadcast_if_small(cores.select("text_no", "core")), "text_no", "left")
     load = F.greatest(F.count("*") / forest.texts_per_block, F.sum("size") / forest.shingles_per_block)
     split = look_up(marked, marked.groupBy("anchor", "core").agg(F.ceil(load).alias("blocks")), ["anchor", "core"])
-    return store(split.withColumn("block", F.xxhash64("anchor", "core", part_of(F.col("blocks"), "digest"))))
+    circled = look_up(split, broadcast_if_small(store(_circles(marked, forest))), ["anchor"])
+    return store(circled.withColumn("block", F.xxhash64("anchor", "core", part_of(F.col("blocks"), "digest"))))
 
 
 def _in_pieces(texts: DataFrame, forest: Forest) -> DataFrame:
     """Each ``entry`` of each branch with its ``piece``, which has to meet the pieces below ``partners``.
 
-    The largest core of a branch fills its last pieces. They only meet the loose pieces before them.
+    Entries of one ``party`` don't meet: in a tree that is a circle, and in a circle's own branch its core. The largest
+    party of a branch fills its last pieces, which only meet the loose pieces before them. A block is never split
+    between pieces, so a text finds it once in a branch.
     """
-    entry = F.struct(forest.prefix(forest.depth).alias("path"), "text_no", "block", "core", "size", "sketch")
-    entries = texts.selectExpr("*", "inline(branches)").select("root", "crowd", "digest", "core", entry.alias("entry"))
-    cores = entries.where("core IS NOT NULL").groupBy("root", "core").count()
-    largest = store(cores.groupBy("root").agg(F.max(F.struct("count", "core")).alias("largest")))
-
-    settled, is_settled = F.coalesce("largest.count", F.lit(0)), F.expr("core = largest.core")
+    own = F.expr("array_append(branches, (int(NULL) AS tree, xxhash64(circle) AS root, circle_size AS crowd))")
+    branches = F.when(F.isnull("circle"), F.col("branches")).otherwise(own)
+    placed = texts.select("*", F.inline(branches)).withColumn("party", F.expr("nvl2(tree, circle, core)"))
+    path = F.coalesce(forest.prefix(forest.depth), F.lit(bytes(forest.depth * _LABEL_BYTES))).alias("path")
+    entry = F.struct(path, "text_no", "block", "core", "party", "size", "sketch")
+    entries = placed.select("root", "crowd", "block", "party", entry.alias("entry"))
+    parties = entries.where("party IS NOT NULL").groupBy("root", "party").count()
+    largest = store(parties.groupBy("root").agg(F.max(F.struct("count", "party")).alias("largest")))
+
+    settled, is_settled = F.coalesce("largest.count", F.lit(0)), F.expr("party = largest.party")
     loose, last = (F.ceil(size / forest.entries_per_piece).cast("int") for size in (F.col("crowd") - settled, settled))
-    piece = F.when(is_settled, loose + part_of(last, "digest")).otherwise(part_of(loose, "digest")).alias("piece")
+    piece = F.when(is_settled, loose + part_of(last, "block")).otherwise(part_of(loose, "block")).alias("piece")
     partners = F.when(is_settled, loose).otherwise(loose + last).alias("partners")
     return look_up(entries, broadcast_if_small(largest), ["root"]).select("root", "entry", piece, partners)
 

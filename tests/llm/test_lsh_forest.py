@@ -83,6 +83,21 @@ def test_close_copies_are_compared_with_an_outsider_but_not_with_each_other(spar
     assert sent < 2 * len(texts)
 
 
+def test_loose_copies_of_a_crowd_find_a_block_once_and_not_in_every_tree(spark, monkeypatch):
+    passes, find = [], lsh_forest._matches
+
+    def noted(*arguments):
+        passes.append(find(*arguments))
+        return passes[-1]
+
+    monkeypatch.setattr(lsh_forest, "_matches", noted)
+    rows, forest = list(enumerate(_variants(1, 200, range(3, 5)))), Forest(entries_per_piece=40, texts_per_block=20)
+    found = similarity_classes(documents(spark, rows), forest).select("doc_id", "class_id", "n_links", "class_size")
+    assert Counter(map(tuple, found.collect())) == _brute_force(rows)
+    matches = [row[:2] for matched in passes for row in matched.collect()]
+    assert 0 < len(matches) < 3 * len(set(matches))
+
+
 def test_sample_documents(spark):
     expected = _brute_force(list(sample_column("documents", "text").items()))
     assert sorted(queries.near_duplicate_classes(spark, sample_dir()).collect()) == sorted(row[:3] for row in expected)

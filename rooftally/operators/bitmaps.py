@@ -57,7 +57,9 @@ def _split(lists: DataFrame) -> DataFrame:
     further = F.expr(f"filter(filters, own -> own.key NOT IN {_SHELF}) AS further")
     terms = f"if(size(further) = 0, array(''), transform(further, own -> {_term_sql('own.key', 'own.value')})) AS terms"
     named = lists.selectExpr("sort_array(filters) AS filters").distinct().select("filters", list_id(), further)
-    return named.selectExpr("list_id", *chosen, _ANY_AGE, terms, "further.key AS columns")
+    # Filters compare as text, so no listing has "02" or "two" bedrooms.
+    possible = "forall(filters, own -> own.key != 'bhk' OR string(try_cast(own.value AS int)) <=> own.value)"
+    return named.where(possible).selectExpr("list_id", *chosen, _ANY_AGE, terms, "further.key AS columns")
 
 
 def _shelved(listings: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ _ID_BAND_BITS = 16
 _SECTION_BITS = 24
 # A Bloom filter has at most 2**19 words of 64 bits, however many keys go into it.
 _BLOOM_WORD_BITS = 19
+# Spark's usual limit for a broadcast, for tables whose size in memory has been measured.
+MAX_BROADCAST_BYTES = 10 * 2**20
 
 
 def once_per_event(events: DataFrame, event_id: str) -> DataFrame:
@@ -38,6 +40,13 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(parallelism(frame.sparkSession))
 
 
+def size_in_memory(frame: DataFrame) -> Column:
+    """An aggregate for about the bytes of a frame of numbers and text: a word per row and value, and the text."""
+    texts = (f"coalesce(octet_length({name}), 0)" for name, kind in frame.dtypes if kind == "string")
+    row_bytes = " + ".join([f"{8 * (1 + len(frame.columns))}L", *texts])
+    return F.expr(f"coalesce(sum({row_bytes}), 0)")
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, which may crowd on one key, to a table with few rows per key. Null keys equal each other.
 

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.text import column_key, tidy, tidy_value
 from rooftally.operators.cleaning import comparable
-from rooftally.operators.groups import count_by_id, look_up, look_up_many, once_per_event, spread
+from rooftally.operators.groups import (
+    MAX_BROADCAST_BYTES,
+    count_by_id,
+    look_up,
+    look_up_many,
+    once_per_event,
+    size_in_memory,
+    spread,
+)
 from rooftally.schema import LISTING_FIELDS
 from rooftally.session import side_by_side
 from rooftally.sources.folders import materialize
@@ -88,11 +96,12 @@ def satisfied_criteria(cells: DataFrame, among: DataFrame) -> DataFrame:
     a value that the cell lacks can only be left unset.
     """
     present = " + ".join(f"if({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(CRITERIA))
-    in_use = among.agg(F.expr(f"collect_set({present})")).scalar()
-    subsets = spread(cells).withColumn("_set", in_use).withColumn("_set", F.explode_outer("_set"))
+    in_use, size = among.agg(F.expr(f"collect_set({present})"), size_in_memory(among)).first()
+    subsets = spread(cells).withColumn("_set", F.explode_outer(F.lit(sorted(in_use)).cast("array<int>")))
     chosen = {name: F.expr(f"if((_set & {1 << bit}) != 0, {name}, NULL)") for bit, name in enumerate(CRITERIA)}
     criteria = subsets.where(f"(_set & ({present})) = _set").withColumns(chosen).drop("_set")
-    return look_up_many(criteria, among, CRITERIA_KEY)
+    # Spark would judge a broadcast by the searches' files, in which a set of criteria takes only a few bytes.
+    return look_up_many(criteria, among.hint("merge") if size > MAX_BROADCAST_BYTES else among, CRITERIA_KEY)
 
 
 def count_matches(listings: DataFrame, among: DataFrame) -> DataFrame:

@@ -30,6 +30,17 @@ def test_batches_of_a_stream_do_not_broadcast_the_expanded_cells(spark, tmp_path
     assert "BuildLeft" not in plans
 
 
+def test_batch_whose_criteria_are_small_only_on_disk_is_not_broadcast(spark, tmp_path):
+    # 16 MB of text that Parquet packs into about one.
+    searches = [{"search_id": no, "locality": f"{no}" + " far" * 2000} for no in range(2000)]
+    deliver(tmp_path, "customer_searches", searches)
+    deliver(tmp_path, "listings", [{"row_no": 7, "locality": searches[1]["locality"]}])
+    with noted_plans(spark) as plans:
+        rows = answers.stream_answer_searches(spark, str(tmp_path)).collect()
+    assert sorted(rows) == [(1, 1, [7]) if no == 1 else (no, 0, []) for no in range(2000)]
+    assert "BroadcastExchange" not in "".join(plans)
+
+
 def test_shortlists_broadcast_neither_the_expanded_cells_nor_the_customers_wishes(spark, tmp_path):
     rows, plans = _run_on_few_cells(spark, tmp_path, advice.recommend_for_customers)
     assert rows == [("1@mail.example", 1, 7, 1)]

@@ -1,35 +1,46 @@
 """Sums of products of model inputs, from which least squares is solved."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import combinations_with_replacement
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Rows are multiplied in chunks of at most this size. No matrix has more terms than the limit, unless one row has.
+# Rows are multiplied, and sums handed on, in chunks of at most this size.
 _CHUNK_ROWS = 10_000
+# No sums are held for more terms than this, unless one row has more.
 _MAX_TERMS = 2048
 
+# The numbers of the left and the right terms, and the sum of each such pair.
+_Cells = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class _Totals:
-    """The running sums of one fold, in a matrix that grows as terms turn up."""
+    """The running sums of one fold. Only terms that have occurred together take room, so a rare value costs little."""
 
     def __init__(self) -> None:
         self.places: dict[str, int] = {}
-        self._sums = np.zeros((0, 0))
-
-    def add(self, terms: Sequence[str], sums: np.ndarray) -> None:
-        places = [self.places.setdefault(term, len(self.places)) for term in terms]
-        if new := len(self.places) - len(self._sums):
-            self._sums = np.pad(self._sums, (0, new))
-        self._sums[np.ix_(places, places)] += sums
-
-    def cells(self, fold: pa.Scalar) -> pa.RecordBatch:
-        left, right = np.nonzero(self._sums)
+        # In ascending order, each with the place of the left term in its upper half and of the right in its lower.
+        self._pairs = np.zeros(0, np.int64)
+        self._sums = np.zeros(0)
+
+    def add(self, terms: Sequence[str], left: np.ndarray, right: np.ndarray, sums: np.ndarray) -> None:
+        places = np.array([self.places.setdefault(term, len(self.places)) for term in terms], np.int64)
+        pairs, order = np.unique(places[left] << 32 | places[right], return_index=True)
+        at = np.searchsorted(self._pairs, pairs)
+        new = np.searchsorted(self._pairs, pairs, "right") == at
+        self._sums[at[~new]] += sums[order[~new]]
+        self._sums = np.insert(self._sums, at[new], sums[order[new]])
+        self._pairs = np.insert(self._pairs, at[new], pairs[new])
+
+    def cells(self, fold: pa.Scalar) -> Iterator[pa.RecordBatch]:
         names = pa.array(list(self.places))
-        cells = {"left": names.take(left), "right": names.take(right), "total": self._sums[left, right]}
-        return pa.record_batch({"fold": pa.repeat(fold, len(left)), **cells})
+        for start in range(0, len(self._sums), _CHUNK_ROWS):
+            kept = start + np.flatnonzero(self._sums[start : start + _CHUNK_ROWS])
+            left, right = np.divmod(self._pairs[kept], 1 << 32)
+            cells = {"left": names.take(left), "right": names.take(right), "total": self._sums[kept]}
+            yield pa.record_batch({"fold": pa.repeat(fold, len(left)), **cells})
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:
@@ -41,18 +52,23 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.R
                 yield fold, chunk.filter(pc.equal(chunk["fold"], fold))
 
 
+def _non_zero(block: np.ndarray, first_left: int, first_right: int) -> _Cells:
+    """The filled cells of a block of sums that begins at the given terms."""
+    left, right = np.nonzero(block)
+    return first_left + left, first_right + right, block[left, right]
+
+
 def _products(
     rows: pa.RecordBatch, numbers: Sequence[str], categories: Sequence[str], max_terms: int
-) -> Iterator[tuple[list[str], np.ndarray]]:
-    """The terms of the rows, and the upper triangle of their cross-product matrix. Too many terms halve the rows.
+) -> Iterator[tuple[list[str], _Cells]]:
+    """The terms of the rows, and their non-zero cross-products, each pair once. Too many terms halve the rows.
 
     Indicators are never spelt out: their products are counts and sums per category value.
     """
     terms, indicators = list(numbers), []
     for name in categories:
         encoded = rows[name].dictionary_encode()
-        size = len(encoded.dictionary)
-        indicators.append((encoded.indices.to_numpy().astype(np.intp), size, slice(len(terms), len(terms) + size)))
+        indicators.append((encoded.indices.to_numpy().astype(np.intp), len(encoded.dictionary), len(terms)))
         terms += [f"{name}={value}" for value in encoded.dictionary.to_pylist()]
     if len(terms) > max_terms and len(rows) > 1:
         yield from _products(rows[: len(rows) // 2], numbers, categories, max_terms)
@@ -60,13 +76,15 @@ def _products(
         return
 
     values = np.stack([rows[name].to_numpy() for name in numbers])
-    sums = np.zeros((len(terms), len(terms)))
-    sums[: len(numbers), : len(numbers)] = np.triu(np.einsum("ir,jr->ij", values, values))
-    for codes, size, place in indicators:
-        sums[: len(numbers), place] = [np.bincount(codes, column, size) for column in values]
-    for (left, height, left_place), (right, width, right_place) in combinations_with_replacement(indicators, 2):
-        sums[left_place, right_place] = np.bincount(left * width + right, None, height * width).reshape(height, width)
-    yield terms, sums
+    blocks = [_non_zero(np.triu(np.einsum("ir,jr->ij", values, values)), 0, 0)]
+    for codes, size, first in indicators:
+        blocks.append(_non_zero(np.stack([np.bincount(codes, column, size) for column in values]), 0, first))
+        own = first + np.arange(size)
+        blocks.append((own, own, np.bincount(codes, None, size)))
+    for (left, height, first_left), (right, width, first_right) in combinations(indicators, 2):
+        counts = np.bincount(left * width + right, None, height * width).reshape(height, width)
+        blocks.append(_non_zero(counts, first_left, first_right))
+    yield terms, tuple(map(np.concatenate, zip(*blocks)))
 
 
 def cross_products(
@@ -82,9 +100,9 @@ def cross_products(
     """
     totals: dict[pa.Scalar, _Totals] = {}
     for fold, rows in _chunks(batches):
-        for terms, sums in _products(rows, numbers, categories, max_terms):
+        for terms, cells in _products(rows, numbers, categories, max_terms):
             if fold in totals and len(totals[fold].places.keys() | terms) > max_terms:
-                yield totals.pop(fold).cells(fold)
-            totals.setdefault(fold, _Totals()).add(terms, sums)
+                yield from totals.pop(fold).cells(fold)
+            totals.setdefault(fold, _Totals()).add(terms, *cells)
     for fold, own in totals.items():
-        yield own.cells(fold)
+        yield from own.cells(fold)

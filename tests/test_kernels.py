@@ -1,5 +1,6 @@
 """The routines that run inside tasks, against plain loops, also where they have to cut their input into pieces."""
 
+import tracemalloc
 from collections import Counter
 from itertools import combinations_with_replacement
 
@@ -42,3 +43,29 @@ def test_cross_products_keep_no_rows_and_give_each_sum_once():
     cells = pa.Table.from_batches(cross_products.cross_products(batches(), ["area"], ["city"]))
     assert max(held) < 1_000_000
     assert cells["total"].to_pylist() == [1_200_000, 600_000, 300_000]
+
+
+def test_cross_products_take_no_room_for_values_that_never_occur_together():
+    cities = [f"city {no}" for no in range(2000)]
+    rows = pa.table({"fold": [0] * 2000, "area": [2.0] * 2000, "city": cities})
+    for batch_rows in (100, 2000):
+        tracemalloc.start()
+        try:
+            batches = list(cross_products.cross_products(rows.to_batches(batch_rows), ["area"], ["city"]))
+            _, peak = tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+        assert peak < 4_000_000
+        assert Counter(pa.Table.from_batches(batches)["total"].to_pylist()) == {8000: 1, 2: 2000, 1: 2000}
+
+
+def test_cross_products_hand_many_sums_on_in_small_batches():
+    pairs = [(f"{city}", f"{view}") for city in range(150) for view in range(150)]
+    rows = pa.Table.from_pylist([{"fold": 0, "area": 0.0, "city": city, "view": view} for city, view in pairs])
+    batches = list(cross_products.cross_products(rows.to_batches(), ["area"], ["city", "view"]))
+
+    expected = [(f"city={city}", f"view={view}", 1) for city, view in pairs]
+    expected += [(f"{name}={no}", f"{name}={no}", 150) for name in ("city", "view") for no in range(150)]
+    cells = pa.Table.from_batches(batches).to_pylist()
+    assert sorted((cell["left"], cell["right"], cell["total"]) for cell in cells) == sorted(expected)
+    assert max(map(len, batches)) <= 10_000

@@ -19,13 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.kernels.cross_products import cross_products
+from rooftally.operators.groups import look_up
 from rooftally.session import WIDE_TABLE_SETTINGS, default_settings
+from rooftally.sources.folders import materialize
 
 log = logging.getLogger(__name__)
 
 INTERCEPT = "intercept"
 
 _LARGEST_NUMBER = 1e100
+# A category value is named in dozens of sums, so one of this size or more is summed under a short key.
+_LONG_VALUE_BYTES = 128
 # A term whose variance is less than this share of its mean square is constant up to rounding.
 _CONSTANT_TOLERANCE = 1e-12
 # As shares of the right-hand side: the residual that is aimed at, and the largest that rounding can excuse.
@@ -99,11 +103,28 @@ def _solve(terms: list[str], left: np.ndarray, right: np.ndarray, sums: np.ndarr
     return _Solution(terms, row_count, totals[2:], (totals[1] - slopes @ totals) / row_count, slopes[2:])
 
 
+def _key_sql(value: str) -> str:
+    """SQL for a category value, or for the start and SHA-256 of a long one, which is too long to equal a short one."""
+    return f"if(octet_length({value}) < {_LONG_VALUE_BYTES}, {value}, left({value}, 64) || sha2({value}, 256))"
+
+
+def _with_whole_values(coefficients: DataFrame, rows: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Put the rows' long category values in the place of their keys. This reads the rows once more."""
+    values = rows.unpivot([], list(categories), "input_name", "whole")
+    long_values = values.where(F.octet_length("whole") >= _LONG_VALUE_BYTES).distinct()
+    by_key = long_values.withColumn("category", F.expr(_key_sql("whole")))
+    found = look_up(coefficients, by_key.hint("merge"), ["category", "input_name"])
+    return materialize(found.withColumn("category", F.coalesce("whole", "category")).drop("whole"))
+
+
 def _summed_products(rows: DataFrame, dense: Sequence[str], categories: Sequence[str]) -> pa.Table:
     """The non-zero ``total`` of each ``left`` and ``right`` term in each ``fold``. Unusable numbers are reported."""
     too_large = " OR ".join(f"abs(nanvl(double({name}), 0)) >= {_LARGEST_NUMBER}" for name in dense)
     inputs = rows.selectExpr(
-        "fold", f"double({too_large}) AS unusable", *(f"{number_sql(name)} AS {name}" for name in dense), *categories
+        "fold",
+        f"double({too_large}) AS unusable",
+        *(f"{number_sql(name)} AS {name}" for name in dense),
+        *(f"{_key_sql(name)} AS {name}" for name in categories),
     )
     partial_sums = inputs.mapInArrow(
         lambda batches: cross_products(batches, ["unusable", *dense], categories),
@@ -159,4 +180,8 @@ def fit(rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], held
     for fold in held_out:
         sums = np.bincount(pair_of_cell, np.where(cells["fold"].to_numpy() != fold, cells["total"].to_numpy(), 0))
         tables.append(_coefficient_table(fold, _solve(names[2:], *np.divmod(pairs, len(names)), sums), categories))
-    return rows.sparkSession.createDataFrame(pa.concat_tables(tables))
+    fitted = pa.concat_tables(tables)
+    coefficients = rows.sparkSession.createDataFrame(fitted)
+    if pc.max(pc.binary_length(fitted["category"])).as_py() < _LONG_VALUE_BYTES:
+        return coefficients
+    return _with_whole_values(coefficients, rows, categories)

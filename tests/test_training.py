@@ -129,6 +129,31 @@ def test_noisy_collinear_fit_with_thousands_of_values_has_the_least_possible_err
     assert label - predicted == pytest.approx(least, abs=1e-3)
 
 
+def test_long_category_values_are_fitted_whole_without_entering_python_workers(spark, monkeypatch):
+    handled, cross_products = spark.sparkContext.accumulator(0), least_squares.cross_products
+
+    def counted(batches):
+        for batch in batches:
+            handled.add(batch.nbytes)
+            yield batch
+
+    monkeypatch.setattr(
+        least_squares, "cross_products", lambda batches, *names: counted(cross_products(counted(batches), *names))
+    )
+    # Made-up free text: values that differ only at their end, and some around the length that counts as long.
+    views = [f"{'lake ' * 20_000}{no}" for no in range(10)] + ["sea", "x" * 127, "x" * 128, "झ" * 43]
+    data = [(1, 10.0 * no + area, float(area), view, views[0]) for no, view in enumerate(views) for area in range(3)]
+    data.append((0, 0.0, 0.0, held_out := views[0] + " and hills", views[0]))
+    rows = spark.createDataFrame(data, "fold int, label double, area double, view string, city string").coalesce(1)
+    fitted = rows_of(least_squares.fit(rows, ["area"], ["view", "city"], held_out=[0]))
+
+    expected = {("intercept", ""): 65, ("area", ""): 1, ("city", views[0]): 0, ("view", held_out): 0}
+    expected |= {("view", view): 10 * no - 65 for no, view in enumerate(views)}
+    slopes = {term: row["coefficient"] for term, row in by_key(fitted, "input_name", "category").items()}
+    assert slopes == pytest.approx(expected, abs=1e-6)
+    assert 0 < handled.value < 100_000
+
+
 def test_equations_that_cannot_be_solved_give_no_model():
     with pytest.raises(least_squares.ConvergenceError):
         least_squares.conjugate_gradients(lambda vector: vector * [1, 0], np.ones(2))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rooftally.operators.groups import look_up
 
 MAX_INLINE_VALUES = 5_000
+_MAX_INLINE_BYTES = 2**20
 
 
 def constant_sql(value: object, data_type: str) -> str:
@@ -17,40 +18,51 @@ def constant_sql(value: object, data_type: str) -> str:
     return f"from_json(r'{text}', '{data_type}')"
 
 
+def _columns_to_join(table: DataFrame, max_inline: int) -> list[str]:
+    """The columns whose values are too many or too long for the plan, once the smaller columns are in it."""
+    sizes = table.groupBy("column_name").agg(F.expr("sum(octet_length(category)) AS size"), F.count("*"))
+    joined, bytes_left, values_left = [], _MAX_INLINE_BYTES, max_inline
+    for name, size, count in sorted(sizes.collect(), key=lambda column: (column.size, column.column_name)):
+        if size <= bytes_left and count <= values_left:
+            bytes_left, values_left = bytes_left - size, values_left - count
+        else:
+            joined.append(name)
+    return joined
+
+
 class CategoryLookup:
     """A table of ``scope``, ``column_name``, ``category``, ``frequency`` and ``value``, ready to be applied.
 
     A small table becomes a literal in the plan, so that applying it shuffles nothing and works on streams.
-    Free text in a category column can make the table any size; then it is joined, column by column.
+    Free text in a category column can make the table any size; then that column is joined instead.
     """
 
     def __init__(self, table: DataFrame, columns: Sequence[str], max_inline: int = MAX_INLINE_VALUES):
         self.table = table
         self.columns = tuple(columns)
         self.value_type = dict(table.dtypes)["value"]
-        entries = table.limit(max_inline + 1).collect()
-        self.inline = None
-        if len(entries) <= max_inline:
-            self.inline = {name: {} for name in self.columns}
-            # Spark searches a map from the front, so the common values go first.
-            for entry in sorted(entries, key=lambda entry: -entry.frequency):
-                self.inline[entry.column_name].setdefault(entry.scope, {})[entry.category] = entry.value
+        # Few values that are all short are sure to fit. Any other table is measured before its text is fetched.
+        short = F.when(F.octet_length("category") <= _MAX_INLINE_BYTES // MAX_INLINE_VALUES, F.col("category"))
+        entries, joined = table.withColumn("category", short).limit(max_inline + 1).collect(), []
+        if len(entries) > max_inline or any(entry.category is None for entry in entries):
+            joined = _columns_to_join(table, max_inline)
+            entries = table.where(~F.col("column_name").isin(joined)).collect()
+        self.inline = {name: {} for name in self.columns if name not in joined}
+        # Spark searches a map from the front, so the common values go first.
+        for entry in sorted(entries, key=lambda entry: -entry.frequency):
+            self.inline[entry.column_name].setdefault(entry.scope, {})[entry.category] = entry.value
 
     def apply(self, rows: DataFrame, scope: str, output: str) -> DataFrame:
         """Add ``output``: for each column in order, the value of the row's category, or null if it has none.
 
         ``scope`` is SQL for the scope of a row.
         """
-        if self.inline is not None:
-            kind = f"map<string,map<string,{self.value_type}>>"
-            values = (f"{constant_sql(known, kind)}[{scope}][{name}]" for name, known in self.inline.items())
-            return rows.withColumn(output, F.expr(f"array({', '.join(values)})"))
-
-        found = [f"_{name}_value" for name in self.columns]
-        rows = rows.withColumn("_scope", F.expr(scope))
-        for name, value in zip(self.columns, found):
-            known = self.table.where(F.col("column_name") == name)
-            rows = look_up(
-                rows, known.selectExpr("scope AS _scope", f"category AS {name}", f"value AS {value}"), [name, "_scope"]
-            )
-        return rows.withColumn(output, F.array(*found)).drop("_scope", *found)
+        kind = f"map<string,map<string,{self.value_type}>>"
+        found = {name: f"_{name}_value" for name in self.columns if name not in self.inline}
+        values = found | {name: f"{constant_sql(known, kind)}[{scope}][{name}]" for name, known in self.inline.items()}
+        for name, value in found.items():
+            own = self.table.where(F.col("column_name") == name)
+            known = own.selectExpr("scope AS _scope", f"category AS {name}", f"value AS {value}")
+            rows = look_up(rows.withColumn("_scope", F.expr(scope)), known, [name, "_scope"])
+        in_order = ", ".join(values[name] for name in self.columns)
+        return rows.withColumn(output, F.expr(f"array({in_order})")).drop("_scope", *found.values())

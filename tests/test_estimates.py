@@ -8,8 +8,10 @@ from rooftally.models.estimates import UPGRADES
 from rooftally.models.features import PRICE_MODEL, RENT_MODEL
 from rooftally.plans import advice, training, valuation
 from rooftally.streaming import answers
-from tests.support.compare import assert_same_rows, by_key
+from tests.support.compare import assert_same_rows, by_key, rows_of
 from tests.support.least_squares import filled, fit_like, request_inputs
+from tests.support.made_up import deliver
+from tests.support.plans import plan_of
 
 
 def _rupees(amount: int | None) -> str | None:
@@ -85,6 +87,24 @@ def test_upgrade_gains_change_one_value_and_the_amenity_score(site):
     assert not gains
 
 
+def test_upgrade_gains_join_only_the_column_whose_text_is_too_long_for_the_plan(spark, tmp_path):
+    # Made-up free text, as if owners had pasted whole brochures into the field.
+    views = [f"{'lake ' * 25_000}{no}" for no in range(9)] + ["sea"]
+    rentals = [{"property_purpose": "rent", "view": view, "gym": gym} for view in views for gym in ("no", "yes")]
+    rents = [1000 + 100 * views.index(row["view"]) + 400 * (row["gym"] == "yes") for row in rentals]
+    listings = (rentals[no % 20] | {"row_no": no, "rent_montly_cost": rents[no % 20]} for no in range(100))
+    deliver(tmp_path, "listings", listings)
+    deliver(tmp_path, "valuation_requests", [row | {"request_id": no} for no, row in enumerate(rentals)])
+    gains = valuation.amenity_upgrade_gains(spark, str(tmp_path))
+
+    plan = plan_of(gains)
+    assert (plan.count("lake lake"), plan.count("LeftOuter")) == (0, 2)
+    rows = by_key(rows_of(gains), "request_id", "upgrade")
+    assert len(rows) == 70
+    assert [row["base_prediction"] for row in rows.values()] == pytest.approx([rents[no] for no, _ in rows])
+    assert [rows[no, "gym"]["gain"] for no in range(0, 20, 2)] == pytest.approx([400] * 10)
+
+
 def _submission_inputs(submission: dict) -> dict:
     row, day = filled(submission), submission["availability_date"] or datetime.date(2025, 4, 1)
     return row | {
